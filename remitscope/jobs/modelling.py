@@ -46,6 +46,13 @@ MODEL_KEYS = {
     "fact_claims": Keys("claim_id"),
 }
 
+# The dimensions that the fact points to, and how their records are made from the service lines.
+CLAIM_DIMENSIONS = {
+    "dim_doctors": dimensions.doctor_records,
+    "dim_procedures": dimensions.procedure_records,
+    "dim_departments": dimensions.department_records,
+}
+
 
 def write_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
     """Check a dimension's records, give them surrogate keys and write them.
@@ -65,14 +72,11 @@ def write_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
 
 def write_claims(draft: Draft, lines: DataFrame) -> Star:
     """Write the fact and its three dimensions; lines that are kept out go to ``quarantined_lines``."""
-    records = {
-        "dim_doctors": dimensions.doctor_records(lines),
-        "dim_procedures": dimensions.procedure_records(lines),
-        "dim_departments": dimensions.department_records(lines),
-    }
-    doctors, procedures, departments = run_concurrently(
-        draft.spark, [partial(write_dimension, draft, *entry) for entry in records.items()]
-    )
+    writes = [
+        partial(write_dimension, draft, table, records_of(lines))
+        for table, records_of in CLAIM_DIMENSIONS.items()
+    ]
+    doctors, procedures, departments = run_concurrently(draft.spark, writes)
     screened = facts.screen_lines(lines, departments)
     written = draft.write_all(
         {

@@ -62,11 +62,12 @@ class Tables:
         self._published = Warehouse(spark, location).snapshot()
 
     def read(self, name: str) -> DataFrame:
+        """One table. A declared one comes with just its declared columns, wherever it lies."""
+        declared = schemas.TABLES.get(name)
         if self._published.version:
-            return self._published.read(name)
-        reader = self._spark.read
-        if name in schemas.TABLES:
-            reader = reader.schema(schemas.TABLES[name])
+            table = self._published.read(name)
+            return table.select(*declared.names) if declared else table
+        reader = self._spark.read.schema(declared) if declared else self._spark.read
         return reader.parquet(f"{self._published.location}/{_file_name(name)}")
 
     @property
