@@ -5,6 +5,7 @@ Reading rejects and alters nothing. Every row carries the ``file_id`` of the fil
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,18 +70,24 @@ def land_deliveries(deliveries: DataFrame, sources: tuple[str, ...] = SOURCES) -
 
 
 def _file_body() -> Column:
-    """The delivered bytes up to the final LF, which the text sink adds to every value.
+    """The delivered bytes, with their two ends made safe for Spark's readers. No record changes.
 
-    A last line without an ending gains one. An empty header line is given a word, because the CSV
-    reader would pass over it and take the first record for the header. No row changes either way.
+    A header line becomes a plain word, because an empty one or one with an unclosed quote would
+    cost the first record. The text reader drops leading bytes that look like a byte order mark, so
+    those are written twice. The file ends just before the LF that the text sink adds.
     """
     content, source = F.col("content"), F.col("source_name")
+    header_bytes = F.octet_length(F.substring_index(content.cast("string"), _LF, 1)) + 1
     ending = F.when(source == "medicare", _LF).otherwise(_CRLF).cast("binary")
-    nothing = F.lit(b"")
-    header = F.when((source != "icd10") & F.startswith(content, ending), F.lit(b"header"))
-    closing = F.when(F.endswith(content, ending), nothing).otherwise(ending)
-    whole = F.concat(header.otherwise(nothing), content, closing)
-    return F.substring(whole, 1, F.length(whole) - 1)
+    after_header = F.substring(content, header_bytes + 1, F.length(content))
+    mark = F.lit(codecs.BOM_UTF8)
+    opened = (
+        F.when(source != "icd10", F.concat(F.lit(b"header"), ending, after_header))
+        .when(F.startswith(content, mark), F.concat(mark, content))
+        .otherwise(content)
+    )
+    closed = F.concat(opened, F.when(F.endswith(content, ending), F.lit(b"")).otherwise(ending))
+    return F.substring(closed, 1, F.length(closed) - 1)
 
 
 def _read_csv(

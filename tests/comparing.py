@@ -33,6 +33,11 @@ def run_sql(folder, sql):
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(folder, sql):
+    """The result of :func:`run_sql` as tuples."""
+    return _tuples(run_sql(folder, sql))
+
+
 def assert_matches_statement(name, result, folder):
     """Check a query's column names, types and rows against its SQL statement."""
     actual, expected = result.toArrow(), run_sql(folder, statement(name))

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from remitscope.session import build_session
+from remitscope.sources.warehouse import Warehouse
+from tests.building import dirty_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +49,33 @@ def settings(spark):
     yield change
     for key, value in previous.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def dirty_folder(tmp_path_factory):
+    """Small tables full of nulls, ties, repeats and unreadable values."""
+    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    """All tables, without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A new, empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def sample_folder(sample_data):
+    """The sample tables at a size that a brute-force check can handle."""
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(params=["sample", "dirty"])
+def any_folder(request):
+    """The sample tables, and then the dirty ones."""
+    return request.getfixturevalue(f"{request.param}_folder")

@@ -2,10 +2,22 @@
 
 import pytest
 
+from remitscope.catalog import QUERIES
 from remitscope.queries.sql import statement_names
 from tests.comparing import check_query
 
+# Without any input, these still have something to say: a row of totals, and a row per source.
+ROWS_FROM_NOTHING = {"files_to_reports": 1, "load_staging": 3}
+
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_sample_tables(spark, sample_data, name):
-    check_query(spark, name, sample_data / "sf0.01")
+def test_on_whole_tables(spark, any_folder, name):
+    check_query(spark, name, any_folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_folder, name):
+    if name in statement_names():
+        check_query(spark, name, empty_folder)
+    else:
+        assert len(QUERIES[name](spark, empty_folder).collect()) == ROWS_FROM_NOTHING.get(name, 0)
