@@ -14,10 +14,14 @@ _PLAIN_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *\z"
 _DATE = r"\A *+(?!.*0000)(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}) *\z"
 
 
+def is_npi(name: str) -> Column:
+    """Whether a text is a provider number: 1 to 18 ASCII digits once trimmed."""
+    return F.col(name).rlike(_NPI)
+
+
 def parse_npi(name: str) -> Column:
-    """A provider number: 1 to 18 ASCII digits once trimmed. Leading zeros don't matter."""
-    text = F.col(name)
-    return F.when(text.rlike(_NPI), text.try_cast("bigint"))
+    """The value of a provider number, so that leading zeros don't matter."""
+    return F.when(is_npi(name), F.col(name).try_cast("bigint"))
 
 
 def parse_amount(name: str) -> Column:

@@ -31,12 +31,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def windows_1252(latin_1_text: Column | str) -> Column:
-    """Turn text that was decoded as ISO-8859-1 into what its bytes mean in Windows-1252.
+def windows_1252(name: str) -> Column:
+    """Turn a column that was decoded as ISO-8859-1 into what its bytes mean in Windows-1252.
 
     Spark's readers don't offer Windows-1252. The two differ only in bytes 0x80 to 0x9F, and the
     five of those that Windows leaves unassigned keep their number as code point.
     """
     meanings = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
     assigned = {control: meaning for control, meaning in meanings.items() if meaning}
-    return F.translate(latin_1_text, "".join(assigned), "".join(assigned.values()))
+    translated = F.translate(name, "".join(assigned), "".join(assigned.values()))
+    is_ascii = F.octet_length(name) == F.length(name)  # Far cheaper to test than to translate.
+    return F.when(is_ascii, F.col(name)).otherwise(translated)

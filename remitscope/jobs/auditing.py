@@ -7,31 +7,40 @@ from pyspark.sql import DataFrame
 from remitscope.operators import profiling
 from remitscope.plans import audit
 from remitscope.session import run_concurrently
+from remitscope.sources.scratch import materialize
 from remitscope.sources.warehouse import Draft
 
 
 def write_claims_audit(draft: Draft, claims: DataFrame) -> DataFrame:
     """Write each finding of the audit as a table, and return the summary by place of service."""
-    inspected = claims.drop(audit.RESERVED_COLUMN)
-    valid = audit.valid_claims(claims)
-    findings = {
-        "audit_preview": profiling.preview(inspected, "claim_id"),
-        "audit_profile": profiling.table_profile(claims),
-        "audit_repeats": audit.repeat_counts(claims),
-        "audit_rule_violations": audit.rule_violation_counts(claims),
-        "audit_places": profiling.distinct_values(claims, "place_of_service"),
-        "rejected_claims": audit.rejected_claims(claims),
-        "audit_reconciliation": audit.cleaning_reconciliation(claims),
-        "audit_rates_above_one": audit.rates_above_one(valid),
-        "audit_placeholder_charges": audit.sentinel_rows(valid),
-        "audit_place_summary": audit.place_of_service_summary(valid),
-    }
-    # The statistics take two passes in a row, so they run beside the single-pass findings.
-    written, _ = run_concurrently(
-        draft.spark,
-        [
-            lambda: draft.write_all(findings),
-            lambda: draft.write("audit_statistics", audit.describe_claims(claims)),
-        ],
-    )
-    return written["audit_place_summary"]
+
+    def write_counts() -> None:
+        tallies = materialize(audit.claim_tallies(claims, "place_of_service"))
+        draft.write_all(
+            {
+                "audit_rule_violations": audit.rule_violation_counts(tallies),
+                "audit_places": tallies.select("place_of_service"),
+                "audit_reconciliation": audit.cleaning_reconciliation(tallies),
+                "audit_rates_above_one": audit.rates_above_one(tallies),
+                "audit_place_summary": audit.place_of_service_summary(tallies),
+            }
+        )
+
+    def write_listings() -> None:
+        draft.write_all(
+            {
+                "audit_preview": profiling.preview(claims.drop(audit.RESERVED_COLUMN), "claim_id"),
+                "audit_profile": profiling.table_profile(claims),
+                "rejected_claims": audit.rejected_claims(claims),
+                "audit_placeholder_charges": audit.sentinel_rows(audit.valid_claims(claims)),
+            }
+        )
+
+    def write_repeats() -> None:
+        draft.write("audit_repeats", audit.repeat_counts(claims))
+
+    def write_statistics() -> None:
+        draft.write("audit_statistics", audit.describe_claims(claims))
+
+    run_concurrently(draft.spark, [write_statistics, write_repeats, write_counts, write_listings])
+    return draft.read("audit_place_summary")

@@ -1,50 +1,58 @@
 """Applying corrections to the warehouse's copy of the fact, and to its department totals.
 
-The copy is divided into parts by claim id, and a merge rewrites only the parts that it touches.
-Beside it, ``correction_history`` holds every correction once, which is what lets a feed be applied
-again, or in batches in any order, with the same outcome.
+Two tables stand beside the copy. ``correction_history`` holds every correction once, which is what
+lets a feed be applied again, or in batches in any order, with the same outcome.
+``superseded_claims`` notes which stored claims corrections have replaced or deleted, and their
+``hospital_id``, which no correction states and a later one may have to bring back.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitscope import schemas
 from remitscope.plans import corrections as plans
-from remitscope.sources.warehouse import Draft
+from remitscope.sources.scratch import materialize
+from remitscope.sources.warehouse import Draft, Snapshot
 
 FACT = "fact_claims"
 HISTORY = "correction_history"
-
-_PARTS_MARK = "corrections.parts"
-_MAX_PARTS = 65_536
-# Runs of 2 ** 10 consecutive claim ids share a part, as a burst of corrections usually hits one.
-_RUN_BITS = 10
+SUPERSEDED = "superseded_claims"
 
 
-def adopt_fact(draft: Draft, stored: DataFrame, claims_per_part: int = 5_000_000) -> None:
+def adopt_fact(draft: Draft, stored: DataFrame) -> None:
     """Copy the stored fact into the draft, ready for merging, unless that was done before."""
     if FACT in draft and "correction_id" in draft.read(FACT).columns:
         return
-    draft.marks[_PARTS_MARK] = min(max(math.ceil(stored.count() / claims_per_part), 1), _MAX_PARTS)
-    for table in (FACT, HISTORY):
+    draft.write(FACT, stored.withColumn("correction_id", F.lit(None).cast(schemas.ID)))
+    companions = {
+        HISTORY: schemas.FEEDS["claim_corrections"],
+        SUPERSEDED: schemas.table_schema(claim_id=schemas.ID, hospital_id=schemas.ID),
+    }
+    for table, schema in companions.items():
         draft.leave_out(table)
-    draft.declare(HISTORY, plans.HISTORY_SCHEMA)
-    uncorrected = stored.withColumn("correction_id", F.lit(None).cast("bigint"))
-    draft.append_by_part(FACT, uncorrected, _part(draft))
+        draft.declare(table, schema)
 
 
 def merge_corrections(draft: Draft, corrections: DataFrame) -> None:
-    """Insert, update and delete claims of the adopted fact."""
-    part = _part(draft)
-    touched = [row[0] for row in corrections.select(part).distinct().collect()]  # <= _MAX_PARTS
-    claims, history = draft.read(FACT, touched), draft.read(HISTORY, touched)
-    for table in (FACT, HISTORY):
-        draft.leave_out(table, touched)
-    draft.append_by_part(HISTORY, plans.extend_history(history, corrections, claims), part)
-    draft.append_by_part(FACT, plans.corrected_claims(claims, draft.read(HISTORY, touched)), part)
+    """Insert, update and delete claims of the adopted fact, rewriting only the files they lie in.
+
+    The fact is not shuffled as long as the ids of the corrected claims are few enough to broadcast.
+    """
+    unseen = corrections.join(draft.read(HISTORY), "correction_id", "left_anti").distinct()
+    claim_ids = materialize(draft.append(HISTORY, unseen).select("claim_id").distinct())
+
+    as_stored = draft.read(FACT).where(F.isnull("correction_id")).select("claim_id", "hospital_id")
+    draft.append(SUPERSEDED, as_stored.join(claim_ids, "claim_id", "left_semi"))
+
+    competing = draft.read(HISTORY).join(claim_ids, "claim_id", "left_semi")
+    draft.replace_rows(FACT, claim_ids, plans.restated_claims(competing, draft.read(SUPERSEDED)))
+
+
+def claim_outcomes(published: Snapshot) -> DataFrame:
+    """What has become of each claim that any merged correction names."""
+    return plans.claim_outcomes(published.read(HISTORY), published.read(SUPERSEDED))
 
 
 def refresh_department_totals(draft: Draft, stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -66,8 +74,3 @@ def refresh_department_totals(draft: Draft, stored: DataFrame, corrections: Data
     totals = as_stored if first_run else draft.read("department_totals")
     totals = plans.updated_department_totals(totals, stored, counted, winners)
     return plans.department_changes(as_stored, draft.write("department_totals", totals))
-
-
-def _part(draft: Draft) -> Column:
-    run = F.shiftright("claim_id", _RUN_BITS)
-    return F.pmod(F.xxhash64(run), F.lit(draft.marks[_PARTS_MARK]))

@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope import rules
 from remitscope.jobs import loading, modelling, reporting
 from remitscope.plans import revenue
-from remitscope.sources.files import land_deliveries, list_files
+from remitscope.sources.files import SourceFiles
+from remitscope.sources.landing import land_deliveries
+from remitscope.sources.scratch import scratch_scope
 from remitscope.sources.tables import Staging, Star
 from remitscope.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class SourceFiles(NamedTuple):
+class RunInput(NamedTuple):
     """The input of a run: a text that changes whenever it does, and a way to get at its files."""
 
     fingerprint: str
-    locate: Callable[[], Mapping[str, str]]
+    files: Callable[[], SourceFiles]
 
     @classmethod
-    def delivered(cls, deliveries: DataFrame) -> SourceFiles:
+    def from_deliveries(cls, deliveries: DataFrame) -> RunInput:
         """Files that are held in a table of deliveries. They are landed only when needed."""
         identity = deliveries.select("file_id", "source_name", "delivered_at")
         return cls(_fingerprint(identity), lambda: land_deliveries(deliveries))
 
     @classmethod
-    def at(cls, spark: SparkSession, paths: Mapping[str, str]) -> SourceFiles:
-        """Files that lie on shared storage already, with one file or folder per source."""
-        return cls(_fingerprint(list_files(spark, paths.values())), lambda: paths)
+    def from_files(cls, files: SourceFiles) -> RunInput:
+        """Files that lie on shared storage already."""
+        return cls(f"{_fingerprint(files.listing())}:{files.quoted_line_breaks}", lambda: files)
 
 
 def files_to_reports(
-    files: SourceFiles,
+    run_input: RunInput,
     warehouse: Warehouse,
     state: str = rules.HOME_STATE,
     settings: reporting.ReportSettings = reporting.ReportSettings(),
@@ -50,25 +52,25 @@ def files_to_reports(
     """
 
     def load(draft: Draft) -> None:
-        loading.load_staging(draft, files.locate())
+        loading.load_staging(draft, run_input.files())
 
     def model(draft: Draft) -> None:
-        staging = Staging.from_tables(draft.read)
-        modelling.build_star_schema(draft, staging, state)
+        modelling.build_star_schema(draft, Staging.from_tables(draft.read), state)
 
     def report(draft: Draft) -> None:
         star = Star.from_tables(draft.read)
         reporting.write_revenue_reports(draft, star, settings)
         draft.write("headline_totals", revenue.headline_totals(star.claims))
 
+    stages = {load: run_input.fingerprint, model: state, report: repr(settings)}
     made_from: list[str] = []
-    for stage, depends_on in ((load, files.fingerprint), (model, state), (report, repr(settings))):
+    for stage, depends_on in stages.items():
         made_from = [*made_from, depends_on]
         mark = f"files_to_reports.{stage.__name__}"
         if warehouse.snapshot().marks.get(mark) == made_from:
             log.info("Skipping the %s stage, which is published already", stage.__name__)
             continue
-        with warehouse.draft() as draft:
+        with scratch_scope(warehouse.spark), warehouse.draft() as draft:
             stage(draft)
             draft.marks[mark] = made_from
     return warehouse.read("headline_totals")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,19 +10,19 @@ from pyspark.sql import functions as F
 from remitscope.operators.profiling import count_conditions
 from remitscope.plans import staging_checks
 from remitscope.session import run_concurrently
-from remitscope.sources.files import READERS, SOURCES
+from remitscope.sources.files import SOURCES, SourceFiles
 from remitscope.sources.tables import Staging
 from remitscope.sources.warehouse import Draft
 
 
-def load_source(draft: Draft, source: str, path: str) -> DataFrame:
-    """Replace one source's staging table with the rows of the files at ``path``."""
-    return draft.write(f"staging_{source}", READERS[source](draft.spark, path))
+def load_source(draft: Draft, files: SourceFiles, source: str) -> DataFrame:
+    """Replace one source's staging table with the rows of its files."""
+    return draft.write(f"staging_{source}", files.read(source))
 
 
-def load_staging(draft: Draft, paths: Mapping[str, str]) -> Staging:
+def load_staging(draft: Draft, files: SourceFiles) -> Staging:
     """Replace the three staging tables, and write the five load checks from what was written."""
-    loads = [partial(load_source, draft, source, paths[source]) for source in SOURCES]
+    loads = [partial(load_source, draft, files, source) for source in SOURCES]
     staging = Staging(*run_concurrently(draft.spark, loads))
     draft.write_all(
         {

@@ -19,7 +19,7 @@ from remitscope.operators.grouping import union_all
 from remitscope.operators.keys import assign_surrogate_key, check_keys, require_no_violations
 from remitscope.plans import dimensions, facts, model_checks, revenue
 from remitscope.session import run_concurrently
-from remitscope.sources.scratch import materialize
+from remitscope.sources.scratch import materialize, scratch_scope
 from remitscope.sources.tables import Staging, Star
 from remitscope.sources.warehouse import Draft
 
@@ -71,36 +71,36 @@ def write_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
 
 
 def write_claims(draft: Draft, lines: DataFrame) -> Star:
-    """Write the fact and its three dimensions; lines that are kept out go to ``quarantined_lines``."""
-    writes = [
+    """Write the fact and its three dimensions, and the other lines to ``quarantined_lines``."""
+    steps = [
         partial(write_dimension, draft, table, records_of(lines))
         for table, records_of in CLAIM_DIMENSIONS.items()
     ]
-    doctors, procedures, departments = run_concurrently(draft.spark, writes)
-    screened = facts.screen_lines(lines, departments)
-    written = draft.write_all(
-        {
-            "fact_claims": facts.fact_claims(screened, doctors, procedures),
-            "quarantined_lines": facts.quarantined_lines(screened),
-        }
-    )
-    return Star(written["fact_claims"], doctors, procedures, departments)
+    steps.append(lambda: materialize(facts.screen_lines(lines)))
+    with scratch_scope(draft.spark):
+        *claim_dimensions, screened = run_concurrently(draft.spark, steps)
+        draft.write_all(
+            {
+                "fact_claims": facts.fact_claims(screened, *claim_dimensions),
+                "quarantined_lines": facts.quarantined_lines(screened),
+            }
+        )
+    return Star.from_tables(draft.read)
 
 
 def reconcile_lines(draft: Draft, lines: DataFrame) -> DataFrame:
     """Write the quarantine and the totals per outcome that a build would give, without building."""
-    keys = MODEL_KEYS["dim_departments"]
-    specialties = materialize(dimensions.department_records(lines))
-    screened = facts.screen_lines(
-        lines, specialties.withColumn(keys.primary, F.xxhash64(*keys.natural))
-    )
-    written = draft.write_all(
-        {
-            "quarantined_lines": facts.quarantined_lines(screened),
-            "line_outcomes": facts.outcome_totals(screened),
-        }
-    )
-    return written["line_outcomes"]
+    with scratch_scope(draft.spark):
+        screened = materialize(
+            facts.screen_lines(lines).select("outcome", "raw", "paid_amount", "total_services")
+        )
+        draft.write_all(
+            {
+                "quarantined_lines": facts.quarantined_lines(screened),
+                "line_outcomes": facts.outcome_totals(screened),
+            }
+        )
+    return draft.read("line_outcomes")
 
 
 def build_star_schema(draft: Draft, staging: Staging, state: str = rules.HOME_STATE) -> Star:

@@ -18,11 +18,12 @@ from remitscope.operators.cleaning import conform
 from remitscope.operators.keys import highest_key
 from remitscope.plans import dimensions, facts, releases
 from remitscope.session import run_concurrently
-from remitscope.sources.scratch import materialize
+from remitscope.sources.scratch import materialize, scratch_scope
 from remitscope.sources.tables import Star
 from remitscope.sources.warehouse import Draft
 
 YEARLY_FACT = "fact_claims_by_year"
+YEARLY_QUARANTINE = "quarantined_lines_by_year"
 
 
 def upsert_doctors(draft: Draft, stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -56,32 +57,31 @@ def append_release(
 
     Each year is a part of the table, so loading or replacing one leaves the others' files alone.
     """
-    if YEARLY_FACT not in draft:
-        draft.append(YEARLY_FACT, _in_year(stored.claims, stored_year), part=stored_year)
-    stored_tables = stored.by_table_name()
-    doctors, procedures, departments = run_concurrently(
-        draft.spark,
-        [
-            partial(_extend_dimension, draft, table, stored_tables[table], lines)
-            for table in CLAIM_DIMENSIONS
-        ],
-    )
 
-    for table in (YEARLY_FACT, "quarantined_lines_by_year"):
-        draft.leave_out(table, [release_year])
-    screened = facts.screen_lines(lines, departments)
-    ids_above = highest_key(draft.read(YEARLY_FACT), "claim_id")
-    additions = {
-        YEARLY_FACT: facts.fact_claims(screened, doctors, procedures, ids_above),
-        "quarantined_lines_by_year": facts.quarantined_lines(screened),
-    }
-    run_concurrently(
-        draft.spark,
-        [
-            partial(draft.append, table, _in_year(rows, release_year), part=release_year)
-            for table, rows in additions.items()
-        ],
-    )
+    def write_year(table: str, rows: DataFrame, year: int) -> None:
+        draft.append(table, rows.withColumn("service_year", F.lit(year)), part=year)
+
+    def copy_stored_fact() -> None:
+        if YEARLY_FACT not in draft:
+            write_year(YEARLY_FACT, stored.claims, stored_year)
+
+    if release_year == stored_year:
+        raise ValueError(f"A release of {release_year} would replace the stored claims")
+    tables = stored.by_table_name()
+    known = draft.read("dim_departments") if "dim_departments" in draft else stored.departments
+    steps = [copy_stored_fact, lambda: materialize(facts.screen_lines(lines, known))]
+    steps += [partial(_extend_dimension, draft, t, tables[t], lines) for t in CLAIM_DIMENSIONS]
+    with scratch_scope(draft.spark):
+        _, screened, *lookups = run_concurrently(draft.spark, steps)
+        for table in (YEARLY_FACT, YEARLY_QUARANTINE):
+            draft.leave_out(table, release_year)
+        ids_above = highest_key(draft.read(YEARLY_FACT), "claim_id")
+        additions = {
+            YEARLY_FACT: facts.fact_claims(screened, *lookups, ids_above),
+            YEARLY_QUARANTINE: facts.quarantined_lines(screened),
+        }
+        writes = [partial(write_year, t, rows, release_year) for t, rows in additions.items()]
+        run_concurrently(draft.spark, writes)
     return draft.read(YEARLY_FACT)
 
 
@@ -122,7 +122,3 @@ def _current_and_released(
             lambda: materialize(CLAIM_DIMENSIONS[table](lines)),
         ],
     )
-
-
-def _in_year(df: DataFrame, year: int) -> DataFrame:
-    return df.withColumn("service_year", F.lit(year))

@@ -39,6 +39,7 @@ def provider_segments(claims: DataFrame, segments: int = 8, seed: int = 0) -> Da
     )
     points = profiles.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    kmeans = KMeans(k=segments, seed=seed, maxIter=20, tol=0.02, predictionCol="segment")
+    # The default block solver fails if there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=0.02, solver="row", predictionCol="segment")
     model = Pipeline(stages=[scaler, kmeans]).fit(points)
     return model.transform(points).select(*profiles.columns, "segment")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.sources.scratch import materialize
+from remitscope.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000) -> DataFrame:
@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000)
         # Callers usually link a group to its least member, so plain order collapses most at once.
         priority = F.xxhash64("neighbour", F.lit(len(merges))) if merges else F.col("neighbour")
         merges.append(materialize(_merge_targets(edges, priority)))
-        edges = materialize(_contracted(edges, merges[-1]))
-        if edges.count() <= max_edges_in_one_task:
+        edges, found = materialize_and_measure(_contracted(edges, merges[-1]), left=F.count("*"))
+        if (found["left"] or 0) <= max_edges_in_one_task:
             break
 
     labels = _resolve_remainder(edges)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from remitscope.functions.text import all_of
 from remitscope.operators.grouping import union_all
 from remitscope.operators.joins import join_to_aggregate, tiled_join
-from remitscope.sources.scratch import materialize
+from remitscope.sources.scratch import materialize_and_measure
 
 
 def near_pairs(
@@ -33,7 +33,7 @@ def near_pairs(
     A block is split while it would take more than ``comparisons_per_row`` comparisons for each of
     its rows. That setting changes the cost, never the result. No column may be null.
     """
-    rows = df.select(F.col(key).alias("key"), F.array(*near).alias("texts"), F.struct(*equal).alias("equal"))
+    rows = df.select(key, F.array(*near), F.struct(*equal)).toDF("key", "texts", "equal")
     # Every row takes part twice: cut into pieces, and seeking the pieces of others.
     entries = rows.select(
         "key",
@@ -43,12 +43,12 @@ def near_pairs(
     )
     sparse = []
     while True:
-        entries = materialize(_assess_blocks(entries, len(near), max_edits, comparisons_per_row))
+        assessed = _assess_blocks(entries, len(near), max_edits, comparisons_per_row)
+        entries, found = materialize_and_measure(assessed, crowded=F.count("split_on"))
         sparse.append(entries.where("split_on IS NULL"))
-        crowded = entries.where("split_on IS NOT NULL")
-        if crowded.isEmpty():
+        if not found["crowded"]:
             break
-        entries = _split(crowded, max_edits)
+        entries = _split(entries.where("split_on IS NOT NULL"), max_edits)
 
     settled = union_all(sparse)
     cut = settled.where("NOT seeks").selectExpr("block", "key AS a", "leftovers AS texts_a")

@@ -9,19 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from remitscope.operators.quantiles import interpolated_quantile, ranked_values
+from remitscope.operators.quantiles import interpolated_quantile, quantile_candidates
 from remitscope.sources.scratch import materialize
 
 QUARTILES = {"p25": Decimal("0.25"), "p50": Decimal("0.5"), "p75": Decimal("0.75")}
 
-# A sketch with a rank error of 1 / accuracy brackets each quartile by this share of the rows on
-# either side. Below the row count given, the margin is too few rows to be sure of, and all values
-# are ranked instead.
-_SKETCH_ACCURACY = 2_000
-_BRACKET_MARGIN = 0.002
-_MIN_ROWS_TO_BRACKET = 5_000
-_BANDS_PER_BRACKET = 1_024
-
 
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows in a stated order."""
@@ -98,70 +90,51 @@ def duplicate_row_count(
     df: DataFrame, ignore: Iterable[str] = (), name: str = "duplicates"
 ) -> DataFrame:
     """One row with the number of rows that repeat an earlier row in all columns but ``ignore``."""
-    return duplicate_key_count(df, df.drop(*ignore).columns, name)
+    compared = df.drop(*ignore).columns
+    return duplicate_key_count(possible_repeats(df, compared), compared, name)
+
+
+def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key has the hash of another row's key, which includes every true repeat.
+
+    Where repeats are rare, this shuffles eight bytes a row and leaves few rows to compare in full.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*key))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    return hashed.join(shared, "_hash", "left_semi").select(*df.columns)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per numeric column: ``n, mean, std, min_value, p25, p50, p75, max_value``.
 
-    The quartiles are exact and interpolated, and take two scans. The first brackets each of them
-    with a sketch. The second ranks the values inside the brackets and only counts the others, so
-    about one value in a hundred is shuffled.
+    The quartiles are exact and interpolated, yet only about one value in a hundred is shuffled.
     """
     if columns is None:
         columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
     numbers = df.select(*[F.col(name).cast("double") for name in columns])
-    summary = materialize(_moments_and_brackets(numbers))
-
-    brackets = F.broadcast(summary.select("position", "edges"))  # One row per column.
-    values = numbers.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    values = values.where(F.isnotnull("value")).join(brackets, "position")
-    ranked = ranked_values(_narrowed(values), ["position"], "value", band="band")
-    quartiles = ranked.groupBy("position").agg(
-        *[interpolated_quantile("value", q).alias(name) for name, q in QUARTILES.items()]
-    )
-    return summary.join(quartiles, "position", "left").select(
-        "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
-
-
-def _moments_and_brackets(numbers: DataFrame) -> DataFrame:
-    """One row per column. ``edges`` holds a lower and an upper bound for each quartile in turn."""
-    probes = [float(q) + side * _BRACKET_MARGIN for q in QUARTILES.values() for side in (-1, 1)]
-    sketch_options = f"array({', '.join(f'{probe}D' for probe in probes)}), {_SKETCH_ACCURACY}"
-    columns = [
+    moments = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"{position} AS position"),
-            F.expr(f"count(`{name}`) AS n"),
-            F.expr(f"avg(`{name}`) AS mean"),
-            F.expr(f"stddev_samp(`{name}`) AS std"),
-            F.expr(f"min(`{name}`) AS min_value"),
-            F.expr(f"max(`{name}`) AS max_value"),
-            F.expr(f"percentile_approx(`{name}`, {sketch_options}) AS edges"),
+            F.lit(position).alias("position"),
+            F.count(name).alias("n"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("std"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
         )
-        for position, name in enumerate(numbers.columns)
+        for position, name in enumerate(columns)
     ]
-    everything = F.array("min_value", *["max_value"] * (len(probes) - 1))
-    edges = F.when(F.col("n") >= _MIN_ROWS_TO_BRACKET, F.col("edges")).otherwise(everything)
-    return _one_row_each(numbers, columns).withColumn("edges", edges)
-
-
-def _narrowed(values: DataFrame) -> DataFrame:
-    """Move values outside the brackets to a bracket's edge, which changes no quartile.
-
-    ``band`` cuts each bracket into stretches of equal width.
-    """
+    values = numbers.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    candidates = quantile_candidates(
+        values, ["position"], "value", QUARTILES.values(), bands_per_doubling=128
+    )
+    quartiles = candidates.groupBy("position").agg(
+        *[interpolated_quantile("value", q).alias(name) for name, q in QUARTILES.items()]
+    )
     return (
-        values.selectExpr("*", "int(value > edges[1]) + int(value > edges[3]) AS bracket")
-        .selectExpr("*", "edges[2 * bracket] AS low", "edges[2 * bracket + 1] AS high")
-        .withColumn("value", F.least(F.greatest("value", "low"), "high"))
-        .selectExpr(
-            "position",
-            "value",
-            f"floor({_BANDS_PER_BRACKET} * "
-            "(2 * bracket + zeroifnull(try_divide(value - low, high - low)))) AS band",
-        )
+        _one_row_each(numbers, moments)
+        .join(F.broadcast(quartiles), "position", "left")  # One row per column.
+        .select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
 

@@ -1,59 +1,107 @@
 """Exact quantiles that never hold a group's values in one task.
 
-Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here the values are
-counted, ranked with banded running totals, and the few that matter are picked by an aggregate.
+Spark's ``percentile`` gathers a group's distinct values in one buffer, and a window sorts the whole
+group in one task. Here a first scan only counts each group in narrow bands of value. The counts
+show which few bands hold a wanted quantile, and a second scan ranks the distinct values of those.
+Any such band that is too crowded for one task is cut up again in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitscope.operators.running import magnitude_band, running_totals
+from remitscope.functions.text import any_of
+from remitscope.operators.running import magnitude_band
+from remitscope.sources.scratch import materialize, materialize_and_measure
 
+_CUTS_PER_CROWDED_BAND = 4_096
+_TOTALS = ("rows_total", "weight_total")
 
-def ranked_values(
+
+def quantile_candidates(
     df: DataFrame,
     groups: Sequence[str],
     value: str,
+    fractions: Collection[Decimal],
     weight: str | None = None,
-    band: str | None = None,
+    bands_per_doubling: int = 8,
+    max_band_values: int = 1_000_000,
 ) -> DataFrame:
-    """One row per group and distinct non-null value, for the aggregates below to choose from.
+    """The distinct values around each group's quantiles, for the aggregates below to choose from.
 
-    ``rows`` and ``weight`` run up to and including the value; ``rows_total`` and ``weight_total``
-    cover the group. ``weight`` is there only if a weight column is named. Values are banded by
-    magnitude, which suits money, unless ``band`` names a column that suits them better.
+    ``weight_so_far`` runs up to and including the value; ``rows_total`` and ``weight_total`` cover
+    the group. Rows weigh 1 unless ``weight`` names a column of positive integers. Rows with a null
+    value or group are skipped. The last two settings change the cost, never the result.
     """
-    amounts = {"rows": F.count("*")} | ({"weight": F.sum(weight)} if weight else {})
-    histogram = (
-        df.where(F.isnotnull(value))
-        .groupBy(*groups, value, *([band] if band else []))
-        .agg(*[amount.alias(name) for name, amount in amounts.items()])
+    rows = df.dropna(subset=[*groups, value]).select(
+        *groups,
+        F.lit(0).alias("start"),
+        value,
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+        magnitude_band(F.col(value), bands_per_doubling).alias("band"),
     )
-    bands = F.col(band) if band else magnitude_band(F.col(value), per_doubling=4)
-    sums = {name: F.col(name) for name in amounts}
-    return running_totals(histogram, groups, [value], bands, sums)
+    stretch = [*groups, "start"]  # What is being cut into bands; at first, a whole group.
+    while True:
+        bands, found = materialize_and_measure(
+            _bands_with_quantiles(rows, stretch, value, fractions),
+            most_values=F.max(F.when(F.col("low") < F.col("high"), F.col("size"))),
+        )
+        inner = [*groups, "start", *_TOTALS]
+        rows = (
+            rows.join(bands, [*stretch, "band"])
+            .withColumn("start", F.col("weight_before"))
+            .groupBy(*inner, "low", "high", value)
+            .agg(F.sum("weight").alias("weight"))
+        )
+        if (found["most_values"] or 0) <= max_band_values:
+            so_far = F.col("start") + F.sum("weight").over(Window.partitionBy(inner).orderBy(value))
+            return rows.select(*groups, value, so_far.alias("weight_so_far"), *_TOTALS)
+        across = (F.col(value) - F.col("low")) / (F.col("high") - F.col("low"))
+        rows = materialize(rows.withColumn("band", F.floor(across * _CUTS_PER_CROWDED_BAND)))
+        rows, stretch = rows.drop("low", "high"), inner
 
 
 def interpolated_quantile(value: str, fraction: Decimal) -> Column:
-    """Aggregate over :func:`ranked_values`: the value at position ``fraction * (n - 1)``.
+    """Aggregate over unweighted candidates: the value at position ``fraction * (n - 1)``.
 
     Positions count from 0, and a position between two values is interpolated linearly.
     """
     position = (F.col("rows_total") - 1) * F.lit(fraction)
-    below = F.min(F.when(F.col("rows") > F.floor(position), F.col(value)))
-    above = F.min(F.when(F.col("rows") > F.ceil(position), F.col(value)))
+    below = F.min(F.when(F.col("weight_so_far") > F.floor(position), F.col(value)))
+    above = F.min(F.when(F.col("weight_so_far") > F.ceil(position), F.col(value)))
     return below + (above - below) * F.max(position % 1)
 
 
 def weighted_quantile(value: str, fraction: Decimal, among: Column | None = None) -> Column:
-    """Aggregate over :func:`ranked_values`: the least value that reaches ``fraction`` of the weight.
+    """Aggregate over candidates: the least value that reaches ``fraction`` of the weight.
 
     ``among`` limits the choice to some rows, for when several groups are aggregated together.
     """
-    reached = F.col("weight") >= F.col("weight_total") * F.lit(fraction)
+    reached = F.col("weight_so_far") >= F.col("weight_total") * F.lit(fraction)
     return F.min(F.when(reached if among is None else among & reached, F.col(value)))
+
+
+def _bands_with_quantiles(
+    rows: DataFrame, stretch: list[str], value: str, fractions: Collection[Decimal]
+) -> DataFrame:
+    """The bands that reach within two ranks of a quantile, each with the weight below it."""
+    whole = Window.partitionBy(stretch)  # A bounded number of bands.
+    bands = rows.groupBy(*stretch, "band").agg(
+        F.count("*").alias("size"),
+        F.sum("weight").alias("band_weight"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    if "weight_total" not in stretch:
+        totals = [F.sum("size").over(whole), F.sum("band_weight").over(whole)]
+        bands = bands.withColumns(dict(zip(_TOTALS, totals)))
+    through = F.col("start") + F.sum("band_weight").over(whole.orderBy("band"))
+    before = F.col("weight_before")
+    ranks = [F.col("weight_total") * float(fraction) for fraction in fractions]
+    return bands.withColumn("weight_before", through - F.col("band_weight")).where(
+        any_of(rank.between(before - 2, before + F.col("band_weight") + 2) for rank in ranks)
+    )

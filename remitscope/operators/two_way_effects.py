@@ -8,10 +8,10 @@ per item. Nothing but a few sums per step leaves the cluster.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitscope.sources.scratch import materialize
+from remitscope.sources.scratch import materialize, materialize_and_measure
 
 # Corrections to a level below this are floating-point noise; further steps cannot help.
 _NOISE = 1e-13
@@ -49,20 +49,16 @@ def owner_effects(
 def _solve_levels(cells: DataFrame, tolerance: float) -> DataFrame:
     state = _starting_state(cells)
     while True:
-        sums = Observation()
-        state = materialize(
-            _with_curvature(cells, state).observe(
-                sums,
-                F.expr("max(imbalance) AS imbalance"),
-                F.expr("max(abs(residual) / n_item) AS correction"),
-                F.expr("sum(direction * curvature) AS along_direction"),
-                F.expr("sum(residual * residual / n_item) AS residual_norm"),
-                F.expr("sum(residual * curvature / n_item) AS mixed"),
-                F.expr("sum(curvature * curvature / n_item) AS curvature_norm"),
-            )
+        state, found = materialize_and_measure(
+            _with_curvature(cells, state),
+            imbalance=F.max("imbalance"),
+            correction=F.expr("max(abs(residual) / n_item)"),
+            along_direction=F.expr("sum(direction * curvature)"),
+            residual_norm=F.expr("sum(residual * residual / n_item)"),
+            mixed=F.expr("sum(residual * curvature / n_item)"),
+            curvature_norm=F.expr("sum(curvature * curvature / n_item)"),
         )
-        found = sums.get
-        if (found.get("imbalance") or 0) <= tolerance or found["correction"] <= _NOISE:
+        if (found["imbalance"] or 0) <= tolerance or found["correction"] <= _NOISE:
             return state.select("item", "level")
         step = found["residual_norm"] / found["along_direction"]
         shrinkage = step * (2 * found["mixed"] - step * found["curvature_norm"])

@@ -1,4 +1,8 @@
-"""Auditing the fact: the amount rules, cleaning, and collection rates by place of service."""
+"""Auditing the fact: the amount rules, cleaning, and collection rates by place of service.
+
+The findings that are counts or means take ``tallies``, the result of :func:`claim_tallies`, so
+that they can share one pass over the fact.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ from remitscope.functions.claims import (
 )
 from remitscope.functions.text import any_of
 from remitscope.operators import profiling
-from remitscope.operators.grouping import side_by_side
+from remitscope.operators.grouping import side_by_side, sum_by
 from remitscope.operators.sampling import stratified_sample
 
 # A charge that looks like a stand-in for "too large to record".
@@ -25,6 +29,7 @@ PLACEHOLDER_CHARGE = Decimal("99999.99")
 # No source links claims to hospitals, so the audit leaves this column out.
 RESERVED_COLUMN = "hospital_id"
 
+_AVERAGED = ("billed", "allowed", "paid")
 _FULL_RATE_SQL = """
     SELECT place_of_service, avg(double(try_divide(paid_amount, billed_amount))) AS full_rate
     FROM {claims}
@@ -40,23 +45,52 @@ def describe_claims(claims: DataFrame) -> DataFrame:
 
 def repeat_counts(claims: DataFrame) -> DataFrame:
     """Repeated rows, repeated ids, and repeated content, which a generated id would hide."""
-    return side_by_side(
-        claims.agg(F.count("*").alias("total_rows")),
-        profiling.duplicate_row_count(claims, [RESERVED_COLUMN], "duplicate_rows"),
-        profiling.duplicate_key_count(claims, ["claim_id"], "duplicate_claim_ids"),
-        profiling.duplicate_row_count(claims, ["claim_id", RESERVED_COLUMN], "duplicate_content"),
+    content = claims.drop("claim_id", RESERVED_COLUMN).columns
+    # A repeated row is also repeated content, so one search finds both.
+    copies = (
+        profiling.possible_repeats(claims, content)
+        .groupBy(*content)
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("claim_id")).alias("ids"))
+    )
+    per_id = claims.groupBy("claim_id").agg(F.count("*").alias("rows"))
+    return (
+        side_by_side(
+            per_id.selectExpr("sum(rows) AS total_rows", "sum(rows - 1) AS duplicate_claim_ids"),
+            copies.selectExpr(
+                "sum(rows - ids) AS duplicate_rows", "sum(rows - 1) AS duplicate_content"
+            ),
+        )
+        .select("total_rows", "duplicate_rows", "duplicate_claim_ids", "duplicate_content")
+        .fillna(0)
+    )
+
+
+def claim_tallies(claims: DataFrame, *keys: str) -> DataFrame:
+    """The counts and sums behind the audit's findings, per key or for the whole fact.
+
+    Spark computes only those that a finding goes on to use.
+    """
+    valid = is_valid()
+    valid_rate = F.when(valid, row_rate())
+    return claims.groupBy(*keys).agg(
+        F.count("*").alias("original"),
+        F.count_if(valid).alias("cleaned"),
+        F.count_if(is_rejected()).alias("rejected"),
+        *[F.count_if(breaks(rule)).alias(rule) for rule in AMOUNT_RULES],
+        *[F.sum(F.when(valid, F.col(f"{k}_amount"))).alias(f"cleaned_{k}") for k in _AVERAGED],
+        F.avg(valid_rate).alias("avg_collection_rate"),
+        F.count_if(valid_rate > 1).alias("rates_above_one"),
     )
 
 
-def rule_violation_counts(claims: DataFrame) -> DataFrame:
+def rule_violation_counts(tallies: DataFrame) -> DataFrame:
     """The number of claims that break each amount rule. One claim can break several."""
-    conditions = {rule: breaks(rule) for rule in AMOUNT_RULES}
-    return profiling.count_conditions(claims, conditions, "rule", "violations")
+    return _overall(tallies, *AMOUNT_RULES).unpivot([], list(AMOUNT_RULES), "rule", "violations")
 
 
-def zero_billed_count(claims: DataFrame) -> DataFrame:
+def zero_billed_count(tallies: DataFrame) -> DataFrame:
     """The number of claims that have no collection rate because nothing was billed."""
-    return claims.agg(F.count_if(breaks("zero_billed")).alias("zero_billed"))
+    return _overall(tallies, "zero_billed")
 
 
 def violating_rows(claims: DataFrame, rule: str) -> DataFrame:
@@ -80,14 +114,9 @@ def rejected_claims(claims: DataFrame) -> DataFrame:
     return claims.where(is_rejected()).drop(RESERVED_COLUMN).withColumns(flags)
 
 
-def cleaning_reconciliation(claims: DataFrame) -> DataFrame:
+def cleaning_reconciliation(tallies: DataFrame) -> DataFrame:
     """Whether cleaning removes just the rejected claims. Missing amounts open a gap."""
-    counts = claims.agg(
-        F.count("*").alias("original"),
-        F.count_if(is_valid()).alias("cleaned"),
-        F.count_if(is_rejected()).alias("rejected"),
-    )
-    return counts.selectExpr(
+    return _overall(tallies, "original", "cleaned", "rejected").selectExpr(
         "original",
         "cleaned",
         "original - cleaned AS removed",
@@ -97,17 +126,17 @@ def cleaning_reconciliation(claims: DataFrame) -> DataFrame:
     )
 
 
-def rate_check(valid: DataFrame) -> DataFrame:
+def rate_check(claims: DataFrame) -> DataFrame:
     """Exact statistics of the valid claims' collection rates, and how many exceed one."""
     return side_by_side(
-        profiling.describe_numeric(valid, ["collection_rate"]).drop("column_name"),
-        rates_above_one(valid),
+        profiling.describe_numeric(valid_claims(claims), ["collection_rate"]).drop("column_name"),
+        rates_above_one(claim_tallies(claims)),
     )
 
 
-def rates_above_one(valid: DataFrame) -> DataFrame:
+def rates_above_one(tallies: DataFrame) -> DataFrame:
     """The number of valid claims with a rate above one, which only a negative charge can cause."""
-    return valid.agg(F.count_if(F.col("collection_rate") > 1).alias("rates_above_one"))
+    return _overall(tallies, "rates_above_one")
 
 
 def sentinel_rows(
@@ -135,20 +164,11 @@ def retained_anomalies(valid: DataFrame, high_volume: int = 100_000) -> DataFram
     )
 
 
-def place_of_service_summary(valid: DataFrame) -> DataFrame:
-    """Per place of service, plain means of the per-service amounts and of the claims' rates."""
-    means = [
-        (F.sum(f"{kind}_amount").cast("double") / F.count("*")).alias(f"avg_{kind}")
-        for kind in ("billed", "allowed", "paid")
-    ]
-    return (
-        valid.where(F.isnotnull("place_of_service"))
-        .groupBy("place_of_service")
-        .agg(
-            F.count("*").alias("claims"),
-            *means,
-            F.avg("collection_rate").alias("avg_collection_rate"),
-        )
+def place_of_service_summary(place_tallies: DataFrame) -> DataFrame:
+    """Per place of service, the valid claims' plain mean amounts and their plain mean rate."""
+    means = [F.expr(f"double(cleaned_{kind}) / cleaned AS avg_{kind}") for kind in _AVERAGED]
+    return place_tallies.where("place_of_service IS NOT NULL AND cleaned > 0").select(
+        "place_of_service", F.col("cleaned").alias("claims"), *means, "avg_collection_rate"
     )
 
 
@@ -157,7 +177,7 @@ def cross_check_rates(claims: DataFrame, tolerance: float = 0.001) -> DataFrame:
 
     The second is taken by a SQL statement that shares no code with the audit.
     """
-    audited = place_of_service_summary(valid_claims(claims))
+    audited = place_of_service_summary(claim_tallies(claims, "place_of_service"))
     full = claims.sparkSession.sql(_FULL_RATE_SQL, claims=claims)
     gap = F.abs(F.col("avg_collection_rate") - F.col("full_rate"))
     return full.join(audited, "place_of_service", "left").select(
@@ -172,3 +192,7 @@ def audit_sample(claims: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     """A repeatable sample that reaches both the sound and the rejected claims of each department."""
     strata = claims.select("claim_id", "department_id", is_rejected().alias("rejected"))
     return stratified_sample(strata, ["department_id", "rejected"], "claim_id", one_in, seed)
+
+
+def _overall(tallies: DataFrame, *counts: str) -> DataFrame:
+    return sum_by(tallies, [], counts).fillna(0)

@@ -11,7 +11,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from remitscope import schemas
 from remitscope.functions.claims import dollars, is_rejected
@@ -25,73 +24,41 @@ TOTALS = ("total_claims", "total_billed", "total_paid")
 _IS_DELETE = "change_type = 'delete'"
 _CORRECTION = ("corrected_at", "correction_id", "change_type", *schemas.CLAIM_CONTENT)
 
-HISTORY_SCHEMA = schemas.table_schema(
-    **{
-        name: schemas.FEEDS["claim_corrections"][name].dataType
-        for name in ("claim_id", *_CORRECTION)
-    },
-    hospital_id=schemas.ID,
-    was_stored=BooleanType(),
-)
-
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Each corrected claim's winning correction."""
     return corrections.groupBy("claim_id").agg(_winner()).select("claim_id", "winner.*")
 
 
-def extend_history(history: DataFrame, corrections: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add corrections to the history of those applied, each once.
+def restated_claims(corrections: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The corrected claims that survive, as their winners state them.
 
-    A correction of a claim that is still as stored notes ``was_stored`` and its ``hospital_id``.
-    Both would be lost once the claim is deleted, and a later correction can bring it back.
+    ``superseded`` has the ``claim_id`` and ``hospital_id`` of those that were stored.
     """
-    untouched = claims.where(F.isnull("correction_id")).selectExpr(
-        "claim_id", "hospital_id", "true AS was_stored"
-    )
-    noted = corrections.join(untouched, "claim_id", "left")
-    return (
-        union_all([history, noted])
-        .groupBy("claim_id", *_CORRECTION)
-        .agg(F.max("hospital_id").alias("hospital_id"), F.max("was_stored").alias("was_stored"))
+    surviving = winning_corrections(corrections).where(f"NOT {_IS_DELETE}")
+    return surviving.join(superseded, "claim_id", "left").select(
+        *schemas.MODEL["fact_claims"].names, "correction_id"
     )
 
 
-def claim_outcomes(history: DataFrame) -> DataFrame:
-    """Per claim of the history: its winner, its number of corrections and what became of it."""
+def claim_outcomes(history: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Per claim in a history of distinct corrections: their number, the winner and its effect."""
     outcome = (
         F.when(F.expr(_IS_DELETE), "deleted")
         .when(F.col("was_stored"), "replaced")
         .otherwise("created")
     )
+    content = [F.when(~F.expr(_IS_DELETE), F.col(c)).alias(c) for c in schemas.CLAIM_CONTENT]
     return (
         history.groupBy("claim_id")
-        .agg(
-            _winner(),
-            F.count("*").alias("corrections"),
-            F.max("hospital_id").alias("hospital_id"),
-            F.max("was_stored").alias("was_stored"),
-        )
-        .select("*", "winner.*")
-        .select(
-            "claim_id",
-            "correction_id",
-            "corrected_at",
-            "corrections",
-            outcome.alias("outcome"),
-            "hospital_id",
-            *[F.expr(f"if({_IS_DELETE}, NULL, {name}) AS {name}") for name in schemas.CLAIM_CONTENT],
-        )
+        .agg(_winner(), F.count("*").alias("corrections"))
+        .select("claim_id", "corrections", "winner.*")
+        .join(superseded.selectExpr("claim_id", "true AS was_stored"), "claim_id", "left")
+        .withColumn("outcome", outcome)
+        .select("claim_id", "correction_id", "corrected_at", "corrections", "outcome", *content)
     )
 
 
-def corrected_claims(claims: DataFrame, history: DataFrame) -> DataFrame:
-    """The fact with every claim of the history replaced, created or deleted by its winner."""
-    untouched = claims.join(history.select("claim_id"), "claim_id", "left_anti")
-    restated = claim_outcomes(history).where("outcome != 'deleted'")
-    return untouched.unionByName(restated.select(*claims.columns))
-
-
 def department_totals(claims: DataFrame) -> DataFrame:
     """``TOTALS`` per department id."""
     return _net_totals(_signed(claims, 1), "department_id").select("department_id", *TOTALS)

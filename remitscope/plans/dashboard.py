@@ -18,8 +18,10 @@ from remitscope.plans.measures import (
 from remitscope.sources.tables import Star
 
 _CARD_MEASURES = ("total_claims", "total_billed", "total_paid")
-# The cube's attributes, and what leaving each one out adds to ``rolled_up``.
-_CUBE_BITS = {"department_type": 8, "state": 4, "category": 2, "place_of_service": 1}
+_CUBE_ATTRIBUTES = ("department_type", "state", "category", "place_of_service")
+# The cube attributes that vary among one doctor's claims, and what leaving each out adds to the
+# grouping id.
+_VARYING_BITS = {"department_type": 8, "category": 2, "place_of_service": 1}
 
 
 def kpi_cards(claims: DataFrame) -> DataFrame:
@@ -118,29 +120,38 @@ def revenue_cube(star: Star) -> DataFrame:
     """The measures and exact provider counts for all 16 subsets of four attributes.
 
     ``cube`` with a distinct count would shuffle sixteen copies of every provider's rows. Instead,
-    each provider's rows are brought together once and subtotalled in place, after which a provider
-    is one row of each of their cells and can simply be counted. Providers have one state each, so
-    the state is rolled up last, by adding.
+    one row of each provider in each cell is marked beforehand. Counting marks is additive, so the
+    cube is taken over the few finest cells alone.
     """
-    per_claim = ["department_type", "category", "place_of_service"]
-    labelled = star.claims.join(
-        lower_columns(star.departments, ["department_type"]), "department_id", "left"
-    ).join(lower_columns(star.procedures, ["category"]), "procedure_id", "left")
-    per_doctor = (
-        claim_totals(labelled, "doctor_id", *per_claim)
-        .repartition("doctor_id")
-        .join(star.doctors.select("doctor_id", "state"), "doctor_id", "left")
-        .withColumn("rolled_up", F.lit(0))
+    labelled = (
+        lower_columns(star.claims, ["place_of_service"])
+        .join(lower_columns(star.departments, ["department_type"]), "department_id", "left")
+        .join(lower_columns(star.procedures, ["category"]), "procedure_id", "left")
+    )
+    marks = _first_row_marks()
+    names = {left_out: f"providers_{left_out}" for left_out in marks}
+    marked = (
+        claim_totals(labelled, "doctor_id", *_VARYING_BITS)
+        .withColumns({names[left_out]: mark for left_out, mark in marks.items()})
+        .join(lower_columns(star.doctors, ["state"]), "doctor_id", "left")
+    )
+    additive = [*_CARD_MEASURES, *names.values()]
+    varying_left_out = F.col("rolled_up").bitwiseAND(sum(_VARYING_BITS.values()))
+    providers = [F.when(varying_left_out == bits, F.col(name)) for bits, name in names.items()]
+    return (
+        sum_by(marked, _CUBE_ATTRIBUTES, additive)
+        .cube(*_CUBE_ATTRIBUTES)
+        .agg(F.grouping_id().alias("rolled_up"), *[F.sum(name).alias(name) for name in additive])
+        .select(
+            F.col("rolled_up").cast("int"),
+            *_CUBE_ATTRIBUTES,
+            "total_claims",
+            F.coalesce(*providers).alias("providers"),
+            "total_billed",
+            "total_paid",
+            collection_rate().alias("collection_rate"),
+        )
     )
-    per_doctor = lower_columns(per_doctor, ["state", "place_of_service"])
-
-    cell = ["rolled_up", *_CUBE_BITS]
-    measures = ["total_claims", "providers", "total_billed", "total_paid"]
-    doctor_cells = sum_by(_with_subtotals(per_doctor, per_claim), ["doctor_id", *cell], _CARD_MEASURES)
-    doctor_cells = doctor_cells.withColumn("providers", F.isnotnull("doctor_id").cast("int"))
-    state_cells = sum_by(doctor_cells, cell, measures)
-    cube = sum_by(_with_subtotals(state_cells, ["state"]), cell, measures)
-    return cube.withColumn("collection_rate", collection_rate())
 
 
 def _bucket_totals(claims: DataFrame, departments: DataFrame) -> DataFrame:
@@ -149,16 +160,18 @@ def _bucket_totals(claims: DataFrame, departments: DataFrame) -> DataFrame:
     return totals_ignoring_case(labelled, "department_type")
 
 
-def _with_subtotals(df: DataFrame, attributes: list[str]) -> DataFrame:
-    """Copy each row once per subset of ``attributes``, blanking those that are left out."""
-    masks = [0]
-    for name in attributes:
-        masks += [mask + _CUBE_BITS[name] for mask in masks]
-    rolled_up = F.col("rolled_up")
-    copies = df.withColumn("rolled_up", F.explode(F.array(*[rolled_up + mask for mask in masks])))
-    return copies.withColumns(
-        {
-            name: F.when(rolled_up.bitwiseAND(_CUBE_BITS[name]) == 0, F.col(name))
-            for name in attributes
-        }
-    )
+def _first_row_marks() -> dict[int, Column]:
+    """Per subset of the varying attributes, 1 on a doctor's first row with its values, else 0.
+
+    The keys are the bits of the attributes left out. Every subset of three attributes leads one
+    of their three rotations, so three sorts serve all eight.
+    """
+    names, marks = list(_VARYING_BITS), {}
+    for order in (names[turn:] + names[:turn] for turn in range(len(names))):
+        in_order = Window.partitionBy("doctor_id").orderBy(order)  # One row per finest cell.
+        for size in range(len(order) + 1):
+            cell = F.struct("doctor_id", *order[:size])
+            is_first = F.isnotnull("doctor_id") & ~cell.eqNullSafe(F.lag(cell).over(in_order))
+            left_out = sum(_VARYING_BITS[name] for name in order[size:])
+            marks.setdefault(left_out, is_first.cast("int"))
+    return marks

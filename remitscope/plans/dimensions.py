@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from remitscope import rules
 from remitscope.functions.money import rounded_quotient
-from remitscope.functions.parsing import parse_npi
+from remitscope.functions.parsing import is_npi
 from remitscope.functions.text import non_empty
 from remitscope.operators import cleaning
 from remitscope.operators.grouping import commonest_record, count_ignoring_case
@@ -65,7 +65,7 @@ def add_chapter(df: DataFrame) -> DataFrame:
 
 def provider_lines(lines: DataFrame) -> DataFrame:
     """The service lines that have a readable provider number, which is added as ``npi_number``."""
-    return lines.withColumn("npi_number", parse_npi("npi")).where(F.isnotnull("npi_number"))
+    return lines.where(is_npi("npi")).withColumn("npi_number", F.col("npi").try_cast("bigint"))
 
 
 def doctor_records(lines: DataFrame, attributes: tuple[str, ...] = DOCTOR_ATTRIBUTES) -> DataFrame:
@@ -105,9 +105,9 @@ def procedure_records(lines: DataFrame) -> DataFrame:
 
 
 def department_records(lines: DataFrame) -> DataFrame:
-    """One record per raw, untrimmed specialty, with the bucket that the rules give it."""
+    """One record per raw, untrimmed specialty, with its lines and the bucket the rules give it."""
     specialties = lines.select(F.col("provider_type").alias("department_name")).dropna()
-    names = count_ignoring_case(specialties, "department_name", "n_lines").drop("n_lines")
+    names = count_ignoring_case(specialties, "department_name", "n_lines")
     return add_department_type(names, "department_name")
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope import schemas
+from remitscope.functions.claims import dollars
 from remitscope.functions.money import dollar_sum
 from remitscope.functions.parsing import parse_amount, parse_count, parse_npi
 from remitscope.functions.text import any_of, non_empty, normalized
 from remitscope.operators.cleaning import conform
+from remitscope.sources.scratch import materialize
 from remitscope.sources.tables import Star
 
 LOADED = "loaded"
@@ -30,51 +32,61 @@ MEASURE_SOURCES = {
 }
 
 
-def screen_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
-    """Give every line an ``outcome``: ``loaded``, or the first reason that keeps it out of the fact.
+def parse_measure(name: str) -> Column:
+    """One measure of the fact, read from the text of a service line."""
+    parse = parse_count if name in schemas.CLAIM_COUNTS else parse_amount
+    return parse(MEASURE_SOURCES[name]).alias(name)
 
-    The raw columns stay as they are. ``npi_number``, ``department_id`` and the struct ``measures``
-    hold what could be read. A null measure is allowed; an unreadable one is not.
+
+def screen_lines(lines: DataFrame, stored_departments: DataFrame | None = None) -> DataFrame:
+    """Read every line and give it an ``outcome``: ``loaded``, or the first reason against that.
+
+    A null measure is allowed; an unreadable one is not. A line that is kept out carries its
+    unchanged text in the struct ``raw``. Parsing is the costliest step of a build, so materialize
+    the result before deriving several tables from it.
     """
-    measures = {
-        name: (parse_count if name in schemas.CLAIM_COUNTS else parse_amount)(source)
-        for name, source in MEASURE_SOURCES.items()
-    }
+    parsed = lines.select(
+        parse_npi("npi").alias("npi_number"),
+        F.lower("hcpcs_code").alias("code"),
+        normalized("provider_type").alias("specialty"),
+        *[parse_measure(name) for name in MEASURE_SOURCES],
+        "place_of_service",
+        F.struct(*lines.columns).alias("raw"),
+    )
     unreadable = any_of(
-        F.isnotnull(source) & F.isnull(f"measures.{name}")
-        for name, source in MEASURE_SOURCES.items()
+        F.isnull(name) & F.isnotnull(f"raw.{source}") for name, source in MEASURE_SOURCES.items()
     )
     outcome = (
         F.when(F.isnull("npi_number"), "bad_npi")
-        .when(~non_empty("hcpcs_code"), "missing_code")
-        .when(F.isnull("department_id"), "unmatched_specialty")
+        .when(~non_empty("code"), "missing_code")
+        .when(F.isnull("is_department"), "unmatched_specialty")
         .when(unreadable, "bad_measure")
         .otherwise(LOADED)
     )
-    parsed = lines.withColumns(
-        {
-            "npi_number": parse_npi("npi"),
-            "specialty": normalized("provider_type"),
-            "measures": F.struct(*[value.alias(name) for name, value in measures.items()]),
-        }
+    return (
+        parsed.join(_department_names(lines, stored_departments), "specialty", "left")
+        .withColumn("outcome", outcome)
+        .withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))
+        .drop("is_department")
     )
-    # Department names are untrimmed, so a specialty that only ever comes padded matches none.
-    names = departments.selectExpr("lower(department_name) AS specialty", "department_id")
-    return parsed.join(names, "specialty", "left").drop("specialty").withColumn("outcome", outcome)
 
 
 def fact_claims(
-    screened: DataFrame, doctors: DataFrame, procedures: DataFrame, ids_above: Column | int = 0
+    screened: DataFrame,
+    doctors: DataFrame,
+    procedures: DataFrame,
+    departments: DataFrame,
+    ids_above: Column | int = 0,
 ) -> DataFrame:
     """One claim per loaded line, with surrogate keys in place of the natural ones.
 
     Claim ids are unique but not dense, which needs no shuffle. They are fixed only once written.
     """
+    names = departments.selectExpr("lower(department_name) AS specialty", "department_id")
     codes = procedures.selectExpr("lower(hcpcs_code) AS code", "procedure_id")
     claims = (
         screened.where(F.col("outcome") == LOADED)
-        .withColumn("code", F.lower("hcpcs_code"))
-        .select("npi_number", "code", "department_id", "measures.*", "place_of_service")
+        .join(names, "specialty")
         .join(codes, "code")
         .join(doctors.select("npi_number", "doctor_id"), "npi_number")
         .withColumn("claim_id", F.monotonically_increasing_id() + 1 + ids_above)
@@ -84,15 +96,13 @@ def fact_claims(
 
 def quarantined_lines(screened: DataFrame) -> DataFrame:
     """The lines that are kept out of the fact, unchanged, with their ``outcome``."""
-    kept_out = screened.where(F.col("outcome") != LOADED)
-    return kept_out.drop("npi_number", "measures", "department_id")
+    return screened.where(F.col("outcome") != LOADED).select("raw.*", "outcome")
 
 
 def outcome_totals(screened: DataFrame) -> DataFrame:
     """Lines and readable payment dollars per outcome. The lines add up to the staging table."""
-    paid = F.col("measures.paid_amount") * F.col("measures.total_services")
     return screened.groupBy("outcome").agg(
-        F.count("*").alias("n_lines"), dollar_sum(paid).alias("total_paid")
+        F.count("*").alias("n_lines"), dollar_sum(dollars("paid_amount")).alias("total_paid")
     )
 
 
@@ -112,3 +122,11 @@ def with_natural_keys(star: Star) -> DataFrame:
             "place_of_service",
         )
     )
+
+
+def _department_names(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Departments are named untrimmed, so a specialty that only ever comes padded matches none."""
+    names = lines.select(F.lower("provider_type").alias("specialty"))
+    if stored is not None:
+        names = names.union(stored.select(F.lower("department_name")))
+    return materialize(names.distinct()).withColumn("is_department", F.lit(True))

@@ -40,23 +40,19 @@ def procedure_bundles(
 
 
 def practice_networks(lines: DataFrame) -> DataFrame:
-    """Each provider's network: all who are reached through shared addresses or organization names.
-
-    The providers who share a trait are linked to the least of them, not to each other, so a trait
-    gives as many links as it has providers.
-    """
-    address = F.array(normalized("street1"), normalized("zip"))
-    name = F.when(normalized("entity_code") == "o", F.array(normalized("last_name")))
+    """Each provider's network: all whom shared addresses or organization names lead to."""
+    organization = F.when(normalized("entity_code") == "o", normalized("last_name"))
     traits = materialize(
-        provider_lines(lines)
-        .select("npi_number", "street1", "zip", "entity_code", "last_name")
+        provider_lines(lines.select("npi", "street1", "zip", "entity_code", "last_name"))
         .distinct()
-        .select("npi_number", F.explode(F.array(address, name)).alias("trait"))
+        .select(
+            "npi_number",
+            normalized("street1").alias("street"),
+            normalized("zip").alias("zip"),
+            organization.alias("organization"),
+        )
     )
-    shared = traits.where("forall(trait, text -> coalesce(text, '') != '')")
-    hubs = shared.groupBy("trait").agg(F.min("npi_number").alias("a"))
-    links = join_to_aggregate(shared, hubs, ["trait"]).selectExpr("a", "npi_number AS b")
-
+    links = _links_by(traits, ["street", "zip"]).union(_links_by(traits, ["organization"]))
     providers = _with_component(traits.select("npi_number").distinct(), "npi_number", links)
     networks = providers.groupBy("component").agg(
         F.min("npi_number").alias("network_id"), F.count("*").alias("network_size")
@@ -69,11 +65,12 @@ def hospital_entity_resolution(actions: DataFrame, max_edits: int = 2) -> DataFr
 
     Two spellings in one city are linked if both name and address are within ``max_edits`` edits.
     """
-    sources = {"hospital_name": "hosp_name", "address": "hosp_address", "city": "city", "state": "state"}
+    identity = ["hospital_name", "address", "city", "state"]
     variants = materialize(
-        actions.select(*[normalized(source).alias(name) for name, source in sources.items()])
-        .where(all_of(non_empty(name) for name in sources))
-        .groupBy(*sources)
+        actions.withColumnsRenamed({"hosp_name": "hospital_name", "hosp_address": "address"})
+        .select(*[normalized(name).alias(name) for name in identity])
+        .where(all_of(non_empty(name) for name in identity))
+        .groupBy(*identity)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("variant", F.monotonically_increasing_id())
     )
@@ -90,6 +87,13 @@ def hospital_entity_resolution(actions: DataFrame, max_edits: int = 2) -> DataFr
     return join_to_aggregate(variants, hospitals, ["component"]).drop("component", "variant")
 
 
+def _links_by(traits: DataFrame, trait: list[str]) -> DataFrame:
+    """Link the providers who share a trait to the least of them: one link each, not all pairs."""
+    holders = traits.where(all_of(non_empty(name) for name in trait))
+    hubs = holders.groupBy(*trait).agg(F.min("npi_number").alias("a"), F.count("*").alias("n"))
+    return join_to_aggregate(holders, hubs.where("n > 1"), trait).selectExpr("a", "npi_number AS b")
+
+
 def _with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add each node's ``component``; a node without links is its own."""
     labels = connected_components(links).withColumnRenamed("node", key)

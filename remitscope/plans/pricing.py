@@ -11,13 +11,24 @@ from remitscope.functions.claims import dollars, is_valid
 from remitscope.functions.money import dollar_sum_or_zero
 from remitscope.operators.cleaning import lower_columns
 from remitscope.operators.grouping import sum_by
-from remitscope.operators.quantiles import interpolated_quantile, ranked_values, weighted_quantile
+from remitscope.operators.quantiles import (
+    interpolated_quantile,
+    quantile_candidates,
+    weighted_quantile,
+)
 from remitscope.operators.trimming import trim_log_outliers
 from remitscope.operators.two_way_effects import owner_effects
 from remitscope.plans.measures import claim_totals, collection_rate
 from remitscope.sources.scratch import materialize
 
 _SITES = {"facility": "F", "office": "O"}
+_BENCHMARKS = {
+    "billed_p10": ("billed", Decimal("0.1")),
+    "billed_p50": ("billed", Decimal("0.5")),
+    "billed_p90": ("billed", Decimal("0.9")),
+    "paid_p50": ("paid", Decimal("0.5")),
+}
+_OUTER_QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 
 
 def site_of_service_gap(claims: DataFrame) -> DataFrame:
@@ -81,13 +92,12 @@ def procedure_price_benchmarks(claims: DataFrame) -> DataFrame:
         .unpivot(["procedure_id", "total_services"], ["billed", "paid"], "measure", "amount")
     )
     percentiles = [
-        weighted_quantile("amount", Decimal(percent) / 100, F.col("measure") == measure).alias(
-            f"{measure}_p{percent}"
-        )
-        for measure, percent in (("billed", 10), ("billed", 50), ("billed", 90), ("paid", 50))
+        weighted_quantile("amount", fraction, among=F.col("measure") == measure).alias(name)
+        for name, (measure, fraction) in _BENCHMARKS.items()
     ]
+    group, fractions = ["procedure_id", "measure"], {share for _, share in _BENCHMARKS.values()}
     return (
-        ranked_values(amounts, ["procedure_id", "measure"], "amount", weight="total_services")
+        quantile_candidates(amounts, group, "amount", fractions, weight="total_services")
         .groupBy("procedure_id")
         .agg(
             F.max("rows_total").alias("claims"),
@@ -103,24 +113,25 @@ def charge_outliers(claims: DataFrame, min_peers: int = 20, spreads: float = 3)
     Peers are the claims of the same procedure and place of service.
     """
     group = ["procedure_id", "place_of_service"]
-    charges = claims.select("claim_id", *group, "billed_amount").dropna()
+    charges = claims.select("claim_id", *group, "billed_amount")
     quartiles = [
-        interpolated_quantile("billed_amount", Decimal(fraction)).cast("decimal(14,4)").alias(name)
-        for name, fraction in (("q1", "0.25"), ("q3", "0.75"))
+        interpolated_quantile("billed_amount", fraction).cast("decimal(14,4)").alias(name)
+        for name, fraction in _OUTER_QUARTILES.items()
     ]
+    billed, q1, q3 = F.col("billed_amount"), F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * F.lit(Decimal(str(spreads)))
     fences = materialize(
-        ranked_values(charges, group, "billed_amount")
+        quantile_candidates(charges, group, "billed_amount", _OUTER_QUARTILES.values())
         .groupBy(*group)
         .agg(F.max("rows_total").alias("peers"), *quartiles)
         .where(F.col("peers") >= min_peers)
+        .withColumns({"lowest": q1 - reach, "highest": q3 + reach})
     )
-    billed, q1, q3 = F.col("billed_amount"), F.col("q1"), F.col("q3")
-    reach = (q3 - q1) * F.lit(Decimal(str(spreads)))
-    direction = F.when(billed > q3 + reach, "high").when(billed < q1 - reach, "low")
+    direction = F.when(billed > F.col("highest"), "high").otherwise("low")
     return (
         charges.join(fences, group)
+        .where(~billed.between(F.col("lowest"), F.col("highest")))
         .select(*charges.columns, "peers", "q1", "q3", direction.alias("direction"))
-        .where(F.isnotnull("direction"))
     )
 
 

@@ -121,32 +121,27 @@ def market_concentration(
 ) -> DataFrame:
     """Each department bucket's best-paid providers and their share of the bucket's payments.
 
-    One aggregation yields every doctor's pay and the bucket's total. Only the leaders and that
-    total survive the rank filter, so no task ever holds all the doctors of a bucket.
+    One aggregation yields every doctor's pay, and a subtotal for each spelling of the bucket. Only
+    leaders and subtotals survive the rank filter, so no task ever holds all a bucket's doctors.
     """
     pay = (
         claim_totals(claims, "doctor_id", "department_id")
         .join(departments, "department_id")
         .join(doctors.select("doctor_id", provider_name().alias("top_provider")), "doctor_id")
-        .withColumn("bucket", F.lower("department_type"))
+        .withColumns({"bucket": F.lower("department_type"), "spelling": F.col("department_type")})
     )
-    per_doctor = ["bucket", "doctor_id", "top_provider"]
-    with_totals = pay.groupingSets([per_doctor, ["bucket"]], *per_doctor).agg(
-        F.sum("total_paid").alias("paid"), F.min("department_type").alias("spelling")
-    )
-    is_total = F.isnull("doctor_id")
-    by_pay = Window.partitionBy("bucket", is_total).orderBy(F.desc("paid"))
+    per_doctor, per_spelling = ["bucket", "doctor_id", "top_provider"], ["bucket", "spelling"]
+    is_subtotal = F.isnull("doctor_id")
+    by_pay = Window.partitionBy(*per_spelling, is_subtotal).orderBy(F.desc("paid"))
     bucket = Window.partitionBy("bucket")
     return (
-        with_totals.withColumn("rank", F.rank().over(by_pay))
+        pay.groupingSets([per_doctor, per_spelling], *per_doctor, "spelling")
+        .agg(F.sum("total_paid").alias("paid"))
+        .withColumn("rank", F.rank().over(by_pay))
         .where("rank = 1")
-        .withColumns(
-            {
-                "department_type": F.min("spelling").over(bucket),
-                "dept_total": F.max(F.when(is_total, F.col("paid"))).over(bucket),
-            }
-        )
-        .where(~is_total)
+        .withColumn("department_type", F.min("spelling").over(bucket))
+        .withColumn("dept_total", F.sum(F.when(is_subtotal, F.col("paid"))).over(bucket))
+        .where(~is_subtotal)
         .select(
             "department_type",
             "top_provider",

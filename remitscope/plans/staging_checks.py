@@ -109,16 +109,17 @@ def provider_attribute_conflicts(lines: DataFrame) -> DataFrame:
 def repeated_service_lines(lines: DataFrame) -> DataFrame:
     """Each provider, procedure and place with several lines, and how many of those differ.
 
-    Lines are told apart by a SHA-256 digest of all their columns, so the shuffle carries 32 bytes
-    in place of the whole line.
+    Only lines that may share those three with another are shuffled and compared in full.
     """
-    raw = F.to_json(F.struct(*schemas.STAGING["staging_medicare"].names))
-    digested = lines.where(non_empty("hcpcs_code")).withColumn("digest", F.unhex(F.sha2(raw, 256)))
     grain = ["npi_number", "hcpcs_code", "place_of_service"]
+    whole = F.struct(*schemas.STAGING["staging_medicare"].names)
+    keyed = provider_lines(lines.where(non_empty("hcpcs_code"))).select(
+        "npi_number", *[F.lower(name).alias(name) for name in grain[1:]], whole.alias("line")
+    )
     return (
-        lower_columns(provider_lines(digested), ["hcpcs_code", "place_of_service"])
+        profiling.possible_repeats(keyed, grain)
         .groupBy(*grain)
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("digest").alias("n_versions"))
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("line").alias("n_versions"))
         .where("n_lines > 1")
     )
 
@@ -130,4 +131,4 @@ def _variants(lines: DataFrame, columns: list[str]) -> DataFrame:
 def _contested(counted: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key spreads its ``n_lines`` over more than one row."""
     keys = counted.groupBy(*key).agg((F.sum("n_lines") > F.max("n_lines")).alias("contested"))
-    return join_to_aggregate(counted, keys.where("contested"), key, "left_semi")
+    return join_to_aggregate(counted, keys.where("contested").drop("contested"), key)

@@ -61,12 +61,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims that break each amount rule."""
-    return audit.rule_violation_counts(Tables(spark, data_dir).claims)
+    return audit.rule_violation_counts(_tallies(spark, data_dir))
 
 
 def zero_billed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims with a zero charge."""
-    return audit.zero_billed_count(Tables(spark, data_dir).claims)
+    return audit.zero_billed_count(_tallies(spark, data_dir))
 
 
 def violating_rows(
@@ -94,12 +94,12 @@ def rejected_claims(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the claims that cleaning removes are exactly those that break a rule."""
-    return audit.cleaning_reconciliation(Tables(spark, data_dir).claims)
+    return audit.cleaning_reconciliation(_tallies(spark, data_dir))
 
 
 def rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the collection rate after cleaning, and how often it exceeds one."""
-    return audit.rate_check(valid_claims(spark, data_dir))
+    return audit.rate_check(Tables(spark, data_dir).claims)
 
 
 def sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def retained_anomalies(spark: SparkSession, data_dir: str, high_volume: int = 10
 
 def place_of_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean amounts and mean collection rate of the valid claims per place of service."""
-    return audit.place_of_service_summary(valid_claims(spark, data_dir))
+    return audit.place_of_service_summary(_tallies(spark, data_dir, "place_of_service"))
 
 
 def cross_check_rates(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
@@ -125,3 +125,7 @@ def cross_check_rates(spark: SparkSession, data_dir: str, tolerance: float = 0.0
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable sample for manual checking that reaches every department's rejected claims."""
     return audit.audit_sample(Tables(spark, data_dir).claims, one_in, seed)
+
+
+def _tallies(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return audit.claim_tallies(Tables(spark, data_dir).claims, *keys)

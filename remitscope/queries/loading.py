@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from remitscope import rules
 from remitscope.jobs import end_to_end, loading
 from remitscope.jobs.reporting import ReportSettings
-from remitscope.sources.files import SOURCES, land_deliveries
-from remitscope.sources.filesystem import SharedPath
+from remitscope.sources.files import SOURCES, SourceFiles
+from remitscope.sources.landing import land_deliveries
+from remitscope.sources.scratch import scratch_scope
 from remitscope.sources.tables import Tables
 from remitscope.sources.warehouse import Warehouse
 
@@ -18,6 +19,7 @@ def files_to_reports(
     data_dir: str,
     warehouse: str | None = None,
     state: str = rules.HOME_STATE,
+    quoted_line_breaks: bool = True,
     **report_settings: int,
 ) -> DataFrame:
     """Turn source files into staging tables, a checked star schema and the revenue reports.
@@ -26,18 +28,19 @@ def files_to_reports(
     ``medicare``, ``hospitals`` and ``icd10``. A stopped run resumes at its unfinished stage.
     """
     folders = {source: f"{data_dir}/{source}" for source in SOURCES}
-    if any(SharedPath(spark, folder).exists() for folder in folders.values()):
-        files = end_to_end.SourceFiles.at(spark, folders)
+    files = SourceFiles(spark, folders, quoted_line_breaks=quoted_line_breaks)
+    if files.exist():
+        run_input = end_to_end.RunInput.from_files(files)
     else:
-        files = end_to_end.SourceFiles.delivered(Tables(spark, data_dir).deliveries)
+        run_input = end_to_end.RunInput.from_deliveries(Tables(spark, data_dir).deliveries)
     settings = ReportSettings(**report_settings)
-    return end_to_end.files_to_reports(files, Warehouse(spark, warehouse), state, settings)
+    return end_to_end.files_to_reports(run_input, Warehouse(spark, warehouse), state, settings)
 
 
 def load_staging(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load all deliveries into the three staging tables; return files and rows per source."""
     deliveries = Tables(spark, data_dir).deliveries
-    with Warehouse(spark, warehouse).draft() as draft:
+    with Warehouse(spark, warehouse).draft() as draft, scratch_scope(spark):
         loading.load_staging(draft, land_deliveries(deliveries))
         return loading.load_receipt(deliveries, draft.read("load_check_row_counts"))
 
@@ -60,6 +63,6 @@ def load_code_lines(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def _load(spark: SparkSession, data_dir: str, warehouse: str | None, source: str) -> DataFrame:
-    landed = land_deliveries(Tables(spark, data_dir).deliveries, (source,))
-    with Warehouse(spark, warehouse).draft() as draft:
-        return loading.load_source(draft, source, landed[source])
+    deliveries = Tables(spark, data_dir).deliveries
+    with Warehouse(spark, warehouse).draft() as draft, scratch_scope(spark):
+        return loading.load_source(draft, land_deliveries(deliveries, [source]), source)

@@ -10,8 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitscope.jobs.corrections import HISTORY
-from remitscope.plans.corrections import claim_outcomes
+from remitscope.jobs.corrections import claim_outcomes
 from remitscope.sources.tables import Tables, read_stream
 from remitscope.sources.warehouse import Warehouse
 from remitscope.streaming import claims, corrections, enforcement, ingest
@@ -55,7 +54,7 @@ def stream_apply_corrections(
     feed = read_stream(spark, data_dir, "claim_corrections")
     stored = Tables(spark, data_dir).claims
     corrections.start_apply_corrections(feed, stored, target).awaitTermination()
-    return claim_outcomes(target.read(HISTORY)).drop("hospital_id")
+    return claim_outcomes(target.snapshot())
 
 
 def stream_daily_corrections(

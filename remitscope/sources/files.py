@@ -1,125 +1,113 @@
-"""The three kinds of source file: landing them, and reading them into all-text rows.
+"""The three kinds of source file, and reading them into all-text rows.
 
 Reading rejects and alters nothing. Every row carries the ``file_id`` of the file it came from.
 """
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Iterable
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from remitscope import schemas
 from remitscope.functions.text import windows_1252
 from remitscope.sources.filesystem import SharedPath
-from remitscope.sources.scratch import scratch_location
 
-SOURCES = ("medicare", "hospitals", "icd10")
+LF = "\n"
+CRLF = "\r\n"
+UTF_8 = "UTF-8"
+WINDOWS_1252 = "Windows-1252"
+# Maps every byte to the character of the same number, so it can carry any bytes as text.
+LATIN_1 = "ISO-8859-1"
 
-_LF = "\n"
-_CRLF = "\r\n"
 
+class Layout(NamedTuple):
+    """How a source writes its files: as CSV with one header line, or as bare lines."""
 
-def read_service_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Service-line files: UTF-8 CSV with LF endings and one header line."""
-    return _read_csv(spark, path, "staging_medicare", "UTF-8", _LF)
+    encoding: str
+    line_ending: str
+    is_csv: bool
 
 
-def read_enforcement(spark: SparkSession, path: str) -> DataFrame:
-    """Enforcement files: Windows-1252 CSV with CRLF endings and one header line."""
-    rows = _read_csv(spark, path, "staging_hospitals", "ISO-8859-1", _CRLF)
-    names = schemas.STAGING["staging_hospitals"].names
-    return rows.withColumns({name: windows_1252(name) for name in names})
+LAYOUTS = {
+    "medicare": Layout(UTF_8, LF, is_csv=True),
+    "hospitals": Layout(WINDOWS_1252, CRLF, is_csv=True),
+    "icd10": Layout(WINDOWS_1252, CRLF, is_csv=False),
+}
+SOURCES = tuple(LAYOUTS)
 
 
-def read_code_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Diagnosis files: Windows-1252 lines with CRLF endings and no header, kept whole."""
-    lines = spark.read.text(_if_present(spark, path), lineSep=_CRLF, recursiveFileLookup=True)
-    # The text reader doesn't decode, so its values still hold the file's bytes.
-    latin_1 = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    return lines.select(_file_id(), windows_1252(latin_1).alias("raw_line"))
+@dataclass(frozen=True)
+class SourceFiles:
+    """Files on shared storage, with one file or folder per source in ``paths``.
 
+    ``landed`` files come from :func:`remitscope.sources.landing.land_deliveries`, and name the
+    ``file_id`` on every record. For others it is a hash of the path.
 
-READERS = {"medicare": read_service_lines, "hospitals": read_enforcement, "icd10": read_code_lines}
-
-
-def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The path, length and modification time of every file at ``paths``. No content is read."""
-    present = [found for path in paths for found in _if_present(spark, path)]
-    listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
-    return listing.select("path", "length", "modificationTime")
-
-
-def land_deliveries(deliveries: DataFrame, sources: tuple[str, ...] = SOURCES) -> dict[str, str]:
-    """Write each delivery of ``sources`` as a file of its own, and return each source's folder.
-
-    Executors write the files to shared scratch space through Spark's text sink, whose commit
-    protocol makes retries safe. Null and empty deliveries give no file.
-    """
-    spark = deliveries.sparkSession
-    files = deliveries.where(F.col("source_name").isin(*sources) & (F.length("content") > 0))
-    files = files.select("source_name", "file_id", _file_body().cast("string").alias("body"))
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_id")
-    folder = scratch_location(spark, "landing")
-    files.write.partitionBy("source_name", "file_id").text(folder, lineSep=_LF)
-    return {source: f"{folder}/source_name={source}" for source in sources}
-
-
-def _file_body() -> Column:
-    """The delivered bytes, with their two ends made safe for Spark's readers. No record changes.
-
-    A header line becomes a plain word, because an empty one or one with an unclosed quote would
-    cost the first record. The text reader drops leading bytes that look like a byte order mark, so
-    those are written twice. The file ends just before the LF that the text sink adds.
+    Spark cannot split a CSV file whose quoted fields may hold line breaks. If none do, turn
+    ``quoted_line_breaks`` off, and one large file is read by many tasks.
     """
-    content, source = F.col("content"), F.col("source_name")
-    header_bytes = F.octet_length(F.substring_index(content.cast("string"), _LF, 1)) + 1
-    ending = F.when(source == "medicare", _LF).otherwise(_CRLF).cast("binary")
-    after_header = F.substring(content, header_bytes + 1, F.length(content))
-    mark = F.lit(codecs.BOM_UTF8)
-    opened = (
-        F.when(source != "icd10", F.concat(F.lit(b"header"), ending, after_header))
-        .when(F.startswith(content, mark), F.concat(mark, content))
-        .otherwise(content)
-    )
-    closed = F.concat(opened, F.when(F.endswith(content, ending), F.lit(b"")).otherwise(ending))
-    return F.substring(closed, 1, F.length(closed) - 1)
-
-
-def _read_csv(
-    spark: SparkSession, path: str, table: str, encoding: str, line_ending: str
-) -> DataFrame:
-    """Bind fields to the table's columns by position; missing ones are '' and extra ones go."""
-    schema = schemas.STAGING[table]
-    records = spark.read.csv(
-        _if_present(spark, path),
-        schema=schema,
-        header=True,
-        encoding=encoding,
-        lineSep=line_ending,
-        multiLine=True,
-        escape='"',
-        mode="PERMISSIVE",
-        recursiveFileLookup=True,
-    )
-    return records.select(_file_id(), *schema.names).fillna("")
-
-
-def _file_id() -> Column:
-    """The id that a file was landed under, or a hash of its path if it came another way."""
-    path = F.col("_metadata.file_path")
-    landed_id = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
-    return (
-        F.when(path.contains("/file_id="), landed_id.try_cast("bigint"))
-        .otherwise(F.xxhash64(path))
-        .alias("file_id")
-    )
-
-
-def _if_present(spark: SparkSession, path: str) -> list[str]:
-    """A source that delivered nothing has no folder, and reads as no rows."""
-    return [path] if SharedPath(spark, path).exists() else []
+
+    spark: SparkSession
+    paths: Mapping[str, str]
+    landed: bool = False
+    quoted_line_breaks: bool = True
+
+    def read(self, source: str) -> DataFrame:
+        """``file_id`` and the source's staging columns. A source without files has no rows."""
+        layout, declared = LAYOUTS[source], schemas.STAGING[f"staging_{source}"]
+        rows = self._csv_records(source, declared) if layout.is_csv else self._lines(source)
+        if layout.encoding == WINDOWS_1252:
+            rows = rows.withColumns({name: windows_1252(name) for name in declared.names})
+        return rows
+
+    def listing(self) -> DataFrame:
+        """The path, length and modification time of every file. No content is read."""
+        paths = [path for source in self.paths for path in self._existing(source)]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length", "modificationTime")
+
+    def exist(self) -> bool:
+        """Whether anything lies at the path of any source."""
+        return any(self._existing(source) for source in self.paths)
+
+    def _csv_records(self, source: str, declared: StructType) -> DataFrame:
+        """Bind fields to the declared columns by position; missing ones are '', extra ones go."""
+        layout = LAYOUTS[source]
+        leading = [StructField("file_id", schemas.ID)] if self.landed else []
+        records = self.spark.read.csv(
+            self._existing(source),
+            schema=StructType([*leading, *declared]),
+            header=not self.landed,
+            encoding=LATIN_1 if layout.encoding == WINDOWS_1252 else layout.encoding,
+            lineSep=layout.line_ending,
+            multiLine=self.quoted_line_breaks,
+            escape='"',
+            mode="PERMISSIVE",
+            recursiveFileLookup=True,
+        )
+        file_id = F.col("file_id") if self.landed else _path_hash()
+        return records.select(file_id.alias("file_id"), *declared.names).fillna("")
+
+    def _lines(self, source: str) -> DataFrame:
+        lines = self.spark.read.text(
+            self._existing(source), lineSep=LAYOUTS[source].line_ending, recursiveFileLookup=True
+        )
+        # The text reader doesn't decode, so its values still hold the file's bytes.
+        text = F.decode(F.col("value").cast("binary"), LATIN_1)
+        if not self.landed:
+            return lines.select(_path_hash().alias("file_id"), text.alias("raw_line"))
+        halves = lines.select(F.split(text, ",", limit=2).alias("halves"))
+        return halves.selectExpr("bigint(halves[0]) AS file_id", "halves[1] AS raw_line")
+
+    def _existing(self, source: str) -> list[str]:
+        path = self.paths[source]
+        return [path] if SharedPath(self.spark, path).exists() else []
+
+
+def _path_hash() -> Column:
+    return F.xxhash64("_metadata.file_path")

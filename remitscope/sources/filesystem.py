@@ -22,14 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def child_names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern."""
-        return [child.getPath().getName() for child in self._children(pattern)]
-
     def last_match(self, pattern: str) -> SharedPath | None:
         """The alphabetically last child whose name matches a glob pattern."""
-        children = self._children(pattern)
-        return self / children[-1].getPath().getName() if children else None
+        in_name_order = self._fs.globStatus((self / pattern)._path)
+        return self / in_name_order[-1].getPath().getName() if in_name_order else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -49,13 +45,18 @@ class SharedPath:
         if self.exists() or not self._fs.rename(pending, self._path):
             raise FileExistsError(self.location)
 
-    def make_temporary_child(self, prefix: str) -> SharedPath:
-        """Make a new, uniquely named folder in this one. It goes when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child._fs.mkdirs(child._path)
-        child._fs.deleteOnExit(child._path)
-        return child
 
-    def _children(self, pattern: str):
-        """The matching file statuses, which Hadoop returns in name order."""
-        return self._fs.globStatus((self / pattern)._path) or []
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder in ``parent``, and the only kind of path that is ever removed.
+
+    It goes when the application ends, unless :meth:`remove` is called earlier.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -8,25 +8,40 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from remitscope.sources.filesystem import SharedPath
+from remitscope.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage whose content lasts until the application ends."""
-    key = (spark.sparkContext.applicationId, _shared_folder(spark))
-    with _run_folders_lock:
-        if key not in _run_folders:
-            run_folder = SharedPath(spark, key[1]).make_temporary_child("remitscope")
-            _run_folders[key] = run_folder.location
-    return f"{_run_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage.
+
+    Its content lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that is taken within a block as soon as the block ends."""
+    folder = TemporaryFolder(spark, _run_folder(spark), "scope")
+    outer = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,6 +57,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and some aggregates of the rows, taken on their way to storage.
+
+    A loop can so decide whether to go on without another job. Without rows, any may be None.
+    """
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    written = materialize(df.observe(observation, *named))
+    return written, dict.fromkeys(metrics) | observation.get
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    with _run_folders_lock:
+        if key not in _run_folders:
+            _run_folders[key] = TemporaryFolder(spark, shared, "remitscope").location
+        return _run_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -14,24 +14,28 @@ A warehouse takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
+import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from remitscope.session import run_concurrently
 from remitscope.sources.filesystem import SharedPath
 from remitscope.sources.scratch import scratch_location
 
+log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """One version of a warehouse. Later publications don't change what it reads.
 
     ``marks`` are small notes that jobs publish with their tables, such as the last stream batch
-    applied. A table may be divided into numbered parts that are read and replaced on their own.
+    applied. A table may be divided into numbered parts, such as years, that are replaced singly.
     """
 
     def __init__(self, spark: SparkSession, location: str, manifest: dict):
@@ -48,25 +52,19 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def parts(self, table: str) -> set[int]:
-        """The numbers of the table's parts."""
-        return {part for part in self._tables[table]["folders"].values() if part is not None}
-
-    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or only some of its parts."""
+    def read(self, table: str, part: int | None = None) -> DataFrame:
+        """The whole table, or only one of its parts."""
         if table not in self:
             raise KeyError(f"No table {table!r} is published in {self.location}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        wanted = None if parts is None else set(parts)
-        paths = [
-            f"{self.location}/{folder}"
-            for folder, part in self._tables[table]["folders"].items()
-            if wanted is None or part in wanted
-        ]
-        if not paths:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        paths = self._tables[table]["paths"]
+        return self._read_paths(table, [path for path in paths if part in (None, paths[path])])
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
+    def _read_paths(self, table: str, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(table))
+        return reader.parquet(*[f"{self.location}/{path}" for path in paths])
 
 
 class Draft(Snapshot):
@@ -74,14 +72,12 @@ class Draft(Snapshot):
 
     def declare(self, table: str, schema: StructType) -> None:
         """Add an empty table, unless one of that name exists."""
-        self._tables.setdefault(table, {"schema": schema.jsonValue(), "folders": {}})
+        self._tables.setdefault(table, {"schema": schema.jsonValue(), "paths": {}})
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a table and return its written rows."""
-        folder = self._new_folder(table)
-        df.write.parquet(f"{self.location}/{folder}")
-        self._tables[table] = {"schema": df.schema.jsonValue(), "folders": {folder: None}}
-        return self.read(table)
+        self.leave_out(table)
+        return self.append(table, df)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -90,30 +86,43 @@ class Draft(Snapshot):
 
     def append(self, table: str, df: DataFrame, part: int | None = None) -> DataFrame:
         """Add rows to a table, or to one part of it, and return the added rows as written."""
-        df = self._conform(table, df)
-        folder = self._new_folder(table)
+        self.declare(table, df.schema)
+        declared = self._schema(table)
+        if {f.name: f.dataType for f in declared} != {f.name: f.dataType for f in df.schema}:
+            raise ValueError(
+                f"{table} holds {declared.simpleString()}, not {df.schema.simpleString()}"
+            )
+        folder = f"{table}/{uuid.uuid4().hex}"
         df.write.parquet(f"{self.location}/{folder}")
-        self._tables[table]["folders"][folder] = part
-        return self.spark.read.schema(df.schema).parquet(f"{self.location}/{folder}")
-
-    def append_by_part(self, table: str, df: DataFrame, part: Column) -> None:
-        """Add each row to the part that a non-null integer expression gives for it."""
-        rows = self._conform(table, df).withColumn("part", part)
-        folder = self._new_folder(table)
-        rows.hint("rebalance", "part").write.parquet(
-            f"{self.location}/{folder}", partitionBy="part"
-        )
-        for name in SharedPath(self.spark, f"{self.location}/{folder}").child_names("part=*"):
-            self._tables[table]["folders"][f"{folder}/{name}"] = int(name.removeprefix("part="))
-
-    def leave_out(self, table: str, parts: Collection[int] | None = None) -> None:
-        """Leave a table, or some of its parts, out of this version. Their files stay."""
-        if parts is None:
+        self._tables[table]["paths"][folder] = part
+        return self._read_paths(table, [folder])
+
+    def replace_rows(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """In a table without parts, delete the rows that match a row of ``keys`` and add ``rows``.
+
+        A scan of the key columns finds the files that hold a match, and only those are rewritten.
+        """
+        current = self.read(table)
+        located = current.select(*keys.columns, "_metadata.file_path")
+        matches = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = {_relative(row.file_path) for row in matches.collect()}  # One row per file.
+        survivors = self._read_paths(table, touched).join(keys, keys.columns, "left_anti")
+
+        # The other files of a touched folder stay in the table under their own names.
+        opened = {posixpath.dirname(file) for file in touched}
+        files = map(_relative, current.inputFiles())
+        paths = [*self._tables[table]["paths"]]
+        paths += [file for file in files if posixpath.dirname(file) in opened]
+        self._tables[table]["paths"] = dict.fromkeys(sorted(set(paths) - opened - touched))
+        self.append(table, survivors.unionByName(rows))
+
+    def leave_out(self, table: str, part: int | None = None) -> None:
+        """Leave a table, or one of its parts, out of this version. The files stay."""
+        if part is None:
             self._tables.pop(table, None)
         elif table in self:
-            folders, unwanted = self._tables[table]["folders"], set(parts)
-            kept = {folder: part for folder, part in folders.items() if part not in unwanted}
-            self._tables[table]["folders"] = kept
+            paths = self._tables[table]["paths"]
+            self._tables[table]["paths"] = {path: n for path, n in paths.items() if n != part}
 
     def publish(self) -> None:
         """Make this version the current one. Fails if another writer got there first."""
@@ -121,23 +130,11 @@ class Draft(Snapshot):
         name = f"{self.location}/_versions/{manifest['version']:010d}.json"
         SharedPath(self.spark, name).create_text(json.dumps(manifest))
         self.version += 1
-
-    def _conform(self, table: str, df: DataFrame) -> DataFrame:
-        self.declare(table, df.schema)
-        declared = StructType.fromJson(self._tables[table]["schema"])
-        if {f.name: f.dataType for f in declared} != {f.name: f.dataType for f in df.schema}:
-            raise ValueError(
-                f"{table} holds {declared.simpleString()}, not {df.schema.simpleString()}"
-            )
-        return df
-
-    @staticmethod
-    def _new_folder(table: str) -> str:
-        return f"{table}/{uuid.uuid4().hex}"
+        log.info("Published version %d of %s", self.version, self.location)
 
 
 class Warehouse:
-    """A namespace of published tables. Without a location, it lasts as long as the application."""
+    """A namespace of published tables. Without a location, it lives in scratch space."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
@@ -163,3 +160,8 @@ class Warehouse:
         if latest is None:
             return {"version": 0, "marks": {}, "tables": {}}
         return json.loads(latest.read_text())
+
+
+def _relative(file: str) -> str:
+    """A data file's path within its warehouse: table, folder and name."""
+    return "/".join(file.split("/")[-3:])

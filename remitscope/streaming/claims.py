@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitscope.functions.claims import dollars, is_rejected, is_valid
 from remitscope.functions.money import dollar_sum, dollar_sum_or_zero
-from remitscope.functions.parsing import parse_amount, parse_count
-from remitscope.functions.text import normalized
+from remitscope.functions.text import all_of, normalized
 from remitscope.operators.grouping import union_all
+from remitscope.plans.facts import parse_measure
 from remitscope.plans.measures import collection_rate, provider_name
 from remitscope.session import run_concurrently
 from remitscope.sources.warehouse import Draft, Snapshot, Warehouse
@@ -25,13 +25,11 @@ QUARANTINE = "quarantined_claims"
 
 def specialty_kpis(lines: DataFrame) -> DataFrame:
     """Counts, dollars and collection rate per specialty from raw lines, in a table or a stream."""
+    needed = ("total_services", "billed_amount", "paid_amount")
     parsed = lines.select(
-        normalized("provider_type").alias("specialty"),
-        parse_count("total_services").alias("total_services"),
-        parse_amount("avg_submitted_charge").alias("billed_amount"),
-        parse_amount("avg_payment_amount").alias("paid_amount"),
+        normalized("provider_type").alias("specialty"), *[parse_measure(name) for name in needed]
     )
-    usable = F.isnotnull("total_services") & F.isnotnull("billed_amount") & F.isnotnull("paid_amount")
+    usable = all_of(F.isnotnull(name) for name in needed)
     totals = parsed.groupBy("specialty").agg(
         F.count_if(usable).alias("total_claims"),
         F.count_if(~usable).alias("unusable_lines"),

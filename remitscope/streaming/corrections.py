@@ -19,9 +19,6 @@ DAILY_COUNTS = "daily_corrections"
 SESSIONS = "correction_sessions"
 SESSION_EVENTS = "correction_session_events"
 
-# Sessions are stored in parts of 30 days, by their start.
-_PART_MICROS = timedelta(days=30) // timedelta(microseconds=1)
-
 
 def start_apply_corrections(
     corrections: DataFrame, stored: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -68,29 +65,23 @@ def start_sessions(
 def _update_sessions(draft: Draft, corrections: DataFrame, gap: timedelta) -> None:
     arrived = draft.append(SESSION_EVENTS, plans.session_events(corrections))
     if SESSIONS not in draft:
-        draft.declare(SESSIONS, plans.rebilling_sessions(arrived, gap).schema)
-    restarts = materialize(_restart_times(arrived, draft.read(SESSIONS), gap))
-    (horizon,) = restarts.agg(F.unix_micros(F.min("restart_at"))).first()
-    if horizon is None:
+        draft.write(SESSIONS, plans.rebilling_sessions(arrived, gap))
         return
 
-    recent_parts = [part for part in draft.parts(SESSIONS) if part >= horizon // _PART_MICROS]
-    unaffected = (
-        draft.read(SESSIONS, recent_parts)
-        .join(restarts, "doctor_id", "left")
-        .where("restart_at IS NULL OR first_corrected_at < restart_at")
-        .drop("restart_at")
-    )
-    affected_events = (
+    sessions = draft.read(SESSIONS)
+    restarts = materialize(_restart_times(arrived, sessions, gap))
+    outdated = sessions.join(restarts, "doctor_id").where("first_corrected_at >= restart_at")
+    events = (
         draft.read(SESSION_EVENTS)
-        .where(F.col("corrected_at") >= F.timestamp_micros(F.lit(horizon)))
+        .where(F.col("corrected_at") >= restarts.agg(F.min("restart_at")).scalar())
         .join(restarts, "doctor_id")
         .where("corrected_at >= restart_at")
     )
-    sessions = unaffected.unionByName(plans.rebilling_sessions(affected_events, gap))
-    draft.leave_out(SESSIONS, recent_parts)
-    part = F.floor(F.unix_micros("first_corrected_at") / _PART_MICROS)
-    draft.append_by_part(SESSIONS, sessions, part)
+    draft.replace_rows(
+        SESSIONS,
+        keys=materialize(outdated.select("doctor_id", "first_corrected_at")),
+        rows=plans.rebilling_sessions(events, gap),
+    )
 
 
 def _restart_times(arrived: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from remitscope import schemas
 from remitscope.operators.grouping import union_all
 from remitscope.session import run_concurrently
-from remitscope.sources.files import READERS, SOURCES, land_deliveries
+from remitscope.sources.files import SOURCES
+from remitscope.sources.landing import land_deliveries
 from remitscope.sources.scratch import materialize
 from remitscope.sources.warehouse import Draft, Warehouse
 from remitscope.streaming.runner import start_stream
@@ -56,12 +57,11 @@ def _ingest(draft: Draft, deliveries: DataFrame) -> None:
             F.min("delivered_at").alias("first_delivered_at"),
         )
     )
-    unseen = contents.join(draft.read(LEDGER), _CONTENT, "left_anti")
+    unseen = contents.join(draft.read(LEDGER), _CONTENT, "left_anti").select("file_id")
     landed = land_deliveries(deliveries.join(unseen, "file_id", "left_semi"))
 
     def load(source: str) -> DataFrame:
-        rows = READERS[source](draft.spark, landed[source])
-        return draft.append(f"staging_{source}", rows).select("file_id")
+        return draft.append(f"staging_{source}", landed.read(source)).select("file_id")
 
     written = union_all(run_concurrently(draft.spark, [partial(load, name) for name in SOURCES]))
     row_counts = written.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))

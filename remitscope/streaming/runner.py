@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from remitscope.sources.scratch import scratch_scope
 from remitscope.sources.warehouse import Draft, Warehouse
 
 
@@ -33,7 +34,7 @@ def start_stream(
             # Stateful operators upstream commit their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.draft() as draft:
+        with scratch_scope(warehouse.spark), warehouse.draft() as draft:
             apply_batch(draft, batch)
             draft.marks[mark] = batch_id
 

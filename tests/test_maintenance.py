@@ -63,14 +63,14 @@ def test_a_year_is_reloaded_without_touching_the_other(spark, dirty_folder, ware
     assert_matches_statement("append_release", totals, dirty_folder)
 
     fact = "fact_claims_by_year"
-    assert after.read(fact, [2023]).inputFiles() == before.read(fact, [2023]).inputFiles()
+    assert after.read(fact, 2023).inputFiles() == before.read(fact, 2023).inputFiles()
     claim_ids = rows_of(after.read(fact), "claim_id")
     assert len(set(claim_ids)) == len(claim_ids)
     for name in ("doctor", "procedure", "department"):
         dimension = after.read(f"dim_{name}s")
         assert_same_rows(rows_of(dimension), rows_of(before.read(f"dim_{name}s")))
-        assert after.read(fact, [2024]).join(dimension, f"{name}_id", "left_anti").isEmpty()
-    accounted = after.read(fact, [2024]).count() + after.read("quarantined_lines_by_year").count()
+        assert after.read(fact, 2024).join(dimension, f"{name}_id", "left_anti").isEmpty()
+    accounted = after.read(fact, 2024).count() + after.read("quarantined_lines_by_year").count()
     assert accounted == Tables(spark, dirty_folder).service_lines.count()
 
 
@@ -96,15 +96,15 @@ def test_a_stop_before_publishing_leaves_the_old_tables(
 def test_corrections_in_any_batches_give_the_same_fact(spark, dirty_folder, warehouse):
     for batch in shuffled_batches(spark):
         with warehouse.draft() as draft:
-            jobs.adopt_fact(draft, Tables(spark, dirty_folder).claims, claims_per_part=400)
+            jobs.adopt_fact(draft, Tables(spark, dirty_folder).claims)
             jobs.merge_corrections(draft, batch)
     assert_matches_statement("apply_claim_corrections", warehouse.read(jobs.FACT), dirty_folder)
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, warehouse):
+def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse):
     stored = frame(spark, "fact_claims", claims(*[{"hospital_id": 5}] * 8_000))
     with warehouse.draft() as draft:
-        jobs.adopt_fact(draft, stored, claims_per_part=100)
+        jobs.adopt_fact(draft, stored.repartition(8))
     before = set(warehouse.read(jobs.FACT).inputFiles())
     for change in (correction(1, 7, 10, "delete"), correction(2, 7, 20, paid_amount=1)):
         with warehouse.draft() as draft:

@@ -149,7 +149,8 @@ def test_only_columns_without_any_value_are_dropped(spark, example, dirty_folder
 
 def test_the_first_matching_rule_gives_the_bucket(spark):
     lines = frame(spark, "staging_medicare", [line(provider_type=name) for name in BUCKETS])
-    assert dict(rows_of(dimensions.department_records(lines))) == BUCKETS
+    records = dimensions.department_records(lines)
+    assert dict(rows_of(records, "department_name", "department_type")) == BUCKETS
 
 
 def test_the_whole_build_writes_what_the_single_builds_do(spark, dirty_folder, warehouse):

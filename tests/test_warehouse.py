@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
+from remitscope.session import run_concurrently
 from remitscope.sources import scratch
 from remitscope.sources.tables import Tables
+from remitscope.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 
 
@@ -44,20 +46,34 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_parts_are_read_and_replaced_on_their_own(spark, warehouse):
-    tens = F.floor(F.col("id") / 10)
     with warehouse.draft() as draft:
-        draft.append_by_part("a", spark.range(30), tens)
-    untouched = set(warehouse.snapshot().read("a", [0, 2]).inputFiles())
+        for part in range(3):
+            draft.append("a", spark.range(10 * part, 10 * part + 10), part)
+    untouched = {file for n in (0, 2) for file in warehouse.snapshot().read("a", n).inputFiles()}
     with warehouse.draft() as draft:
-        draft.leave_out("a", [1])
-        draft.append_by_part("a", spark.range(15, 17), tens)
+        draft.leave_out("a", 1)
+        draft.append("a", spark.range(15, 17), 1)
     published = warehouse.snapshot()
-    assert ids(published.read("a", [1])) == [15, 16]
-    assert ids(published.read("a", [7])) == []
+    assert ids(published.read("a", 1)) == [15, 16]
+    assert ids(published.read("a", 7)) == []
     assert published.read("a").columns == ["id"]
     assert untouched < set(published.read("a").inputFiles())
 
 
+def test_replacing_rows_rewrites_only_the_files_that_hold_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a name with spaces"))
+    with warehouse.draft() as draft:
+        files = set(draft.write("a", spark.range(0, 40, numPartitions=4)).inputFiles())
+    expected = set(range(40))
+    for deleted, added, rewritten in [((5, 15), (90, 92), 2), ((39, 50), (0, 0), 3)] * 2:
+        with warehouse.draft() as draft:
+            keys = spark.range(*deleted).union(spark.range(*added))
+            draft.replace_rows("a", keys, spark.range(*added))
+        expected = expected - set(range(*deleted)) | set(range(*added))
+        assert ids(warehouse.read("a")) == sorted(expected)
+        assert rewritten <= len(files - set(warehouse.read("a").inputFiles())) <= 3
+
+
 def test_appending_another_schema_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="holds"), warehouse.draft() as draft:
         draft.append("a", spark.range(1))
@@ -76,6 +92,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(str(shared) in path for path in written.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def exists(df):
+        return Path(urlparse(df.inputFiles()[0]).path).exists()
+
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (inside,) = run_concurrently(spark, [lambda: scratch.materialize(spark.range(1))])
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="a", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
