@@ -20,7 +20,18 @@ from remitscope.queries import (
     streams,
 )
 
-_MODULES = (loading, staging, model, reports, audit, markets, enforcement, maintenance, streams, learning)
+_MODULES = (
+    loading,
+    staging,
+    model,
+    reports,
+    audit,
+    markets,
+    enforcement,
+    maintenance,
+    streams,
+    learning,
+)
 
 TOPICS: dict[str, dict[str, Callable[..., DataFrame]]] = {
     module.__name__.rpartition(".")[2]: {

@@ -1,4 +1,4 @@
-"""The command line: list the named queries and jobs, or run one."""
+"""The command line: list the named queries and jobs, run one, or put SQL to the tables."""
 
 from __future__ import annotations
 
@@ -8,8 +8,21 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from remitscope.catalog import QUERIES, TOPICS
 from remitscope.session import build_session
+from remitscope.sources.tables import Tables
+
+# By default, Spark's CSV has no header, escapes quotes with backslashes and trims every value.
+_SAVE_OPTIONS = {
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -19,29 +32,45 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(_listing())
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("remitscope").setLevel(logging.INFO)
+    result = _run_sql(args) if args.command == "sql" else _run_query(args, parser)
+    if args.save:
+        result.write.save(args.save, format=args.format, **_SAVE_OPTIONS.get(args.format, {}))
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _run_query(args: argparse.Namespace, parser: argparse.ArgumentParser) -> DataFrame:
     query = QUERIES[args.name]
     parameters = dict(args.set) | ({"warehouse": args.warehouse} if args.warehouse else {})
     try:
         inspect.signature(query).bind("spark", args.data, **parameters)
     except TypeError as error:
         parser.error(f"{args.name}: {error}")
+    return query(build_session(f"remitscope {args.name}"), args.data, **parameters)
 
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("remitscope").setLevel(logging.INFO)
-    result = query(build_session(f"remitscope {args.name}"), args.data, **parameters)
-    if args.save:
-        result.write.save(args.save, format=args.format, header=True)
-    else:
-        result.show(args.rows, truncate=False)
+
+def _run_sql(args: argparse.Namespace) -> DataFrame:
+    spark = build_session("remitscope sql")
+    Tables(spark, args.data).create_views()
+    return spark.sql(args.statement)
 
 
 def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--data", required=True, help="the input folder, or a warehouse")
+    shared.add_argument("--save", help="write the result to this new folder instead of showing it")
+    shared.add_argument("--format", default="parquet", help="the format for --save")
+    shared.add_argument("--rows", default=20, type=int, help="how many rows to show")
+
     parser = argparse.ArgumentParser(prog="remitscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries and jobs")
-    run = commands.add_parser("run", help="run one query or job")
+    sql = commands.add_parser("sql", parents=[shared], help="run a SQL statement on the tables")
+    sql.add_argument("statement", help="Spark SQL; 'SHOW VIEWS' lists the tables")
+    run = commands.add_parser("run", parents=[shared], help="run one query or job")
     run.add_argument("name", choices=QUERIES, metavar="NAME", help="a name shown by 'list'")
-    run.add_argument("--data", required=True, help="the input folder, or a warehouse")
     run.add_argument("--warehouse", help="where a job publishes its tables")
     run.add_argument(
         "--set",
@@ -51,9 +80,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the query; may be repeated",
     )
-    run.add_argument("--save", help="write the result to this new folder instead of showing it")
-    run.add_argument("--format", default="parquet", help="the format for --save")
-    run.add_argument("--rows", default=20, type=int, help="how many rows to show")
     return parser
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def provider_anomaly_scores(claims: DataFrame, doctors: DataFrame) -> DataFrame:
     return ranked.select(*scores.columns, F.col("rank").alias("priority"))
 
 
-def _with_moments(df: DataFrame, group: list[str], values: tuple[str, ...] | list[str]) -> DataFrame:
+def _with_moments(df: DataFrame, group: list[str], values: Sequence[str]) -> DataFrame:
     moments = df.groupBy(*group).agg(
         F.count("*").alias("members"),
         *[F.avg(value).alias(f"{value}_mean") for value in values],

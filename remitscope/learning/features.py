@@ -52,4 +52,5 @@ def add_peer_sums(
 
 def peer_mean(group: str, outcome: str, prior: Column | float, prior_rows: float) -> Column:
     """The peers' mean outcome, drawn towards ``prior`` as if that many more peers had shown it."""
-    return (F.col(f"{group}_{outcome}") + prior * prior_rows) / (F.col(f"{group}_rows") + prior_rows)
+    total, rows = F.col(f"{group}_{outcome}"), F.col(f"{group}_rows")
+    return (total + prior * prior_rows) / (rows + prior_rows)

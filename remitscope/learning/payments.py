@@ -54,9 +54,9 @@ def predict_collection_rate(claims: DataFrame, doctors: DataFrame) -> DataFrame:
         _flag(F.col("place_of_service") == "F"),
         _flag(F.lower("entity_type") == "organization"),
     ]
-    table = _feature_table(examples, features, _baseline("department", overall))
+    table = materialize(_feature_table(examples, features, _baseline("department", overall)))
     regression = LinearRegression(regParam=1e-4, solver="normal")
-    rate = _fitted_margin(regression, table) if can_learn else F.lit(overall)
+    rate = _fitted_margin(regression, table.where("NOT held_out")) if can_learn else F.lit(overall)
     return table.select(
         "claim_id",
         "held_out",
@@ -91,8 +91,10 @@ def predict_zero_paid(claims: DataFrame) -> DataFrame:
     table = _feature_table(examples, features, _baseline("procedure", overall))
     risk = F.lit(overall)
     if can_learn:
-        classifier = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5)
-        risk = 1 / (1 + F.exp(-_fitted_margin(classifier, table)))
+        # A procedure has at most four distinct examples, so the iterations never scan the claims.
+        training = materialize(table.where("NOT held_out").groupBy("values", "label").count())
+        classifier = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5, weightCol="count")
+        risk = 1 / (1 + F.exp(-_fitted_margin(classifier, training)))
     return table.select(
         "claim_id",
         "held_out",
@@ -140,14 +142,11 @@ def _baseline(group: str, overall: float) -> Column:
 
 def _feature_table(examples: DataFrame, features: Sequence[Column], baseline: Column) -> DataFrame:
     values = F.array(*features).cast("array<double>").alias("values")
-    return materialize(
-        examples.select("claim_id", "held_out", "label", values, baseline.alias("baseline"))
-    )
+    return examples.select("claim_id", "held_out", "label", values, baseline.alias("baseline"))
 
 
-def _fitted_margin(estimator: LinearRegression | LogisticRegression, table: DataFrame) -> Column:
-    """Fit on the training rows, and return the linear predictor as an expression."""
-    training = table.where("NOT held_out").withColumn("features", array_to_vector("values"))
-    model = estimator.fit(training)
+def _fitted_margin(estimator: LinearRegression | LogisticRegression, training: DataFrame) -> Column:
+    """Fit a linear model, and return its linear predictor as an expression."""
+    model = estimator.fit(training.withColumn("features", array_to_vector("values")))
     terms = [F.col("values")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
     return sum(terms, F.lit(model.intercept))

@@ -18,7 +18,7 @@ _MAX_WEIGHTS = 10_000_000
 
 
 def infer_specialty(claims: DataFrame, doctors: DataFrame) -> DataFrame:
-    """``doctor_id, held_out, specialty, predicted_specialty`` for every doctor who bills anything."""
+    """``doctor_id, held_out, specialty, predicted_specialty`` for every doctor who bills."""
     billed = (
         claims.where(F.isnotnull("procedure_id"))
         .groupBy("doctor_id")

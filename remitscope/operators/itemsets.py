@@ -28,7 +28,8 @@ def frequent_itemsets(
     members = members.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
     members = materialize(members.dropna().distinct())
     n_owners = members.select("owner").distinct().count()
-    is_frequent = F.col("owners") >= max(min_owners, math.ceil(n_owners * Decimal(str(min_support))))
+    enough = max(min_owners, math.ceil(n_owners * Decimal(str(min_support))))
+    is_frequent = F.col("owners") >= enough
     support = F.try_divide("owners", F.lit(n_owners))
 
     singles = members.groupBy("item").agg(F.count("*").alias("owners")).where(is_frequent)

@@ -29,9 +29,8 @@ def tiled_join(
     rows of such a key are dealt into tiles of about ``tile_rows``, and its right rows are copied to
     every tile. The result is that of a plain join.
     """
-    crowded = (
-        left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    )
+    tiles_needed = F.ceil(F.count("*") / tile_rows).alias("_tiles")
+    crowded = left.groupBy(*keys).agg(tiles_needed).where("_tiles > 1")
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = join_to_aggregate(left, crowded, keys, "left").withColumn(
         "_tile", F.pmod(F.xxhash64(*left.columns), tiles)

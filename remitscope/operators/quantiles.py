@@ -60,7 +60,7 @@ def quantile_candidates(
         if (found["most_values"] or 0) <= max_band_values:
             so_far = F.col("start") + F.sum("weight").over(Window.partitionBy(inner).orderBy(value))
             return rows.select(*groups, value, so_far.alias("weight_so_far"), *_TOTALS)
-        across = (F.col(value) - F.col("low")) / (F.col("high") - F.col("low"))
+        across = F.zeroifnull(F.try_divide(F.col(value) - F.col("low"), F.expr("high - low")))
         rows = materialize(rows.withColumn("band", F.floor(across * _CUTS_PER_CROWDED_BAND)))
         rows, stretch = rows.drop("low", "high"), inner
 
@@ -70,10 +70,11 @@ def interpolated_quantile(value: str, fraction: Decimal) -> Column:
 
     Positions count from 0, and a position between two values is interpolated linearly.
     """
-    position = (F.col("rows_total") - 1) * F.lit(fraction)
-    below = F.min(F.when(F.col("weight_so_far") > F.floor(position), F.col(value)))
-    above = F.min(F.when(F.col("weight_so_far") > F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position % 1)
+    numerator, step = fraction.as_integer_ratio()  # Positions times ``step`` are whole numbers.
+    wanted, following = (F.col("rows_total") - 1) * numerator, F.col("weight_so_far") * step
+    below = F.min(F.when(following > wanted, F.col(value)))
+    above = F.min(F.when(following - step >= wanted, F.col(value)))
+    return below + (above - below) * ((F.max("rows_total") - 1) * F.lit(fraction) % 1)
 
 
 def weighted_quantile(value: str, fraction: Decimal, among: Column | None = None) -> Column:
@@ -81,7 +82,8 @@ def weighted_quantile(value: str, fraction: Decimal, among: Column | None = None
 
     ``among`` limits the choice to some rows, for when several groups are aggregated together.
     """
-    reached = F.col("weight_so_far") >= F.col("weight_total") * F.lit(fraction)
+    numerator, denominator = fraction.as_integer_ratio()
+    reached = F.col("weight_so_far") * denominator >= F.col("weight_total") * numerator
     return F.min(F.when(reached if among is None else among & reached, F.col(value)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def add_session_start(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_start``: the time of the first event that leads here by steps of at most ``gap``.
+    """Add ``session_start``: the earliest event that leads here by steps of at most ``gap``.
 
     Time is cut into slots as long as the gap, so all events of a slot share a session. Only slots
     are ordered, and the calendar bounds their number however busy a key is.

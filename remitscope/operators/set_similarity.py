@@ -73,8 +73,8 @@ def _as_smaller(sets: DataFrame, least_share: Column) -> DataFrame:
     """The signatures under which a set is found by partners of at least its size."""
     size = F.size("items")
     must_share = F.ceil(size * 2 * least_share / (1 + least_share))
-    lengths = sets.withColumns({"length": _signature_length(size, least_share), "spare": size - must_share})
-    return _signatures(lengths).toDF("signature", "set_a", "size_a")
+    shape = {"length": _signature_length(size, least_share), "spare": size - must_share}
+    return _signatures(sets.withColumns(shape)).toDF("signature", "set_a", "size_a")
 
 
 def _as_larger(sets: DataFrame, least_share: Column) -> DataFrame:
@@ -96,7 +96,7 @@ def _signature_length(smaller_size: Column, least_share: Column) -> Column:
 
 
 def _signatures(sets: DataFrame) -> DataFrame:
-    """Hash every way to take ``length`` items from the front while passing over at most ``spare``."""
+    """Hash every way to take ``length`` items from the front, skipping at most ``spare``."""
     rows = sets.withColumns({"signature": F.lit(0), "taken": F.lit(0)})
     for step in range(1, len(_SIGNATURE_SIZE_LIMITS) + 2):
         choices = F.expr(

@@ -65,7 +65,7 @@ def trim_log_outliers(
 
 
 def _one_pass(values: DataFrame, key: str, deviations: float, cells_per_unit: int) -> DataFrame:
-    """One row per key. If it is not ``settled``, ``lowest`` and ``highest`` are the pending cuts."""
+    """One row per key. Unless ``settled``, ``lowest`` and ``highest`` are the pending cuts."""
 
     def trim(flat_cells: np.ndarray) -> tuple:
         cells = flat_cells.reshape(-1, 5)
@@ -103,8 +103,8 @@ def _one_pass(values: DataFrame, key: str, deviations: float, cells_per_unit: in
             F.expr("max(value) AS greatest"),
         )
     )
-    cell = F.expr(
-        "array(n, edge + offsets / n, greatest(squares - offsets * offsets / n, 0), least, greatest)"
-    )
+    mean = F.expr("edge + offsets / n")
+    squares_about_mean = F.expr("greatest(squares - offsets * offsets / n, 0)")
+    cell = F.array("n", mean, squares_about_mean, "least", "greatest")
     per_key = cells.groupBy(key).agg(F.flatten(F.collect_list(cell)).alias("cells"))
     return per_key.select(key, trim_each("cells").alias("outcome")).select(key, "outcome.*")

@@ -189,7 +189,7 @@ def cross_check_rates(claims: DataFrame, tolerance: float = 0.001) -> DataFrame:
 
 
 def audit_sample(claims: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
-    """A repeatable sample that reaches both the sound and the rejected claims of each department."""
+    """A repeatable sample that reaches the sound and the rejected claims of each department."""
     strata = claims.select("claim_id", "department_id", is_rejected().alias("rejected"))
     return stratified_sample(strata, ["department_id", "rejected"], "claim_id", one_in, seed)
 

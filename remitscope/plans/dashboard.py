@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitscope.functions.text import all_of
 from remitscope.operators.cleaning import lower_columns
 from remitscope.operators.grouping import sum_by
 from remitscope.plans.measures import (
@@ -72,7 +73,7 @@ def worst_performers(
     min_claims: int = 100,
     n: int = 15,
 ) -> DataFrame:
-    """The ``n`` lowest-rate specialties, unsliced and for each position of the department slicer."""
+    """The ``n`` lowest-rate specialties, unsliced and for each position of the slicer."""
     totals = (
         claim_totals(claims, "doctor_id", "department_id")
         .join(doctors, "doctor_id")
@@ -164,14 +165,14 @@ def _first_row_marks() -> dict[int, Column]:
     """Per subset of the varying attributes, 1 on a doctor's first row with its values, else 0.
 
     The keys are the bits of the attributes left out. Every subset of three attributes leads one
-    of their three rotations, so three sorts serve all eight.
+    of their three rotations, so three sorts serve all of them.
     """
-    names, marks = list(_VARYING_BITS), {}
+    names = list(_VARYING_BITS)
+    is_first = {0: F.lit(True)}
     for order in (names[turn:] + names[:turn] for turn in range(len(names))):
         in_order = Window.partitionBy("doctor_id").orderBy(order)  # One row per finest cell.
-        for size in range(len(order) + 1):
-            cell = F.struct("doctor_id", *order[:size])
-            is_first = F.isnotnull("doctor_id") & ~cell.eqNullSafe(F.lag(cell).over(in_order))
-            left_out = sum(_VARYING_BITS[name] for name in order[size:])
-            marks.setdefault(left_out, is_first.cast("int"))
-    return marks
+        for size in range(len(order)):
+            cell = ["doctor_id", *order[:size]]
+            repeats = all_of(F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in cell)
+            is_first[sum(_VARYING_BITS[name] for name in order[size:])] = ~repeats
+    return {bits: (F.isnotnull("doctor_id") & mark).cast("int") for bits, mark in is_first.items()}

@@ -38,7 +38,7 @@ def hospitals_by_status(actions: DataFrame) -> DataFrame:
 
 
 def hospital_latest_status(actions: DataFrame) -> DataFrame:
-    """Each hospital's most recent outcome beside its highest. Unreadable dates count as earliest."""
+    """Each hospital's latest outcome beside its highest. Unreadable dates count as earliest."""
     return (
         _hospital_outcomes(actions)
         .groupBy(*_HOSPITAL)

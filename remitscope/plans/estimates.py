@@ -37,7 +37,7 @@ def provider_counts(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quartiles(claims: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Quartiles and 99th percentile of each measure per place, off by at most 1/accuracy in rank."""
+    """Quartiles and 99th percentile of each measure per place, within 1/accuracy in rank."""
     fractions = list(_QUANTILES.values())
     measures = [
         F.struct(

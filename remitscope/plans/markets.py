@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.functions.claims import dollars, is_rejected
-from remitscope.functions.money import TOTAL_TYPE, dollar_sum_or_zero, ratio
+from remitscope.functions.money import TOTAL_TYPE, dollar_sum, dollar_sum_or_zero, ratio
 from remitscope.operators.cleaning import lower_columns
 from remitscope.operators.grouping import sum_by, union_all
+from remitscope.operators.joins import join_to_aggregate
 from remitscope.operators.running import add_standing
 from remitscope.plans.measures import MEASURES, claim_totals, collection_rate, doctor_totals
 from remitscope.sources.scratch import materialize
@@ -20,13 +21,14 @@ def city_mix_adjusted_rate(claims: DataFrame, doctors: DataFrame) -> DataFrame:
     """Each city's collection rate beside the rate that its mix of specialties would predict."""
     priced = claims.where("billed_amount > 0 AND total_services > 0 AND paid_amount IS NOT NULL")
     cell = ["state", "city", "specialty"]
-    cells = sum_by(lower_columns(doctor_totals(priced, doctors), cell), cell, MEASURES)
-    specialty = Window.partitionBy("specialty")  # One row per city, however many claims.
-    specialty_rate = ratio(
-        F.sum("total_paid").over(specialty), F.sum("total_billed").over(specialty)
+    cells = materialize(sum_by(lower_columns(doctor_totals(priced, doctors), cell), cell, MEASURES))
+    cells = cells.withColumn("specialty", F.struct("specialty"))  # So that null joins like a value.
+    rates = sum_by(cells, ["specialty"], MEASURES).select(
+        "specialty", collection_rate().alias("specialty_rate")
     )
     return (
-        cells.withColumn("expected_paid", specialty_rate * F.col("total_billed"))
+        join_to_aggregate(cells, rates, ["specialty"])
+        .withColumn("expected_paid", F.col("specialty_rate") * F.col("total_billed"))
         .groupBy("state", "city")
         .agg(
             F.sum("total_claims").alias("claims"),
@@ -37,6 +39,58 @@ def city_mix_adjusted_rate(claims: DataFrame, doctors: DataFrame) -> DataFrame:
     )
 
 
+def standardized_payment_gap(claims: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Each city's payments beside their standardized amount, which leaves out local price levels.
+
+    Only claims that have both amounts count, so that the two totals cover the same services.
+    """
+    comparable = claims.dropna(subset=["paid_amount", "standardized_amount", "total_services"])
+    per_doctor = comparable.groupBy("doctor_id").agg(
+        F.count("*").alias("claims"),
+        dollar_sum(dollars("paid_amount")).alias("total_paid"),
+        dollar_sum(dollars("standardized_amount")).alias("total_standardized"),
+    )
+    city = ["state", "city"]
+    located = lower_columns(per_doctor.join(doctors, "doctor_id"), city)
+    return sum_by(located, city, ["claims", "total_paid", "total_standardized"]).withColumns(
+        {
+            "local_adjustment": F.col("total_paid") - F.col("total_standardized"),
+            "price_index": ratio("total_paid", "total_standardized"),
+        }
+    )
+
+
+def service_intensity(claims: DataFrame) -> DataFrame:
+    """Each provider's services beside what all others would perform for as many patients.
+
+    The expectation is taken procedure by procedure and leaves the provider's own claims out, or a
+    dominant provider would be measured against themselves. Procedures that nobody else bills
+    count on neither side.
+    """
+    counted = claims.where("total_services > 0 AND total_beneficiaries > 0").dropna(
+        subset=["doctor_id", "procedure_id"]
+    )
+    everyone = materialize(
+        counted.groupBy("procedure_id").agg(
+            F.sum("total_services").alias("all_services"),
+            F.sum("total_beneficiaries").alias("all_beneficiaries"),
+        )
+    )
+    per_patient = "(all_services - total_services) / (all_beneficiaries - total_beneficiaries)"
+    return (
+        sum_by(counted, ["doctor_id", "procedure_id"], ["total_services", "total_beneficiaries"])
+        .join(everyone, "procedure_id")
+        .where("all_beneficiaries > total_beneficiaries")
+        .groupBy("doctor_id")
+        .agg(
+            F.count("*").alias("procedures"),
+            F.sum("total_services").alias("services"),
+            F.sum(F.col("total_beneficiaries") * F.expr(per_patient)).alias("expected_services"),
+        )
+        .withColumn("intensity", F.col("services") / F.col("expected_services"))
+    )
+
+
 def local_market_concentration(
     claims: DataFrame, doctors: DataFrame, departments: DataFrame
 ) -> DataFrame:
@@ -69,7 +123,7 @@ def local_market_concentration(
 
 
 def payment_pareto(claims: DataFrame) -> DataFrame:
-    """Every paid provider's rank, and the share of all payments that goes to them and those above."""
+    """Every paid provider's rank, and the share of all payments that goes to them or higher."""
     paid = claims.where(_WAS_PAID).where(F.isnotnull("doctor_id"))
     totals = materialize(claim_totals(paid, "doctor_id").select("doctor_id", "total_paid"))
     return add_standing(totals, [], "total_paid", descending=True).select(

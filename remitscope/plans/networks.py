@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitscope.functions.claims import dollars
+from remitscope.functions.money import dollar_sum_or_zero, ratio
 from remitscope.functions.text import all_of, non_empty, normalized
 from remitscope.operators.components import connected_components
 from remitscope.operators.edit_similarity import near_pairs
@@ -12,6 +14,7 @@ from remitscope.operators.itemsets import frequent_itemsets
 from remitscope.operators.joins import join_to_aggregate
 from remitscope.operators.set_similarity import similar_sets
 from remitscope.plans.dimensions import provider_lines
+from remitscope.plans.facts import parse_measure
 from remitscope.sources.scratch import materialize
 
 
@@ -60,6 +63,34 @@ def practice_networks(lines: DataFrame) -> DataFrame:
     return join_to_aggregate(providers, networks, ["component"]).drop("component")
 
 
+def network_concentration(lines: DataFrame) -> DataFrame:
+    """Each practice network's payments, its share of all, and its best-paid member's share of all.
+
+    The gap between the two shares is the concentration that a report by provider number hides.
+    """
+    priced = provider_lines(lines).select(
+        "npi_number", parse_measure("paid_amount"), parse_measure("total_services")
+    )
+    pay = priced.groupBy("npi_number").agg(dollar_sum_or_zero(dollars("paid_amount")).alias("paid"))
+    networks = materialize(
+        practice_networks(lines)
+        .join(pay, "npi_number")
+        .groupBy("network_id")
+        .agg(
+            F.count("*").alias("providers"),
+            F.sum("paid").alias("total_paid"),
+            F.max("paid").alias("top_provider_paid"),
+        )
+    )
+    overall = networks.agg(F.sum("total_paid")).scalar()
+    return networks.withColumns(
+        {
+            "network_share": ratio("total_paid", overall),
+            "top_provider_share": ratio("top_provider_paid", overall),
+        }
+    )
+
+
 def hospital_entity_resolution(actions: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each spelling of a hospital, with the commonest of all spellings that chains of typos reach.
 

@@ -40,7 +40,7 @@ def headline_financials(claims: DataFrame) -> DataFrame:
 def lowest_rate_specialty_totals(
     per_doctor: DataFrame, min_claims: int = 100, n: int = 15
 ) -> DataFrame:
-    """The ``n`` specialties with over ``min_claims`` claims that collect least of what they bill."""
+    """The ``n`` specialties with over ``min_claims`` claims and the lowest collection rate."""
     return (
         totals_ignoring_case(per_doctor, "specialty")
         .where(F.col("total_claims") > min_claims)

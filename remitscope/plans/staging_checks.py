@@ -77,7 +77,8 @@ def key_violations(staging: Staging, state: str = rules.HOME_STATE) -> DataFrame
     providers = provider_lines(_variants(lines, ["npi", *PROVIDER_COLUMNS]))
     procedures = _variants(lines, ["hcpcs_code", "hcpcs_desc", "hcpcs_drug_ind"])
     departments = lines.selectExpr("provider_type AS department_name")
-    hospitals = filter_enforcement(staging.hospitals, state).selectExpr("hosp_name AS hospital_name")
+    actions = filter_enforcement(staging.hospitals, state)
+    hospitals = actions.selectExpr("hosp_name AS hospital_name")
     return union_all(
         [
             check_keys(providers, unique=["npi_number"]),

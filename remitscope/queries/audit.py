@@ -108,7 +108,7 @@ def sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retained_anomalies(spark: SparkSession, data_dir: str, high_volume: int = 100_000) -> DataFrame:
-    """The odd claims that cleaning keeps: unpaid, of very high volume, or at a placeholder charge."""
+    """The odd claims that cleaning keeps: unpaid, of huge volume, or at a placeholder charge."""
     return audit.retained_anomalies(valid_claims(spark, data_dir), high_volume)
 
 

@@ -14,7 +14,7 @@ from remitscope.sources.warehouse import Warehouse
 def predict_collection_rate(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """The collection rate to expect for each claim from its provider, procedure, place and charge."""
+    """Each claim's expected collection rate, from its provider, procedure, place and charge."""
     tables = Tables(spark, data_dir)
     predictions = payments.predict_collection_rate(tables.claims, tables.doctors)
     return _publish(warehouse, "expected_rates", predictions, payments.rate_errors).drop("baseline")

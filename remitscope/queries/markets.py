@@ -15,6 +15,17 @@ def city_mix_adjusted_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.city_mix_adjusted_rate(tables.claims, tables.doctors)
 
 
+def standardized_payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each city's payments is due to its local price level."""
+    tables = Tables(spark, data_dir)
+    return markets.standardized_payment_gap(tables.claims, tables.doctors)
+
+
+def service_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many services each provider performs per patient, relative to other providers."""
+    return markets.service_intensity(Tables(spark, data_dir).claims)
+
+
 def local_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated payments are among the providers of each bucket within a city."""
     tables = Tables(spark, data_dir)
@@ -93,6 +104,11 @@ def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.practice_networks(Tables(spark, data_dir).service_lines)
 
 
+def network_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each practice network's share of the payments, beside that of its best-paid member."""
+    return networks.network_concentration(Tables(spark, data_dir).service_lines)
+
+
 def procedure_bundles(
     spark: SparkSession,
     data_dir: str,

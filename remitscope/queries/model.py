@@ -74,7 +74,7 @@ def build_fact_claims(
 def staging_fact_reconciliation(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """The lines and payment dollars that each cause keeps out of the fact; those are quarantined."""
+    """Quarantine the lines that cannot enter the fact; return lines and dollars per cause."""
     with Warehouse(spark, warehouse).draft() as draft:
         return modelling.reconcile_lines(draft, Tables(spark, data_dir).service_lines)
 

@@ -8,7 +8,6 @@ TEXT = T.StringType()
 ID = T.LongType()
 COUNT = T.IntegerType()
 MONEY = T.DecimalType(12, 2)
-MONEY_TOTAL = T.DecimalType(38, 2)
 INSTANT = T.TimestampType()
 
 

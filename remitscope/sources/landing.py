@@ -16,8 +16,8 @@ from remitscope.sources.files import LATIN_1, LAYOUTS, LF, SOURCES, Layout, Sour
 from remitscope.sources.scratch import scratch_location
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-_SOUND_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,\n]*+)'
-_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
+# Every quote that opens a field also closes it, and line feeds occur only between such quotes.
+_SOUND_RECORD = rf'\A(?:[^"\n]++|(?<![^,]){_QUOTED_FIELD}(?![^,])|(?<=[^,])")*+\z'
 
 
 def land_deliveries(
@@ -55,21 +55,22 @@ def land_deliveries(
 
 def _records(text: Column, layout: Layout) -> Column:
     """A file's records: all its lines, or for CSV the non-empty records after the header line."""
-    ending = layout.line_ending
+    end = rf"(?:{layout.line_ending}|\z)"
     if not layout.is_csv:
-        return F.regexp_extract_all(text, F.lit(rf"(?s)(?!\z)(.*?)(?:{ending}|\z)"))
-    field = _field_pattern(ending)
-    header_or_record = rf"(?s)(?:\A.*?|({field}(?:,{field})*+))(?:{ending}|\z)"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(header_or_record)), "")
+        return F.regexp_extract_all(text, F.lit(rf"(?s)(?!\z)(.*?){end}"))
+    enclosed = rf"(?<=,|{layout.line_ending}){_QUOTED_FIELD}(?=,|{end})"
+    record = rf'(?:[^"\r\n]++|{enclosed}|(?!{end}).)*+'
+    # The header line matches too, but outside the group, and so goes with the empty lines.
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"(?s)(?:\A.*?|({record})){end}")), "")
 
 
 def _up_to_line_feed(record: Column, layout: Layout) -> Column:
     """A record as it is landed, without the LF that the text sink adds."""
-    contained = _with_closed_quotes(record, layout.line_ending) if layout.is_csv else record
+    contained = _with_closed_quotes(record) if layout.is_csv else record
     return F.concat(contained, F.lit(layout.line_ending.removesuffix(LF)))
 
 
-def _with_closed_quotes(record: Column, ending: str) -> Column:
+def _with_closed_quotes(record: Column) -> Column:
     """Make a stray quote part of its field's value, so it cannot swallow the records after it."""
 
     def quoted(field: Column) -> Column:
@@ -77,13 +78,6 @@ def _with_closed_quotes(record: Column, ending: str) -> Column:
         enclosed = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
         return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), field).otherwise(enclosed)
 
-    fields = F.regexp_extract_all(
-        F.concat(record, F.lit(",")), F.lit(f"({_field_pattern(ending)}),")
-    )
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
     repaired = F.array_join(F.transform(fields, quoted), ",")
     return F.when(record.rlike(_SOUND_RECORD), record).otherwise(repaired)
-
-
-def _field_pattern(ending: str) -> str:
-    """A field that is enclosed in quotes, or else whatever precedes the next comma or line end."""
-    return rf"(?>{_QUOTED_FIELD}(?=,|{ending}|\z)|(?:[^,\r\n]++|(?!{ending})[\r\n])*+)"

@@ -6,8 +6,10 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitscope import schemas
+from remitscope.sources.filesystem import SharedPath
 from remitscope.sources.warehouse import Warehouse
 
 # What the tables of a model are called when it is handed over in a plain folder.
@@ -70,6 +72,21 @@ class Tables:
         reader = self._spark.read.schema(declared) if declared else self._spark.read
         return reader.parquet(f"{self._published.location}/{_file_name(name)}")
 
+    def names(self) -> list[str]:
+        """All published tables, or the declared ones that a plain folder holds."""
+        if self._published.version:
+            return self._published.table_names
+        folder = SharedPath(self._spark, self._published.location)
+        return [name for name in schemas.TABLES if (folder / _file_name(name)).exists()]
+
+    def create_views(self) -> None:
+        """Make each table a temporary view for SQL. Its texts compare and group ignoring case."""
+        for name in self.names():
+            table = self.read(name)
+            texts = [column for column, kind in table.dtypes if kind == "string"]
+            caseless = table.withColumns({text: F.collate(text, "UTF8_LCASE") for text in texts})
+            caseless.createOrReplaceTempView(name)
+
     @property
     def service_lines(self) -> DataFrame:
         return self.read("staging_medicare")

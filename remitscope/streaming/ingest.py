@@ -33,7 +33,7 @@ _LEDGER_SCHEMA = schemas.table_schema(
 def start_file_ingest(
     deliveries: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each new content's rows to its staging table, and note all deliveries in the ledger."""
+    """Append each new content's rows to staging, and note all deliveries in the ledger."""
     usable = deliveries.where(F.col("source_name").isin(*SOURCES) & (F.length("content") > 0))
     return start_stream(usable, warehouse, "file_ingest", _ingest, every=every)
 

@@ -21,7 +21,7 @@ def components(nodes, links):
 
 
 def within_edits(a, b, edits):
-    """Whether at most ``edits`` insertions, deletions and replacements turn one text into the other."""
+    """Whether at most ``edits`` insertions, deletions and replacements turn ``a`` into ``b``."""
     while a and b and a[0] == b[0]:
         a, b = a[1:], b[1:]
     if not a or not b:
@@ -31,7 +31,7 @@ def within_edits(a, b, edits):
 
 
 def trimmed(values):
-    """``n, n kept, repetitions, geometric mean, lowest, highest`` after trimming at 3 deviations."""
+    """``n, n kept, repetitions, geometric mean, lowest, highest`` at three deviations."""
     kept, repetitions = list(values), 0
     while True:
         logs = [math.log(value) for value in kept]

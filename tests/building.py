@@ -151,7 +151,8 @@ def dirty_tables(seed):
     return {
         "staging_medicare": draw(
             500,
-            npi=["1", "01", " 1 ", *map(str, range(2, 25)), "9" * 18, "9" * 19, "1O", "-1", "", None],
+            npi=["1", "01", " 1 ", *map(str, range(2, 25))]
+            + ["9" * 18, "9" * 19, "1O", "-1", "", None],
             first_name=names,
             last_name=names,
             credentials=["MD", "MD", None],
@@ -186,8 +187,8 @@ def dirty_tables(seed):
         ),
         "staging_icd10": draw(
             40,
-            raw_line=["A000    First", "a000    Again", "S72001A Second, with comma", "9999    Third"]
-            + [" B10    Shifted", "Z9", "É1\tTab", "X" * 601, "   ", "", None],
+            raw_line=["A000    First", "a000    Again", "S72001A Second, with comma"]
+            + ["9999    Third", " B10    Shifted", "Z9", "É1\tTab", "X" * 601, "   ", "", None],
         ),
         "fact_claims": numbered("claim_id", draw(2_500, hospital_id=[None, None, 5], **content)),
         "dim_doctors": numbered(

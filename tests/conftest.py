@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "remitscope tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",  # A failed task gets a second attempt.
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Thousands of tiny plans never repay the JVM's optimising compiler.

@@ -66,7 +66,8 @@ AWKWARD_DELIVERIES = deliveries(
     ("medicare", b"\xef\xbb\xbfheader only"),
     ("medicare", b""),
     ("medicare", None),
-    ("hospitals", b'h\r\n1,Caf\xe9 \x92\x80\x81\x9d,"a\r\nb\nc","x ""y"""\r\n\r\n2,,,,,,,extra\r\n3'),
+    ("hospitals", b'h\r\n1,Caf\xe9 \x92\x80\x81\x9d,"a\r\nb\nc","x ""y"""\r\n\r\n'),
+    ("hospitals", b"h\r\n\r\n2,,,,,,,extra\r\n3"),
     ("hospitals", b"\r\n4,after an empty header\r\n"),
     ("hospitals", b"header only\r\n"),
     ("icd10", b'\r\nA00     Caf\xe9 \x92, "q"\t\\  \r\n\r\nlone\nfeed\rreturn\r\n\r\n'),

@@ -26,7 +26,8 @@ def test_provider_counts(spark, any_folder):
            WHERE doctor_id + procedure_id + department_id IS NOT NULL
            GROUP BY CUBE (procedure_id, department_id)""",
     )
-    estimates = {row[:4]: row[4] for row in rows_of(markets.approx_provider_counts(spark, any_folder))}
+    found = rows_of(markets.approx_provider_counts(spark, any_folder))
+    estimates = {row[:4]: row[4] for row in found}
     assert len(estimates) == len(exact)
     for *group, providers in exact:
         assert abs(estimates[tuple(group)] - providers) <= max(2, 0.05 * providers)

@@ -37,7 +37,8 @@ def test_amounts(spark):
     }
     unreadable = [None, "", ".", "$", "-", "n/a", "<11", "($12.00)", "1e3", "1.2.3", "1 2", "\t1"]
     unreadable += ["1\n", "١٢", "NaN", "9999999999.995", "9" * 60]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parsing.parse_amount("value"), list(expected)) == expected
 
 

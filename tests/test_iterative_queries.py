@@ -13,9 +13,10 @@ from tests.building import line, write_tables
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
-def test_practice_networks(spark, any_folder):
+def networks_by_brute_force(folder):
+    """Each provider number's network, as a set of provider numbers."""
     lines = sql_rows(
-        any_folder,
+        folder,
         f"""SELECT {statement("shared/npi")} AS npi_number,
                    lower(trim(COLUMNS(['last_name', 'entity_code', 'street1', 'zip']), ' '))
             FROM staging_medicare WHERE npi_number IS NOT NULL""",
@@ -23,7 +24,11 @@ def test_practice_networks(spark, any_folder):
     traits = [((street, code), npi) for npi, _, _, street, code in lines if street and code]
     traits += [(name, npi) for npi, name, entity, _, _ in lines if entity == "o" and name]
     links = [pair for group in brute_force.grouped(traits).values() for pair in pairwise(group)]
-    networks = brute_force.components({row[0] for row in lines}, links)
+    return brute_force.components({row[0] for row in lines}, links)
+
+
+def test_practice_networks(spark, any_folder):
+    networks = networks_by_brute_force(any_folder)
     assert_same_rows(
         rows_of(markets.practice_networks(spark, any_folder)),
         [(npi, min(network), len(network)) for npi, network in networks.items()],
@@ -45,6 +50,34 @@ def test_empty_texts_and_personal_names_link_nobody(spark, tmp_path):
     assert_same_rows(rows_of(networks), expected)
 
 
+def test_a_network_is_larger_than_its_best_paid_member(spark, tmp_path):
+    branch = {"entity_code": "O", "last_name": "Acme"}
+    lines = [
+        line(npi="1", avg_payment_amount="$30", **branch),
+        line(npi="2", avg_payment_amount="$10", total_services="3", **branch),
+        line(npi="3", avg_payment_amount="$40"),
+        line(npi="4", avg_payment_amount="n/a"),
+        line(npi="none", avg_payment_amount="$900"),
+    ]
+    shares = markets.network_concentration(spark, write_tables(tmp_path, staging_medicare=lines))
+    assert_same_rows(
+        rows_of(shares),
+        [(1, 2, 60, 30, 0.6, 0.3), (3, 1, 40, 40, 0.4, 0.4), (4, 1, 0, 0, 0.0, 0.0)],
+    )
+
+
+def test_network_concentration(spark, dirty_folder):
+    paid = f"""SELECT npi_number, coalesce(sum(paid_amount::DECIMAL(26, 2) * services), 0)
+               FROM {statement("shared/read_lines")} WHERE npi_number IS NOT NULL GROUP BY 1"""
+    pay = dict(sql_rows(dirty_folder, paid))
+    expected = []
+    for network in set(networks_by_brute_force(dirty_folder).values()):
+        dollars = [total(pay[npi] for npi in network) for total in (sum, max)]
+        shares = [float(amount / sum(pay.values())) for amount in dollars]
+        expected.append((min(network), len(network), *dollars, *shares))
+    assert_same_rows(rows_of(markets.network_concentration(spark, dirty_folder)), expected)
+
+
 def test_hospital_entity_resolution(spark, any_folder):
     spellings = sql_rows(
         any_folder,
@@ -72,9 +105,10 @@ def test_trimmed_procedure_charges(spark, any_folder):
         """SELECT procedure_id, billed_amount FROM stored_claims
            WHERE procedure_id IS NOT NULL AND billed_amount > 0""",
     )
+    per_procedure = brute_force.grouped(charges)
     assert_same_rows(
         rows_of(markets.trimmed_procedure_charges(spark, any_folder)),
-        [(key, *brute_force.trimmed(values)) for key, values in brute_force.grouped(charges).items()],
+        [(key, *brute_force.trimmed(values)) for key, values in per_procedure.items()],
     )
 
 

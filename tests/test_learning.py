@@ -44,13 +44,15 @@ def test_every_eligible_claim_is_scored(spark, any_folder):
 
 def test_expected_rates_beat_the_department_means(spark, sample_folder, warehouse):
     predictions = learning.predict_collection_rate(spark, sample_folder, warehouse.location)
-    held = with_baseline(predictions, sample_folder, "department_id", "actual_rate").query("held_out")
+    table = with_baseline(predictions, sample_folder, "department_id", "actual_rate")
+    held = table[table.held_out]
     model, baseline = (
         np.sqrt(np.mean((held[name] - held.actual_rate) ** 2))
         for name in ("predicted_rate", "baseline")
     )
     assert model < baseline
-    assert_same_rows(rows_of(warehouse.read("expected_rates_quality")), [(len(held), model, baseline)])
+    reported = rows_of(warehouse.read("expected_rates_quality"))
+    assert_same_rows(reported, [(len(held), model, baseline)])
 
 
 def test_denial_risks_rank_well_and_are_calibrated(spark, sample_folder, warehouse):
@@ -71,7 +73,8 @@ def test_most_held_out_specialties_are_inferred(spark, sample_folder, warehouse)
     held = table[table.held_out].dropna(subset="specialty")
     accuracy = (held.specialty == held.predicted_specialty).mean()
     assert accuracy >= 0.5
-    assert_same_rows(rows_of(warehouse.read("inferred_specialties_quality")), [(len(held), accuracy)])
+    reported = rows_of(warehouse.read("inferred_specialties_quality"))
+    assert_same_rows(reported, [(len(held), accuracy)])
 
 
 def test_every_billing_doctor_gets_a_training_specialty(spark, any_folder):
@@ -129,8 +132,8 @@ def test_models_cope_with_next_to_no_data(spark, tmp_path, ids):
 
 def test_segments_describe_their_providers(spark, any_folder):
     profiles = f"""
-        SELECT doctor_id, count(*), sum(total_services)::BIGINT, sum(billed), sum(paid) / sum(billed),
-               avg((place_of_service IS NOT DISTINCT FROM 'F')::INTEGER)
+        SELECT doctor_id, count(*), sum(total_services)::BIGINT, sum(billed),
+               sum(paid) / sum(billed), avg((place_of_service IS NOT DISTINCT FROM 'F')::INTEGER)
         FROM {statement("shared/claims")}
         WHERE valid AND doctor_id IS NOT NULL
           AND billed_amount > 0 AND total_services > 0 AND paid_amount >= 0

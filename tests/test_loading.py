@@ -81,7 +81,11 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, tmp_path, warehous
 
         monkeypatch.setattr(module, name, stage)
 
-    stages = {"load_staging": loading, "build_star_schema": modelling, "write_revenue_reports": reporting}
+    stages = {
+        "load_staging": loading,
+        "build_star_schema": modelling,
+        "write_revenue_reports": reporting,
+    }
     for name, module in stages.items():
         stop_once_after(module, name)
     for unpublished in ("staging_medicare", "fact_claims", "spend_by_city"):

@@ -19,10 +19,13 @@ def shuffled_batches(spark):
     return [frame(spark, "claim_corrections", batch) for batch in batches]
 
 
-@pytest.mark.parametrize(("table", "key"), [("doctors", "doctor_id"), ("procedures", "procedure_id")])
+@pytest.mark.parametrize(
+    ("table", "key"), [("doctors", "doctor_id"), ("procedures", "procedure_id")]
+)
 def test_upserts_keep_keys_and_can_be_repeated(spark, dirty_folder, warehouse, table, key):
     upsert = getattr(maintenance, f"upsert_dim_{table}")
-    stored = {number for (number,) in rows_of(Tables(spark, dirty_folder).read(f"dim_{table}"), key)}
+    dimension = Tables(spark, dirty_folder).read(f"dim_{table}")
+    stored = {number for (number,) in rows_of(dimension, key)}
     keys = rows_of(upsert(spark, dirty_folder, warehouse.location), f"stored_{key}", key)
     assert {new for old, new in keys if old == new} == stored
     inserted = [new for old, new in keys if old is None]
@@ -41,7 +44,9 @@ def test_an_upsert_keeps_columns_that_no_release_has(spark, dirty_folder, wareho
 
 
 def test_history_follows_a_provider_over_the_years(spark, tmp_path, warehouse):
-    stored = [{"doctor_id": 1, "npi_number": 1, "specialty": "Cardiology", "city": "A", "state": ""}]
+    stored = [
+        {"doctor_id": 1, "npi_number": 1, "specialty": "Cardiology", "city": "A", "state": ""}
+    ]
     for attempt, (year, city) in enumerate([(2024, "B"), (2024, "B"), (2025, "X"), (2025, "a")]):
         folder = write_tables(
             tmp_path / str(attempt), dim_doctors=stored, staging_medicare=[line(city=city)]
@@ -116,7 +121,8 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse):
 
 
 def test_totals_moved_in_batches_equal_a_recount(spark, dirty_folder, warehouse):
+    stored = Tables(spark, dirty_folder).claims
     for batch in shuffled_batches(spark):
         with warehouse.draft() as draft:
-            totals = jobs.refresh_department_totals(draft, Tables(spark, dirty_folder).claims, batch)
+            totals = jobs.refresh_department_totals(draft, stored, batch)
     assert_matches_statement("refresh_department_totals", totals, dirty_folder)

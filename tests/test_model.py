@@ -10,7 +10,7 @@ from remitscope.operators.keys import ConstraintError
 from remitscope.plans import dimensions, facts
 from remitscope.queries import audit, model, reports
 from remitscope.sources.warehouse import Warehouse
-from tests.building import frame, line, write_tables
+from tests.building import claims, frame, line, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
 from tests.worked_example import LINES
 
@@ -140,6 +140,12 @@ def test_audit_of_the_example(spark, example, warehouse):
     assert warehouse.read("audit_statistics").count() == 10
 
 
+def test_repeats_are_counted_with_and_without_the_id(spark, tmp_path):
+    rows = claims({}, {"claim_id": 1, "hospital_id": 5}, {}, {"claim_id": 1, "paid_amount": None})
+    repeats = audit.duplicate_row_count(spark, write_tables(tmp_path, fact_claims=rows))
+    assert rows_of(repeats) == [(4, 1, 2, 2)]
+
+
 def test_only_columns_without_any_value_are_dropped(spark, example, dirty_folder):
     names = schemas.MODEL["fact_claims"].names
     kept = audit.drop_empty_columns(spark, example.location)

@@ -17,6 +17,11 @@ from remitscope.operators.edit_similarity import near_pairs
 from remitscope.operators.itemsets import frequent_itemsets
 from remitscope.operators.joins import tiled_join
 from remitscope.operators.keys import assign_surrogate_key, check_foreign_keys, check_keys
+from remitscope.operators.quantiles import (
+    interpolated_quantile,
+    quantile_candidates,
+    weighted_quantile,
+)
 from remitscope.operators.running import add_standing
 from remitscope.operators.set_similarity import similar_sets
 from remitscope.operators.trimming import trim_log_outliers
@@ -80,6 +85,45 @@ def test_quartiles_are_exact_whatever_the_distribution(spark, n_rows):
     }
 
 
+@pytest.mark.parametrize("max_band_values", [1_000_000, 3])
+def test_quantiles_however_often_bands_are_cut(spark, rng, max_band_values):
+    groups = {
+        "single": [4.0],
+        "ties": [0.0] * 300 + [-1.5, 2.0],
+        "signed": [rng.gauss(0, 1_000) for _ in range(501)],
+        "nested": [1e6 + rng.random() * 10.0 ** rng.choice([3, -2, -6]) for _ in range(900)],
+    }
+    rows = [(name, value, rng.choice([1, 2, 90])) for name in groups for value in groups[name]]
+    skipped = [(None, 1.0, 1), ("ties", None, 1)]
+    df = spark.createDataFrame(rows + skipped, "name string, x double, w int")
+    fractions = [Decimal(text) for text in ("0", "0.1", "0.25", "0.5", "0.99", "1")]
+
+    def found(quantile, weight):
+        candidates = quantile_candidates(
+            df, ["name"], "x", fractions, weight, max_band_values=max_band_values
+        )
+        quantiles = F.array(*[quantile("x", fraction) for fraction in fractions])
+        return dict(rows_of(candidates.groupBy("name").agg(quantiles)))
+
+    shares = [float(fraction) for fraction in fractions]
+    assert found(interpolated_quantile, None) == {
+        name: pytest.approx(list(np.quantile(values, shares)), rel=1e-14)
+        for name, values in groups.items()
+    }
+    repeated = brute_force.grouped(sorted(row[:2] for row in rows for _ in range(row[2])))
+    assert found(weighted_quantile, "w") == {
+        name: [values[max(math.ceil(fraction * len(values)) - 1, 0)] for fraction in fractions]
+        for name, values in repeated.items()
+    }
+
+
+def test_rows_with_equal_hashes_are_still_compared_in_full(spark):
+    # Hashing skips nulls, so these two rows collide.
+    df = spark.createDataFrame([(1, None), (None, 1)], "a int, b int")
+    assert profiling.possible_repeats(df, df.columns).count() == 2
+    assert rows_of(profiling.duplicate_row_count(df)) == [(0,)]
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_standing_within_groups(spark, rng, descending):
     rows = [
@@ -129,7 +173,8 @@ def test_similar_sets_of_all_sizes(spark, rng, threshold):
         sets += [set(rng.sample(family, rng.randint(size, len(family)))) for _ in range(7)]
         sets += [sets[-1], set(family[:size]), set(family[: size * 5 // 4])]
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
-    df = spark.createDataFrame(members + members[:50] + [(None, 1), (1, None)], "o bigint, i bigint")
+    members += [*members[:50], (None, 1), (1, None)]
+    df = spark.createDataFrame(members, "o bigint, i bigint")
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
@@ -172,8 +217,9 @@ def test_frequent_itemsets_stop_at_their_size_limit(spark, rng):
         items for basket in baskets for n in (1, 2, 3) for items in combinations(sorted(basket), n)
     )
     support = {items: owners / len(baskets) for items, owners in held.items()}
+    by_chance = {items: math.prod(support[item,] for item in items) for items in held}
     expected = [
-        (list(items), owners, support[items], support[items] / math.prod(support[i,] for i in items))
+        (list(items), owners, support[items], support[items] / by_chance[items])
         for items, owners in held.items()
         if support[items] >= 0.06
     ]

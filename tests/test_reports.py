@@ -67,7 +67,7 @@ def test_specialties_are_ordered_by_unrounded_rate_then_name(spark, tmp_path):
 
 
 def test_ties_at_the_third_rank_are_kept(spark, tmp_path):
-    rows = [{"doctor_id": n, "paid_amount": paid} for n, paid in enumerate([7, 9, 6, 7, 8], start=1)]
+    rows = [{"doctor_id": n, "paid_amount": paid} for n, paid in enumerate([7, 9, 6, 7, 8], 1)]
     folder = write_tables(
         tmp_path, fact_claims=claims(*rows), dim_doctors=doctors("specialty", *"aAaAa")
     )
