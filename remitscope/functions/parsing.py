@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NPI = r"\A *+[0-9]{1,18} *\z"
-_PLAIN_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *\z"
 _DATE = r"\A *+(?!.*0000)(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}) *\z"
 
 
@@ -26,12 +25,12 @@ def parse_npi(name: str) -> Column:
 
 def parse_amount(name: str) -> Column:
     """Dollars such as ``$1,234.56``, rounded to cents with halves away from zero."""
-    return _two_decimals(F.replace(name, F.lit("$")))
+    return _two_decimals(name, ignored="$,")
 
 
 def parse_count(name: str) -> Column:
     """A count such as ``1,200`` or ``10.5``, rounded to two decimals and then to an integer."""
-    return F.round(_two_decimals(name)).try_cast("int")
+    return F.round(_two_decimals(name, ignored=",")).try_cast("int")
 
 
 def parse_date(name: str) -> Column:
@@ -46,6 +45,10 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / micros_per_day).cast("int"))
 
 
-def _two_decimals(text: Column | str) -> Column:
-    plain = F.replace(text, F.lit(","))
-    return F.when(plain.rlike(_PLAIN_DECIMAL), plain.try_cast("decimal(12,2)"))
+def _two_decimals(name: str, ignored: str) -> Column:
+    """A sign and digits with at most one point, among spaces and ``ignored`` characters."""
+    admitted = F.col(name).rlike(rf"\A[ {ignored}]*+[+-]?+[0-9.{ignored}]++[ {ignored}]*+\z")
+    plain = F.col(name)
+    for character in ignored:
+        plain = F.replace(plain, F.lit(character))
+    return F.when(admitted, plain.try_cast("decimal(12,2)"))

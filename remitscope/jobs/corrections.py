@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope import schemas
+from remitscope.operators.joins import not_yet_in
 from remitscope.plans import corrections as plans
 from remitscope.sources.scratch import materialize
 from remitscope.sources.warehouse import Draft, Snapshot
@@ -40,7 +41,7 @@ def merge_corrections(draft: Draft, corrections: DataFrame) -> None:
 
     The fact is not shuffled as long as the ids of the corrected claims are few enough to broadcast.
     """
-    unseen = corrections.join(draft.read(HISTORY), "correction_id", "left_anti").distinct()
+    unseen = not_yet_in(corrections.distinct(), draft.read(HISTORY), ["correction_id"])
     claim_ids = materialize(draft.append(HISTORY, unseen).select("claim_id").distinct())
 
     as_stored = draft.read(FACT).where(F.isnull("correction_id")).select("claim_id", "hospital_id")

@@ -21,24 +21,34 @@ def add_held_out(df: DataFrame, key: str) -> DataFrame:
 
 
 def add_peer_sums(
-    df: DataFrame, peer_groups: Mapping[str, Sequence[str]], outcomes: Sequence[str]
+    df: DataFrame,
+    peer_groups: Mapping[str, Sequence[str]],
+    outcomes: Sequence[str],
+    attributes: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``<group>_rows`` and ``<group>_<outcome>``: count and sums of a row's training peers.
 
     A training row is not its own peer, so its features are no better informed than those of a
     held-out row. Null and unseen keys have no peers and get zeros. Keys of any cardinality stay in
     tables, which keeps the models that use these features down to a few coefficients.
+
+    A group's table of ``attributes`` comes along in the same join, because Spark cannot split a
+    hot key that two joins in a row share.
     """
     training = df.where("NOT held_out")
     summed = {"rows": F.lit(1), **{name: F.col(name) for name in outcomes}}
-    per_group = [
-        training.groupBy(*keys).agg(
+
+    def lookup(group: str) -> DataFrame:
+        keys = list(peer_groups[group])
+        sums = training.groupBy(keys).agg(
             *[F.sum(value).alias(f"{group}_{name}") for name, value in summed.items()]
         )
-        for group, keys in peer_groups.items()
-    ]
-    tables = run_concurrently(df.sparkSession, [partial(materialize, sums) for sums in per_group])
-    for keys, sums in zip(peer_groups.values(), tables):
+        if attributes and group in attributes:
+            sums = sums.join(attributes[group], keys, "full")
+        return materialize(sums)
+
+    lookups = run_concurrently(df.sparkSession, [partial(lookup, group) for group in peer_groups])
+    for keys, sums in zip(peer_groups.values(), lookups):
         df = df.join(sums, list(keys), "left")
     trains = (~F.col("held_out")).cast("int")
     return df.withColumns(

@@ -36,9 +36,8 @@ def predict_collection_rate(claims: DataFrame, doctors: DataFrame) -> DataFrame:
         "service": ["procedure_id", "place_of_service"],
         "doctor": ["doctor_id"],
     }
-    examples = add_peer_sums(examples, peer_groups, ["label", "paid"]).join(
-        doctors.select("doctor_id", "entity_type"), "doctor_id", "left"
-    )
+    attributes = {"doctor": doctors.select("doctor_id", "entity_type")}
+    examples = add_peer_sums(examples, peer_groups, ["label", "paid"], attributes)
 
     department_rate = peer_mean("department", "label", overall, 2)
     service_rate = peer_mean("service", "label", department_rate, 2)

@@ -5,6 +5,9 @@ at almost the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). That spli
 into smaller blocks without losing a pair. What is left of two texts once the shared piece is cut
 out is just as near, so a block that is still crowded, say because many names end in "hospital",
 is split again on the leftovers. Rows are compared only in blocks that have become sparse.
+
+Every row enters twice: once to be cut into pieces, and once as an entry that ``seeks`` the pieces
+of others. An entry's text columns hold what is left of its texts.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.text import all_of
 from remitscope.operators.grouping import union_all
-from remitscope.operators.joins import join_to_aggregate, tiled_join
-from remitscope.sources.scratch import materialize_and_measure
+from remitscope.operators.joins import join_exploded, tiled_join
+from remitscope.sources.scratch import materialize, materialize_and_measure
 
 
 def near_pairs(
@@ -26,98 +29,111 @@ def near_pairs(
     equal: Sequence[str],
     near: Sequence[str],
     max_edits: int,
-    comparisons_per_row: int = 50,
+    comparisons_per_row: int = 250,
 ) -> DataFrame:
     """Keys ``a < b`` of all rows that agree in ``equal`` and are close in each text of ``near``.
 
     A block is split while it would take more than ``comparisons_per_row`` comparisons for each of
-    its rows. That setting changes the cost, never the result. No column may be null.
+    its rows, on the first text of ``near`` that is as varied as any. That order and that setting
+    change the cost, never the result. No column may be null.
     """
-    rows = df.select(key, F.array(*near), F.struct(*equal)).toDF("key", "texts", "equal")
-    # Every row takes part twice: cut into pieces, and seeking the pieces of others.
-    entries = rows.select(
-        "key",
-        F.col("texts").alias("leftovers"),
-        F.xxhash64("equal").alias("block"),
+    entries = df.select(
+        F.col(key).alias("key"),
+        *near,
+        F.xxhash64(*equal).alias("block"),
         F.explode(F.lit([False, True])).alias("seeks"),
     )
-    sparse = []
-    while True:
-        assessed = _assess_blocks(entries, len(near), max_edits, comparisons_per_row)
-        entries, found = materialize_and_measure(assessed, crowded=F.count("split_on"))
-        sparse.append(entries.where("split_on IS NULL"))
-        if not found["crowded"]:
-            break
-        entries = _split(entries.where("split_on IS NOT NULL"), max_edits)
-
-    settled = union_all(sparse)
-    cut = settled.where("NOT seeks").selectExpr("block", "key AS a", "leftovers AS texts_a")
-    seeking = settled.where("seeks").selectExpr("block", "key AS b", "leftovers AS texts_b")
-    within_reach = all_of(
-        F.levenshtein(F.col("texts_a")[i], F.col("texts_b")[i], max_edits) >= 0
-        for i in range(len(near))
-    )
+    settled = _split_until_sparse(entries, near, max_edits, comparisons_per_row)
+
+    def side(rows: DataFrame, name: str, row_key: str, *shared: str) -> DataFrame:
+        texts = [F.col(text).alias(f"{text}_{name}") for text in near]
+        return rows.select(F.col(row_key).alias(name), *shared, *texts)
+
+    within_reach = all_of(F.levenshtein(f"{text}_a", f"{text}_b", max_edits) >= 0 for text in near)
+    cut = side(settled.where("NOT seeks"), "a", "key", "block")
+    seeking = side(settled.where("seeks"), "b", "key", "block")
     candidates = tiled_join(cut, seeking, ["block"]).where("a < b").where(within_reach)
+    # Blocks are told apart by a hash, so the pairs found are confirmed on the rows themselves.
     return (
         candidates.select("a", "b")
         .distinct()
-        .join(rows.toDF("a", "texts_a", "equal"), "a")
-        .join(rows.toDF("b", "texts_b", "equal"), ["b", "equal"])
+        .join(side(df, "a", key, *equal), "a")
+        .join(side(df, "b", key, *equal), ["b", *equal])
         .where(within_reach)
         .select("a", "b")
     )
 
 
-def _assess_blocks(
-    entries: DataFrame, n_texts: int, max_edits: int, comparisons_per_row: int
+def _split_until_sparse(
+    entries: DataFrame, near: Sequence[str], max_edits: int, comparisons_per_row: int
 ) -> DataFrame:
-    """Drop blocks that hold no pair. In crowded ones, ``split_on`` names the most varied text."""
-    seeking, cut = F.count_if("seeks").cast("double"), F.count_if(~F.col("seeks"))
-    options = [
-        F.when(
-            F.max(F.when(~F.col("seeks"), F.length(F.col("leftovers")[i]))) > max_edits,
-            F.struct(
-                F.approx_count_distinct(F.col("leftovers")[i], rsd=0.2).alias("variety"),
-                F.lit(i).alias("text"),
-            ),
+    sparse = []
+    while True:
+        blocks, found = materialize_and_measure(
+            _blocks_with_pairs(entries, near, max_edits, comparisons_per_row),
+            blocks=F.count("*"),
+            crowded=F.count("split_on"),
         )
-        for i in range(n_texts)
-    ]
+        entries = materialize(join_exploded(entries, blocks, "block", found["blocks"]))
+        sparse.append(entries.where("split_on IS NULL"))
+        if not found["crowded"]:
+            return union_all(sparse)
+        entries = _split(entries.where("split_on IS NOT NULL"), near, max_edits)
+
+
+def _blocks_with_pairs(
+    entries: DataFrame, near: Sequence[str], max_edits: int, comparisons_per_row: int
+) -> DataFrame:
+    """The blocks that hold a pair. For crowded ones, ``split_on`` names the text to cut next."""
+
+    def merit(position: int, text: str) -> Column:
+        can_be_cut = F.max(F.when(~F.col("seeks"), F.length(text))) > max_edits
+        # Each distinct text sets one of 64 bits: enough to tell a varied text from a uniform one.
+        variety = F.expr(f"bit_count(bit_or(shiftleft(1L, hash({text}))))")
+        ranking = F.struct(variety, F.lit(-position), F.lit(text).alias("text"))
+        return F.when(can_be_cut, ranking)
+
+    seeking, cut = F.count_if("seeks").cast("double"), F.count_if(~F.col("seeks"))
     is_crowded = seeking * cut > comparisons_per_row * (seeking + cut)
+    best = F.array_max(F.array(*[merit(position, text) for position, text in enumerate(near)]))
     blocks = entries.groupBy("block").agg(
         F.expr("min(key) FILTER (WHERE NOT seeks) < max(key) FILTER (WHERE seeks) AS has_pair"),
-        F.when(is_crowded, F.array_max(F.array(*options))["text"]).alias("split_on"),
+        F.when(is_crowded, best["text"]).alias("split_on"),
     )
-    return join_to_aggregate(entries, blocks.where("has_pair").drop("has_pair"), ["block"])
+    return blocks.where("has_pair").drop("has_pair")
 
 
-def _split(entries: DataFrame, max_edits: int) -> DataFrame:
+def _split(entries: DataFrame, near: Sequence[str], max_edits: int) -> DataFrame:
     """Move each entry to one sub-block per piece that it has, or that it seeks."""
     pieces = max_edits + 1
     # A sought piece belongs to a text that is shorter by `longer_by`, and lies `shift` further on.
     # With at most `piece` edits before it and the rest after it, few placements are possible.
-    placements = [
+    sought = [
         (piece, longer_by, shift)
         for piece in range(pieces)
         for shift in range(-piece, piece + 1)
         for longer_by in range(shift - (max_edits - piece), shift + (max_edits - piece) + 1)
     ]
     own = [(piece, 0, 0) for piece in range(pieces)]
-    choices = F.when(F.col("seeks"), _placements(placements)).otherwise(_placements(own))
+    placements = F.when(F.col("seeks"), _placements(sought)).otherwise(_placements(own))
+    is_cut = {text: F.col("split_on") == text for text in near}
+    whole = F.coalesce(*[F.when(is_cut[text], F.col(text)) for text in near])
+    leftover = F.expr("left(whole, start) || substr(whole, stop + 1)")
+    piece = F.expr("substr(whole, start + 1, stop - start)")
     return (
-        entries.select("*", F.expr("leftovers[split_on] AS text"), F.inline(choices))
-        .selectExpr("*", "length(text) - longer_by AS cut_length")
+        entries.withColumns({"whole": whole, "whole_length": F.length(whole)})
+        .select("*", F.inline(placements))
+        .selectExpr("*", "whole_length - longer_by AS cut_length")
         .selectExpr(
             "*",
             f"int(cut_length * piece div {pieces}) + shift AS start",
             f"int(cut_length * (piece + 1) div {pieces}) + shift AS stop",
         )
-        .where("cut_length >= 0 AND start >= 0 AND stop <= length(text)")
-        .selectExpr(
+        .where("cut_length >= 0 AND start >= 0 AND stop <= whole_length")
+        .select(
             "key",
-            "transform(leftovers, (other, i) -> "
-            "if(i = split_on, left(text, start) || substr(text, stop + 1), other)) AS leftovers",
-            "xxhash64(block, cut_length, piece, substr(text, start + 1, stop - start)) AS block",
+            *[F.when(is_cut[text], leftover).otherwise(F.col(text)).alias(text) for text in near],
+            F.xxhash64("block", "cut_length", "piece", piece).alias("block"),
             "seeks",
         )
     )

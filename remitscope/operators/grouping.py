@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
     )
 
 
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of a table or a stream, whose rows with equal keys are copies.
+
+    On a stream Spark has no map-side step for this, and would send every copy of a row to the one
+    task that holds its key. So there, each task first thins out its own rows.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return (df.mapInArrow(thinned, df.schema) if df.isStreaming else df).dropDuplicates(list(key))
+
+
 def sum_by(df: DataFrame, keys: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """Sum columns per key, keeping their names."""
     return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.operators.grouping import union_all
-from remitscope.sources.scratch import materialize
+from remitscope.operators.joins import join_exploded
+from remitscope.sources.scratch import materialize, materialize_and_measure
 
 
 def frequent_itemsets(
@@ -47,18 +48,21 @@ def frequent_itemsets(
     levels = [singles.selectExpr("array(item) AS items", "owners", "item_support AS by_chance")]
     held = _take_one_more(baskets.selectExpr("*", "slice(rest, 1, 0) AS stem"))
     for _ in range(max_size - 1):
-        frequent = materialize(
+        frequent, found = materialize_and_measure(
             held.select("stem", F.explode("rest").alias("item"), "owners")
             .groupBy("stem", "item")
             .agg(F.sum("owners").alias("owners"))
             .where(is_frequent)
             .join(levels[-1].selectExpr("items AS stem", "by_chance"), "stem")
             .join(singles.drop("owners"), "item")
-            .selectExpr("stem", "item", "owners", "by_chance * item_support AS by_chance")
+            .selectExpr("stem", "item", "owners", "by_chance * item_support AS by_chance"),
+            sets=F.count("*"),
         )
+        if not found["sets"]:
+            break
         levels.append(frequent.selectExpr("stem || array(item) AS items", "owners", "by_chance"))
         extensions = frequent.groupBy("stem").agg(F.collect_list("item").alias("extensions"))
-        viable = held.join(materialize(extensions), "stem")
+        viable = join_exploded(held, extensions, "stem", found["sets"])
         held = _take_one_more(viable.withColumn("rest", F.array_intersect("rest", "extensions")))
 
     return union_all(levels).select(

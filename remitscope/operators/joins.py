@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million keys with a value each make a hash table of some tens of megabytes.
+_MAX_BROADCAST_VALUES = 1_000_000
+
 
 def join_to_aggregate(
     df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,6 +23,28 @@ def join_to_aggregate(
     return df.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def join_exploded(
+    exploded: DataFrame, lookup: DataFrame, key: str, lookup_values: int | None
+) -> DataFrame:
+    """Join the output of an explode to a lookup that was measured to hold ``lookup_values``.
+
+    Spark takes an explode to be no larger than its input, and left to itself may broadcast it.
+    This broadcasts the lookup if that is small, and otherwise neither side.
+    """
+    is_small = (lookup_values or 0) <= _MAX_BROADCAST_VALUES
+    return exploded.join(lookup.hint("broadcast" if is_small else "merge"), key)
+
+
+def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch, which has one per key, whose key is missing from a long history.
+
+    An anti join cannot broadcast its left side, and would shuffle the whole history for every
+    batch. Narrowing the history to the batch's keys first only scans it if the batch is small.
+    """
+    known = history.select(*keys).join(batch, list(keys), "left_semi")
+    return batch.join(known, list(keys), "left_anti")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500
 ) -> DataFrame:

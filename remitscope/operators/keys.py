@@ -11,7 +11,8 @@ from pyspark.sql.types import IntegralType
 from remitscope.operators.grouping import union_all
 from remitscope.operators.running import hash_band, running_totals
 
-_KEY_BAND_BITS = 14
+# With 4,096 bands, ten billion keys are numbered some 2.5 million at a time.
+_KEY_BAND_BITS = 12
 
 
 class ConstraintError(Exception):
@@ -24,7 +25,7 @@ def assign_surrogate_key(
     """Number the rows densely from ``above + 1``, in the order of their natural key's hash.
 
     The numbers depend on the set of natural keys alone, not on row order or partitioning, and no
-    task sees more than a sliver of the rows.
+    task sees more than a sliver of the rows. ``df`` is read twice; materialize it if it is costly.
     """
     band = hash_band(F.xxhash64(*natural_key), _KEY_BAND_BITS)
     numbered = running_totals(df, [], natural_key, band, {name: F.lit(1)})

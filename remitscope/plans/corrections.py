@@ -16,7 +16,7 @@ from remitscope import schemas
 from remitscope.functions.claims import dollars, is_rejected
 from remitscope.functions.money import dollar_sum_or_zero
 from remitscope.functions.parsing import utc_date
-from remitscope.operators.grouping import sum_by, union_all
+from remitscope.operators.grouping import drop_copies, sum_by, union_all
 from remitscope.operators.sessions import add_session_start
 
 TOTALS = ("total_claims", "total_billed", "total_paid")
@@ -142,15 +142,15 @@ def month_end_restatements(claims: DataFrame, corrections: DataFrame) -> DataFra
 def daily_counts(corrections: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
     """Corrections per UTC day of making and change type. Works on a table or a stream."""
     delay = F.unix_micros("received_at") - F.unix_micros("corrected_at")
+    judged = corrections.select(
+        "correction_id",
+        utc_date("corrected_at").alias("correction_date"),
+        "change_type",
+        (delay > late_after // timedelta(microseconds=1)).alias("is_late"),
+        is_rejected().alias("is_rejected"),
+    )
     return (
-        corrections.select(
-            "correction_id",
-            utc_date("corrected_at").alias("correction_date"),
-            "change_type",
-            (delay > late_after // timedelta(microseconds=1)).alias("is_late"),
-            is_rejected().alias("is_rejected"),
-        )
-        .dropDuplicates(["correction_id"])
+        drop_copies(judged, ["correction_id"])
         .groupBy("correction_date", "change_type")
         .agg(
             F.count("*").alias("corrections"),

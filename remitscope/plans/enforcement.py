@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitscope import rules
 from remitscope.functions.parsing import parse_date
 from remitscope.functions.text import all_of, non_empty, normalized
+from remitscope.operators.grouping import drop_copies
 
 _HOSPITAL = ("hospital_name", "address", "city", "state")
 
@@ -131,18 +132,17 @@ def escalations(actions: DataFrame, within_days: int = 90) -> DataFrame:
     Works on a table or a stream. Steps meet on case and calendar period rather than on the case
     alone, so a long-running case is compared only with what is near in time.
     """
-    steps = case_steps(actions).withColumn(
-        "period", F.floor(F.unix_date("day") / (within_days + 1))
-    )
-    warnings = (
-        steps.where(F.col("action") == rules.WARNING_ACTION)
-        .dropDuplicates(["case_id", "day"])
-        .selectExpr("case_id", "day AS warned_on", "explode(array(period, period + 1)) AS period")
+
+    def distinct_steps(*wanted: str) -> DataFrame:
+        steps = case_steps(actions).where(F.col("action").isin(*wanted))
+        period = F.floor(F.unix_date("day") / (within_days + 1))
+        return drop_copies(steps, steps.columns).withColumn("period", period)
+
+    warnings = distinct_steps(rules.WARNING_ACTION).selectExpr(
+        "case_id", "day AS warned_on", "explode(array(period, period + 1)) AS period"
     )
-    escalating = (
-        steps.where(F.col("action").isin(*rules.ESCALATING_ACTIONS))
-        .dropDuplicates(["case_id", "day", "action"])
-        .selectExpr("case_id", "day AS escalated_on", "action AS escalation", "period")
+    escalating = distinct_steps(*rules.ESCALATING_ACTIONS).selectExpr(
+        "case_id", "day AS escalated_on", "action AS escalation", "period"
     )
     return (
         warnings.join(escalating, ["case_id", "period"])

@@ -106,7 +106,7 @@ def hospital_entity_resolution(actions: DataFrame, max_edits: int = 2) -> DataFr
         .withColumn("variant", F.monotonically_increasing_id())
     )
     links = near_pairs(
-        variants, "variant", ["city", "state"], ["hospital_name", "address"], max_edits
+        variants, "variant", ["city", "state"], ["address", "hospital_name"], max_edits
     )
     variants = _with_component(variants, "variant", links)
     commonest = F.min(F.struct(-F.col("n_rows"), "hospital_name", "address"))

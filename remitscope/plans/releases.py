@@ -15,6 +15,7 @@ from remitscope.operators.joins import join_to_aggregate
 from remitscope.operators.keys import assign_surrogate_key, highest_key
 from remitscope.plans.dimensions import DOCTOR_ATTRIBUTES, provider_lines
 from remitscope.plans.measures import claim_totals
+from remitscope.sources.scratch import materialize
 
 # The provider attributes of which dated versions are kept.
 TRACKED_ATTRIBUTES = ("specialty", "city", "state")
@@ -24,9 +25,9 @@ _PROCEDURE_ATTRIBUTES = ("description", "category", "avg_medicare_payment")
 def new_members(stored: DataFrame, records: DataFrame, natural_key: str, key: str) -> DataFrame:
     """The records whose natural key is not stored yet, numbered above all stored keys."""
     match = _matching_form(stored, natural_key)
-    known = stored.select(match.alias("match"))
+    known = stored.select(match.alias("match")).distinct()
     unknown = records.withColumn("match", match).join(known, "match", "left_anti").drop("match")
-    return assign_surrogate_key(unknown, [natural_key], key, above=highest_key(stored, key))
+    return assign_surrogate_key(materialize(unknown), [natural_key], key, highest_key(stored, key))
 
 
 def key_lookup(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:

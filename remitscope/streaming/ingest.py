@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitscope import schemas
 from remitscope.operators.grouping import union_all
+from remitscope.operators.joins import not_yet_in
 from remitscope.session import run_concurrently
 from remitscope.sources.files import SOURCES
 from remitscope.sources.landing import land_deliveries
@@ -57,7 +58,7 @@ def _ingest(draft: Draft, deliveries: DataFrame) -> None:
             F.min("delivered_at").alias("first_delivered_at"),
         )
     )
-    unseen = contents.join(draft.read(LEDGER), _CONTENT, "left_anti").select("file_id")
+    unseen = not_yet_in(contents, draft.read(LEDGER), _CONTENT).select("file_id")
     landed = land_deliveries(deliveries.join(unseen, "file_id", "left_semi"))
 
     def load(source: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL agrees with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from remitscope.catalog import QUERIES
@@ -10,14 +12,29 @@ from tests.comparing import check_query
 ROWS_FROM_NOTHING = {"files_to_reports": 1, "load_staging": 3}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, dirty_folder, empty_folder):
+    """The selected comparisons, run a few at a time because small queries leave most cores idle."""
+    folders = {"sample": sample_folder, "dirty": dirty_folder, "empty": empty_folder}
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(check_query, spark, name, folders[tables])
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "dirty", "empty"])
 @pytest.mark.parametrize("name", statement_names())
-def test_on_whole_tables(spark, any_folder, name):
-    check_query(spark, name, any_folder)
+def test_query_agrees_with_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    if name in statement_names():
-        check_query(spark, name, empty_folder)
-    else:
-        assert len(QUERIES[name](spark, empty_folder).collect()) == ROWS_FROM_NOTHING.get(name, 0)
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(statement_names())))
+def test_other_queries_cope_with_empty_tables(spark, empty_folder, name):
+    assert len(QUERIES[name](spark, empty_folder).collect()) == ROWS_FROM_NOTHING.get(name, 0)
