@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from remitscope.catalog import QUERIES, TOPICS
+from remitscope.operators.keys import ConstraintError
 from remitscope.session import build_session
 from remitscope.sources.tables import Tables
+from remitscope.sources.warehouse import MissingTableError
 
 # By default, Spark's CSV has no header, escapes quotes with backslashes and trims every value.
 _SAVE_OPTIONS = {
@@ -34,7 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("remitscope").setLevel(logging.INFO)
-    result = _run_sql(args) if args.command == "sql" else _run_query(args, parser)
+    try:
+        result = _run_sql(args) if args.command == "sql" else _run_query(args, parser)
+    except (ConstraintError, MissingTableError) as error:
+        parser.exit(1, f"{parser.prog}: {error.args[0]}\n")
     if args.save:
         result.write.save(args.save, format=args.format, **_SAVE_OPTIONS.get(args.format, {}))
     else:

@@ -23,10 +23,16 @@ SUPERSEDED = "superseded_claims"
 
 
 def adopt_fact(draft: Draft, stored: DataFrame) -> None:
-    """Copy the stored fact into the draft, ready for merging, unless that was done before."""
-    if FACT in draft and "correction_id" in draft.read(FACT).columns:
+    """Make the warehouse's fact ready for merging. Without one, it gets a copy of ``stored``."""
+    claims = draft.get(FACT, stored)
+    if "service_year" in claims.columns:
+        raise ValueError(
+            "Corrections name no service year, and the ids of their new claims could hit those of "
+            "an appended release. Apply them before appending it."
+        )
+    if "correction_id" in claims.columns:
         return
-    draft.write(FACT, stored.withColumn("correction_id", F.lit(None).cast(schemas.ID)))
+    draft.write(FACT, claims.withColumn("correction_id", F.lit(None).cast(schemas.ID)))
     companions = {
         HISTORY: schemas.FEEDS["claim_corrections"],
         SUPERSEDED: schemas.table_schema(claim_id=schemas.ID, hospital_id=schemas.ID),

@@ -11,11 +11,9 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from remitscope import rules, schemas
 from remitscope.operators.cleaning import conform
-from remitscope.operators.grouping import union_all
 from remitscope.operators.keys import assign_surrogate_key, check_keys, require_no_violations
 from remitscope.plans import dimensions, facts, model_checks, revenue
 from remitscope.session import run_concurrently
@@ -72,13 +70,14 @@ def write_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
 
 def write_claims(draft: Draft, lines: DataFrame) -> Star:
     """Write the fact and its three dimensions, and the other lines to ``quarantined_lines``."""
-    steps = [
-        partial(write_dimension, draft, table, records_of(lines))
-        for table, records_of in CLAIM_DIMENSIONS.items()
-    ]
-    steps.append(lambda: materialize(facts.screen_lines(lines)))
+
+    def write_claim_dimension(table: str) -> DataFrame:
+        return write_dimension(draft, table, CLAIM_DIMENSIONS[table](lines))
+
+    steps = [lambda: materialize(facts.screen_lines(lines))]
+    steps += [partial(write_claim_dimension, table) for table in CLAIM_DIMENSIONS]
     with scratch_scope(draft.spark):
-        *claim_dimensions, screened = run_concurrently(draft.spark, steps)
+        screened, *claim_dimensions = run_concurrently(draft.spark, steps)
         draft.write_all(
             {
                 "fact_claims": facts.fact_claims(screened, *claim_dimensions),
@@ -105,44 +104,50 @@ def reconcile_lines(draft: Draft, lines: DataFrame) -> DataFrame:
 
 def build_star_schema(draft: Draft, staging: Staging, state: str = rules.HOME_STATE) -> Star:
     """Write five dimensions and the fact, enforce their constraints and write the model checks."""
-    hospital_records = dimensions.hospital_records(staging.hospitals, state)
-    diagnosis_records = dimensions.diagnosis_records(staging.icd10)
-    star, hospitals, _ = run_concurrently(
+    star, *_ = run_concurrently(
         draft.spark,
         [
-            partial(write_claims, draft, staging.medicare),
-            partial(write_dimension, draft, "dim_hospitals", hospital_records),
-            partial(write_dimension, draft, "dim_diagnoses", diagnosis_records),
+            lambda: write_claims(draft, staging.medicare),
+            lambda: write_dimension(
+                draft, "dim_hospitals", dimensions.hospital_records(staging.hospitals, state)
+            ),
+            lambda: write_dimension(
+                draft, "dim_diagnoses", dimensions.diagnosis_records(staging.icd10)
+            ),
         ],
     )
+    gates = [partial(_enforce_keys, draft, table) for table in MODEL_KEYS]
+    gates.append(partial(_enforce_foreign_keys, star))
+    run_concurrently(draft.spark, [*gates, partial(_write_model_checks, draft, star)])
+    return star
+
+
+def write_star(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store ready-made model tables in their declared schemas; columns they lack are null."""
+    return draft.write_all({name: conform(df, schemas.MODEL[name]) for name, df in tables.items()})
+
+
+def _enforce_keys(draft: Draft, table: str) -> None:
+    keys = MODEL_KEYS[table]
+    unique, required = (keys.primary, *keys.unique), (keys.primary, *keys.required)
+    require_no_violations(check_keys(draft.read(table), unique, required), table)
+
+
+def _enforce_foreign_keys(star: Star) -> None:
+    orphans = model_checks.orphan_audit(star).selectExpr(
+        "foreign_key AS column_name", "'foreign_key' AS rule", "orphans AS violations"
+    )
+    require_no_violations(orphans, "fact_claims")
+
+
+def _write_model_checks(draft: Draft, star: Star) -> None:
     tables = {table: draft.read(table) for table in schemas.MODEL}
-    checks = draft.write_all(
+    draft.write_all(
         {
-            "model_check_constraints": constraint_audit(tables),
             "model_check_row_counts": model_checks.model_row_counts(tables),
             "model_check_headline": revenue.headline_financials(star.claims),
             "model_check_entities": model_checks.providers_by_entity(star.doctors),
             "model_check_buckets": model_checks.specialties_by_department(star.departments),
-            "model_check_statuses": model_checks.hospitals_by_compliance(hospitals),
+            "model_check_statuses": model_checks.hospitals_by_compliance(tables["dim_hospitals"]),
         }
     )
-    require_no_violations(checks["model_check_constraints"], "The model")
-    return star
-
-
-def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Violations of every primary, unique, not-null and foreign key of the six model tables."""
-    audits = []
-    for table, keys in MODEL_KEYS.items():
-        unique, required = (keys.primary, *keys.unique), (keys.primary, *keys.required)
-        audits.append((table, check_keys(tables[table], unique, required)))
-    orphans = model_checks.orphan_audit(Star.from_tables(tables.__getitem__)).selectExpr(
-        "foreign_key AS column_name", "'foreign_key' AS rule", "orphans AS violations"
-    )
-    audits.append(("fact_claims", orphans))
-    return union_all(df.select(F.lit(table).alias("table_name"), "*") for table, df in audits)
-
-
-def write_star(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store ready-made model tables in their declared schemas; columns they lack are null."""
-    return draft.write_all({name: conform(df, schemas.MODEL[name]) for name, df in tables.items()})

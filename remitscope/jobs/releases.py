@@ -22,7 +22,7 @@ from remitscope.sources.scratch import materialize, scratch_scope
 from remitscope.sources.tables import Star
 from remitscope.sources.warehouse import Draft
 
-YEARLY_FACT = "fact_claims_by_year"
+FACT = "fact_claims"
 YEARLY_QUARANTINE = "quarantined_lines_by_year"
 
 
@@ -53,7 +53,7 @@ def update_doctor_history(
 def append_release(
     draft: Draft, stored: Star, lines: DataFrame, stored_year: int, release_year: int
 ) -> DataFrame:
-    """Write a release as one year of the yearly fact, and return that whole fact.
+    """Write a release as one ``service_year`` of the fact, and return the whole fact.
 
     Each year is a part of the table, so loading or replacing one leaves the others' files alone.
     """
@@ -61,28 +61,30 @@ def append_release(
     def write_year(table: str, rows: DataFrame, year: int) -> None:
         draft.append(table, rows.withColumn("service_year", F.lit(year)), part=year)
 
-    def copy_stored_fact() -> None:
-        if YEARLY_FACT not in draft:
-            write_year(YEARLY_FACT, stored.claims, stored_year)
+    def date_stored_claims() -> None:
+        claims = draft.get(FACT, stored.claims)
+        if "service_year" not in claims.columns:
+            draft.leave_out(FACT)
+            write_year(FACT, conform(claims, schemas.MODEL[FACT]), stored_year)
 
     if release_year == stored_year:
         raise ValueError(f"A release of {release_year} would replace the stored claims")
     tables = stored.by_table_name()
-    known = draft.read("dim_departments") if "dim_departments" in draft else stored.departments
-    steps = [copy_stored_fact, lambda: materialize(facts.screen_lines(lines, known))]
+    known = draft.get("dim_departments", stored.departments)
+    steps = [date_stored_claims, lambda: materialize(facts.screen_lines(lines, known))]
     steps += [partial(_extend_dimension, draft, t, tables[t], lines) for t in CLAIM_DIMENSIONS]
     with scratch_scope(draft.spark):
         _, screened, *lookups = run_concurrently(draft.spark, steps)
-        for table in (YEARLY_FACT, YEARLY_QUARANTINE):
+        for table in (FACT, YEARLY_QUARANTINE):
             draft.leave_out(table, release_year)
-        ids_above = highest_key(draft.read(YEARLY_FACT), "claim_id")
+        ids_above = highest_key(draft.read(FACT), "claim_id")
         additions = {
-            YEARLY_FACT: facts.fact_claims(screened, *lookups, ids_above),
+            FACT: facts.fact_claims(screened, *lookups, ids_above),
             YEARLY_QUARANTINE: facts.quarantined_lines(screened),
         }
         writes = [partial(write_year, t, rows, release_year) for t, rows in additions.items()]
         run_concurrently(draft.spark, writes)
-    return draft.read(YEARLY_FACT)
+    return draft.read(FACT)
 
 
 def _upsert(
@@ -94,11 +96,7 @@ def _upsert(
 ) -> DataFrame:
     current, records = _current_and_released(draft, table, stored, lines)
     merged = draft.write(f"{table}_merge", merge(current, records))
-    # Columns that no release supplies keep their stored values.
-    key = MODEL_KEYS[table].primary
-    unsupplied = [name for name in current.columns if name not in merged.columns]
-    whole = merged.join(current.select(key, *unsupplied), key, "left") if unsupplied else merged
-    draft.write(table, conform(whole, schemas.MODEL[table]))
+    draft.write(table, conform(merged, schemas.MODEL[table]))
     return merged
 
 

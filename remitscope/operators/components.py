@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000)
         priority = F.xxhash64("neighbour", F.lit(len(merges))) if merges else F.col("neighbour")
         merges.append(materialize(_merge_targets(edges, priority)))
         edges, found = materialize_and_measure(_contracted(edges, merges[-1]), left=F.count("*"))
-        if (found["left"] or 0) <= max_edges_in_one_task:
+        if found["left"] <= max_edges_in_one_task:
             break
 
     labels = _resolve_remainder(edges)

@@ -23,15 +23,13 @@ def join_to_aggregate(
     return df.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def join_exploded(
-    exploded: DataFrame, lookup: DataFrame, key: str, lookup_values: int | None
-) -> DataFrame:
-    """Join the output of an explode to a lookup that was measured to hold ``lookup_values``.
+def join_exploded(exploded: DataFrame, lookup: DataFrame, key: str, n_values: int) -> DataFrame:
+    """Join the output of an explode to a lookup that was measured to hold ``n_values`` values.
 
     Spark takes an explode to be no larger than its input, and left to itself may broadcast it.
     This broadcasts the lookup if that is small, and otherwise neither side.
     """
-    is_small = (lookup_values or 0) <= _MAX_BROADCAST_VALUES
+    is_small = n_values <= _MAX_BROADCAST_VALUES
     return exploded.join(lookup.hint("broadcast" if is_small else "merge"), key)
 
 

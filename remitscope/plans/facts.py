@@ -16,6 +16,7 @@ from remitscope.functions.money import dollar_sum
 from remitscope.functions.parsing import parse_amount, parse_count, parse_npi
 from remitscope.functions.text import any_of, non_empty, normalized
 from remitscope.operators.cleaning import conform
+from remitscope.operators.partitioning import spread_small_input
 from remitscope.sources.scratch import materialize
 from remitscope.sources.tables import Star
 
@@ -45,7 +46,7 @@ def screen_lines(lines: DataFrame, stored_departments: DataFrame | None = None)
     unchanged text in the struct ``raw``. Parsing is the costliest step of a build, so materialize
     the result before deriving several tables from it.
     """
-    parsed = lines.select(
+    parsed = spread_small_input(lines, ["npi"]).select(
         parse_npi("npi").alias("npi_number"),
         F.lower("hcpcs_code").alias("code"),
         normalized("provider_type").alias("specialty"),

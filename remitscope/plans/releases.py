@@ -172,8 +172,8 @@ def _merge(
         )
     )
     added = new_members(stored, records, natural_key, key).withColumn("outcome", F.lit("inserted"))
-    merged = union_all([kept, added])
-    return merged.select(natural_key, f"stored_{key}", key, *attributes, "outcome")
+    others = stored.drop(natural_key, key).columns
+    return union_all([kept, added]).select(natural_key, f"stored_{key}", key, *others, "outcome")
 
 
 def _matching_form(df: DataFrame, natural_key: str) -> Column:

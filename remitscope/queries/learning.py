@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from remitscope.learning import anomalies, payments, segments, specialties
 from remitscope.sources.tables import Tables
 from remitscope.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def predict_collection_rate(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
@@ -54,5 +57,6 @@ def _publish(
 ) -> DataFrame:
     with Warehouse(predictions.sparkSession, warehouse).draft() as draft:
         written = draft.write(table, predictions)
-        draft.write(f"{table}_quality", quality_of(written))
-        return written
+        quality = draft.write(f"{table}_quality", quality_of(written))
+    log.info("Held-out quality of %s: %s", table, quality.collect())  # One or two rows.
+    return written

@@ -22,7 +22,8 @@ def upsert_dim_doctors(
     """Merge a release's providers into the stored dimension, keeping the keys that claims use."""
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
-        return release_jobs.upsert_doctors(draft, tables.doctors, tables.service_lines)
+        merged = release_jobs.upsert_doctors(draft, tables.doctors, tables.service_lines)
+        return merged.drop("gender")  # No release states it, so it is no part of the outcome.
 
 
 def upsert_dim_procedures(

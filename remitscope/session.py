@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Row-level joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -24,17 +24,28 @@ SESSION_SETTINGS = {
     ),
     # Landing writes one folder per source; keeping them all open spares it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+_STARTUP_SETTINGS = {
     # Recording a Python call site for every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(
     app_name: str = "remitscope", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session tuned for these jobs. Any other session gives the same results."""
-    options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """Return a session tuned for these jobs. Any other session gives the same results.
+
+    ``settings`` and the cluster's own configuration both take precedence over the defaults.
+    """
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    chosen = {*options, *dict(spark.sparkContext.getConf().getAll())}
+    for name in SESSION_DEFAULTS.keys() - chosen:
+        spark.conf.set(name, SESSION_DEFAULTS[name])
+    return spark
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

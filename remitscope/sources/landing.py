@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitscope.operators.partitioning import spread_small_input
 from remitscope.sources.files import LATIN_1, LAYOUTS, LF, SOURCES, Layout, SourceFiles
 from remitscope.sources.scratch import scratch_location
 
@@ -25,7 +26,7 @@ def land_deliveries(
 ) -> SourceFiles:
     """Write the deliveries of ``sources`` to shared scratch space as CSV or text files.
 
-    It takes one scan and no shuffle, and Spark's commit protocol makes retried tasks safe.
+    It takes one scan, and Spark's commit protocol makes retried tasks safe.
     """
 
     def per_source(expression: Callable[[Column, Layout], Column], value: Column) -> Column:
@@ -35,16 +36,16 @@ def land_deliveries(
         ]
         return F.coalesce(*cases)
 
-    records = deliveries.where(F.col("source_name").isin(*sources)).select(
-        "source_name",
-        "file_id",
-        F.explode(per_source(_records, F.decode("content", LATIN_1))).alias("record"),
-    )
+    files = deliveries.where(F.col("source_name").isin(*sources))
+    # Thousands of deliveries fit one row group, so even a split for each core can leave most idle.
+    files = spread_small_input(files, ["file_id"], splits_per_core=2)
+    records = per_source(_records, F.decode("content", LATIN_1))
     line = F.concat_ws(",", "file_id", per_source(_up_to_line_feed, F.col("record")))
     spark = deliveries.sparkSession
     folder = scratch_location(spark, "landing")
     (
-        records.select("source_name", F.encode(line, LATIN_1).cast("string").alias("line"))
+        files.select("source_name", "file_id", F.explode(records).alias("record"))
+        .select("source_name", F.encode(line, LATIN_1).cast("string").alias("line"))
         .write.partitionBy("source_name")
         .option("maxRecordsPerFile", records_per_file)
         .text(folder, lineSep=LF)

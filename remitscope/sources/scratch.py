@@ -11,9 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from remitscope.sources.filesystem import TemporaryFolder
 
@@ -57,15 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
-def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, and some aggregates of the rows, taken on their way to storage.
-
-    A loop can so decide whether to go on without another job. Without rows, any may be None.
-    """
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    written = materialize(df.observe(observation, *named))
-    return written, dict.fromkeys(metrics) | observation.get
+def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, and one row of aggregates by which a loop decides how to go on."""
+    written = materialize(df)
+    return written, written.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
 
 
 def _run_folder(spark: SparkSession) -> str:

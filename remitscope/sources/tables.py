@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from remitscope import schemas
 from remitscope.sources.filesystem import SharedPath
-from remitscope.sources.warehouse import Warehouse
+from remitscope.sources.warehouse import MissingTableError, Warehouse
 
 # What the tables of a model are called when it is handed over in a plain folder.
 STORED_NAMES = {
@@ -69,15 +69,17 @@ class Tables:
         if self._published.version:
             table = self._published.read(name)
             return table.select(*declared.names) if declared else table
+        path = self._plain_path(name)
+        if not path.exists():
+            raise MissingTableError(f"No table {name!r}: {path.location} does not exist")
         reader = self._spark.read.schema(declared) if declared else self._spark.read
-        return reader.parquet(f"{self._published.location}/{_file_name(name)}")
+        return reader.parquet(path.location)
 
     def names(self) -> list[str]:
         """All published tables, or the declared ones that a plain folder holds."""
         if self._published.version:
             return self._published.table_names
-        folder = SharedPath(self._spark, self._published.location)
-        return [name for name in schemas.TABLES if (folder / _file_name(name)).exists()]
+        return [name for name in schemas.TABLES if self._plain_path(name).exists()]
 
     def create_views(self) -> None:
         """Make each table a temporary view for SQL. Its texts compare and group ignoring case."""
@@ -131,6 +133,9 @@ class Tables:
     def corrections(self) -> DataFrame:
         return self.read("claim_corrections")
 
+    def _plain_path(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._published.location}/{_file_name(name)}")
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 << 30

@@ -31,6 +31,10 @@ from remitscope.sources.scratch import scratch_location
 log = logging.getLogger(__name__)
 
 
+class MissingTableError(KeyError):
+    """A folder or warehouse holds no table of the name asked for."""
+
+
 class Snapshot:
     """One version of a warehouse. Later publications don't change what it reads.
 
@@ -55,10 +59,14 @@ class Snapshot:
     def read(self, table: str, part: int | None = None) -> DataFrame:
         """The whole table, or only one of its parts."""
         if table not in self:
-            raise KeyError(f"No table {table!r} is published in {self.location}")
+            raise MissingTableError(f"No table {table!r} is published in {self.location}")
         paths = self._tables[table]["paths"]
         return self._read_paths(table, [path for path in paths if part in (None, paths[path])])
 
+    def get(self, table: str, default: DataFrame) -> DataFrame:
+        """The whole table, or ``default`` if there is none of that name."""
+        return self.read(table) if table in self else default
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 

@@ -49,6 +49,12 @@ def test_an_unknown_parameter_is_refused(folder, capsys):
     assert "length" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(folder, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "top_billers", "--data", f"{folder}/mistyped"])
+    assert "mistyped/stored_claims.parquet does not exist" in capsys.readouterr().err
+
+
 def test_sql_compares_and_groups_text_ignoring_case(folder, tmp_path):
     statement = """
         SELECT count(*) AS claims FROM fact_claims JOIN dim_doctors USING (doctor_id)

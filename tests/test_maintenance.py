@@ -5,7 +5,7 @@ import random
 import pytest
 
 from remitscope.jobs import corrections as jobs
-from remitscope.queries import maintenance
+from remitscope.queries import maintenance, reports
 from remitscope.sources.tables import Tables
 from remitscope.sources.warehouse import Draft
 from tests.building import claims, correction, dirty_tables, frame, line, write_tables
@@ -67,7 +67,7 @@ def test_a_year_is_reloaded_without_touching_the_other(spark, dirty_folder, ware
     after = warehouse.snapshot()
     assert_matches_statement("append_release", totals, dirty_folder)
 
-    fact = "fact_claims_by_year"
+    fact = "fact_claims"
     assert after.read(fact, 2023).inputFiles() == before.read(fact, 2023).inputFiles()
     claim_ids = rows_of(after.read(fact), "claim_id")
     assert len(set(claim_ids)) == len(claim_ids)
@@ -98,6 +98,26 @@ def test_a_stop_before_publishing_leaves_the_old_tables(
     assert published() == before
 
 
+def test_reports_follow_a_warehouse_through_corrections_and_a_release(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path / "in",
+        fact_claims=claims({}, {}),
+        claim_corrections=[correction(1, 2, 0, total_services=1, paid_amount=5)],
+        staging_medicare=[line(avg_payment_amount="$7")],
+    )
+    for job, totals in [
+        (maintenance.apply_claim_corrections, (2, 45)),
+        (maintenance.append_release, (3, 52)),
+    ]:
+        job(spark, folder, warehouse.location)
+        cards = reports.kpi_cards(spark, warehouse.location)
+        assert rows_of(cards, "total_claims", "total_paid") == [totals]
+    with pytest.raises(ValueError, match="no service year"):
+        maintenance.apply_claim_corrections(spark, folder, warehouse.location)
+    with pytest.raises(ValueError, match="replace the stored claims"):
+        maintenance.append_release(spark, folder, warehouse.location, release_year=2023)
+
+
 def test_corrections_in_any_batches_give_the_same_fact(spark, dirty_folder, warehouse):
     for batch in shuffled_batches(spark):
         with warehouse.draft() as draft:
