@@ -87,6 +87,7 @@ class SourceFiles:
             lineSep=layout.line_ending,
             multiLine=self.quoted_line_breaks,
             escape='"',
+            charToEscapeQuoteEscaping='"',  # The default would swallow NUL characters.
             mode="PERMISSIVE",
             recursiveFileLookup=True,
         )

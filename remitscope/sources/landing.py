@@ -2,7 +2,7 @@
 
 Deliveries are very uneven. A file for each would give millions of tiny files beside a few huge
 ones that one task has to read alone. So their records are packed into files of even size instead,
-byte for byte in the source's own encoding and line ending, and each led by its delivery's id.
+in the source's own encoding and line ending, and each led by its delivery's id.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from remitscope.sources.scratch import scratch_location
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 # Every quote that opens a field also closes it, and line feeds occur only between such quotes.
 _SOUND_RECORD = rf'\A(?:[^"\n]++|(?<![^,]){_QUOTED_FIELD}(?![^,])|(?<=[^,])")*+\z'
+# Spark's CSV reader fails beyond 20,480 fields, even if it is to drop the extra ones.
+_MAX_FIELDS = 20_000
 
 
 def land_deliveries(
@@ -67,12 +69,15 @@ def _records(text: Column, layout: Layout) -> Column:
 
 def _up_to_line_feed(record: Column, layout: Layout) -> Column:
     """A record as it is landed, without the LF that the text sink adds."""
-    contained = _with_closed_quotes(record) if layout.is_csv else record
+    contained = _made_safe(record) if layout.is_csv else record
     return F.concat(contained, F.lit(layout.line_ending.removesuffix(LF)))
 
 
-def _with_closed_quotes(record: Column) -> Column:
-    """Make a stray quote part of its field's value, so it cannot swallow the records after it."""
+def _made_safe(record: Column) -> Column:
+    """A CSV record in a form that cannot fail the reader or swallow the records after it.
+
+    Nearly all are that already. In the others, a stray quote becomes part of its field's value.
+    """
 
     def quoted(field: Column) -> Column:
         quote = F.lit('"')
@@ -80,5 +85,6 @@ def _with_closed_quotes(record: Column) -> Column:
         return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), field).otherwise(enclosed)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    repaired = F.array_join(F.transform(fields, quoted), ",")
-    return F.when(record.rlike(_SOUND_RECORD), record).otherwise(repaired)
+    rewritten = F.array_join(F.transform(F.slice(fields, 1, _MAX_FIELDS), quoted), ",")
+    is_safe = (F.octet_length(record) < _MAX_FIELDS) & record.rlike(_SOUND_RECORD)
+    return F.when(is_safe, record).otherwise(rewritten)

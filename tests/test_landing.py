@@ -17,7 +17,7 @@ def random_file(rng, source):
     """A well-formed file of made-up values that consist of the characters parsers trip over."""
 
     def value():
-        return "".join(rng.choices('a,,""\n\r \\#é’', k=rng.randint(0, 4)))
+        return "".join(rng.choices('a,,""\n\r \\#é’\0\t\x1a', k=rng.randint(0, 4)))
 
     layout, text = LAYOUTS[source], io.StringIO(newline="")
     text.write(f"first line{layout.line_ending}")
@@ -52,6 +52,14 @@ def test_a_stray_quote_spoils_no_other_field_record_or_delivery(spark):
     ]
 
 
+def test_no_record_is_too_long_or_too_wide(spark):
+    long_value = 'a "quoted",\nline ' * 100_000
+    content = csv_file([line(last_name=long_value)]) + b"2," * 30_000
+    landed = land_deliveries(frame(spark, "source_files", deliveries(("medicare", content))))
+    rows = rows_of(landed.read("medicare"), "npi", "last_name")
+    assert sorted(rows) == [("1", long_value), ("2", "2")]
+
+
 def test_uneven_deliveries_land_as_even_files(spark):
     sizes = [250] + [1] * 50
     files = deliveries(*[("medicare", csv_file([line()] * size)) for size in sizes])

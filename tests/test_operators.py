@@ -15,8 +15,9 @@ from remitscope.operators import profiling
 from remitscope.operators.components import connected_components
 from remitscope.operators.edit_similarity import near_pairs
 from remitscope.operators.itemsets import frequent_itemsets
-from remitscope.operators.joins import tiled_join
+from remitscope.operators.joins import join_exploded, not_yet_in, tiled_join
 from remitscope.operators.keys import assign_surrogate_key, check_foreign_keys, check_keys
+from remitscope.operators.partitioning import spread_small_input
 from remitscope.operators.quantiles import (
     interpolated_quantile,
     quantile_candidates,
@@ -151,6 +152,29 @@ def test_a_tiled_join_is_a_join_spread_over_tasks(spark):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+@pytest.mark.parametrize(("n_values", "strategy"), [(50, "BuildRight"), (10**9, "SortMergeJoin")])
+def test_an_exploded_side_is_never_broadcast(spark, capsys, n_values, strategy):
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 99)) AS id")
+    joined = join_exploded(exploded, spark.range(50), "id", n_values)
+    joined.explain()
+    assert strategy in capsys.readouterr().out and joined.count() == 50
+
+
+def test_a_batch_loses_what_its_history_holds(spark):
+    history = spark.range(1_000).union(spark.range(1_000))
+    new = not_yet_in(spark.range(998, 1_002), history, ["id"])
+    assert sorted(rows_of(new)) == [(1_000,), (1_001,)]
+
+
+def test_only_small_inputs_are_spread(spark):
+    splits = 2 * spark.sparkContext.defaultParallelism
+    small, large = (spark.range(100, numPartitions=n) for n in (splits - 1, splits))
+    assert spread_small_input(large, ["id"], splits_per_core=2) is large
+    spread = spread_small_input(small, ["id"], splits_per_core=2)
+    assert not spread.sameSemantics(small)
+    assert_same_rows(rows_of(spread), rows_of(small))
+
+
 @pytest.mark.parametrize("max_edges_in_one_task", [0, 100, 500_000])
 def test_components_of_chains_hubs_and_tangles(spark, rng, max_edges_in_one_task):
     chain = rng.sample(range(-200, 200), 400)

@@ -11,7 +11,7 @@ from remitscope.queries import streams
 from remitscope.sources.files import SOURCES
 from remitscope.sources.tables import read_stream
 from remitscope.sources.warehouse import Draft
-from remitscope.streaming import claims
+from remitscope.streaming import claims, corrections
 from tests.building import add_file, correction, dirty_tables, line, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
 from tests.deliveries import AWKWARD_DELIVERIES, deliveries, records
@@ -98,6 +98,16 @@ def test_a_late_correction_joins_two_sessions(spark, tmp_path, warehouse):
         assert found == [(size, 1) for size in sizes]
 
 
+def test_a_flood_of_copies_never_reaches_the_state(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "in", claim_corrections=[correction(1, 1, 0)] * 25_000)
+    feed = read_stream(spark, folder, "claim_corrections")
+    stream = corrections.start_daily_counts(feed, warehouse)
+    stream.awaitTermination()
+    states = [state.customMetrics for state in stream.recentProgress[0].stateOperators]
+    assert 0 < sum(state.get("numDroppedDuplicateRows", 0) for state in states) < 10
+    assert rows_of(warehouse.read(corrections.DAILY_COUNTS), "corrections") == [(1,)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path / "in", staging_medicare=[line()])
     lines = read_stream(spark, folder, "staging_medicare")
