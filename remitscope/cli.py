@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        print(_listing())
+        print(_description(args.name) if args.name else _listing())
         return
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -71,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="remitscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the queries and jobs")
+    listing = commands.add_parser("list", help="list the queries and jobs, or describe one")
+    listing.add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
     sql = commands.add_parser("sql", parents=[shared], help="run a SQL statement on the tables")
     sql.add_argument("statement", help="Spark SQL; 'SHOW VIEWS' lists the tables")
     run = commands.add_parser("run", parents=[shared], help="run one query or job")
@@ -105,3 +106,10 @@ def _listing() -> str:
         lines.append(f"{topic}:")
         lines += [f"  {name:32}{query.__doc__.splitlines()[0]}" for name, query in queries.items()]
     return "\n".join(lines)
+
+
+def _description(name: str) -> str:
+    query = QUERIES[name]
+    optional = [p for p in inspect.signature(query).parameters.values() if p.default is not p.empty]
+    defaults = " ".join(f"{p.name}={json.dumps(p.default)}" for p in optional)
+    return f"{inspect.getdoc(query)}\n\nParameters: {defaults or 'none'}"

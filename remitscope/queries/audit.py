@@ -12,7 +12,11 @@ from remitscope.sources.warehouse import Warehouse
 
 
 def claims_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the whole audit of the fact; return the collection rates by place of service."""
+    """Publish the whole audit of the fact; return the collection rates by place of service.
+
+    The ``audit_*`` tables hold a preview, profile, statistics, repeats, rule violations and the
+    reconciliation of cleaning. ``rejected_claims`` is for the billing team.
+    """
     with Warehouse(spark, warehouse).draft() as draft:
         return auditing.write_claims_audit(draft, Tables(spark, data_dir).claims)
 
@@ -77,7 +81,11 @@ def violating_rows(
 
 
 def valid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned fact: logically possible claims, each with its own collection rate."""
+    """The cleaned fact: logically possible claims, each with its own collection rate.
+
+    A claim is valid if neither its paid nor its allowed amount exceeds the billed one, and none of
+    the three is missing. Nothing else excludes a claim.
+    """
     return audit.valid_claims(Tables(spark, data_dir).claims)
 
 
@@ -93,7 +101,10 @@ def rejected_claims(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the claims that cleaning removes are exactly those that break a rule."""
+    """Whether the claims that cleaning removes are exactly those that break a rule.
+
+    A claim with a missing amount can be neither valid nor rejected; ``unexplained`` counts those.
+    """
     return audit.cleaning_reconciliation(_tallies(spark, data_dir))
 
 
@@ -118,12 +129,20 @@ def place_of_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_check_rates(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
-    """The audit's mean rate per place of service against the same mean over the whole fact."""
+    """The audit's mean rate per place of service against the same mean over the whole fact.
+
+    The two are computed independently. They agree if cleaning moved the mean by no more than
+    ``tolerance``.
+    """
     return audit.cross_check_rates(Tables(spark, data_dir).claims, tolerance)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 0) -> DataFrame:
-    """A repeatable sample for manual checking that reaches every department's rejected claims."""
+    """A repeatable sample for manual checking that reaches every department's rejected claims.
+
+    One claim in ``one_in``, rounded up, is drawn from the rejected and from the other claims of
+    each department. Weights add up to the size of the fact.
+    """
     return audit.audit_sample(Tables(spark, data_dir).claims, one_in, seed)
 
 

@@ -9,25 +9,43 @@ from remitscope.sources.tables import Tables
 
 
 def hospitals_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hospitals per compliance status in every state."""
+    """Hospitals per compliance status in every state.
+
+    A hospital's status is its alphabetically highest recognised outcome, as in the dimension.
+    """
     return enforcement.hospitals_by_status(Tables(spark, data_dir).enforcement)
 
 
 def hospital_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hospital's most recent outcome, and whether its highest outcome misleads."""
+    """Every hospital's most recent outcome, and whether its highest outcome misleads.
+
+    The hospital dimension ignores dates, so a warning outranks the closure that followed it.
+    ``differs`` marks such hospitals.
+    """
     return enforcement.hospital_latest_status(Tables(spark, data_dir).enforcement)
 
 
 def enforcement_case_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's sequence of actions and the time it took to close."""
+    """Each case's sequence of actions and the time it took to close.
+
+    A case is closed only if a closing action falls on its last date. Rows without a readable date
+    are left out, and repeated rows count once.
+    """
     return enforcement.case_timelines(Tables(spark, data_dir).enforcement)
 
 
 def open_cases_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly backlog: cases opened, closed and still open."""
+    """Each state's monthly backlog: cases opened, closed and still open.
+
+    Months run without gaps from the state's first case to the last month on record.
+    """
     return enforcement.open_cases_by_month(Tables(spark, data_dir).enforcement)
 
 
 def hospital_entity_resolution(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """The misspelled variants of each hospital, merged under its commonest spelling."""
+    """The misspelled variants of each hospital, merged under its commonest spelling.
+
+    Variants in one city are linked if name and address are each within ``max_edits`` edits, and
+    links chain to any length.
+    """
     return networks.hospital_entity_resolution(Tables(spark, data_dir).enforcement, max_edits)

@@ -17,7 +17,11 @@ log = logging.getLogger(__name__)
 def predict_collection_rate(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Each claim's expected collection rate, from its provider, procedure, place and charge."""
+    """Each claim's expected collection rate, from its provider, procedure, place and charge.
+
+    Claims whose id is divisible by 5 are held out of training. ``expected_rates_quality`` gives
+    their error beside that of plain department means.
+    """
     tables = Tables(spark, data_dir)
     predictions = payments.predict_collection_rate(tables.claims, tables.doctors)
     return _publish(warehouse, "expected_rates", predictions, payments.rate_errors).drop("baseline")
@@ -26,13 +30,21 @@ def predict_collection_rate(
 def predict_zero_paid(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Every claim's risk of being paid nothing."""
+    """Every claim's risk of being paid nothing.
+
+    Claims whose id is divisible by 5 are held out of training. ``denial_risks_quality`` gives their
+    area under the ROC curve beside that of plain procedure shares.
+    """
     risks = payments.predict_zero_paid(Tables(spark, data_dir).claims)
     return _publish(warehouse, "denial_risks", risks, payments.ranking_quality).drop("baseline")
 
 
 def infer_specialty(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The specialty that each provider's billing points to, beside the stated one."""
+    """The specialty that each provider's billing points to, beside the stated one.
+
+    It fills in missing specialties and questions doubtful ones. Providers whose id is divisible by
+    5 are held out, and ``inferred_specialties_quality`` gives the accuracy on them.
+    """
     tables = Tables(spark, data_dir)
     predictions = specialties.infer_specialty(tables.claims, tables.doctors)
     return _publish(warehouse, "inferred_specialties", predictions, specialties.accuracy)
@@ -44,7 +56,11 @@ def provider_segments(spark: SparkSession, data_dir: str, k: int = 8, seed: int
 
 
 def provider_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each provider's procedures, volumes and charges are for their specialty."""
+    """How unusual each provider's procedures, volumes and charges are for their specialty.
+
+    ``priority`` orders the providers for a check of their bills, and ``main_signal`` says what to
+    look at first.
+    """
     tables = Tables(spark, data_dir)
     return anomalies.provider_anomaly_scores(tables.claims, tables.doctors)
 

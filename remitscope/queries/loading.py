@@ -38,7 +38,11 @@ def files_to_reports(
 
 
 def load_staging(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load all deliveries into the three staging tables; return files and rows per source."""
+    """Load all deliveries into the three staging tables; return files and rows per source.
+
+    Staging is all text, so that no value can make a load fail. Beside the tables go five
+    ``load_check_*`` tables, counted from what was written. A rerun replaces them all.
+    """
     deliveries = Tables(spark, data_dir).deliveries
     with Warehouse(spark, warehouse).draft() as draft, scratch_scope(spark):
         loading.load_staging(draft, land_deliveries(deliveries))
@@ -48,17 +52,29 @@ def load_staging(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 def load_service_lines(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Load the delivered service-line files into 28 text columns, altering nothing."""
+    """Load the delivered service-line files into 28 text columns, altering nothing.
+
+    Fields are bound by position. Missing ones are empty, extra ones are dropped, and repeated
+    records stay. Publishes ``staging_medicare`` and returns its rows with their ``file_id``.
+    """
     return _load(spark, data_dir, warehouse, "medicare")
 
 
 def load_enforcement(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the delivered Windows-1252 enforcement files into seven text columns."""
+    """Load the delivered Windows-1252 enforcement files into seven text columns.
+
+    The files are not valid UTF-8, so reading them as such would garble hospital names. Publishes
+    ``staging_hospitals`` and returns its rows with their ``file_id``.
+    """
     return _load(spark, data_dir, warehouse, "hospitals")
 
 
 def load_code_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the delivered fixed-width diagnosis files, one whole line per row."""
+    """Load the delivered fixed-width diagnosis files, one whole line per row.
+
+    Descriptions hold commas, so lines are cut by position later. Empty lines stay. Publishes
+    ``staging_icd10`` and returns its rows with their ``file_id``.
+    """
     return _load(spark, data_dir, warehouse, "icd10")
 
 

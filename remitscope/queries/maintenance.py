@@ -19,7 +19,11 @@ RELEASE_YEAR = 2024
 def upsert_dim_doctors(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Merge a release's providers into the stored dimension, keeping the keys that claims use."""
+    """Merge a release's providers into the stored dimension, keeping the keys that claims use.
+
+    No row is deleted. Each comes back as ``inserted``, ``updated``, ``unchanged``, or ``absent``
+    from the release. Merging the same release again changes nothing.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         merged = release_jobs.upsert_doctors(draft, tables.doctors, tables.service_lines)
@@ -29,7 +33,11 @@ def upsert_dim_doctors(
 def upsert_dim_procedures(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Merge a release's procedure codes into the stored dimension, keeping its keys."""
+    """Merge a release's procedure codes into the stored dimension, keeping its keys.
+
+    No row is deleted. Each comes back as ``inserted``, ``refreshed``, or ``absent`` from the
+    release. Merging the same release again changes nothing.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         return release_jobs.upsert_procedures(draft, tables.procedures, tables.service_lines)
@@ -42,7 +50,11 @@ def doctor_history(
     stored_year: int = STORED_YEAR,
     release_year: int = RELEASE_YEAR,
 ) -> DataFrame:
-    """Keep dated versions of each provider's specialty and location."""
+    """Keep dated versions of each provider's specialty and location.
+
+    Every year's claims can so be reported where they were billed. A provider who is missing from
+    the release keeps their current version.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         return release_jobs.update_doctor_history(
@@ -57,7 +69,11 @@ def append_release(
     stored_year: int = STORED_YEAR,
     release_year: int = RELEASE_YEAR,
 ) -> DataFrame:
-    """Add a year's service lines to the stored fact, or reload that year; return yearly totals."""
+    """Add a year's service lines to the stored fact, or reload that year; return yearly totals.
+
+    Dimensions gain the new members and keep their keys. Lines that cannot become claims go to
+    ``quarantined_lines_by_year``. The year appears whole or not at all.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         claims = release_jobs.append_release(
@@ -67,7 +83,11 @@ def append_release(
 
 
 def procedure_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each procedure's change in payments between two years, split into volume and price."""
+    """Each procedure's change in payments between two years, split into volume and price.
+
+    The volume effect prices the change in services at the earlier year's mean payment, and the
+    price effect is the rest. New and dropped codes have neither.
+    """
     tables = Tables(spark, data_dir)
     return releases.procedure_yearly_trend(tables.service_lines, tables.claims, tables.procedures)
 
@@ -81,7 +101,11 @@ def provider_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_claim_corrections(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Merge inserts, updates and deletes into a copy of the stored fact, and return its rows."""
+    """Merge inserts, updates and deletes into a copy of the stored fact, and return its rows.
+
+    The correction that was made last decides, whenever it arrived. The feed can be applied again,
+    or in batches in any order, with the same result.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         correction_jobs.adopt_fact(draft, tables.claims)
@@ -92,13 +116,21 @@ def apply_claim_corrections(
 def refresh_department_totals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Update the department totals from the corrected claims alone, and show what changed."""
+    """Update the department totals from the corrected claims alone, and show what changed.
+
+    The result equals a recount of the corrected fact, and applying the same corrections again
+    leaves it as it is.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         return correction_jobs.refresh_department_totals(draft, tables.claims, tables.corrections)
 
 
 def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline totals as they were known at each month's end while corrections arrived."""
+    """The headline totals as they were known at each month's end while corrections arrived.
+
+    A month knows the corrections that had been received by its end, in UTC. The last month equals
+    the fully corrected fact.
+    """
     tables = Tables(spark, data_dir)
     return corrections.month_end_restatements(tables.claims, tables.corrections)

@@ -10,78 +10,129 @@ from remitscope.sources.warehouse import Warehouse
 
 
 def city_mix_adjusted_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a city's collection rate comes from its mix of specialties or from its location."""
+    """Whether a city's collection rate comes from its mix of specialties or from its location.
+
+    ``expected_rate`` is what the city would collect if each specialty did as it does everywhere. A
+    ``location_index`` near 1 means that the mix explains the rate.
+    """
     tables = Tables(spark, data_dir)
     return markets.city_mix_adjusted_rate(tables.claims, tables.doctors)
 
 
 def standardized_payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each city's payments is due to its local price level."""
+    """How much of each city's payments is due to its local price level.
+
+    Standardized amounts leave out geographic adjustments, so a ``price_index`` above 1 means that
+    the same services are paid more here.
+    """
     tables = Tables(spark, data_dir)
     return markets.standardized_payment_gap(tables.claims, tables.doctors)
 
 
 def service_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many services each provider performs per patient, relative to other providers."""
+    """How many services each provider performs per patient, relative to other providers.
+
+    An ``intensity`` of 2 means twice the services that others perform for as many patients with the
+    same procedures.
+    """
     return markets.service_intensity(Tables(spark, data_dir).claims)
 
 
 def local_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How concentrated payments are among the providers of each bucket within a city."""
+    """How concentrated payments are among the providers of each bucket within a city.
+
+    ``hhi`` is the Herfindahl-Hirschman index, which reaches 10,000 for a single provider. Only
+    claims with a positive payment and volume count.
+    """
     tables = Tables(spark, data_dir)
     return markets.local_market_concentration(tables.claims, tables.doctors, tables.departments)
 
 
 def payment_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All providers ranked by payments, with cumulative shares."""
+    """All providers ranked by payments, with cumulative shares.
+
+    It shows how few providers receive most of the money. Tied providers share their rank and their
+    cumulative figures.
+    """
     return markets.payment_pareto(Tables(spark, data_dir).claims)
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider's volume, payments, data quality, main procedure and standing."""
+    """Every provider's volume, payments, data quality, main procedure and standing.
+
+    Providers without claims get a row too. ``specialty_percentile`` is the fraction of their
+    specialty that is paid no more than they are.
+    """
     tables = Tables(spark, data_dir)
     return markets.provider_scorecard(tables.claims, tables.doctors)
 
 
 def site_of_service_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facility against office, procedure by procedure."""
+    """Facility against office, procedure by procedure.
+
+    Facilities and offices perform different procedures, so their overall rates are not comparable.
+    This compares the valid claims of procedures that occur in both.
+    """
     return pricing.site_of_service_gap(Tables(spark, data_dir).claims)
 
 
 def write_off_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billed dollars split into fee-schedule reduction, denials, unpaid remainder and payment."""
+    """Billed dollars split into fee-schedule reduction, denials, unpaid remainder and payment.
+
+    One row per specialty, procedure category and place, over the valid claims. The four parts add
+    up exactly to the billed total.
+    """
     tables = Tables(spark, data_dir)
     return pricing.write_off_breakdown(tables.claims, tables.doctors, tables.procedures)
 
 
 def procedure_price_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The low, typical and high charge and the typical payment of every procedure."""
+    """The low, typical and high charge and the typical payment of every procedure.
+
+    Exact percentiles of the valid claims, weighted by services and never interpolated.
+    """
     return pricing.procedure_price_benchmarks(Tables(spark, data_dir).claims)
 
 
 def charge_outliers(
     spark: SparkSession, data_dir: str, min_peers: int = 20, spreads: float = 3
 ) -> DataFrame:
-    """Claims billed far from what others bill for the same procedure and place."""
+    """Claims billed far from what others bill for the same procedure and place.
+
+    Far means over ``spreads`` interquartile ranges beyond the exact quartiles, in groups of at
+    least ``min_peers`` claims.
+    """
     return pricing.charge_outliers(Tables(spark, data_dir).claims, min_peers, spreads)
 
 
 def trimmed_procedure_charges(
     spark: SparkSession, data_dir: str, deviations: float = 3.0
 ) -> DataFrame:
-    """Each procedure's typical charge, after trimming extreme charges until none remain."""
+    """Each procedure's typical charge, after trimming extreme charges until none remain.
+
+    Under-recorded and placeholder amounts would distort a plain mean. A charge is extreme if its
+    logarithm lies over ``deviations`` standard deviations from the mean of those still kept.
+    """
     return pricing.trimmed_procedure_charges(Tables(spark, data_dir).claims, deviations)
 
 
 def provider_markup_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each provider charges above or below others for the procedures they bill."""
+    """How much each provider charges above or below others for the procedures they bill.
+
+    Log charges are fitted as a procedure level plus a provider effect. Effects are shrunk, so a
+    provider with few claims stays near a ``markup_factor`` of 1.
+    """
     return pricing.provider_markup_effects(Tables(spark, data_dir).claims)
 
 
 def approx_provider_counts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish mergeable provider sketches; return distinct-provider estimates with subtotals."""
+    """Publish mergeable provider sketches; return distinct-provider estimates with subtotals.
+
+    Distinct counts cannot be added up, but the rows of ``provider_sketches`` can be merged for any
+    grouping without reading the fact again.
+    """
     sketches = estimates.provider_sketches(Tables(spark, data_dir).claims)
     with Warehouse(spark, warehouse).draft() as draft:
         return estimates.provider_counts(draft.write("provider_sketches", sketches))
@@ -95,12 +146,20 @@ def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_providers(
     spark: SparkSession, data_dir: str, threshold: float = 0.8, min_procedures: int = 8
 ) -> DataFrame:
-    """All pairs of providers who bill nearly the same set of procedures."""
+    """All pairs of providers who bill nearly the same set of procedures.
+
+    They are peers for comparison, or a sign of copied billing. No pair with a Jaccard similarity of
+    at least ``threshold`` is missed.
+    """
     return networks.similar_providers(Tables(spark, data_dir).claims, threshold, min_procedures)
 
 
 def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider numbers grouped into networks through shared addresses and organization names."""
+    """Provider numbers grouped into networks through shared addresses and organization names.
+
+    Links chain to any length. A network is named after its least provider number, and a provider
+    without links is a network of one.
+    """
     return networks.practice_networks(Tables(spark, data_dir).service_lines)
 
 
@@ -116,6 +175,10 @@ def procedure_bundles(
     min_support: float = 0.005,
     max_size: int = 4,
 ) -> DataFrame:
-    """The sets of procedures that many providers bill together."""
+    """The sets of procedures that many providers bill together.
+
+    A bundle needs both ``min_providers`` providers and the fraction ``min_support`` of all.
+    ``lift`` says how much commoner it is than chance would make it.
+    """
     claims = Tables(spark, data_dir).claims
     return networks.procedure_bundles(claims, min_providers, min_support, max_size)

@@ -16,7 +16,11 @@ from remitscope.sources.warehouse import Warehouse
 def build_star_schema(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, state: str = rules.HOME_STATE
 ) -> DataFrame:
-    """Build, check and publish five dimensions and the fact; return each table's row count."""
+    """Build, check and publish five dimensions and the fact; return each table's row count.
+
+    Nothing is published if a primary, unique, not-null or foreign key check fails. With the model
+    go ``quarantined_lines``, the ``dim_*_conflicts`` and the ``model_check_*`` tables.
+    """
     with Warehouse(spark, warehouse).draft() as draft:
         modelling.build_star_schema(draft, Tables(spark, data_dir).staging, state)
         return draft.read("model_check_row_counts")
@@ -25,7 +29,11 @@ def build_star_schema(
 def build_dim_doctors(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish one clean row per provider number."""
+    """Publish one clean row per provider number.
+
+    Where a provider's lines disagree, the record on most of them wins whole, so that no join to the
+    dimension can multiply claims.
+    """
     records = dimensions.doctor_records(Tables(spark, data_dir).service_lines)
     return _publish_dimension(warehouse, "dim_doctors", records)
 
@@ -33,7 +41,11 @@ def build_dim_doctors(
 def build_dim_procedures(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish one row per procedure code, with its wording, category and mean payment."""
+    """Publish one row per procedure code, with its wording, category and mean payment.
+
+    The commonest wording wins. The mean is unweighted and covers all of the code's readable
+    payments, even on lines that become no claim.
+    """
     records = dimensions.procedure_records(Tables(spark, data_dir).service_lines)
     return _publish_dimension(warehouse, "dim_procedures", records)
 
@@ -49,7 +61,11 @@ def build_dim_departments(
 def build_dim_hospitals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, state: str = rules.HOME_STATE
 ) -> DataFrame:
-    """Publish one row per hospital of a state, with a single compliance status."""
+    """Publish one row per hospital of a state, with a single compliance status.
+
+    The status is the hospital's alphabetically highest outcome, whatever the dates.
+    ``hospital_latest_status`` gives the most recent one.
+    """
     records = dimensions.hospital_records(Tables(spark, data_dir).enforcement, state)
     return _publish_dimension(warehouse, "dim_hospitals", records)
 
@@ -57,7 +73,11 @@ def build_dim_hospitals(
 def build_dim_diagnoses(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish one row per diagnosis code, with its description and chapter."""
+    """Publish one row per diagnosis code, with its description and chapter.
+
+    A code that comes on several lines takes its least line, and is listed in
+    ``dim_diagnoses_conflicts``.
+    """
     records = dimensions.diagnosis_records(Tables(spark, data_dir).code_lines)
     return _publish_dimension(warehouse, "dim_diagnoses", records)
 
@@ -65,7 +85,11 @@ def build_dim_diagnoses(
 def build_fact_claims(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Publish the fact and its three dimensions; return the claims with their keys resolved."""
+    """Publish the fact and its three dimensions; return the claims with their keys resolved.
+
+    A line becomes a claim if it has a provider number, a code, a specialty that names a department,
+    and no unreadable measure. The others go to ``quarantined_lines``.
+    """
     with Warehouse(spark, warehouse).draft() as draft:
         star = modelling.write_claims(draft, Tables(spark, data_dir).service_lines)
         return facts.with_natural_keys(star)
@@ -74,7 +98,10 @@ def build_fact_claims(
 def staging_fact_reconciliation(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Quarantine the lines that cannot enter the fact; return lines and dollars per cause."""
+    """Quarantine the lines that cannot enter the fact; return lines and dollars per cause.
+
+    Every line has one outcome, so the counts explain the whole gap between staging and fact.
+    """
     with Warehouse(spark, warehouse).draft() as draft:
         return modelling.reconcile_lines(draft, Tables(spark, data_dir).service_lines)
 

@@ -26,19 +26,31 @@ def publish_revenue_reports(
 def lowest_rate_specialties(
     spark: SparkSession, data_dir: str, min_claims: int = 100, n: int = 15
 ) -> DataFrame:
-    """The sizeable specialties that are paid the smallest share of what they bill."""
+    """The sizeable specialties that are paid the smallest share of what they bill.
+
+    The ``n`` lowest among those with more than ``min_claims`` claims, with dollars and rate as
+    report text. A specialty without a rate comes first.
+    """
     return revenue.lowest_rate_specialties(_per_doctor(spark, data_dir), min_claims, n)
 
 
 def top_providers_per_specialty(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The best-paid providers of every specialty, ties included."""
+    """The best-paid providers of every specialty, ties included.
+
+    Ranks run from 1 to ``k``, so totals of 9, 8, 7, 7 and 6 give four rows. Claims of unknown
+    providers are left out.
+    """
     return revenue.top_providers_per_specialty(_per_doctor(spark, data_dir), k)
 
 
 def largest_write_offs(
     spark: SparkSession, data_dir: str, min_billed: int = 1_000_000, n: int = 15
 ) -> DataFrame:
-    """The material procedures that leave the most billed money unpaid."""
+    """The material procedures that leave the most billed money unpaid.
+
+    The ``n`` largest differences between billed and paid dollars, among procedures that were billed
+    more than ``min_billed``.
+    """
     tables = Tables(spark, data_dir)
     return revenue.largest_write_offs(tables.claims, tables.procedures, min_billed, n)
 
@@ -46,12 +58,19 @@ def largest_write_offs(
 def spend_by_city(
     spark: SparkSession, data_dir: str, min_claims: int = 500, n: int = 20
 ) -> DataFrame:
-    """The well-represented cities that receive the most payments."""
+    """The well-represented cities that receive the most payments.
+
+    The ``n`` best paid among those with more than ``min_claims`` claims. The city is the
+    provider's, and namesakes in different states merge.
+    """
     return revenue.spend_by_city(_per_doctor(spark, data_dir), min_claims, n)
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department bucket's best-paid provider and their share of its payments."""
+    """Each department bucket's best-paid provider and their share of its payments.
+
+    Tied leaders each get a row, and the most concentrated bucket comes first.
+    """
     tables = Tables(spark, data_dir)
     return revenue.market_concentration(tables.claims, tables.doctors, tables.departments)
 
@@ -64,7 +83,11 @@ def headline_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_overview(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Refresh the first dashboard page: the headline measures for every slicer position."""
+    """Refresh the first dashboard page: the headline measures for every slicer position.
+
+    Publishes ``dashboard_cards`` and ``dashboard_payments_by_department``. Claims of unknown
+    departments form a bucket of their own, so the buckets add up to the overall row.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         return reporting.write_overview_page(draft, tables.claims, tables.departments)
@@ -73,7 +96,11 @@ def dashboard_overview(
 def dashboard_geography(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Refresh the second dashboard page: payments and rate per city, and the top billers."""
+    """Refresh the second dashboard page: payments and rate per city, and the top billers.
+
+    Publishes ``dashboard_cities`` and ``dashboard_top_billers``. Claims of unknown providers fall
+    in the null city, so the cities add up to the whole fact.
+    """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
         return reporting.write_geography_page(draft, tables.claims, tables.doctors)
@@ -126,7 +153,11 @@ def top_billers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard measures for every combination of bucket, state, category and place."""
+    """The dashboard measures for every combination of bucket, state, category and place.
+
+    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that a row leaves out, which tells a
+    subtotal from a missing value. 15 is the grand total.
+    """
     return dashboard.revenue_cube(Tables(spark, data_dir).star)
 
 

@@ -47,17 +47,29 @@ def staging_width_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str, state: str = rules.HOME_STATE) -> DataFrame:
-    """How often the raw rows would break the dimensions' unique and not-null constraints."""
+    """How often the raw rows would break the dimensions' unique and not-null constraints.
+
+    A build resolves these conflicts by itself; this shows beforehand how many there are. Unique
+    rules count keys, and not-null rules count rows.
+    """
     return checks.key_violations(Tables(spark, data_dir).staging, state)
 
 
 def provider_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The competing values of every provider attribute on which the provider's lines disagree."""
+    """The competing values of every provider attribute on which the provider's lines disagree.
+
+    One row per provider, attribute and value, for a data steward to settle. Differences in case or
+    outer spaces are no conflict.
+    """
     return checks.provider_attribute_conflicts(Tables(spark, data_dir).service_lines)
 
 
 def repeated_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers, procedures and places with several lines: exact copies or conflicting ones."""
+    """Providers, procedures and places with several lines: exact copies or conflicting ones.
+
+    The source should hold one line for each, but the fact keeps them all. ``n_versions`` is 1 where
+    the lines are exact copies.
+    """
     return checks.repeated_service_lines(Tables(spark, data_dir).service_lines)
 
 

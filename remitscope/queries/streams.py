@@ -19,7 +19,11 @@ from remitscope.streaming import claims, corrections, enforcement, ingest
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Load deliveries into staging, each content once; return the ledger of loaded contents."""
+    """Load deliveries into staging, each content once; return the ledger of loaded contents.
+
+    Contents are told apart by their SHA-256, so a file that comes again under a new id only raises
+    its count of deliveries.
+    """
     target = Warehouse(spark, warehouse)
     deliveries = read_stream(spark, data_dir, "source_files")
     ingest.start_file_ingest(deliveries, target).awaitTermination()
@@ -29,7 +33,10 @@ def stream_file_ingest(
 def stream_specialty_kpis(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep claim counts, dollars and collection rate per specialty current from raw lines."""
+    """Keep claim counts, dollars and collection rate per specialty current from raw lines.
+
+    Lines whose services, charge or payment cannot be read are counted as unusable.
+    """
     target = Warehouse(spark, warehouse)
     lines = read_stream(spark, data_dir, "staging_medicare")
     claims.start_specialty_kpis(lines, target).awaitTermination()
@@ -39,7 +46,11 @@ def stream_specialty_kpis(
 def stream_claim_audit(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Pass valid claims on and quarantine the others; return totals per specialty and verdict."""
+    """Pass valid claims on and quarantine the others; return totals per specialty and verdict.
+
+    Valid claims are appended to ``cleaned_claims``. Those that are ``rejected``, or ``incomplete``
+    for want of an amount, go to ``quarantined_claims`` with their provider.
+    """
     target = Warehouse(spark, warehouse)
     arriving = read_stream(spark, data_dir, "fact_claims")
     claims.start_claim_audit(arriving, Tables(spark, data_dir).doctors, target).awaitTermination()
@@ -49,7 +60,10 @@ def stream_claim_audit(
 def stream_apply_corrections(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep a copy of the fact current from the feed; return what became of each corrected claim."""
+    """Keep a copy of the fact current from the feed; return what became of each corrected claim.
+
+    No correction is too late to compete, and an older one never undoes a newer one.
+    """
     target = Warehouse(spark, warehouse)
     feed = read_stream(spark, data_dir, "claim_corrections")
     stored = Tables(spark, data_dir).claims
@@ -60,7 +74,11 @@ def stream_apply_corrections(
 def stream_daily_corrections(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Count corrections per day, and those that arrive late or still break the rules."""
+    """Count corrections per day, and those that arrive late or still break the rules.
+
+    A correction counts once, on the UTC day it was made. It is late if it arrives over 24 hours
+    after that.
+    """
     target = Warehouse(spark, warehouse)
     feed = read_stream(spark, data_dir, "claim_corrections")
     corrections.start_daily_counts(feed, target).awaitTermination()
@@ -70,7 +88,10 @@ def stream_daily_corrections(
 def stream_correction_sessions(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, gap_minutes: int = 30
 ) -> DataFrame:
-    """Group each provider's corrections into bursts of rebilling."""
+    """Group each provider's corrections into bursts of rebilling.
+
+    A pause of over ``gap_minutes`` ends a session. A late correction can join two into one.
+    """
     target = Warehouse(spark, warehouse)
     feed = read_stream(spark, data_dir, "claim_corrections")
     corrections.start_sessions(feed, target, timedelta(minutes=gap_minutes)).awaitTermination()
@@ -80,7 +101,11 @@ def stream_correction_sessions(
 def stream_enforcement_escalations(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, within_days: int = 90
 ) -> DataFrame:
-    """Raise an alert when a warning is soon followed by a CAP Request or CMP Notice."""
+    """Raise an alert when a warning is soon followed by a CAP Request or CMP Notice.
+
+    Each distinct pair of a case is appended to ``escalation_alerts`` once, even if the warning
+    arrives after its escalation.
+    """
     target = Warehouse(spark, warehouse)
     actions = read_stream(spark, data_dir, "staging_hospitals")
     enforcement.start_escalation_alerts(actions, target, within_days).awaitTermination()

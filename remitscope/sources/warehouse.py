@@ -84,8 +84,9 @@ class Draft(Snapshot):
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a table and return its written rows."""
-        self.leave_out(table)
-        return self.append(table, df)
+        folder = self._write_folder(table, df)
+        self._tables[table] = {"schema": df.schema.jsonValue(), "paths": {folder: None}}
+        return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -100,8 +101,7 @@ class Draft(Snapshot):
             raise ValueError(
                 f"{table} holds {declared.simpleString()}, not {df.schema.simpleString()}"
             )
-        folder = f"{table}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.location}/{folder}")
+        folder = self._write_folder(table, df)
         self._tables[table]["paths"][folder] = part
         return self._read_paths(table, [folder])
 
@@ -140,6 +140,11 @@ class Draft(Snapshot):
         self.version += 1
         log.info("Published version %d of %s", self.version, self.location)
 
+    def _write_folder(self, table: str, df: DataFrame) -> str:
+        folder = f"{table}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.location}/{folder}")
+        return folder
+
 
 class Warehouse:
     """A namespace of published tables. Without a location, it lives in scratch space."""

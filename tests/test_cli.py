@@ -36,6 +36,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [words[0] for words in lines if len(words) == 2] == list(QUERIES)
 
 
+def test_one_query_is_described_with_its_parameters(capsys):
+    cli.main(["list", "spend_by_city"])
+    assert capsys.readouterr().out.endswith("merge.\n\nParameters: min_claims=500 n=20\n")
+
+
 def test_a_report_takes_parameters_and_is_saved_unaltered(folder, tmp_path):
     assert saved_rows(tmp_path, "run", "top_billers", "--data", folder, "--set", "n=1") == [
         ["doctor_id", "provider_name", "total_paid", "list_position"],
