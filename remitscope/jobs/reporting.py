@@ -44,7 +44,7 @@ def write_revenue_reports(
 
     The specialty report shows rounded text, so its exact figures are written beside it.
     """
-    per_doctor = materialize(doctor_totals(star.claims, star.doctors))
+    per_doctor = _shared_doctor_totals(star.claims, star.doctors)
     specialties = (per_doctor, settings.specialty_min_claims, settings.specialties)
     written = draft.write_all(
         {
@@ -85,7 +85,7 @@ def write_overview_page(draft: Draft, claims: DataFrame, departments: DataFrame)
 
 def write_geography_page(draft: Draft, claims: DataFrame, doctors: DataFrame) -> DataFrame:
     """Write the dataset of the two city charts, and the table of top billers."""
-    per_doctor = materialize(doctor_totals(claims, doctors, "left"))
+    per_doctor = _shared_doctor_totals(claims, doctors, "left")
     written = draft.write_all(
         {
             "dashboard_cities": dashboard.city_paid_vs_rate(per_doctor),
@@ -93,3 +93,9 @@ def write_geography_page(draft: Draft, claims: DataFrame, doctors: DataFrame) ->
         }
     )
     return written["dashboard_cities"]
+
+
+def _shared_doctor_totals(claims: DataFrame, doctors: DataFrame, how: str = "inner") -> DataFrame:
+    """The totals per doctor, written once for several reports, with the attributes they show."""
+    shown = doctors.select("doctor_id", "first_name", "last_name", "specialty", "city")
+    return materialize(doctor_totals(claims, shown, how))
