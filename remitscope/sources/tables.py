@@ -69,17 +69,15 @@ class Tables:
         if self._published.version:
             table = self._published.read(name)
             return table.select(*declared.names) if declared else table
-        path = self._plain_path(name)
-        if not path.exists():
-            raise MissingTableError(f"No table {name!r}: {path.location} does not exist")
         reader = self._spark.read.schema(declared) if declared else self._spark.read
-        return reader.parquet(path.location)
+        return reader.parquet(_existing_path(self._spark, self._published.location, name))
 
     def names(self) -> list[str]:
         """All published tables, or the declared ones that a plain folder holds."""
         if self._published.version:
             return self._published.table_names
-        return [name for name in schemas.TABLES if self._plain_path(name).exists()]
+        folder = SharedPath(self._spark, self._published.location)
+        return [name for name in schemas.TABLES if (folder / _file_name(name)).exists()]
 
     def create_views(self) -> None:
         """Make each table a temporary view for SQL. Its texts compare and group ignoring case."""
@@ -133,19 +131,24 @@ class Tables:
     def corrections(self) -> DataFrame:
         return self.read("claim_corrections")
 
-    def _plain_path(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._published.location}/{_file_name(name)}")
-
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """A table of a plain folder as a stream: its files now, and those that are added later."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    parent, _, table = _existing_path(spark, folder, name).rpartition("/")
     # A file stream wants a folder or a pattern; the braces let the table be a single file too.
-    pattern = f"{folder.rstrip('/')}/{{{_file_name(name)}}}"
+    pattern = f"{parent}/{{{table}}}"
+    reader = spark.readStream.schema(schemas.TABLES[name])
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
+def _existing_path(spark: SparkSession, folder: str, table: str) -> str:
+    path = SharedPath(spark, folder) / _file_name(table)
+    if not path.exists():
+        raise MissingTableError(f"No table {table!r}: {path.location} does not exist")
+    return path.location
+
+
 def _file_name(table: str) -> str:
     return f"{STORED_NAMES.get(table, table)}.parquet"

@@ -54,9 +54,10 @@ def test_an_unknown_parameter_is_refused(folder, capsys):
     assert "length" in capsys.readouterr().err
 
 
-def test_a_missing_table_is_named(folder, capsys):
+@pytest.mark.parametrize("name", ["top_billers", "stream_claim_audit"])
+def test_a_missing_table_is_named(folder, capsys, name):
     with pytest.raises(SystemExit, match="1"):
-        cli.main(["run", "top_billers", "--data", f"{folder}/mistyped"])
+        cli.main(["run", name, "--data", f"{folder}/mistyped"])
     assert "mistyped/stored_claims.parquet does not exist" in capsys.readouterr().err
 
 
