@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.sources.scratch import materialize, materialize_and_measure
+from remitscope.sources.scratch import LoopState, materialize
 
 
 def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000) -> DataFrame:
@@ -25,17 +25,16 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000)
     most ``max_edges_in_one_task`` edges are left. One task resolves that remainder, which spares
     the many tiny last steps.
     """
-    edges = materialize(_simplified(edges))
+    graph = LoopState(_simplified(edges))
     merges = []
     while True:
         # Callers usually link a group to its least member, so plain order collapses most at once.
         priority = F.xxhash64("neighbour", F.lit(len(merges))) if merges else F.col("neighbour")
-        merges.append(materialize(_merge_targets(edges, priority)))
-        edges, found = materialize_and_measure(_contracted(edges, merges[-1]), left=F.count("*"))
-        if found["left"] <= max_edges_in_one_task:
+        merges.append(materialize(_merge_targets(graph.table, priority)))
+        if graph.replace(_contracted(graph.table, merges[-1])).count() <= max_edges_in_one_task:
             break
 
-    labels = _resolve_remainder(edges)
+    labels = _resolve_remainder(graph.table)
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "target")
         labels = merge.join(later, "target", "left").select(

@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from remitscope.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
@@ -43,17 +44,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to scratch space and return the written table.
 
     Besides cutting lineage, this tells Spark the true size of the result. A later join broadcasts
     it if it is under ``spark.sql.autoBroadcastJoinThreshold``, without shuffling the other side,
-    and is a skew-splitting shuffle join otherwise.
+    and is a skew-splitting shuffle join otherwise. With ``free_shuffles``, Spark drops the shuffle
+    files behind the result at once, rather than at some later garbage collection.
     """
     spark = df.sparkSession
-    location = scratch_location(spark, "step")
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    with _enabled(spark, _SHUFFLE_CLEANUP_SETTING) if free_shuffles else nullcontext():
+        return _written(df, scratch_location(spark, "step"))
 
 
 def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
@@ -62,6 +63,39 @@ def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame
     return written, written.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
 
 
+class LoopState:
+    """A table that each step of a loop replaces. Only its latest version takes scratch space."""
+
+    def __init__(self, first: DataFrame):
+        self._folder: TemporaryFolder | None = None
+        self.replace(first)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new :attr:`table`, and free the old one, which ``df`` may read."""
+        spark = df.sparkSession
+        folder = TemporaryFolder(spark, _scope_folder.get() or _run_folder(spark), "loop")
+        self.table = _written(df, f"{folder.location}/table")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return self.table
+
+
+def _written(df: DataFrame, location: str) -> DataFrame:
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+@contextmanager
+def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
