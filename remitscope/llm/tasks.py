@@ -49,7 +49,7 @@ def row_kernel(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..
         return pa.concat_arrays(parts)
 
     _prepare_workers(SparkSession.active())
-    return F.arrow_udf(apply, return_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, return_type)
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
