@@ -1,39 +1,49 @@
-"""Inferring a provider's specialty from the procedures they bill, by naive Bayes."""
+"""Inferring a provider's specialty from the procedures they bill, by naive Bayes.
+
+The model is a sparse table of counts, and scoring is a join and an aggregate. So it holds every
+specialty and every procedure, however many there are, and never leaves the cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.text import normalized
 from remitscope.learning.features import add_held_out
-from remitscope.sources.scratch import materialize
+from remitscope.operators.joins import many_to_many_join
+from remitscope.sources.scratch import materialize, materialize_and_measure
 
-# The model is one weight per specialty and procedure, and travels to every task. Within this
-# budget, a hundred specialties leave room for a hundred thousand procedures.
-_MAX_WEIGHTS = 10_000_000
+_SMOOTHING = 0.05
 
 
 def infer_specialty(claims: DataFrame, doctors: DataFrame) -> DataFrame:
-    """``doctor_id, held_out, specialty, predicted_specialty`` for every doctor who bills."""
-    billed = (
-        claims.where(F.isnotnull("procedure_id"))
-        .groupBy("doctor_id")
-        .agg(F.collect_set("procedure_id").cast("array<string>").alias("procedures"))
+    """``doctor_id, held_out, specialty, predicted_specialty`` for every doctor who bills.
+
+    The choice is among the specialties that bill any of the doctor's procedures, with ties to the
+    least name. If there is none, it is the commonest specialty.
+    """
+    stated = doctors.select("doctor_id", F.nullif(normalized("specialty"), F.lit("")).alias("stated"))
+    billed = claims.select("doctor_id", "procedure_id").dropna().distinct()
+    billed = materialize(add_held_out(billed.join(stated, "doctor_id"), "doctor_id"))
+    training = billed.where("NOT held_out AND stated IS NOT NULL")
+    training = training.withColumnRenamed("stated", "specialty")
+    specialties = materialize(
+        training.groupBy("specialty").agg(
+            F.count_distinct("doctor_id").alias("doctors"), F.count("*").alias("billings")
+        )
     )
-    stated = F.nullif(normalized("specialty"), F.lit("")).alias("specialty")
-    examples = materialize(
-        add_held_out(doctors.select("doctor_id", stated).join(billed, "doctor_id"), "doctor_id")
+
+    likeliest = _scores(billed, training, specialties).groupBy("doctor_id")
+    likeliest = likeliest.agg(F.min(F.struct(-F.col("score"), "specialty")).alias("best"))
+    commonest = specialties.agg(F.min(F.struct(-F.col("doctors"), "specialty"))["specialty"])
+    return (
+        billed.select("doctor_id", "held_out", F.col("stated").alias("specialty"))
+        .distinct()
+        .join(likeliest, "doctor_id", "left")
+        .withColumn("predicted_specialty", F.coalesce("best.specialty", commonest.scalar()))
+        .drop("best")
     )
-    training = examples.where("NOT held_out AND specialty IS NOT NULL")
-    if training.isEmpty():
-        predicted = examples.withColumn("predicted_specialty", F.lit(None).cast("string"))
-    else:
-        predicted = _fit_and_predict(training, examples)
-    return predicted.select("doctor_id", "held_out", "specialty", "predicted_specialty")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -43,15 +53,26 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_predict(training: DataFrame, examples: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="specialty", outputCol="label").fit(training)
-    specialties = indexer.labels
-    vectorizer = CountVectorizer(
-        inputCol="procedures", outputCol="features", vocabSize=_MAX_WEIGHTS // len(specialties)
+def _scores(billed: DataFrame, training: DataFrame, specialties: DataFrame) -> DataFrame:
+    """``doctor_id, specialty, score``: the log of the posterior, up to a constant per doctor.
+
+    It is the score of a specialty that bills none of the doctor's procedures, plus the evidence of
+    those that it does bill. Procedures that no training doctor bills count for nothing.
+    """
+    counts, size = materialize_and_measure(
+        training.groupBy("procedure_id", "specialty").count(),
+        rows=F.count("*"),
+        procedures=F.count_distinct("procedure_id"),
     )
-    classifier = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="")
-    namer = IndexToString(
-        inputCol="prediction", outputCol="predicted_specialty", labels=specialties
+    billed = billed.select("doctor_id", "procedure_id")
+    evidence = (
+        many_to_many_join(billed, counts, ["procedure_id"], size["rows"])
+        .groupBy("doctor_id", "specialty")
+        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
     )
-    model = Pipeline(stages=[vectorizer, classifier, namer]).fit(indexer.transform(training))
-    return model.transform(examples)
+    known = billed.join(counts, "procedure_id", "left_semi").groupBy("doctor_id").count()
+    unbilled = F.log(_SMOOTHING / (F.col("billings") + _SMOOTHING * size["procedures"]))
+    score = F.log("doctors") + F.col("count") * unbilled + F.col("evidence")
+    scored = evidence.join(specialties, "specialty").join(known, "doctor_id")
+    # Rounding keeps the order in which evidence was summed from deciding ties.
+    return scored.select("doctor_id", "specialty", (F.rint(score * 1e9) / 1e9).alias("score"))

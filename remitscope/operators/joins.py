@@ -33,6 +33,31 @@ def join_exploded(exploded: DataFrame, lookup: DataFrame, key: str, n_values: in
     return exploded.join(lookup.hint("broadcast" if is_small else "merge"), key)
 
 
+def many_to_many_join(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], n_values: int
+) -> DataFrame:
+    """Join to a lookup with repeated keys that was measured to hold ``n_values`` values."""
+    if n_values <= _MAX_BROADCAST_VALUES:
+        return df.join(F.broadcast(lookup), list(keys))
+    return tiled_join(df, lookup, keys)
+
+
+def possibly_in(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few more, found without shuffling ``df``.
+
+    It spares a join the shuffle of large rows that have no partner. The keys are summed up in a
+    Bloom filter of at most a million 64-bit words, which lets more pass beyond some ten million.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(_MAX_BROADCAST_VALUES))
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3)]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = df.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
+
+
 def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch, which has one per key, whose key is missing from a long history.
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitscope.learning import payments, specialties
+from remitscope.operators import joins
 from remitscope.queries import learning
 from remitscope.queries.sql import statement
 from remitscope.sources.tables import Tables
@@ -77,6 +78,20 @@ def test_most_held_out_specialties_are_inferred(spark, sample_folder, warehouse)
     assert_same_rows(reported, [(len(held), accuracy)])
 
 
+def test_no_number_of_specialties_costs_a_procedure(spark):
+    doctors = spark.range(20_000).selectExpr("id AS doctor_id", "string(id div 5) AS specialty")
+    fact = doctors.selectExpr("doctor_id", "doctor_id div 5 AS procedure_id")
+    assert rows_of(specialties.accuracy(specialties.infer_specialty(fact, doctors))) == [(4_000, 1)]
+
+
+def test_a_model_too_large_to_broadcast_predicts_the_same(spark, monkeypatch):
+    doctors = spark.range(1_500).selectExpr("id AS doctor_id", "string(id div 50) AS specialty")
+    # Procedure -1 is billed in every specialty.
+    fact = doctors.selectExpr("doctor_id", "explode(array(-1, doctor_id div 50)) AS procedure_id")
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_VALUES", 0)
+    assert rows_of(specialties.accuracy(specialties.infer_specialty(fact, doctors))) == [(300, 1)]
+
+
 def test_every_billing_doctor_gets_a_training_specialty(spark, any_folder):
     found = rows_of(learning.infer_specialty(spark, any_folder))
     billing = """
