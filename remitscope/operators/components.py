@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitscope.session import expose_package
 from remitscope.sources.scratch import LoopState, materialize
 
 
@@ -25,16 +26,17 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000)
     most ``max_edges_in_one_task`` edges are left. One task resolves that remainder, which spares
     the many tiny last steps.
     """
-    graph = LoopState(_simplified(edges))
-    merges = []
+    graph, merges = LoopState(), []
+    edges = graph.replace(_simplified(edges))
     while True:
         # Callers usually link a group to its least member, so plain order collapses most at once.
         priority = F.xxhash64("neighbour", F.lit(len(merges))) if merges else F.col("neighbour")
-        merges.append(materialize(_merge_targets(graph.table, priority)))
-        if graph.replace(_contracted(graph.table, merges[-1])).count() <= max_edges_in_one_task:
+        merges.append(materialize(_merge_targets(edges, priority)))
+        edges = graph.replace(_contracted(edges, merges[-1]))
+        if edges.count() <= max_edges_in_one_task:
             break
 
-    labels = _resolve_remainder(graph.table)
+    labels = spanning_forest(edges.coalesce(1), max_edges_in_one_task + 1).toDF("node", "component")
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "target")
         labels = merge.join(later, "target", "left").select(
@@ -43,6 +45,38 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = 500_000)
     return labels
 
 
+def spanning_forest(edges: DataFrame, max_links: int = 1_000_000) -> DataFrame:
+    """Links ``a, b`` that connect what the edges ``a, b`` do, found without a shuffle.
+
+    A task links each of its nodes to the least one that its edges lead to, so a dense cluster
+    leaves it as one link for each node. It holds about ``max_links``, and then starts afresh.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = np.zeros((2, 0), np.int64)
+        unseen: list[np.ndarray] = []
+        for batch in batches:
+            unseen.append(np.array([batch["a"], batch["b"]]))
+            if sum(part.shape[1] for part in unseen) >= links.shape[1]:
+                links, unseen = _links_to_roots(np.hstack([links, *unseen])), []
+            if links.shape[1] >= max_links:
+                yield pa.record_batch(list(links), ["a", "b"])
+                links = links[:, :0]
+        yield pa.record_batch(list(_links_to_roots(np.hstack([links, *unseen]))), ["a", "b"])
+
+    expose_package(edges.sparkSession)
+    return edges.select("a", "b").mapInArrow(thin, "a bigint, b bigint")
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add edges between array places to ``root``, which has the least place that each reaches."""
+    while np.any(apart := root[left] != root[right]):
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while np.any(root != root[root]):
+            root[:] = root[root]
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -60,19 +94,8 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while np.any(ends[:, 0] != ends[:, 1]):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while np.any(root != root[root]):
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _links_to_roots(edges: np.ndarray) -> np.ndarray:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    root = np.arange(len(nodes))
+    merge_roots(root, *ends.reshape(2, -1))
+    return np.array([nodes, nodes[root]])[:, nodes != nodes[root]]

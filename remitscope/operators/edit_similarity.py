@@ -7,7 +7,8 @@ out is just as near, so a block that is still crowded, say because many names en
 is split again on the leftovers. Rows are compared only in blocks that have become sparse.
 
 Every row enters twice: once to be cut into pieces, and once as an entry that ``seeks`` the pieces
-of others. An entry's text columns hold what is left of its texts.
+of others. An entry's text columns hold what is left of its texts. Its ``block`` is a hash of all
+that was cut out, and its ``seal`` is a second hash that guards against collisions of the first.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.text import all_of
+from remitscope.operators.components import spanning_forest
 from remitscope.operators.grouping import union_all
 from remitscope.operators.joins import join_exploded, tiled_join
 from remitscope.sources.scratch import materialize, materialize_and_measure
 
+_HASHES = ("block", "seal")
+
 
 def near_pairs(
     df: DataFrame,
@@ -37,31 +41,48 @@ def near_pairs(
     its rows, on the first text of ``near`` that is as varied as any. That order and that setting
     change the cost, never the result. No column may be null.
     """
+    return _verified_pairs(df, key, equal, near, max_edits, comparisons_per_row).distinct()
+
+
+def near_links(
+    df: DataFrame,
+    key: str,
+    equal: Sequence[str],
+    near: Sequence[str],
+    max_edits: int,
+    comparisons_per_row: int = 250,
+) -> DataFrame:
+    """Links ``a, b`` that connect the same rows as :func:`near_pairs`, but far fewer of them.
+
+    Pairs never leave the task that compares them, so a dense cluster costs no large shuffle.
+    """
+    return spanning_forest(_verified_pairs(df, key, equal, near, max_edits, comparisons_per_row))
+
+
+def _verified_pairs(
+    df: DataFrame,
+    key: str,
+    equal: Sequence[str],
+    near: Sequence[str],
+    max_edits: int,
+    comparisons_per_row: int,
+) -> DataFrame:
+    """Every near pair ``a < b``, once for each block in which it meets."""
     entries = df.select(
         F.col(key).alias("key"),
         *near,
-        F.xxhash64(*equal).alias("block"),
+        *[F.xxhash64(F.lit(name), *equal).alias(name) for name in _HASHES],
         F.explode(F.lit([False, True])).alias("seeks"),
     )
     settled = _split_until_sparse(entries, near, max_edits, comparisons_per_row)
 
-    def side(rows: DataFrame, name: str, row_key: str, *shared: str) -> DataFrame:
-        texts = [F.col(text).alias(f"{text}_{name}") for text in near]
-        return rows.select(F.col(row_key).alias(name), *shared, *texts)
+    def side(condition: str, name: str) -> DataFrame:
+        own = [F.col(column).alias(f"{column}_{name}") for column in (*near, "seal")]
+        return settled.where(condition).select(F.col("key").alias(name), "block", *own)
 
     within_reach = all_of(F.levenshtein(f"{text}_a", f"{text}_b", max_edits) >= 0 for text in near)
-    cut = side(settled.where("NOT seeks"), "a", "key", "block")
-    seeking = side(settled.where("seeks"), "b", "key", "block")
-    candidates = tiled_join(cut, seeking, ["block"]).where("a < b").where(within_reach)
-    # Blocks are told apart by a hash, so the pairs found are confirmed on the rows themselves.
-    return (
-        candidates.select("a", "b")
-        .distinct()
-        .join(side(df, "a", key, *equal), "a")
-        .join(side(df, "b", key, *equal), ["b", *equal])
-        .where(within_reach)
-        .select("a", "b")
-    )
+    candidates = tiled_join(side("NOT seeks", "a"), side("seeks", "b"), ["block"])
+    return candidates.where("a < b AND seal_a = seal_b").where(within_reach).select("a", "b")
 
 
 def _split_until_sparse(
@@ -133,7 +154,7 @@ def _split(entries: DataFrame, near: Sequence[str], max_edits: int) -> DataFrame
         .select(
             "key",
             *[F.when(is_cut[text], leftover).otherwise(F.col(text)).alias(text) for text in near],
-            F.xxhash64("block", "cut_length", "piece", piece).alias("block"),
+            *[F.xxhash64(name, "cut_length", "piece", piece).alias(name) for name in _HASHES],
             "seeks",
         )
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.operators.grouping import union_all
-from remitscope.sources.scratch import materialize, materialize_and_measure
+from remitscope.sources.scratch import LoopState, materialize_and_measure
 
 # Keeps a value that lies exactly on a cut from being lost to floating-point error.
 _CUT_SLACK = 1e-13
@@ -34,7 +34,7 @@ def trim_log_outliers(
     something. At the default resolution, all amounts from a cent to ten billion fill 57,000 cells.
     """
     values = df.select(key, F.col(value).cast("double").alias("value"), F.lit(1).alias("weight"))
-    passes = []
+    passes, unsettled = [], LoopState()
     while True:
         outcomes, found = materialize_and_measure(
             _one_pass(values, key, deviations, cells_per_unit), open=F.count_if(~F.col("settled"))
@@ -42,7 +42,7 @@ def trim_log_outliers(
         passes.append(outcomes)
         if not found["open"]:
             break
-        values = materialize(
+        values = unsettled.replace(
             values.join(outcomes.where("NOT settled"), key)
             .where("value BETWEEN lowest AND highest")
             .groupBy(key, "value")

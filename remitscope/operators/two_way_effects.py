@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitscope.sources.scratch import materialize, materialize_and_measure
+from remitscope.sources.scratch import LoopState, materialize, measure
 
 # Corrections to a level below this are floating-point noise; further steps cannot help.
 _NOISE = 1e-13
@@ -47,10 +47,11 @@ def owner_effects(
 
 
 def _solve_levels(cells: DataFrame, tolerance: float) -> DataFrame:
-    state = _starting_state(cells)
+    state, latest = _starting_state(cells), LoopState()
     while True:
-        state, found = materialize_and_measure(
-            _with_curvature(cells, state),
+        state = latest.replace(_with_curvature(cells, state))
+        found = measure(
+            state,
             imbalance=F.max("imbalance"),
             correction=F.expr("max(abs(residual) / n_item)"),
             along_direction=F.expr("sum(direction * curvature)"),

@@ -9,7 +9,7 @@ from remitscope.functions.claims import dollars
 from remitscope.functions.money import dollar_sum_or_zero, ratio
 from remitscope.functions.text import all_of, non_empty, normalized
 from remitscope.operators.components import connected_components
-from remitscope.operators.edit_similarity import near_pairs
+from remitscope.operators.edit_similarity import near_links
 from remitscope.operators.itemsets import frequent_itemsets
 from remitscope.operators.joins import join_to_aggregate
 from remitscope.operators.set_similarity import similar_sets
@@ -105,7 +105,7 @@ def hospital_entity_resolution(actions: DataFrame, max_edits: int = 2) -> DataFr
         .agg(F.count("*").alias("n_rows"))
         .withColumn("variant", F.monotonically_increasing_id())
     )
-    links = near_pairs(
+    links = near_links(
         variants, "variant", ["city", "state"], ["address", "hospital_name"], max_edits
     )
     variants = _with_component(variants, "variant", links)

@@ -60,25 +60,29 @@ def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
 def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
     """:func:`materialize`, and one row of aggregates by which a loop decides how to go on."""
     written = materialize(df)
-    return written, written.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
+    return written, measure(written, **metrics)
+
+
+def measure(df: DataFrame, **metrics: Column) -> Row:
+    """One row of named aggregates."""
+    return df.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
 
 
 class LoopState:
     """A table that each step of a loop replaces. Only its latest version takes scratch space."""
 
-    def __init__(self, first: DataFrame):
+    def __init__(self) -> None:
         self._folder: TemporaryFolder | None = None
-        self.replace(first)
 
     def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new :attr:`table`, and free the old one, which ``df`` may read."""
+        """Write and return the new version, and free the old one, which ``df`` may read."""
         spark = df.sparkSession
         folder = TemporaryFolder(spark, _scope_folder.get() or _run_folder(spark), "loop")
-        self.table = _written(df, f"{folder.location}/table")
+        table = _written(df, f"{folder.location}/table")
         if self._folder:
             self._folder.remove()
         self._folder = folder
-        return self.table
+        return table
 
 
 def _written(df: DataFrame, location: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from remitscope.operators import profiling
 from remitscope.operators.components import connected_components
-from remitscope.operators.edit_similarity import near_pairs
+from remitscope.operators.edit_similarity import near_links, near_pairs
 from remitscope.operators.itemsets import frequent_itemsets
-from remitscope.operators.joins import join_exploded, not_yet_in, tiled_join
+from remitscope.operators.joins import join_exploded, not_yet_in, possibly_in, tiled_join
 from remitscope.operators.keys import assign_surrogate_key, check_foreign_keys, check_keys
 from remitscope.operators.partitioning import spread_small_input
 from remitscope.operators.quantiles import (
@@ -27,6 +27,7 @@ from remitscope.operators.running import add_standing
 from remitscope.operators.set_similarity import similar_sets
 from remitscope.operators.trimming import trim_log_outliers
 from remitscope.operators.two_way_effects import owner_effects
+from remitscope.sources.scratch import materialize
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -232,6 +233,21 @@ def test_near_pairs_however_finely_blocks_are_split(spark, rng, max_edits, compa
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    kept = possibly_in(spark.range(300_000), spark.range(0, 300_000, 3), ["id"])
+    assert kept.columns == ["id"] and kept.where("id % 3 = 0").count() == 100_000
+    assert kept.count() < 100_100
+
+
+def test_a_dense_cluster_leaves_its_tasks_as_few_links(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "4"})
+    rows = [(key, "a", f"x{chr(0x4E00 + key)}") for key in range(5_000)]
+    df = spark.createDataFrame(rows, "id bigint, city string, name string")
+    links = materialize(near_links(df, "id", ["city"], ["name"], max_edits=2))
+    assert links.count() < 4 * 5_000  # Of 12.5 million pairs.
+    assert rows_of(connected_components(links).groupBy("component").count()) == [(0, 5_000)]
+
+
 def test_frequent_itemsets_stop_at_their_size_limit(spark, rng):
     baskets = [rng.sample(range(12), rng.randint(1, 7)) for _ in range(100)]
     baskets += [list(range(100, 116))] * 7
