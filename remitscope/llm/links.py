@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.operators.components import connected_components
+from remitscope.operators.components import connected_components, merge_roots
 from remitscope.operators.joins import join_to_aggregate
 from remitscope.sources.scratch import materialize
 
@@ -43,11 +43,7 @@ class LinkTally:
         """Count links between rows of the tile. Each must be added only once."""
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
-        while np.any(apart := self._root[left] != self._root[right]):
-            left, right = self._root[left[apart]], self._root[right[apart]]
-            np.minimum.at(self._root, np.maximum(left, right), np.minimum(left, right))
-            while np.any(self._root != self._root[self._root]):
-                self._root = self._root[self._root]
+        merge_roots(self._root, left, right)
 
     def to_table(self) -> pa.Table:
         columns = {"node": self._nodes, "links": self._links, "root": self._nodes[self._root]}

@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from remitscope.llm.arrays import bounds_of, from_blobs, list_sums, to_blobs
 from remitscope.llm.attention import CONTEXT, N_SYMBOLS, Network, Stream
+from remitscope.llm.carried import Carried
 from remitscope.llm.subwords import encoder_for, share_tokenizer
 from remitscope.llm.tasks import map_groups, map_partitions, row_kernel, sliced
 from remitscope.llm.unigrams import UnigramModel
@@ -105,10 +106,10 @@ def score_documents(
         return to_blobs(ended, bounds_of(np.diff(bounds) + 1))
 
     unigrams = UnigramModel(docs.where(is_training))
-    carried = docs.drop("text", *SCORE_COLUMNS).columns
+    carried = Carried(docs, "text", *SCORE_COLUMNS)
     tokenized = materialize(
         docs.select(
-            *[docs[f"`{name}`"].alias(f"carried_{place}") for place, name in enumerate(carried)],
+            *carried.hidden,
             is_training.alias("is_training"),
             row_kernel(tokenize, "binary")("text").alias("ids"),
             unigrams.look_up("text").alias("words"),
@@ -118,10 +119,7 @@ def score_documents(
     score = row_kernel(lambda ids: model.value.log10_probabilities(ids), "double")("ids")
     n_subwords = (F.octet_length("ids") / _id_type(n_ids).itemsize).cast("bigint")
     scored = tokenized.withColumns({"score": score, "n_subwords": n_subwords})
-    return unigrams.with_scores(scored, "words").select(
-        *[F.col(f"carried_{place}").alias(name) for place, name in enumerate(carried)],
-        *SCORE_COLUMNS,
-    )
+    return unigrams.with_scores(scored, "words").select(*carried.restored, *SCORE_COLUMNS)
 
 
 def train(texts: DataFrame, n_ids: int, training: Training) -> SubwordModel:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope.llm.arrays import run_bounds
+from remitscope.session import expose_package
 
 SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD_BYTES = 128
@@ -81,9 +80,6 @@ def map_groups(
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Default the workers' environment, and let them find this package if it isn't installed."""
-    environment = spark.sparkContext.environment
+    expose_package(spark)
     for name, value in _WORKER_DEFAULTS.items():
-        environment.setdefault(name, value)
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+        spark.sparkContext.environment.setdefault(name, value)
