@@ -68,12 +68,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing Parquet between them."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    (_, first), *rest = STAGES
-    corpus = LoopState(first(spark, docs, sf_dir))
-    for _, stage in rest:
-        corpus.replace(stage(spark, corpus.table, sf_dir))
-    return corpus.table
+    docs, latest = spark.read.parquet(f"{sf_dir}/documents.parquet"), LoopState()
+    for _, stage in STAGES:
+        docs = latest.replace(stage(spark, docs, sf_dir))
+    return docs
 
 
 def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
