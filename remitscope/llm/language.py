@@ -12,6 +12,7 @@ stated size, so that neither the model nor what reaches the application grows wi
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
 from dataclasses import dataclass, replace
@@ -21,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from remitscope.llm.arrays import (
@@ -124,16 +125,23 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """
     examples = labelled.select("text", "lang").where(F.isnotnull("lang"))
     examples = examples.where(F.col("text").rlike(_LETTER))
-    totals = examples.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-    languages = tuple(sorted(language for language, _, _ in totals))
-    idf = _inverse_frequencies(examples, sum(n_rows for _, n_rows, _ in totals))
+    examples = examples.withColumn("lot", F.shiftrightunsigned(F.xxhash64("*"), 1) / 2.0**63)
+    totals = examples.groupBy("lang").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(octet_length(text)) AS n_bytes"),
+        F.expr("min(lot) AS least_lot"),
+    )
+    totals = sorted(totals.collect())  # One row per language.
+    languages = tuple(total.lang for total in totals)
+    idf = _inverse_frequencies(examples, sum(total.n_rows for total in totals))
     if not languages:
         return LanguageModel((), idf, np.zeros(_N_FEATURES, np.int32), np.zeros((0, 1)))
 
-    shares = {
-        language: min(training.max_rows / n_rows, training.max_bytes / n_bytes) / len(languages)
-        for language, n_rows, n_bytes in totals
-    }
+    def share(total: Row) -> float:
+        allowed = min(training.max_rows / total.n_rows, training.max_bytes / total.n_bytes)
+        return max(allowed / len(languages), total.least_lot)
+
+    shares = {total.lang: share(total) for total in totals}
     counts, names = _sample(examples, shares, training.max_rows)
     labels = np.asarray(pc.index_in(names, pa.array(languages)))
 
@@ -193,19 +201,15 @@ def ngram_counts(texts: pa.Array) -> Rows:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of ``logits`` that makes the labels most likely; 1 if there are none.
 
-    As in Platt's scaling, targets are softened by the weight of one row, so that a sample without
-    a mistake does not drive the temperature to 0.
+    A standard normal prior on its logarithm keeps a sample without mistakes from driving it to 0.
     """
-    n_rows, n_classes = logits.shape
-    if n_rows == 0:
-        return 1.0
-    targets = (np.eye(n_classes)[labels] * n_rows + 1 / n_classes) / (n_rows + 1)
-    low, high = 0.02, 50.0
-    for _ in range(40):  # The loss is convex in 1 / temperature, so bisect on its slope.
-        middle = (low * high) ** 0.5
-        too_sure = np.sum((_softmax(logits / middle) - targets) * logits) > 0
+    targets, low, high = np.eye(logits.shape[1])[labels], -8.0, 8.0
+    for _ in range(40):  # Bisect on the slope of the loss.
+        middle = (low + high) / 2
+        scaled = logits / math.exp(middle)
+        too_sure = np.sum((_softmax(scaled) - targets) * scaled) > middle
         low, high = (middle, high) if too_sure else (low, middle)
-    return middle
+    return math.exp(middle)
 
 
 @cache
@@ -246,10 +250,9 @@ def _sample(examples: DataFrame, shares: dict[str, float], max_rows: int) -> tup
         return to_blobs(np.rec.fromarrays(counts[:2], dtype=_ENTRY), counts.bounds)
 
     share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
-    draw = F.shiftrightunsigned(F.xxhash64("text", "lang"), 1) / 2.0**63 / share
     sample = (
-        examples.withColumn("draw", draw)
-        .where("draw < 1")
+        examples.withColumn("draw", F.col("lot") / share)
+        .where("draw <= 1")
         .distinct()  # Copies are drawn together, and could fill the sample.
         .select("draw", "lang", row_kernel(count, "binary")("text").alias("counts"))
         .orderBy("draw")
