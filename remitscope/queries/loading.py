@@ -1,4 +1,8 @@
-"""Loading source files, and the run that takes them all the way to the reports."""
+"""Loading source files, and the run that takes them all the way to the reports.
+
+``data_dir`` holds either the table of deliveries, or the files themselves in the folders
+``medicare``, ``hospitals`` and ``icd10``. The loader of one source also takes a single file.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from remitscope import rules
 from remitscope.jobs import end_to_end, loading
 from remitscope.jobs.reporting import ReportSettings
 from remitscope.sources.files import SOURCES, SourceFiles
+from remitscope.sources.filesystem import SharedPath
 from remitscope.sources.landing import land_deliveries
 from remitscope.sources.scratch import scratch_scope
 from remitscope.sources.tables import Tables
@@ -27,8 +32,7 @@ def files_to_reports(
     ``data_dir`` holds either the table of deliveries, or the files themselves in the folders
     ``medicare``, ``hospitals`` and ``icd10``. A stopped run resumes at its unfinished stage.
     """
-    folders = {source: f"{data_dir}/{source}" for source in SOURCES}
-    files = SourceFiles(spark, folders, quoted_line_breaks=quoted_line_breaks)
+    files = _source_folders(spark, data_dir, quoted_line_breaks)
     if files.exist():
         run_input = end_to_end.RunInput.from_files(files)
     else:
@@ -43,10 +47,15 @@ def load_staging(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     Staging is all text, so that no value can make a load fail. Beside the tables go five
     ``load_check_*`` tables, counted from what was written. A rerun replaces them all.
     """
-    deliveries = Tables(spark, data_dir).deliveries
+    files = _source_folders(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft, scratch_scope(spark):
-        loading.load_staging(draft, land_deliveries(deliveries))
-        return loading.load_receipt(deliveries, draft.read("load_check_row_counts"))
+        if files.exist():
+            delivered = files.listing()
+        else:
+            delivered = Tables(spark, data_dir).deliveries
+            files = land_deliveries(delivered)
+        loading.load_staging(draft, files)
+        return loading.load_receipt(delivered, draft.read("load_check_row_counts"))
 
 
 def load_service_lines(
@@ -79,6 +88,17 @@ def load_code_lines(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def _load(spark: SparkSession, data_dir: str, warehouse: str | None, source: str) -> DataFrame:
-    deliveries = Tables(spark, data_dir).deliveries
+    files = _source_folders(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft, scratch_scope(spark):
-        return loading.load_source(draft, land_deliveries(deliveries, [source]), source)
+        if SharedPath(spark, data_dir).is_file():
+            files = SourceFiles(spark, {source: data_dir})
+        elif not files.exist():
+            files = land_deliveries(Tables(spark, data_dir).deliveries, [source])
+        return loading.load_source(draft, files, source)
+
+
+def _source_folders(
+    spark: SparkSession, data_dir: str, quoted_line_breaks: bool = True
+) -> SourceFiles:
+    folders = {source: f"{data_dir}/{source}" for source in SOURCES}
+    return SourceFiles(spark, folders, quoted_line_breaks=quoted_line_breaks)

@@ -15,7 +15,9 @@ from pyspark.sql.types import StructField, StructType
 
 from remitscope import schemas
 from remitscope.functions.text import windows_1252
+from remitscope.operators.grouping import union_all
 from remitscope.sources.filesystem import SharedPath
+from remitscope.sources.records import join_lines, leaves_quote_open, made_safe
 
 LF = "\n"
 CRLF = "\r\n"
@@ -24,6 +26,12 @@ WINDOWS_1252 = "Windows-1252"
 # Maps every byte to the character of the same number, so it can carry any bytes as text.
 LATIN_1 = "ISO-8859-1"
 
+_CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # The default would swallow NUL characters.
+    "mode": "PERMISSIVE",
+}
+
 
 class Layout(NamedTuple):
     """How a source writes its files: as CSV with one header line, or as bare lines."""
@@ -48,8 +56,8 @@ class SourceFiles:
     ``landed`` files come from :func:`remitscope.sources.landing.land_deliveries`, and name the
     ``file_id`` on every record. For others it is a hash of the path.
 
-    Spark cannot split a CSV file whose quoted fields may hold line breaks. If none do, turn
-    ``quoted_line_breaks`` off, and one large file is read by many tasks.
+    One large file is read by many tasks. A first scan looks for line breaks in quoted fields; if
+    there are known to be none, turning ``quoted_line_breaks`` off saves it.
     """
 
     spark: SparkSession
@@ -66,10 +74,13 @@ class SourceFiles:
         return rows
 
     def listing(self) -> DataFrame:
-        """The path, length and modification time of every file. No content is read."""
-        paths = [path for source in self.paths for path in self._existing(source)]
-        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return files.select("path", "length", "modificationTime")
+        """The source, path, length and modification time of every file. No content is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = union_all(
+            reader.load(self._existing(source)).withColumn("source_name", F.lit(source))
+            for source in self.paths
+        )
+        return files.select("source_name", "path", "length", "modificationTime")
 
     def exist(self) -> bool:
         """Whether anything lies at the path of any source."""
@@ -78,32 +89,44 @@ class SourceFiles:
     def _csv_records(self, source: str, declared: StructType) -> DataFrame:
         """Bind fields to the declared columns by position; missing ones are '', extra ones go."""
         layout = LAYOUTS[source]
+        encoding = LATIN_1 if layout.encoding == WINDOWS_1252 else layout.encoding
+        dialect = {**_CSV_DIALECT, "lineSep": layout.line_ending}
+        if self.quoted_line_breaks and not self.landed:
+            lines = self._scan_lines(source, encoding)
+            if not lines.where(leaves_quote_open(F.col("text"))).isEmpty():
+                fields = F.from_csv(made_safe(F.col("text")), declared.toDDL(), dialect)
+                records = join_lines(lines, layout.line_ending).withColumn("fields", fields)
+                return records.select("file_id", "fields.*").fillna("")
+
         leading = [StructField("file_id", schemas.ID)] if self.landed else []
         records = self.spark.read.csv(
             self._existing(source),
             schema=StructType([*leading, *declared]),
             header=not self.landed,
-            encoding=LATIN_1 if layout.encoding == WINDOWS_1252 else layout.encoding,
-            lineSep=layout.line_ending,
-            multiLine=self.quoted_line_breaks,
-            escape='"',
-            charToEscapeQuoteEscaping='"',  # The default would swallow NUL characters.
-            mode="PERMISSIVE",
+            encoding=encoding,
+            multiLine=self.landed,  # Landed files are small enough for one task each.
             recursiveFileLookup=True,
+            **dialect,
         )
         file_id = F.col("file_id") if self.landed else _path_hash()
         return records.select(file_id.alias("file_id"), *declared.names).fillna("")
 
     def _lines(self, source: str) -> DataFrame:
+        lines = self._scan_lines(source, LATIN_1)
+        if not self.landed:
+            return lines.selectExpr("file_id", "text AS raw_line")
+        halves = lines.select(F.split("text", ",", limit=2).alias("halves"))
+        return halves.selectExpr("bigint(halves[0]) AS file_id", "halves[1] AS raw_line")
+
+    def _scan_lines(self, source: str, encoding: str) -> DataFrame:
         lines = self.spark.read.text(
             self._existing(source), lineSep=LAYOUTS[source].line_ending, recursiveFileLookup=True
         )
         # The text reader doesn't decode, so its values still hold the file's bytes.
-        text = F.decode(F.col("value").cast("binary"), LATIN_1)
-        if not self.landed:
-            return lines.select(_path_hash().alias("file_id"), text.alias("raw_line"))
-        halves = lines.select(F.split(text, ",", limit=2).alias("halves"))
-        return halves.selectExpr("bigint(halves[0]) AS file_id", "halves[1] AS raw_line")
+        raw = F.col("value")
+        text = F.make_valid_utf8(raw) if encoding == UTF_8 else F.decode(raw.cast("binary"), encoding)
+        split = F.col("_metadata.file_block_start").alias("split")
+        return lines.select(_path_hash().alias("file_id"), split, text.alias("text"))
 
     def _existing(self, source: str) -> list[str]:
         path = self.paths[source]

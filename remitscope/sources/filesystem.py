@@ -22,6 +22,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """The alphabetically last child whose name matches a glob pattern."""
         in_name_order = self._fs.globStatus((self / pattern)._path)

@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from remitscope.operators.partitioning import spread_small_input
 from remitscope.sources.files import LATIN_1, LAYOUTS, LF, SOURCES, Layout, SourceFiles
+from remitscope.sources.records import QUOTED_FIELD, made_safe
 from remitscope.sources.scratch import scratch_location
 
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-# Every quote that opens a field also closes it, and line feeds occur only between such quotes.
-_SOUND_RECORD = rf'\A(?:[^"\n]++|(?<![^,]){_QUOTED_FIELD}(?![^,])|(?<=[^,])")*+\z'
-# Spark's CSV reader fails beyond 20,480 fields, even if it is to drop the extra ones.
-_MAX_FIELDS = 20_000
-
 
 def land_deliveries(
     deliveries: DataFrame, sources: Sequence[str] = SOURCES, records_per_file: int = 100_000
@@ -61,7 +56,7 @@ def _records(text: Column, layout: Layout) -> Column:
     end = rf"(?:{layout.line_ending}|\z)"
     if not layout.is_csv:
         return F.regexp_extract_all(text, F.lit(rf"(?s)(?!\z)(.*?){end}"))
-    enclosed = rf"(?<=,|{layout.line_ending}){_QUOTED_FIELD}(?=,|{end})"
+    enclosed = rf"(?<=,|{layout.line_ending}){QUOTED_FIELD}(?=,|{end})"
     record = rf'(?:[^"\r\n]++|{enclosed}|(?!{end}).)*+'
     # The header line matches too, but outside the group, and so goes with the empty lines.
     return F.array_remove(F.regexp_extract_all(text, F.lit(rf"(?s)(?:\A.*?|({record})){end}")), "")
@@ -69,22 +64,5 @@ def _records(text: Column, layout: Layout) -> Column:
 
 def _up_to_line_feed(record: Column, layout: Layout) -> Column:
     """A record as it is landed, without the LF that the text sink adds."""
-    contained = _made_safe(record) if layout.is_csv else record
+    contained = made_safe(record) if layout.is_csv else record
     return F.concat(contained, F.lit(layout.line_ending.removesuffix(LF)))
-
-
-def _made_safe(record: Column) -> Column:
-    """A CSV record in a form that cannot fail the reader or swallow the records after it.
-
-    Nearly all are that already. In the others, a stray quote becomes part of its field's value.
-    """
-
-    def quoted(field: Column) -> Column:
-        quote = F.lit('"')
-        enclosed = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), field).otherwise(enclosed)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    rewritten = F.array_join(F.transform(F.slice(fields, 1, _MAX_FIELDS), quoted), ",")
-    is_safe = (F.octet_length(record) < _MAX_FIELDS) & record.rlike(_SOUND_RECORD)
-    return F.when(is_safe, record).otherwise(rewritten)

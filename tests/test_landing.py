@@ -68,8 +68,10 @@ def test_uneven_deliveries_land_as_even_files(spark):
     assert landed.read("medicare").count() == sum(sizes)
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "97"])
 @pytest.mark.parametrize("source", SOURCES)
-def test_plain_files_read_like_deliveries(spark, tmp_path, source):
+def test_plain_files_read_like_deliveries(spark, settings, tmp_path, source, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"})
     rng = random.Random(1)
     contents = [random_file(rng, source) for _ in range(30)]
     for number, content in enumerate(contents):
@@ -86,3 +88,28 @@ def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, settings
     rows = files.read("medicare").drop("file_id")
     assert rows.rdd.getNumPartitions() > 4
     assert_same_rows(rows_of(rows), records("medicare", content))
+
+
+@pytest.mark.parametrize("street", ["1 Main", '1 "A"\nRear', "\n", "1\n\n" * 3_000], ids=len)
+def test_one_large_file_is_read_by_many_tasks(spark, settings, tmp_path, street):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    every = 1 if len(street) < 100 else 100
+    lines = [line(npi=str(n), last_name='a, "b"') for n in range(300)]
+    lines[::every] = [each | {"street1": street, "street2": street} for each in lines[::every]]
+    content = csv_file(lines).replace(b"\n7,", b'\n7 5",')
+    (tmp_path / "release.csv").write_bytes(content)
+    rows = SourceFiles(spark, {"medicare": str(tmp_path)}).read("medicare").drop("file_id")
+    assert rows.rdd.getNumPartitions() > 4
+    assert_same_rows(rows_of(rows), records("medicare", content))
+
+
+def test_a_stray_quote_in_a_plain_file_joins_no_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'"h\n1,"never closed\n2,x\n3,"two\nlines"\n4,"last\n5,y\n')
+    rows = SourceFiles(spark, {"medicare": str(tmp_path)}).read("medicare")
+    assert sorted(rows_of(rows, "npi", "last_name")) == [
+        ("1", '"never closed'),
+        ("2", "x"),
+        ("3", "two\nlines"),
+        ("4", '"last'),
+        ("5", "y"),
+    ]

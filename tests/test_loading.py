@@ -16,7 +16,7 @@ from remitscope.queries.reports import spend_by_city
 from remitscope.queries.sql import statement
 from tests.building import add_file, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.deliveries import AWKWARD_DELIVERIES, csv_file, deliveries, staged_rows
+from tests.deliveries import AWKWARD_DELIVERIES, csv_file, deliveries, records, staged_rows
 from tests.worked_example import LINES
 
 LOADERS = {"medicare": load_service_lines, "hospitals": load_enforcement, "icd10": load_code_lines}
@@ -39,6 +39,22 @@ def test_every_record_arrives_unaltered(spark, delivered, source):
     assert_same_rows(rows_of(loaded), staged_rows(files, source))
 
 
+def test_every_loader_takes_plain_files(spark, tmp_path):
+    contents = {
+        "medicare": csv_file(LINES),
+        "hospitals": b'h\r\n1,Caf\xe9,"a\r\nb"\r\n',
+        "icd10": b"A00     First\r\n\r\n",
+    }
+    for source, content in contents.items():
+        (tmp_path / source).mkdir()
+        (tmp_path / source / "file.txt").write_bytes(content)
+        for path in (tmp_path, tmp_path / source / "file.txt"):
+            loaded = LOADERS[source](spark, str(path)).drop("file_id")
+            assert_same_rows(rows_of(loaded), records(source, content))
+    receipt = rows_of(load_staging(spark, str(tmp_path)))
+    assert_same_rows(receipt, [("medicare", 1, 8), ("hospitals", 1, 1), ("icd10", 1, 2)])
+
+
 def test_loading_again_replaces_the_staging_tables(spark, delivered, warehouse):
     folder, files = delivered
     expected = [
