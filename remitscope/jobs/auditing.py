@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from remitscope.functions.claims import is_rejected
 from remitscope.operators import profiling
 from remitscope.plans import audit
 from remitscope.session import run_concurrently
-from remitscope.sources.scratch import materialize
+from remitscope.sources.scratch import materialize, scratch_scope
 from remitscope.sources.warehouse import Draft
 
 
@@ -26,13 +28,17 @@ def write_claims_audit(draft: Draft, claims: DataFrame) -> DataFrame:
             }
         )
 
+    def write_preview() -> None:
+        shown = claims.drop(audit.RESERVED_COLUMN)
+        draft.write("audit_preview", profiling.preview(shown, "claim_id"))
+
     def write_listings() -> None:
+        is_placeholder = F.col("billed_amount") == F.lit(audit.PLACEHOLDER_CHARGE)
+        listed = materialize(claims.where(is_rejected() | is_placeholder))
         draft.write_all(
             {
-                "audit_preview": profiling.preview(claims.drop(audit.RESERVED_COLUMN), "claim_id"),
-                "audit_profile": profiling.table_profile(claims),
-                "rejected_claims": audit.rejected_claims(claims),
-                "audit_placeholder_charges": audit.sentinel_rows(audit.valid_claims(claims)),
+                "rejected_claims": audit.rejected_claims(listed),
+                "audit_placeholder_charges": audit.sentinel_rows(audit.valid_claims(listed)),
             }
         )
 
@@ -40,7 +46,15 @@ def write_claims_audit(draft: Draft, claims: DataFrame) -> DataFrame:
         draft.write("audit_repeats", audit.repeat_counts(claims))
 
     def write_statistics() -> None:
-        draft.write("audit_statistics", audit.describe_claims(claims))
+        summaries = materialize(profiling.column_summaries(claims))
+        draft.write_all(
+            {
+                "audit_profile": profiling.table_profile(claims, summaries),
+                "audit_statistics": audit.describe_claims(claims, summaries),
+            }
+        )
 
-    run_concurrently(draft.spark, [write_statistics, write_repeats, write_counts, write_listings])
+    steps = [write_statistics, write_repeats, write_counts, write_listings, write_preview]
+    with scratch_scope(draft.spark):
+        run_concurrently(draft.spark, steps)
     return draft.read("audit_place_summary")

@@ -33,19 +33,25 @@ def count_conditions(
     return counts.unpivot([], list(conditions), label, count)
 
 
-def table_profile(df: DataFrame) -> DataFrame:
-    """One row per column: position, type, null counts and whether it holds no value at all."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(dtype).alias("dtype"),
-            F.count("*").alias("n_rows"),
-            F.count(name).alias("non_null"),
-        )
-        for ordinal, (name, dtype) in enumerate(df.dtypes, start=1)
-    ]
-    return _one_row_each(df, columns).selectExpr(
+def column_summaries(df: DataFrame) -> DataFrame:
+    """One row per column, from one scan, with all that a profile and the moments need.
+
+    Spark computes all of it whichever part is used, so this is for when both are wanted.
+    """
+    moments = {name: _moments(F.col(name).cast("double")) for name in _numeric_columns(df)}
+    nothing = _moments(F.lit(None).cast("double"))
+    columns = [F.struct(*_shape(df, name), *moments.get(name, nothing)) for name in df.columns]
+    return _one_row_each(df, columns)
+
+
+def table_profile(df: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    """One row per column: position, type, null counts and whether it holds no value at all.
+
+    Given the table's :func:`column_summaries`, it needs no scan.
+    """
+    if summaries is None:
+        summaries = _one_row_each(df, [F.struct(*_shape(df, name)) for name in df.columns])
+    return summaries.select("column_name", "ordinal", "dtype", "n_rows", "non_null").selectExpr(
         "*", "n_rows - non_null AS n_nulls", "non_null = 0 AS droppable"
     )
 
@@ -104,26 +110,22 @@ def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return hashed.join(shared, "_hash", "left_semi").select(*df.columns)
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def describe_numeric(
+    df: DataFrame, columns: Sequence[str] | None = None, summaries: DataFrame | None = None
+) -> DataFrame:
     """One row per numeric column: ``n, mean, std, min_value, p25, p50, p75, max_value``.
 
     The quartiles are exact and interpolated, yet only about one value in a hundred is shuffled.
+    The table's :func:`column_summaries` save one of three scans.
     """
-    if columns is None:
-        columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    columns = _numeric_columns(df) if columns is None else list(columns)
     numbers = df.select(*[F.col(name).cast("double") for name in columns])
-    moments = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-        for position, name in enumerate(columns)
-    ]
+    position = F.array_position(F.lit(columns), F.col("column_name")) - 1
+    moments = (
+        (column_summaries(numbers) if summaries is None else summaries)
+        .withColumns({"position": position, "n": F.col("non_null")})
+        .where("position >= 0")
+    )
     values = numbers.select(F.posexplode(F.array(*columns)).alias("position", "value"))
     candidates = quantile_candidates(
         values, ["position"], "value", QUARTILES.values(), bands_per_doubling=128
@@ -131,11 +133,31 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     quartiles = candidates.groupBy("position").agg(
         *[interpolated_quantile("value", q).alias(name) for name, q in QUARTILES.items()]
     )
-    return (
-        _one_row_each(numbers, moments)
-        .join(F.broadcast(quartiles), "position", "left")  # One row per column.
-        .select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
-    )
+    described = moments.join(F.broadcast(quartiles), "position", "left")  # One row per column.
+    return described.select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+
+
+def _numeric_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
+def _shape(df: DataFrame, name: str) -> list[Column]:
+    return [
+        F.lit(name).alias("column_name"),
+        F.lit(df.columns.index(name) + 1).alias("ordinal"),
+        F.lit(df.schema[name].dataType.simpleString()).alias("dtype"),
+        F.count("*").alias("n_rows"),
+        F.count(name).alias("non_null"),
+    ]
+
+
+def _moments(number: Column) -> list[Column]:
+    return [
+        F.avg(number).alias("mean"),
+        F.stddev_samp(number).alias("std"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+    ]
 
 
 def _one_row_each(df: DataFrame, aggregates: Sequence[Column]) -> DataFrame:

@@ -23,6 +23,7 @@ from remitscope.functions.text import any_of
 from remitscope.operators import profiling
 from remitscope.operators.grouping import side_by_side, sum_by
 from remitscope.operators.sampling import stratified_sample
+from remitscope.sources.scratch import materialize
 
 # A charge that looks like a stand-in for "too large to record".
 PLACEHOLDER_CHARGE = Decimal("99999.99")
@@ -38,24 +39,34 @@ _FULL_RATE_SQL = """
 """
 
 
-def describe_claims(claims: DataFrame) -> DataFrame:
+def describe_claims(claims: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
     """Exact summary statistics of the fact's numeric columns."""
-    return profiling.describe_numeric(claims.drop(RESERVED_COLUMN))
+    return profiling.describe_numeric(claims.drop(RESERVED_COLUMN), summaries=summaries)
 
 
 def repeat_counts(claims: DataFrame) -> DataFrame:
-    """Repeated rows, repeated ids, and repeated content, which a generated id would hide."""
+    """Repeated rows, repeated ids, and repeated content, which a generated id would hide.
+
+    One pass counts the ids and the hashes of the content. A second compares in full only the rows
+    whose hash recurs; a repeated row is also repeated content, so it finds both.
+    """
     content = claims.drop("claim_id", RESERVED_COLUMN).columns
-    # A repeated row is also repeated content, so one search finds both.
+    hashed = claims.withColumn("hash", F.xxhash64(*content))
+    counts = materialize(
+        hashed.selectExpr("stack(2, true, claim_id, false, hash) AS (is_id, value)")
+        .groupBy("is_id", "value")
+        .count()
+        .groupBy("is_id", F.expr("if(count > 1 AND NOT is_id, value, NULL) AS hash"))
+        .agg(F.expr("sum(count) AS total_rows"), F.expr("sum(count - 1) AS duplicate_claim_ids"))
+    )
     copies = (
-        profiling.possible_repeats(claims, content)
+        hashed.join(counts, "hash", "left_semi")
         .groupBy(*content)
         .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("claim_id")).alias("ids"))
     )
-    per_id = claims.groupBy("claim_id").agg(F.count("*").alias("rows"))
     return (
         side_by_side(
-            per_id.selectExpr("sum(rows) AS total_rows", "sum(rows - 1) AS duplicate_claim_ids"),
+            counts.where("is_id"),
             copies.selectExpr(
                 "sum(rows - ids) AS duplicate_rows", "sum(rows - 1) AS duplicate_content"
             ),
