@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from remitscope.catalog import QUERIES, TOPICS
+from remitscope.jobs.corrections import compact_table
 from remitscope.operators.keys import ConstraintError
 from remitscope.session import build_session
 from remitscope.sources.tables import Tables
-from remitscope.sources.warehouse import MissingTableError
+from remitscope.sources.warehouse import ConflictError, MissingTableError, Warehouse
 
 # By default, Spark's CSV has no header, escapes quotes with backslashes and trims every value.
 _SAVE_OPTIONS = {
@@ -37,8 +38,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("remitscope").setLevel(logging.INFO)
     try:
+        if args.command == "compact":
+            _compact(args)
+            return
         result = _run_sql(args) if args.command == "sql" else _run_query(args, parser)
-    except (ConstraintError, MissingTableError) as error:
+    except (ConflictError, ConstraintError, MissingTableError) as error:
         parser.exit(1, f"{parser.prog}: {error.args[0]}\n")
     if args.save:
         result.write.save(args.save, format=args.format, **_SAVE_OPTIONS.get(args.format, {}))
@@ -62,6 +66,12 @@ def _run_sql(args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    with Warehouse(build_session("remitscope compact"), args.warehouse).draft() as draft:
+        for table in args.tables:
+            compact_table(draft, table)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="the input folder, or a warehouse")
@@ -75,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
     sql = commands.add_parser("sql", parents=[shared], help="run a SQL statement on the tables")
     sql.add_argument("statement", help="Spark SQL; 'SHOW VIEWS' lists the tables")
+    compact = commands.add_parser("compact", help="rewrite tables that many batches have changed")
+    compact.add_argument("tables", nargs="+", metavar="TABLE")
+    compact.add_argument("--warehouse", required=True, help="the warehouse that holds them")
     run = commands.add_parser("run", parents=[shared], help="run one query or job")
     run.add_argument("name", choices=QUERIES, metavar="NAME", help="a name shown by 'list'")
     run.add_argument("--warehouse", help="where a job publishes its tables")

@@ -1,9 +1,10 @@
 """Applying corrections to the warehouse's copy of the fact, and to its department totals.
 
-Two tables stand beside the copy. ``correction_history`` holds every correction once, which is what
-lets a feed be applied again, or in batches in any order, with the same outcome.
-``superseded_claims`` notes which stored claims corrections have replaced or deleted, and their
-``hospital_id``, which no correction states and a later one may have to bring back.
+A batch of corrections amends the fact: it neither reads nor rewrites the fact's files. Two tables
+stand beside it. ``correction_history`` holds every correction once, which is what lets a feed be
+applied again, or in batches in any order, with the same outcome. ``superseded_claims`` remembers
+the stored claims that compaction has dropped from the files, and their ``hospital_id``, which no
+correction states and a later one may have to bring back.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from remitscope import schemas
 from remitscope.operators.joins import not_yet_in
 from remitscope.plans import corrections as plans
 from remitscope.sources.scratch import materialize
-from remitscope.sources.warehouse import Draft, Snapshot
+from remitscope.sources.warehouse import ConflictError, Draft, Snapshot
 
 FACT = "fact_claims"
 HISTORY = "correction_history"
@@ -24,42 +25,34 @@ SUPERSEDED = "superseded_claims"
 
 def adopt_fact(draft: Draft, stored: DataFrame) -> None:
     """Make the warehouse's fact ready for merging. Without one, it gets a copy of ``stored``."""
-    claims = draft.get(FACT, stored)
-    if "service_year" in claims.columns:
-        raise ValueError(
-            "Corrections name no service year, and the ids of their new claims could hit those of "
-            "an appended release. Apply them before appending it."
-        )
-    if "correction_id" in claims.columns:
-        return
-    draft.write(FACT, claims.withColumn("correction_id", F.lit(None).cast(schemas.ID)))
-    companions = {
-        HISTORY: schemas.FEEDS["claim_corrections"],
-        SUPERSEDED: schemas.table_schema(claim_id=schemas.ID, hospital_id=schemas.ID),
-    }
-    for table, schema in companions.items():
-        draft.leave_out(table)
-        draft.declare(table, schema)
+    if FACT not in draft:
+        draft.write(FACT, stored)
+    _require_one_year(draft)
+    draft.add_column(FACT, schemas.FEEDS["claim_corrections"]["correction_id"])
+    draft.declare(HISTORY, schemas.FEEDS["claim_corrections"])
+    draft.declare(SUPERSEDED, schemas.table_schema(claim_id=schemas.ID, hospital_id=schemas.ID))
 
 
 def merge_corrections(draft: Draft, corrections: DataFrame) -> None:
-    """Insert, update and delete claims of the adopted fact, rewriting only the files they lie in.
-
-    The fact is not shuffled as long as the ids of the corrected claims are few enough to broadcast.
-    """
+    """Insert, update and delete claims of the adopted fact."""
+    _require_one_year(draft)
     unseen = not_yet_in(corrections.distinct(), draft.read(HISTORY), ["correction_id"])
     claim_ids = materialize(draft.append(HISTORY, unseen).select("claim_id").distinct())
+    competing = draft.read(HISTORY).join(claim_ids, "claim_id", "left_semi")
+    restated = plans.restated_claims(competing, draft.read(SUPERSEDED))
+    draft.amend(FACT, claim_ids, restated, inherited=["hospital_id"])
 
-    as_stored = draft.read(FACT).where(F.isnull("correction_id")).select("claim_id", "hospital_id")
-    draft.append(SUPERSEDED, as_stored.join(claim_ids, "claim_id", "left_semi"))
 
-    competing = draft.read(HISTORY).join(claim_ids, "claim_id", "left_semi")
-    draft.replace_rows(FACT, claim_ids, plans.restated_claims(competing, draft.read(SUPERSEDED)))
+def compact_table(draft: Draft, table: str) -> None:
+    """Write a table anew, so that its readers no longer merge many folders or amendments."""
+    if table == FACT and SUPERSEDED in draft and "correction_id" in draft.schema(FACT).names:
+        draft.write(SUPERSEDED, _superseded(draft))
+    draft.compact(table)
 
 
 def claim_outcomes(published: Snapshot) -> DataFrame:
     """What has become of each claim that any merged correction names."""
-    return plans.claim_outcomes(published.read(HISTORY), published.read(SUPERSEDED))
+    return plans.claim_outcomes(published.read(HISTORY), _superseded(published))
 
 
 def refresh_department_totals(draft: Draft, stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -81,3 +74,18 @@ def refresh_department_totals(draft: Draft, stored: DataFrame, corrections: Data
     totals = as_stored if first_run else draft.read("department_totals")
     totals = plans.updated_department_totals(totals, stored, counted, winners)
     return plans.department_changes(as_stored, draft.write("department_totals", totals))
+
+
+def _superseded(published: Snapshot) -> DataFrame:
+    """``claim_id, hospital_id`` of all stored claims that corrections have replaced or deleted."""
+    as_stored = published.unamended(FACT).where(F.isnull("correction_id"))
+    corrected = as_stored.join(published.read(HISTORY), "claim_id", "left_semi")
+    return published.read(SUPERSEDED).union(corrected.select("claim_id", "hospital_id"))
+
+
+def _require_one_year(draft: Draft) -> None:
+    if "service_year" in draft.schema(FACT).names:
+        raise ConflictError(
+            "Corrections name no service year, and the ids of their new claims could hit those of "
+            "an appended release. Apply them before appending it."
+        )

@@ -16,7 +16,7 @@ from remitscope.sources.files import SourceFiles
 from remitscope.sources.landing import land_deliveries
 from remitscope.sources.scratch import scratch_scope
 from remitscope.sources.tables import Staging, Star
-from remitscope.sources.warehouse import Draft, Warehouse
+from remitscope.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,7 @@ class RunInput(NamedTuple):
     @classmethod
     def from_deliveries(cls, deliveries: DataFrame) -> RunInput:
         """Files that are held in a table of deliveries. They are landed only when needed."""
-        identity = deliveries.select("file_id", "source_name", "delivered_at")
-        return cls(_fingerprint(identity), lambda: land_deliveries(deliveries))
+        return cls(_fingerprint(deliveries), lambda: land_deliveries(deliveries))
 
     @classmethod
     def from_files(cls, files: SourceFiles) -> RunInput:
@@ -48,7 +47,8 @@ def files_to_reports(
     """Load, model and report, and return the headline totals of the published fact.
 
     Each stage publishes its tables together with a mark of what they were made from. A restart
-    skips the stages whose mark still holds and redoes the others from their beginning.
+    skips a stage if that is unchanged and no other job has touched its tables since. Other stages
+    are redone from their beginning.
     """
 
     def load(draft: Draft) -> None:
@@ -66,16 +66,25 @@ def files_to_reports(
     made_from: list[str] = []
     for stage, depends_on in stages.items():
         made_from = [*made_from, depends_on]
-        mark = f"files_to_reports.{stage.__name__}"
-        if warehouse.snapshot().marks.get(mark) == made_from:
+        mark = f"files_to_reports.{stage.__name__}_stage"
+        before = warehouse.snapshot()
+        if _still_holds(before.marks.get(mark), made_from, before):
             log.info("Skipping the %s stage, which is published already", stage.__name__)
             continue
         with scratch_scope(warehouse.spark), warehouse.draft() as draft:
             stage(draft)
-            draft.marks[mark] = made_from
+            stamps = {table: draft.stamp(table) for table in draft.table_names}
+            made = {table: stamp for table, stamp in stamps.items() if stamp != before.stamp(table)}
+            draft.marks[mark] = {"made_from": made_from, "made": made}
     return warehouse.read("headline_totals")
 
 
+def _still_holds(mark: dict | None, made_from: list[str], published: Snapshot) -> bool:
+    if not mark or mark["made_from"] != made_from:
+        return False
+    return all(published.stamp(table) == stamp for table, stamp in mark["made"].items())
+
+
 def _fingerprint(df: DataFrame) -> str:
     """A digest of a set of rows that doesn't depend on their order."""
     rows, digest = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()

@@ -6,20 +6,23 @@ if a check fails, in which case the draft is never published.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from remitscope import rules, schemas
+from remitscope.jobs.corrections import FACT, HISTORY
 from remitscope.operators.cleaning import conform
+from remitscope.operators.grouping import union_all
 from remitscope.operators.keys import assign_surrogate_key, check_keys, require_no_violations
 from remitscope.plans import dimensions, facts, model_checks, revenue
 from remitscope.session import run_concurrently
 from remitscope.sources.scratch import materialize, scratch_scope
-from remitscope.sources.tables import Staging, Star
-from remitscope.sources.warehouse import Draft
+from remitscope.sources.tables import FRESH_KEYS, Staging, Star
+from remitscope.sources.warehouse import ConflictError, Draft
 
 
 class Keys(NamedTuple):
@@ -52,47 +55,47 @@ CLAIM_DIMENSIONS = {
 }
 
 
-def write_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
-    """Check a dimension's records, give them surrogate keys and write them.
-
-    Natural keys whose source rows disagreed are listed in ``<table>_conflicts``.
-    """
-    keys = MODEL_KEYS[table]
-    records = materialize(records)
+def build_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
+    """Check and write one dimension by itself. One that a published fact points to is refused."""
+    if table in CLAIM_DIMENSIONS:
+        if FACT in draft:
+            raise ConflictError(
+                f"Numbering {table} afresh would point the claims in {draft.location} to the wrong "
+                "rows. Use build_star_schema, or keep the keys with an upsert or append_release."
+            )
+        draft.marks[FRESH_KEYS] = True
+    keys, records = MODEL_KEYS[table], materialize(records)
     require_no_violations(check_keys(records, keys.unique, keys.required), table)
-    keyed = assign_surrogate_key(records, keys.natural, keys.primary)
-    outputs = {table: conform(keyed, schemas.MODEL[table])}
-    if "versions" in records.columns:
-        conflicts = records.where("versions > 1").select(*keys.natural, "versions")
-        outputs[f"{table}_conflicts"] = conflicts
-    return draft.write_all(outputs)[table]
+    return _write_dimension(draft, table, records)
 
 
 def write_claims(draft: Draft, lines: DataFrame) -> Star:
-    """Write the fact and its three dimensions, and the other lines to ``quarantined_lines``."""
+    """Write the fact and its three dimensions, and the other lines to ``quarantined_lines``.
+
+    The dimensions come first, so that one pass can parse the lines, look up their keys and write
+    each where it belongs.
+    """
 
     def write_claim_dimension(table: str) -> DataFrame:
-        return write_dimension(draft, table, CLAIM_DIMENSIONS[table](lines))
+        return _write_dimension(draft, table, materialize(CLAIM_DIMENSIONS[table](lines)))
 
-    steps = [lambda: materialize(facts.screen_lines(lines))]
-    steps += [partial(write_claim_dimension, table) for table in CLAIM_DIMENSIONS]
+    _require_replaceable_fact(draft)
+    steps = [partial(write_claim_dimension, table) for table in CLAIM_DIMENSIONS]
     with scratch_scope(draft.spark):
-        screened, *claim_dimensions = run_concurrently(draft.spark, steps)
-        draft.write_all(
-            {
-                "fact_claims": facts.fact_claims(screened, *claim_dimensions),
-                "quarantined_lines": facts.quarantined_lines(screened),
-            }
-        )
+        claims = facts.fact_claims(lines, *run_concurrently(draft.spark, steps))
+    draft.leave_out(FACT)
+    draft.declare(FACT, schemas.MODEL[FACT])
+    others = draft.append_where(FACT, claims, F.col("outcome") == facts.LOADED)
+    draft.write("quarantined_lines", facts.quarantined_lines(others))
     return Star.from_tables(draft.read)
 
 
 def reconcile_lines(draft: Draft, lines: DataFrame) -> DataFrame:
     """Write the quarantine and the totals per outcome that a build would give, without building."""
     with scratch_scope(draft.spark):
-        screened = materialize(
-            facts.screen_lines(lines).select("outcome", "raw", "paid_amount", "total_services")
-        )
+        departments = dimensions.department_records(lines).withColumn("department_id", F.lit(0))
+        screened = facts.screen_lines(lines, materialize(departments))
+        screened = materialize(screened.select("outcome", "raw", "paid_amount", "total_services"))
         draft.write_all(
             {
                 "quarantined_lines": facts.quarantined_lines(screened),
@@ -104,50 +107,106 @@ def reconcile_lines(draft: Draft, lines: DataFrame) -> DataFrame:
 
 def build_star_schema(draft: Draft, staging: Staging, state: str = rules.HOME_STATE) -> Star:
     """Write five dimensions and the fact, enforce their constraints and write the model checks."""
+    _require_replaceable_fact(draft)
+    hospitals = dimensions.hospital_records(staging.hospitals, state)
+    diagnoses = dimensions.diagnosis_records(staging.icd10)
+
+    def write_standalone(table: str, records: DataFrame) -> None:
+        written = _write_dimension(draft, table, materialize(records))
+        require_no_violations(_key_findings(table, written), "The model")
+
     star, *_ = run_concurrently(
         draft.spark,
         [
-            lambda: write_claims(draft, staging.medicare),
-            lambda: write_dimension(
-                draft, "dim_hospitals", dimensions.hospital_records(staging.hospitals, state)
-            ),
-            lambda: write_dimension(
-                draft, "dim_diagnoses", dimensions.diagnosis_records(staging.icd10)
-            ),
+            partial(write_claims, draft, staging.medicare),
+            partial(write_standalone, "dim_hospitals", hospitals),
+            partial(write_standalone, "dim_diagnoses", diagnoses),
         ],
     )
-    gates = [partial(_enforce_keys, draft, table) for table in MODEL_KEYS]
-    gates.append(partial(_enforce_foreign_keys, star))
-    run_concurrently(draft.spark, [*gates, partial(_write_model_checks, draft, star)])
+    run_concurrently(draft.spark, [partial(_enforce_keys, star), *_model_checks(draft, star)])
     return star
 
 
 def write_star(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store ready-made model tables in their declared schemas; columns they lack are null."""
-    return draft.write_all({name: conform(df, schemas.MODEL[name]) for name, df in tables.items()})
+    """Store a ready-made model in its declared schemas, in place of the warehouse's own.
 
+    Columns that a table lacks are null, and a fact of several years keeps them apart. A primary key
+    that is null or repeated is refused.
+    """
+
+    def write(table: str) -> DataFrame:
+        rows, declared = tables[table], schemas.MODEL[table]
+        if "service_year" not in rows.columns:
+            return draft.write(table, conform(rows, declared))
+        rows = rows.select(*declared.names, "service_year")
+        draft.declare(table, rows.schema)
+        for (year,) in rows.select("service_year").distinct().collect():
+            draft.append(table, rows.where(F.col("service_year") == year), part=year)
+        return draft.read(table)
+
+    _require_replaceable_fact(draft)
+    for table in tables:
+        draft.leave_out(table)
+        draft.leave_out(f"{table}_conflicts")
+    written = dict(zip(tables, run_concurrently(draft.spark, [partial(write, t) for t in tables])))
+    primary_keys = {table: Keys(MODEL_KEYS[table].primary) for table in tables}
+    findings = union_all(_key_findings(t, written[t], primary_keys[t]) for t in tables)
+    require_no_violations(findings, "The model")
+    return written
+
+
+def _require_replaceable_fact(draft: Draft) -> None:
+    if HISTORY in draft or (FACT in draft and "service_year" in draft.schema(FACT).names):
+        raise ConflictError(
+            f"The claims in {draft.location} have taken corrections or releases, which a new fact "
+            "would lose. Publish it to a new warehouse."
+        )
+
+
+def _write_dimension(draft: Draft, table: str, records: DataFrame) -> DataFrame:
+    """Write materialized records with surrogate keys.
 
-def _enforce_keys(draft: Draft, table: str) -> None:
+    Natural keys whose source rows disagreed are listed in ``<table>_conflicts``.
+    """
     keys = MODEL_KEYS[table]
+    keyed = assign_surrogate_key(records, keys.natural, keys.primary)
+    outputs = {table: conform(keyed, schemas.MODEL[table])}
+    if "versions" in records.columns:
+        conflicts = records.where("versions > 1").select(*keys.natural, "versions")
+        outputs[f"{table}_conflicts"] = conflicts
+    return draft.write_all(outputs)[table]
+
+
+def _key_findings(table: str, rows: DataFrame, keys: Keys | None = None) -> DataFrame:
+    keys = keys or MODEL_KEYS[table]
     unique, required = (keys.primary, *keys.unique), (keys.primary, *keys.required)
-    require_no_violations(check_keys(draft.read(table), unique, required), table)
+    return check_keys(rows, unique, required).select(F.lit(table).alias("tbl"), "*")
 
 
-def _enforce_foreign_keys(star: Star) -> None:
+def _enforce_keys(star: Star) -> None:
+    """Check all keys and foreign keys of the fact and its dimensions, in one action."""
+    findings = [_key_findings(table, rows) for table, rows in star.by_table_name().items()]
     orphans = model_checks.orphan_audit(star).selectExpr(
-        "foreign_key AS column_name", "'foreign_key' AS rule", "orphans AS violations"
-    )
-    require_no_violations(orphans, "fact_claims")
-
-
-def _write_model_checks(draft: Draft, star: Star) -> None:
-    tables = {table: draft.read(table) for table in schemas.MODEL}
-    draft.write_all(
-        {
-            "model_check_row_counts": model_checks.model_row_counts(tables),
-            "model_check_headline": revenue.headline_financials(star.claims),
-            "model_check_entities": model_checks.providers_by_entity(star.doctors),
-            "model_check_buckets": model_checks.specialties_by_department(star.departments),
-            "model_check_statuses": model_checks.hospitals_by_compliance(tables["dim_hospitals"]),
-        }
+        f"'{FACT}' AS tbl",
+        "foreign_key AS column_name",
+        "'foreign_key' AS rule",
+        "orphans AS violations",
     )
+    require_no_violations(union_all([*findings, orphans]), "The model")
+
+
+def _model_checks(draft: Draft, star: Star) -> list[Callable[[], object]]:
+    """The steps that write the model checks."""
+
+    def write_totals() -> None:
+        headline = draft.write("model_check_headline", revenue.headline_financials(star.claims))
+        others = {table: draft.read(table) for table in schemas.MODEL if table != FACT}
+        claims = headline.select(F.lit(FACT), "total_claims")
+        draft.write("model_check_row_counts", model_checks.model_row_counts(others).union(claims))
+
+    label_counts = {
+        "model_check_entities": model_checks.providers_by_entity(star.doctors),
+        "model_check_buckets": model_checks.specialties_by_department(star.departments),
+        "model_check_statuses": model_checks.hospitals_by_compliance(draft.read("dim_hospitals")),
+    }
+    return [write_totals, partial(draft.write_all, label_counts)]

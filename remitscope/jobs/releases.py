@@ -58,32 +58,29 @@ def append_release(
     Each year is a part of the table, so loading or replacing one leaves the others' files alone.
     """
 
-    def write_year(table: str, rows: DataFrame, year: int) -> None:
-        draft.append(table, rows.withColumn("service_year", F.lit(year)), part=year)
+    def dated(rows: DataFrame, year: int) -> DataFrame:
+        return rows.withColumn("service_year", F.lit(year))
 
     def date_stored_claims() -> None:
         claims = draft.get(FACT, stored.claims)
         if "service_year" not in claims.columns:
             draft.leave_out(FACT)
-            write_year(FACT, conform(claims, schemas.MODEL[FACT]), stored_year)
+            claims = dated(conform(claims, schemas.MODEL[FACT]), stored_year)
+            draft.append(FACT, claims, stored_year)
 
     if release_year == stored_year:
         raise ValueError(f"A release of {release_year} would replace the stored claims")
     tables = stored.by_table_name()
-    known = draft.get("dim_departments", stored.departments)
-    steps = [date_stored_claims, lambda: materialize(facts.screen_lines(lines, known))]
-    steps += [partial(_extend_dimension, draft, t, tables[t], lines) for t in CLAIM_DIMENSIONS]
+    steps = [partial(_extend_dimension, draft, t, tables[t], lines) for t in CLAIM_DIMENSIONS]
     with scratch_scope(draft.spark):
-        _, screened, *lookups = run_concurrently(draft.spark, steps)
+        _, *lookups = run_concurrently(draft.spark, [date_stored_claims, *steps])
         for table in (FACT, YEARLY_QUARANTINE):
             draft.leave_out(table, release_year)
-        ids_above = highest_key(draft.read(FACT), "claim_id")
-        additions = {
-            FACT: facts.fact_claims(screened, *lookups, ids_above),
-            YEARLY_QUARANTINE: facts.quarantined_lines(screened),
-        }
-        writes = [partial(write_year, t, rows, release_year) for t, rows in additions.items()]
-        run_concurrently(draft.spark, writes)
+        claims = facts.fact_claims(lines, *lookups, highest_key(draft.read(FACT), "claim_id"))
+        is_loaded = F.col("outcome") == facts.LOADED
+        others = draft.append_where(FACT, dated(claims, release_year), is_loaded, release_year)
+    quarantined = dated(facts.quarantined_lines(others), release_year)
+    draft.append(YEARLY_QUARANTINE, quarantined, release_year)
     return draft.read(FACT)
 
 

@@ -33,11 +33,18 @@ def kpi_cards(claims: DataFrame) -> DataFrame:
 
 
 def slice_by_department(
-    claims: DataFrame, departments: DataFrame, buckets: Iterable[str]
+    claims: DataFrame, departments: DataFrame, buckets: str | Iterable[str | None]
 ) -> DataFrame:
-    """The claims of some department buckets. Any report computed from them follows the slicer."""
-    wanted = [bucket.lower() for bucket in buckets]
-    chosen = departments.where(F.lower("department_type").isin(wanted))
+    """The claims of one or more department buckets. Any report on them follows the slicer.
+
+    ``None`` chooses the null bucket, which also has the claims of unknown departments.
+    """
+    buckets = [buckets] if isinstance(buckets, str) else list(buckets)
+    is_named = F.lower("department_type").isin([F.lower(F.lit(b)) for b in buckets if b is not None])
+    if None in buckets:
+        others = departments.where(F.isnotnull("department_type") & ~is_named)
+        return claims.join(others, "department_id", "left_anti").select(*claims.columns)
+    chosen = departments.where(is_named)
     return claims.join(chosen, "department_id", "left_semi").select(*claims.columns)
 
 

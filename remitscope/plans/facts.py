@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from remitscope import schemas
 from remitscope.functions.claims import dollars
@@ -17,7 +18,6 @@ from remitscope.functions.parsing import parse_amount, parse_count, parse_npi
 from remitscope.functions.text import any_of, non_empty, normalized
 from remitscope.operators.cleaning import conform
 from remitscope.operators.partitioning import spread_small_input
-from remitscope.sources.scratch import materialize
 from remitscope.sources.tables import Star
 
 LOADED = "loaded"
@@ -39,13 +39,14 @@ def parse_measure(name: str) -> Column:
     return parse(MEASURE_SOURCES[name]).alias(name)
 
 
-def screen_lines(lines: DataFrame, stored_departments: DataFrame | None = None) -> DataFrame:
+def screen_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
     """Read every line and give it an ``outcome``: ``loaded``, or the first reason against that.
 
     A null measure is allowed; an unreadable one is not. A line that is kept out carries its
-    unchanged text in the struct ``raw``. Parsing is the costliest step of a build, so materialize
-    the result before deriving several tables from it.
+    unchanged text in the struct ``raw``. Departments are named untrimmed, so a specialty that only
+    ever comes padded matches none.
     """
+    names = departments.selectExpr("lower(department_name) AS specialty", "department_id")
     parsed = spread_small_input(lines, ["npi"]).select(
         parse_npi("npi").alias("npi_number"),
         F.lower("hcpcs_code").alias("code"),
@@ -60,39 +61,38 @@ def screen_lines(lines: DataFrame, stored_departments: DataFrame | None = None)
     outcome = (
         F.when(F.isnull("npi_number"), "bad_npi")
         .when(~non_empty("code"), "missing_code")
-        .when(F.isnull("is_department"), "unmatched_specialty")
+        .when(F.isnull("department_id"), "unmatched_specialty")
         .when(unreadable, "bad_measure")
         .otherwise(LOADED)
     )
     return (
-        parsed.join(_department_names(lines, stored_departments), "specialty", "left")
+        parsed.join(names, "specialty", "left")
         .withColumn("outcome", outcome)
         .withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))
-        .drop("is_department")
     )
 
 
 def fact_claims(
-    screened: DataFrame,
+    lines: DataFrame,
     doctors: DataFrame,
     procedures: DataFrame,
     departments: DataFrame,
     ids_above: Column | int = 0,
 ) -> DataFrame:
-    """One claim per loaded line, with surrogate keys in place of the natural ones.
+    """Every line as a claim with surrogate keys, beside its ``outcome`` and ``raw`` text.
 
-    Claim ids are unique but not dense, which needs no shuffle. They are fixed only once written.
+    Only the loaded lines belong in the fact. Claim ids are unique but not dense, which needs no
+    shuffle. They are fixed only once written.
     """
-    names = departments.selectExpr("lower(department_name) AS specialty", "department_id")
     codes = procedures.selectExpr("lower(hcpcs_code) AS code", "procedure_id")
     claims = (
-        screened.where(F.col("outcome") == LOADED)
-        .join(names, "specialty")
-        .join(codes, "code")
-        .join(doctors.select("npi_number", "doctor_id"), "npi_number")
+        screen_lines(lines, departments)
+        .join(codes, "code", "left")
+        .join(doctors.select("npi_number", "doctor_id"), "npi_number", "left")
         .withColumn("claim_id", F.monotonically_increasing_id() + 1 + ids_above)
     )
-    return conform(claims, schemas.MODEL["fact_claims"])
+    screening = claims.select("outcome", "raw").schema
+    return conform(claims, StructType([*schemas.MODEL["fact_claims"], *screening]))
 
 
 def quarantined_lines(screened: DataFrame) -> DataFrame:
@@ -123,11 +123,3 @@ def with_natural_keys(star: Star) -> DataFrame:
             "place_of_service",
         )
     )
-
-
-def _department_names(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Departments are named untrimmed, so a specialty that only ever comes padded matches none."""
-    names = lines.select(F.lower("provider_type").alias("specialty"))
-    if stored is not None:
-        names = names.union(stored.select(F.lower("department_name")))
-    return materialize(names.distinct()).withColumn("is_department", F.lit(True))

@@ -11,14 +11,16 @@ from remitscope.sources.tables import Tables
 from remitscope.sources.warehouse import Warehouse
 
 
-def claims_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def claims_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, year: int | None = None
+) -> DataFrame:
     """Publish the whole audit of the fact; return the collection rates by place of service.
 
     The ``audit_*`` tables hold a preview, profile, statistics, repeats, rule violations and the
     reconciliation of cleaning. ``rejected_claims`` is for the billing team.
     """
     with Warehouse(spark, warehouse).draft() as draft:
-        return auditing.write_claims_audit(draft, Tables(spark, data_dir).claims)
+        return auditing.write_claims_audit(draft, Tables(spark, data_dir, year).claims)
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "fact_claims") -> DataFrame:

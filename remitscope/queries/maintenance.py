@@ -1,14 +1,20 @@
-"""Keeping a stored model current: yearly releases and corrections."""
+"""Keeping a stored model current: yearly releases and corrections.
+
+The model is the warehouse's own. ``data_dir`` needs to hold the stored tables only if the warehouse
+lacks them, so a model that is published can be given a folder with just the release or the feed.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from remitscope.jobs import corrections as correction_jobs
 from remitscope.jobs import releases as release_jobs
 from remitscope.plans import corrections, releases
 from remitscope.plans.measures import claim_totals
-from remitscope.sources.tables import Tables
+from remitscope.sources.tables import Star, Tables
 from remitscope.sources.warehouse import Warehouse
 
 # Neither the stored fact nor a release says which service year it covers.
@@ -26,7 +32,8 @@ def upsert_dim_doctors(
     """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
-        merged = release_jobs.upsert_doctors(draft, tables.doctors, tables.service_lines)
+        stored = tables.read_unless_in(draft, "dim_doctors")
+        merged = release_jobs.upsert_doctors(draft, stored, tables.service_lines)
         return merged.drop("gender")  # No release states it, so it is no part of the outcome.
 
 
@@ -40,7 +47,8 @@ def upsert_dim_procedures(
     """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
-        return release_jobs.upsert_procedures(draft, tables.procedures, tables.service_lines)
+        stored = tables.read_unless_in(draft, "dim_procedures")
+        return release_jobs.upsert_procedures(draft, stored, tables.service_lines)
 
 
 def doctor_history(
@@ -57,8 +65,9 @@ def doctor_history(
     """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
+        stored = tables.doctors if "dim_doctors" in tables else draft.read("dim_doctors")
         return release_jobs.update_doctor_history(
-            draft, tables.doctors, tables.service_lines, stored_year, release_year
+            draft, stored, tables.service_lines, stored_year, release_year
         )
 
 
@@ -76,8 +85,9 @@ def append_release(
     """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
+        stored = Star.from_tables(partial(tables.read_unless_in, draft))
         claims = release_jobs.append_release(
-            draft, tables.star, tables.service_lines, stored_year, release_year
+            draft, stored, tables.service_lines, stored_year, release_year
         )
         return claim_totals(claims, "service_year")
 
@@ -108,7 +118,7 @@ def apply_claim_corrections(
     """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
-        correction_jobs.adopt_fact(draft, tables.claims)
+        correction_jobs.adopt_fact(draft, tables.read_unless_in(draft, correction_jobs.FACT))
         correction_jobs.merge_corrections(draft, tables.corrections)
         return draft.read(correction_jobs.FACT)
 

@@ -1,15 +1,19 @@
-"""Building the star schema, whole or table by table, and checking a stored one."""
+"""Building the star schema, whole or table by table, and checking a stored one.
+
+A build refuses to renumber a dimension under a published fact, and to replace a fact that has taken
+corrections or releases.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitscope import rules
+from remitscope import rules, schemas
 from remitscope.jobs import modelling
 from remitscope.operators import keys
 from remitscope.plans import dimensions, facts
 from remitscope.plans import model_checks as checks
-from remitscope.sources.tables import Tables
+from remitscope.sources.tables import STORED_NAMES, Tables
 from remitscope.sources.warehouse import Warehouse
 
 
@@ -114,15 +118,21 @@ def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_star(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish a stored model to a warehouse as it is; return each written table's row count."""
+    """Publish a stored model to a warehouse as it is; return each written table's row count.
+
+    The hospitals and diagnoses come along if the input has them. Nothing is published if a primary
+    key is null or repeated.
+    """
+    tables = Tables(spark, data_dir)
+    names = [name for name in schemas.MODEL if name in STORED_NAMES or name in tables]
     with Warehouse(spark, warehouse).draft() as draft:
-        written = modelling.write_star(draft, Tables(spark, data_dir).star.by_table_name())
+        written = modelling.write_star(draft, {name: tables.read_whole(name) for name in names})
         return checks.model_row_counts(written)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "fact_claims") -> DataFrame:
-    """One whole table of a folder or warehouse."""
-    return Tables(spark, data_dir).read(table)
+    """One whole table of a folder or warehouse, with all columns that were published."""
+    return Tables(spark, data_dir).read_whole(table)
 
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +162,4 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_dimension(warehouse: str | None, table: str, records: DataFrame) -> DataFrame:
     with Warehouse(records.sparkSession, warehouse).draft() as draft:
-        return modelling.write_dimension(draft, table, records)
+        return modelling.build_dimension(draft, table, records)

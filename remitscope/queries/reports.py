@@ -1,4 +1,7 @@
-"""The revenue reports and the dashboard."""
+"""The revenue reports and the dashboard.
+
+On a warehouse to which releases have been appended, each covers all years unless given a ``year``.
+"""
 
 from __future__ import annotations
 
@@ -12,155 +15,177 @@ from remitscope.sources.warehouse import Warehouse
 
 
 def publish_revenue_reports(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, **settings: int
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    year: int | None = None,
+    **settings: int,
 ) -> DataFrame:
     """Publish the five revenue reports together and return their control totals.
 
     ``settings`` are the fields of :class:`remitscope.jobs.reporting.ReportSettings`.
     """
-    star = Tables(spark, data_dir).star
+    star = Tables(spark, data_dir, year).star
     with Warehouse(spark, warehouse).draft() as draft:
         return reporting.write_revenue_reports(draft, star, reporting.ReportSettings(**settings))
 
 
 def lowest_rate_specialties(
-    spark: SparkSession, data_dir: str, min_claims: int = 100, n: int = 15
+    spark: SparkSession, data_dir: str, min_claims: int = 100, n: int = 15, year: int | None = None
 ) -> DataFrame:
     """The sizeable specialties that are paid the smallest share of what they bill.
 
     The ``n`` lowest among those with more than ``min_claims`` claims, with dollars and rate as
     report text. A specialty without a rate comes first.
     """
-    return revenue.lowest_rate_specialties(_per_doctor(spark, data_dir), min_claims, n)
+    return revenue.lowest_rate_specialties(_per_doctor(spark, data_dir, year), min_claims, n)
 
 
-def top_providers_per_specialty(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_providers_per_specialty(
+    spark: SparkSession, data_dir: str, k: int = 3, year: int | None = None
+) -> DataFrame:
     """The best-paid providers of every specialty, ties included.
 
     Ranks run from 1 to ``k``, so totals of 9, 8, 7, 7 and 6 give four rows. Claims of unknown
     providers are left out.
     """
-    return revenue.top_providers_per_specialty(_per_doctor(spark, data_dir), k)
+    return revenue.top_providers_per_specialty(_per_doctor(spark, data_dir, year), k)
 
 
 def largest_write_offs(
-    spark: SparkSession, data_dir: str, min_billed: int = 1_000_000, n: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    min_billed: int = 1_000_000,
+    n: int = 15,
+    year: int | None = None,
 ) -> DataFrame:
     """The material procedures that leave the most billed money unpaid.
 
     The ``n`` largest differences between billed and paid dollars, among procedures that were billed
     more than ``min_billed``.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, year)
     return revenue.largest_write_offs(tables.claims, tables.procedures, min_billed, n)
 
 
 def spend_by_city(
-    spark: SparkSession, data_dir: str, min_claims: int = 500, n: int = 20
+    spark: SparkSession, data_dir: str, min_claims: int = 500, n: int = 20, year: int | None = None
 ) -> DataFrame:
     """The well-represented cities that receive the most payments.
 
     The ``n`` best paid among those with more than ``min_claims`` claims. The city is the
     provider's, and namesakes in different states merge.
     """
-    return revenue.spend_by_city(_per_doctor(spark, data_dir), min_claims, n)
+    return revenue.spend_by_city(_per_doctor(spark, data_dir, year), min_claims, n)
 
 
-def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_concentration(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Each department bucket's best-paid provider and their share of its payments.
 
     Tied leaders each get a row, and the most concentrated bucket comes first.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, year)
     return revenue.market_concentration(tables.claims, tables.doctors, tables.departments)
 
 
-def headline_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_financials(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Claims, services, dollars and payment-to-charge rate of the whole fact, formatted."""
-    return revenue.headline_financials(Tables(spark, data_dir).claims)
+    return revenue.headline_financials(Tables(spark, data_dir, year).claims)
 
 
 def dashboard_overview(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, year: int | None = None
 ) -> DataFrame:
     """Refresh the first dashboard page: the headline measures for every slicer position.
 
     Publishes ``dashboard_cards`` and ``dashboard_payments_by_department``. Claims of unknown
     departments form a bucket of their own, so the buckets add up to the overall row.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, year)
     with Warehouse(spark, warehouse).draft() as draft:
         return reporting.write_overview_page(draft, tables.claims, tables.departments)
 
 
 def dashboard_geography(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, year: int | None = None
 ) -> DataFrame:
     """Refresh the second dashboard page: payments and rate per city, and the top billers.
 
     Publishes ``dashboard_cities`` and ``dashboard_top_billers``. Claims of unknown providers fall
     in the null city, so the cities add up to the whole fact.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, year)
     with Warehouse(spark, warehouse).draft() as draft:
         return reporting.write_geography_page(draft, tables.claims, tables.doctors)
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The dashboard's four headline measures as numbers."""
-    return dashboard.kpi_cards(Tables(spark, data_dir).claims)
+    return dashboard.kpi_cards(Tables(spark, data_dir, year).claims)
 
 
-def payments_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_by_department(
+    spark: SparkSession, data_dir: str, year: int | None = None
+) -> DataFrame:
     """Payments per department bucket."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, year)
     return dashboard.payments_by_department(tables.claims, tables.departments)
 
 
 def slice_by_department(
-    spark: SparkSession, data_dir: str, buckets: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    buckets: str | list[str | None] | None = None,
+    year: int | None = None,
 ) -> DataFrame:
-    """The claims of some department buckets; by default, of the best-paid bucket."""
-    tables = Tables(spark, data_dir)
+    """The claims of some department buckets; by default, of the best-paid bucket.
+
+    ``buckets`` is one name or a list, in which null stands for the claims without a bucket.
+    """
+    tables = Tables(spark, data_dir, year)
     if buckets is None:
         buckets = dashboard.best_paid_buckets(tables.claims, tables.departments, n=1)
     return dashboard.slice_by_department(tables.claims, tables.departments, buckets)
 
 
 def worst_performers(
-    spark: SparkSession, data_dir: str, min_claims: int = 100, n: int = 15
+    spark: SparkSession, data_dir: str, min_claims: int = 100, n: int = 15, year: int | None = None
 ) -> DataFrame:
     """The lowest-rate specialties, unsliced and for every position of the department slicer."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, year)
     return dashboard.worst_performers(
         tables.claims, tables.doctors, tables.departments, min_claims, n
     )
 
 
-def payments_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_by_city(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Payments for every city."""
-    return dashboard.payments_by_city(_per_doctor(spark, data_dir, "left"))
+    return dashboard.payments_by_city(_per_doctor(spark, data_dir, year, "left"))
 
 
-def city_paid_vs_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_paid_vs_rate(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Payments against collection rate, one point per city."""
-    return dashboard.city_paid_vs_rate(_per_doctor(spark, data_dir, "left"))
+    return dashboard.city_paid_vs_rate(_per_doctor(spark, data_dir, year, "left"))
 
 
-def top_billers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_billers(
+    spark: SparkSession, data_dir: str, n: int = 10, year: int | None = None
+) -> DataFrame:
     """The providers that received the most payments overall."""
-    return dashboard.top_billers(_per_doctor(spark, data_dir), n)
+    return dashboard.top_billers(_per_doctor(spark, data_dir, year), n)
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The dashboard measures for every combination of bucket, state, category and place.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that a row leaves out, which tells a
     subtotal from a missing value. 15 is the grand total.
     """
-    return dashboard.revenue_cube(Tables(spark, data_dir).star)
+    return dashboard.revenue_cube(Tables(spark, data_dir, year).star)
 
 
-def _per_doctor(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    tables = Tables(spark, data_dir)
+def _per_doctor(
+    spark: SparkSession, data_dir: str, year: int | None, how: str = "inner"
+) -> DataFrame:
+    tables = Tables(spark, data_dir, year)
     return doctor_totals(tables.claims, tables.doctors, how)

@@ -66,7 +66,7 @@ def stream_apply_corrections(
     """
     target = Warehouse(spark, warehouse)
     feed = read_stream(spark, data_dir, "claim_corrections")
-    stored = Tables(spark, data_dir).claims
+    stored = Tables(spark, data_dir).read_unless_in(target.snapshot(), "fact_claims")
     corrections.start_apply_corrections(feed, stored, target).awaitTermination()
     return claim_outcomes(target.snapshot())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from remitscope import schemas
 from remitscope.sources.filesystem import SharedPath
-from remitscope.sources.warehouse import MissingTableError, Warehouse
+from remitscope.sources.warehouse import ConflictError, MissingTableError, Snapshot, Warehouse
 
 # What the tables of a model are called when it is handed over in a plain folder.
 STORED_NAMES = {
@@ -19,6 +19,8 @@ STORED_NAMES = {
     "dim_procedures": "stored_procedures",
     "dim_departments": "stored_departments",
 }
+# Marks a warehouse whose dimensions were numbered afresh, and so fit no fact from elsewhere.
+FRESH_KEYS = "dimensions.fresh_keys"
 
 
 class Staging(NamedTuple):
@@ -56,33 +58,53 @@ class Tables:
     """The tables at one location, which is a warehouse or a folder of ``<name>.parquet``.
 
     A warehouse is pinned to its current version, so all tables read through one instance belong
-    together even if a job publishes meanwhile.
+    together even if a job publishes meanwhile. If its fact holds several releases, ``year`` limits
+    :attr:`claims` to one of them.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, year: int | None = None):
         self._spark = spark
+        self._year = year
         self._published = Warehouse(spark, location).snapshot()
 
+    def __contains__(self, name: str) -> bool:
+        if self._published.version:
+            return name in self._published
+        return (SharedPath(self._spark, self._published.location) / _file_name(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         """One table. A declared one comes with just its declared columns, wherever it lies."""
-        declared = schemas.TABLES.get(name)
+        return _declared_columns(self.read_whole(name), name)
+
+    def read_whole(self, name: str) -> DataFrame:
+        """One table with all that a job published in it, such as ``service_year`` or ``file_id``."""
         if self._published.version:
-            table = self._published.read(name)
-            return table.select(*declared.names) if declared else table
+            return self._published.read(name)
+        declared = schemas.TABLES.get(name)
         reader = self._spark.read.schema(declared) if declared else self._spark.read
         return reader.parquet(_existing_path(self._spark, self._published.location, name))
 
+    def read_unless_in(self, target: Snapshot, name: str) -> DataFrame:
+        """A model table that a job maintains: the target warehouse's, or else the one from here."""
+        if name in target:
+            return target.read(name)
+        if name == "fact_claims" and target.marks.get(FRESH_KEYS):
+            raise ConflictError(
+                f"The dimensions in {target.location} were numbered afresh, so the stored claims "
+                "would point to the wrong rows. Publish the stored model with write_star first."
+            )
+        return self.read(name)
+
     def names(self) -> list[str]:
         """All published tables, or the declared ones that a plain folder holds."""
         if self._published.version:
             return self._published.table_names
-        folder = SharedPath(self._spark, self._published.location)
-        return [name for name in schemas.TABLES if (folder / _file_name(name)).exists()]
+        return [name for name in schemas.TABLES if name in self]
 
     def create_views(self) -> None:
         """Make each table a temporary view for SQL. Its texts compare and group ignoring case."""
         for name in self.names():
-            table = self.read(name)
+            table = self.read_whole(name)
             texts = [column for column, kind in table.dtypes if kind == "string"]
             caseless = table.withColumns({text: F.collate(text, "UTF8_LCASE") for text in texts})
             caseless.createOrReplaceTempView(name)
@@ -105,7 +127,12 @@ class Tables:
 
     @property
     def claims(self) -> DataFrame:
-        return self.read("fact_claims")
+        claims = self.read_whole("fact_claims")
+        if self._year is not None:
+            if "service_year" not in claims.columns:
+                raise MissingTableError(f"The claims in {self._published.location} have no years")
+            claims = self._published.read("fact_claims", self._year)
+        return _declared_columns(claims, "fact_claims")
 
     @property
     def doctors(self) -> DataFrame:
@@ -121,7 +148,7 @@ class Tables:
 
     @property
     def star(self) -> Star:
-        return Star.from_tables(self.read)
+        return Star(self.claims, self.doctors, self.procedures, self.departments)
 
     @property
     def deliveries(self) -> DataFrame:
@@ -136,6 +163,8 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """A table of a plain folder as a stream: its files now, and those that are added later."""
+    if Warehouse(spark, folder).snapshot().version:
+        raise MissingTableError(f"A stream follows a plain folder, and {folder} is a warehouse")
     parent, _, table = _existing_path(spark, folder, name).rpartition("/")
     # A file stream wants a folder or a pattern; the braces let the table be a single file too.
     pattern = f"{parent}/{{{table}}}"
@@ -143,6 +172,11 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
+def _declared_columns(table: DataFrame, name: str) -> DataFrame:
+    declared = schemas.TABLES.get(name, table.schema).names
+    return table if table.columns == declared else table.select(*declared)
+
+
 def _existing_path(spark: SparkSession, folder: str, table: str) -> str:
     path = SharedPath(spark, folder) / _file_name(table)
     if not path.exists():

@@ -15,15 +15,15 @@ from __future__ import annotations
 
 import json
 import logging
-import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from remitscope.operators.amendments import PRECEDENCE, amended, amendment
 from remitscope.session import run_concurrently
 from remitscope.sources.filesystem import SharedPath
 from remitscope.sources.scratch import scratch_location
@@ -35,6 +35,10 @@ class MissingTableError(KeyError):
     """A folder or warehouse holds no table of the name asked for."""
 
 
+class ConflictError(ValueError):
+    """A job would spoil what another job has published in the same warehouse."""
+
+
 class Snapshot:
     """One version of a warehouse. Later publications don't change what it reads.
 
@@ -58,21 +62,34 @@ class Snapshot:
 
     def read(self, table: str, part: int | None = None) -> DataFrame:
         """The whole table, or only one of its parts."""
+        rows = self.unamended(table, part)
+        if not (changes := self._tables[table].get("amendments")):
+            return rows
+        schema = StructType([*rows.schema, PRECEDENCE])
+        written = self._read_paths(schema, changes["paths"])
+        return amended(rows, written, changes["key"], changes["inherited"])
+
+    def unamended(self, table: str, part: int | None = None) -> DataFrame:
+        """A table as it was written, without what :meth:`Draft.amend` has changed since."""
         if table not in self:
             raise MissingTableError(f"No table {table!r} is published in {self.location}")
         paths = self._tables[table]["paths"]
-        return self._read_paths(table, [path for path in paths if part in (None, paths[path])])
+        chosen = [path for path in paths if part in (None, paths[path])]
+        return self._read_paths(self.schema(table), chosen)
+
+    def stamp(self, table: str) -> str | None:
+        """A text that changes whenever rows are written to a table; None if none have been."""
+        return self._tables.get(table, {}).get("stamp")
 
     def get(self, table: str, default: DataFrame) -> DataFrame:
         """The whole table, or ``default`` if there is none of that name."""
         return self.read(table) if table in self else default
 
-    def _schema(self, table: str) -> StructType:
+    def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
-    def _read_paths(self, table: str, paths: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(table))
-        return reader.parquet(*[f"{self.location}/{path}" for path in paths])
+    def _read_paths(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{p}" for p in paths])
 
 
 class Draft(Snapshot):
@@ -82,11 +99,15 @@ class Draft(Snapshot):
         """Add an empty table, unless one of that name exists."""
         self._tables.setdefault(table, {"schema": schema.jsonValue(), "paths": {}})
 
+    def add_column(self, table: str, column: StructField) -> None:
+        """Give a table a column unless it has it. The rows so far read as null there."""
+        if column.name not in self.schema(table).names:
+            self._tables[table]["schema"] = self.schema(table).add(column).jsonValue()
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a table and return its written rows."""
-        folder = self._write_folder(table, df)
-        self._tables[table] = {"schema": df.schema.jsonValue(), "paths": {folder: None}}
-        return self.read(table)
+        self.leave_out(table)
+        return self.append(table, df)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -96,33 +117,52 @@ class Draft(Snapshot):
     def append(self, table: str, df: DataFrame, part: int | None = None) -> DataFrame:
         """Add rows to a table, or to one part of it, and return the added rows as written."""
         self.declare(table, df.schema)
-        declared = self._schema(table)
+        declared = self.schema(table)
         if {f.name: f.dataType for f in declared} != {f.name: f.dataType for f in df.schema}:
             raise ValueError(
                 f"{table} holds {declared.simpleString()}, not {df.schema.simpleString()}"
             )
         folder = self._write_folder(table, df)
         self._tables[table]["paths"][folder] = part
-        return self._read_paths(table, [folder])
+        return self._read_paths(declared, [folder])
+
+    def append_where(
+        self, table: str, df: DataFrame, condition: Column, part: int | None = None
+    ) -> DataFrame:
+        """Add the rows that meet a condition to a declared table, and return the others.
 
-    def replace_rows(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
-        """In a table without parts, delete the rows that match a row of ``keys`` and add ``rows``.
+        ``df`` is computed and written once. It may have more columns than the table.
+        """
+        folder = self._write_folder(table, df.withColumn("met", condition.eqNullSafe(True)), "met")
+
+        def written(name: str) -> list[str]:
+            exists = SharedPath(self.spark, f"{self.location}/{folder}/{name}").exists()
+            return [f"{folder}/{name}"] if exists else []
+
+        self._tables[table]["paths"].update(dict.fromkeys(written("met=true"), part))
+        return self._read_paths(df.schema, written("met=false"))
 
-        A scan of the key columns finds the files that hold a match, and only those are rewritten.
+    def amend(
+        self, table: str, keys: DataFrame, rows: DataFrame, inherited: Sequence[str] = ()
+    ) -> None:
+        """In a table without parts, delete ``keys`` and put ``rows`` in place of their namesakes.
+
+        Only the changes are written, and readers apply them until the table is written anew. Where
+        a row has null in an ``inherited`` column, it keeps the value of the :meth:`unamended` one.
         """
-        current = self.read(table)
-        located = current.select(*keys.columns, "_metadata.file_path")
-        matches = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = {_relative(row.file_path) for row in matches.collect()}  # One row per file.
-        survivors = self._read_paths(table, touched).join(keys, keys.columns, "left_anti")
-
-        # The other files of a touched folder stay in the table under their own names.
-        opened = {posixpath.dirname(file) for file in touched}
-        files = map(_relative, current.inputFiles())
-        paths = [*self._tables[table]["paths"]]
-        paths += [file for file in files if posixpath.dirname(file) in opened]
-        self._tables[table]["paths"] = dict.fromkeys(sorted(set(paths) - opened - touched))
-        self.append(table, survivors.unionByName(rows))
+        blank = {"key": keys.columns, "inherited": list(inherited), "paths": []}
+        paths = self._tables[table].setdefault("amendments", blank)["paths"]
+        paths.append(self._write_folder(table, amendment(keys, rows, step=len(paths))))
+
+    def compact(self, table: str) -> None:
+        """Write a table anew as one folder for each part, with its amendments applied."""
+        parts = set(self._tables[table]["paths"].values()) if table in self else set()
+        contents = {part: self.read(table, part) for part in parts or [None]}
+        stamp = self.stamp(table)
+        self.leave_out(table)
+        for part, rows in contents.items():
+            self.append(table, rows, part)
+        self._tables[table]["stamp"] = stamp  # The rows are the same.
 
     def leave_out(self, table: str, part: int | None = None) -> None:
         """Leave a table, or one of its parts, out of this version. The files stay."""
@@ -140,9 +180,10 @@ class Draft(Snapshot):
         self.version += 1
         log.info("Published version %d of %s", self.version, self.location)
 
-    def _write_folder(self, table: str, df: DataFrame) -> str:
+    def _write_folder(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{table}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.location}/{folder}")
+        df.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
+        self._tables[table]["stamp"] = folder
         return folder
 
 
@@ -173,8 +214,3 @@ class Warehouse:
         if latest is None:
             return {"version": 0, "marks": {}, "tables": {}}
         return json.loads(latest.read_text())
-
-
-def _relative(file: str) -> str:
-    """A data file's path within its warehouse: table, folder and name."""
-    return "/".join(file.split("/")[-3:])

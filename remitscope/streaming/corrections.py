@@ -68,32 +68,22 @@ def _update_sessions(draft: Draft, corrections: DataFrame, gap: timedelta) -> No
         draft.write(SESSIONS, plans.rebilling_sessions(arrived, gap))
         return
 
-    sessions = draft.read(SESSIONS)
-    restarts = materialize(_restart_times(arrived, sessions, gap))
-    outdated = sessions.join(restarts, "doctor_id").where("first_corrected_at >= restart_at")
+    earliest = arrived.groupBy("doctor_id").agg(F.min("corrected_at").alias("restart_at"))
+    earliest = materialize(earliest)
+    pause = F.unix_micros("restart_at") - F.unix_micros("last_corrected_at")
+    outdated = materialize(
+        draft.read(SESSIONS)
+        .join(earliest, "doctor_id")
+        .where(pause <= gap // timedelta(microseconds=1))
+        .select("doctor_id", "first_corrected_at")
+    )
+    # Per doctor of the batch, the time before which none of their sessions can change.
+    restarts = earliest.union(outdated).groupBy("doctor_id")
+    restarts = materialize(restarts.agg(F.min("restart_at").alias("restart_at")))
     events = (
         draft.read(SESSION_EVENTS)
         .where(F.col("corrected_at") >= restarts.agg(F.min("restart_at")).scalar())
         .join(restarts, "doctor_id")
         .where("corrected_at >= restart_at")
     )
-    draft.replace_rows(
-        SESSIONS,
-        keys=materialize(outdated.select("doctor_id", "first_corrected_at")),
-        rows=plans.rebilling_sessions(events, gap),
-    )
-
-
-def _restart_times(arrived: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:
-    """Per doctor of a batch, the time before which none of their sessions can change."""
-    earliest = arrived.groupBy("doctor_id").agg(F.min("corrected_at").alias("restart_at"))
-    within_reach = (
-        sessions.join(earliest, "doctor_id")
-        .where(
-            F.unix_micros("restart_at") - F.unix_micros("last_corrected_at")
-            <= gap // timedelta(microseconds=1)
-        )
-        .select("doctor_id", "first_corrected_at")
-    )
-    candidates = earliest.union(within_reach)
-    return candidates.groupBy("doctor_id").agg(F.min("restart_at").alias("restart_at"))
+    draft.amend(SESSIONS, outdated, plans.rebilling_sessions(events, gap))

@@ -15,11 +15,12 @@ from remitscope.session import run_concurrently
 from remitscope.sources.files import SOURCES
 from remitscope.sources.landing import land_deliveries
 from remitscope.sources.scratch import materialize
-from remitscope.sources.warehouse import Draft, Warehouse
+from remitscope.sources.warehouse import ConflictError, Draft, Snapshot, Warehouse
 from remitscope.streaming.runner import start_stream
 
 LEDGER = "ingest_ledger"
 
+_STAGING_MARK = "file_ingest.staging"
 _CONTENT = ["source_name", "content_sha256"]
 _LEDGER_SCHEMA = schemas.table_schema(
     source_name=schemas.TEXT,
@@ -35,6 +36,7 @@ def start_file_ingest(
     deliveries: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each new content's rows to staging, and note all deliveries in the ledger."""
+    _require_own_staging(warehouse.snapshot())
     usable = deliveries.where(F.col("source_name").isin(*SOURCES) & (F.length("content") > 0))
     return start_stream(usable, warehouse, "file_ingest", _ingest, every=every)
 
@@ -49,6 +51,7 @@ def loaded_contents(ledger: DataFrame) -> DataFrame:
 
 
 def _ingest(draft: Draft, deliveries: DataFrame) -> None:
+    _require_own_staging(draft)
     draft.declare(LEDGER, _LEDGER_SCHEMA)
     # Copies are recognised by their digest, so the bytes themselves are never grouped.
     contents = materialize(
@@ -67,3 +70,17 @@ def _ingest(draft: Draft, deliveries: DataFrame) -> None:
     written = union_all(run_concurrently(draft.spark, [partial(load, name) for name in SOURCES]))
     row_counts = written.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
     draft.append(LEDGER, contents.join(row_counts, "file_id", "left").fillna(0, "rows_loaded"))
+    draft.marks[_STAGING_MARK] = _staging_stamps(draft)
+
+
+def _staging_stamps(published: Snapshot) -> list[str | None]:
+    return [published.stamp(table) for table in schemas.STAGING]
+
+
+def _require_own_staging(published: Snapshot) -> None:
+    stamps = _staging_stamps(published)
+    if stamps != published.marks.get(_STAGING_MARK, [None] * len(stamps)):
+        raise ConflictError(
+            f"Another job has loaded the staging tables of {published.location}, so the ledger "
+            "cannot tell which contents they hold. Give the stream a warehouse of its own."
+        )

@@ -38,7 +38,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_one_query_is_described_with_its_parameters(capsys):
     cli.main(["list", "spend_by_city"])
-    assert capsys.readouterr().out.endswith("merge.\n\nParameters: min_claims=500 n=20\n")
+    described = capsys.readouterr().out
+    assert described.endswith("merge.\n\nParameters: min_claims=500 n=20 year=null\n")
 
 
 def test_a_report_takes_parameters_and_is_saved_unaltered(folder, tmp_path):

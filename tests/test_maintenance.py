@@ -118,26 +118,39 @@ def test_reports_follow_a_warehouse_through_corrections_and_a_release(spark, tmp
         maintenance.append_release(spark, folder, warehouse.location, release_year=2023)
 
 
-def test_corrections_in_any_batches_give_the_same_fact(spark, dirty_folder, warehouse):
-    for batch in shuffled_batches(spark):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_corrections_in_any_batches_give_the_same_fact(spark, dirty_folder, warehouse, compacted):
+    for number, batch in enumerate(shuffled_batches(spark)):
         with warehouse.draft() as draft:
             jobs.adopt_fact(draft, Tables(spark, dirty_folder).claims)
             jobs.merge_corrections(draft, batch)
+            if compacted and number < 2:
+                jobs.compact_table(draft, jobs.FACT)
     assert_matches_statement("apply_claim_corrections", warehouse.read(jobs.FACT), dirty_folder)
+    outcomes = jobs.claim_outcomes(warehouse.snapshot())
+    assert_matches_statement("stream_apply_corrections", outcomes, dirty_folder)
 
 
-def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse):
+def test_scattered_corrections_neither_read_nor_rewrite_the_fact(spark, warehouse, monkeypatch):
     stored = frame(spark, "fact_claims", claims(*[{"hospital_id": 5}] * 8_000))
     with warehouse.draft() as draft:
-        jobs.adopt_fact(draft, stored.repartition(8))
+        jobs.adopt_fact(draft, stored.repartitionByRange(8, "claim_id"))
     before = set(warehouse.read(jobs.FACT).inputFiles())
-    for change in (correction(1, 7, 10, "delete"), correction(2, 7, 20, paid_amount=1)):
+
+    opened, unamended = [], Draft.unamended
+    monkeypatch.setattr(Draft, "unamended", lambda *a: opened.append(a[1]) or unamended(*a))
+    deletions = [correction(number, 16 * number, 10, "delete") for number in range(1, 501)]
+    for batch in (deletions, [correction(501, 16, 20, paid_amount=1)]):
         with warehouse.draft() as draft:
-            jobs.merge_corrections(draft, frame(spark, "claim_corrections", [change]))
+            jobs.merge_corrections(draft, frame(spark, "claim_corrections", batch))
+    assert jobs.HISTORY in opened and jobs.FACT not in opened
+
     fact = warehouse.read(jobs.FACT)
-    assert len(before) > 4 and len(before - set(fact.inputFiles())) == 1
+    assert len(before) == 8 and before < set(fact.inputFiles())
+    assert spark.read.parquet(*fact.inputFiles()).count() == 8_000 + 500 + 2
+    assert fact.count() == 7_501
     # The claim comes back from its deletion with the hospital that it was stored with.
-    assert rows_of(fact.where("claim_id = 7"), "hospital_id", "paid_amount") == [(5, 1)]
+    assert rows_of(fact.where("claim_id = 16"), "hospital_id", "paid_amount") == [(5, 1)]
 
 
 def test_totals_moved_in_batches_equal_a_recount(spark, dirty_folder, warehouse):

@@ -106,3 +106,13 @@ def test_the_dashboard_pages_publish_their_datasets(spark, dirty_folder, warehou
 def test_the_slicer_ignores_case(spark, dirty_folder):
     sliced = reports.slice_by_department(spark, dirty_folder, ["clinic", "SUPPORT"])
     assert set(rows_of(sliced, "department_id")) == {(1,), (2,), (5,)}
+
+
+def test_every_slicer_position_has_the_claims_of_its_card(spark, dirty_folder):
+    cards = reports.dashboard_overview(spark, dirty_folder).where("scope = 'department'")
+    totals = dict(rows_of(cards, "department_type", "total_claims"))
+    assert None in totals
+    for bucket, total in totals.items():
+        assert reports.slice_by_department(spark, dirty_folder, bucket or [None]).count() == total
+    everything = reports.slice_by_department(spark, dirty_folder, list(totals))
+    assert everything.count() == sum(totals.values())

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitscope.session import run_concurrently
 from remitscope.sources import scratch
@@ -60,18 +61,33 @@ def test_parts_are_read_and_replaced_on_their_own(spark, warehouse):
     assert untouched < set(published.read("a").inputFiles())
 
 
-def test_replacing_rows_rewrites_only_the_files_that_hold_them(spark, tmp_path):
+def test_amendments_apply_in_order_and_leave_the_files_alone(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a name with spaces"))
     with warehouse.draft() as draft:
         files = set(draft.write("a", spark.range(0, 40, numPartitions=4)).inputFiles())
     expected = set(range(40))
-    for deleted, added, rewritten in [((5, 15), (90, 92), 2), ((39, 50), (0, 0), 3)] * 2:
+    for deleted, added in [((5, 15), (90, 92)), ((39, 91), (0, 0)), ((0, 9), (3, 7))]:
         with warehouse.draft() as draft:
-            keys = spark.range(*deleted).union(spark.range(*added))
-            draft.replace_rows("a", keys, spark.range(*added))
+            draft.amend("a", spark.range(*deleted), spark.range(*added))
         expected = expected - set(range(*deleted)) | set(range(*added))
         assert ids(warehouse.read("a")) == sorted(expected)
-        assert rewritten <= len(files - set(warehouse.read("a").inputFiles())) <= 3
+        assert files < set(warehouse.read("a").inputFiles())
+
+    stamp = warehouse.snapshot().stamp("a")
+    with warehouse.draft() as draft:
+        draft.compact("a")
+    assert ids(warehouse.snapshot().unamended("a")) == sorted(expected)
+    assert warehouse.snapshot().stamp("a") == stamp
+
+
+@pytest.mark.parametrize("limit", [0, 3, 5])
+def test_one_write_divides_rows_between_a_table_and_the_caller(spark, warehouse, limit):
+    with warehouse.draft() as draft:
+        draft.declare("a", spark.range(0).schema)
+        rows = spark.range(5).withColumn("note", F.lit("extra"))
+        others = draft.append_where("a", rows, F.col("id") < limit)
+    assert rows_of(warehouse.read("a").orderBy("id")) == [(n,) for n in range(limit)]
+    assert rows_of(others.orderBy("id")) == [(n, "extra") for n in range(limit, 5)]
 
 
 def test_appending_another_schema_is_refused(spark, warehouse):
@@ -103,6 +119,15 @@ def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
     assert exists(outside) and not exists(inside)
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with scratch.scratch_scope(spark):
+        latest, table = scratch.LoopState(), spark.range(3)
+        for _ in range(4):
+            table = latest.replace(table.selectExpr("id + 1 AS id"))
+        assert ids(table) == [4, 5, 6]
+        assert len(list(Path(urlparse(table.inputFiles()[0]).path).parents[2].iterdir())) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="a", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
