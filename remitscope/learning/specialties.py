@@ -23,7 +23,8 @@ def infer_specialty(claims: DataFrame, doctors: DataFrame) -> DataFrame:
     The choice is among the specialties that bill any of the doctor's procedures, with ties to the
     least name. If there is none, it is the commonest specialty.
     """
-    stated = doctors.select("doctor_id", F.nullif(normalized("specialty"), F.lit("")).alias("stated"))
+    specialty = F.nullif(normalized("specialty"), F.lit(""))
+    stated = doctors.select("doctor_id", specialty.alias("stated"))
     billed = claims.select("doctor_id", "procedure_id").dropna().distinct()
     billed = materialize(add_held_out(billed.join(stated, "doctor_id"), "doctor_id"))
     training = billed.where("NOT held_out AND stated IS NOT NULL")

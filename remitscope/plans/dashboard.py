@@ -40,7 +40,8 @@ def slice_by_department(
     ``None`` chooses the null bucket, which also has the claims of unknown departments.
     """
     buckets = [buckets] if isinstance(buckets, str) else list(buckets)
-    is_named = F.lower("department_type").isin([F.lower(F.lit(b)) for b in buckets if b is not None])
+    names = [F.lower(F.lit(bucket)) for bucket in buckets if bucket is not None]
+    is_named = F.lower("department_type").isin(names)
     if None in buckets:
         others = departments.where(F.isnotnull("department_type") & ~is_named)
         return claims.join(others, "department_id", "left_anti").select(*claims.columns)

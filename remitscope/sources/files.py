@@ -123,8 +123,8 @@ class SourceFiles:
             self._existing(source), lineSep=LAYOUTS[source].line_ending, recursiveFileLookup=True
         )
         # The text reader doesn't decode, so its values still hold the file's bytes.
-        raw = F.col("value")
-        text = F.make_valid_utf8(raw) if encoding == UTF_8 else F.decode(raw.cast("binary"), encoding)
+        content = F.col("value").cast("binary")
+        text = F.make_valid_utf8("value") if encoding == UTF_8 else F.decode(content, encoding)
         split = F.col("_metadata.file_block_start").alias("split")
         return lines.select(_path_hash().alias("file_id"), split, text.alias("text"))
 

@@ -107,7 +107,8 @@ def _spans(lines: DataFrame) -> DataFrame:
         .where("role > 0")
         .join(headers, "first", "left_anti")
     )
-    marks = materialize(acting.groupBy("file_id", "split").applyInArrow(_pair_in_split, _MARK_SCHEMA))
+    by_split = acting.groupBy("file_id", "split")
+    marks = materialize(by_split.applyInArrow(_pair_in_split, _MARK_SCHEMA))
     ends = f"stack(2, first, {_Role.STARTS_SPLIT}, last, {_Role.ENDS_SPLIT}) AS (first, role)"
     unpaired = marks.where("role IS NOT NULL").select("file_id", "split", "first", "role")
     unpaired = unpaired.union(splits.selectExpr("file_id", "split", ends))

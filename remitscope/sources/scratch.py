@@ -72,12 +72,13 @@ class LoopState:
     """A table that each step of a loop replaces. Only its latest version takes scratch space."""
 
     def __init__(self) -> None:
+        self._scope = _scope_folder.get()
         self._folder: TemporaryFolder | None = None
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Write and return the new version, and free the old one, which ``df`` may read."""
         spark = df.sparkSession
-        folder = TemporaryFolder(spark, _scope_folder.get() or _run_folder(spark), "loop")
+        folder = TemporaryFolder(spark, self._scope or _run_folder(spark), "loop")
         table = _written(df, f"{folder.location}/table")
         if self._folder:
             self._folder.remove()

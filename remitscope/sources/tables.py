@@ -77,7 +77,7 @@ class Tables:
         return _declared_columns(self.read_whole(name), name)
 
     def read_whole(self, name: str) -> DataFrame:
-        """One table with all that a job published in it, such as ``service_year`` or ``file_id``."""
+        """One table with all its published columns, such as ``service_year`` or ``file_id``."""
         if self._published.version:
             return self._published.read(name)
         declared = schemas.TABLES.get(name)

@@ -193,7 +193,8 @@ def test_provider_turnover(run):
 
 def test_procedure_yearly_trend(run):
     fact = claims({}, {"total_services": 2, "paid_amount": 30}, {"procedure_id": 2})
-    lines = [line(hcpcs_code="a1", total_services="5"), line(hcpcs_code="C3"), line(total_services="0")]
+    lines = [line(hcpcs_code="a1", total_services="5"), line(hcpcs_code="C3")]
+    lines.append(line(total_services="0"))
     assert_same_rows(
         run("procedure_yearly_trend", fact_claims=fact, staging_medicare=lines),
         [
@@ -214,7 +215,8 @@ def test_city_mix_adjusted_rate(run):
 
 
 def test_local_market_concentration(run):
-    fact = claims({}, {"total_services": 2}, {"doctor_id": 2}, {"doctor_id": 3}, {"paid_amount": -5})
+    refund = {"paid_amount": -5}
+    fact = claims({}, {"total_services": 2}, {"doctor_id": 2}, {"doctor_id": 3}, refund)
     assert_same_rows(
         run("local_market_concentration", fact_claims=fact),
         [
@@ -225,7 +227,8 @@ def test_local_market_concentration(run):
 
 
 def test_write_off_breakdown(run):
-    fact = claims({"total_services": 2}, {"paid_amount": 0}, {"allowed_amount": 101}, {"doctor_id": 9})
+    impossible = {"allowed_amount": 101}
+    fact = claims({"total_services": 2}, {"paid_amount": 0}, impossible, {"doctor_id": 9})
     assert_same_rows(
         run("write_off_breakdown", fact_claims=fact),
         [
@@ -270,7 +273,8 @@ def test_provider_attribute_conflicts(run):
     lines = [line(city="Alton"), line(npi="01", city=" ALTON"), line(city="Álton", state=None)]
     assert_same_rows(
         run("provider_attribute_conflicts", staging_medicare=[*lines, line(npi="2")]),
-        [(1, "city", "alton", 2), (1, "city", "álton", 1), (1, "state", "", 2), (1, "state", None, 1)],
+        [(1, "city", "alton", 2), (1, "city", "álton", 1)]
+        + [(1, "state", "", 2), (1, "state", None, 1)],
     )
 
 

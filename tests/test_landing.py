@@ -71,7 +71,8 @@ def test_uneven_deliveries_land_as_even_files(spark):
 @pytest.mark.parametrize("split_bytes", ["128m", "97"])
 @pytest.mark.parametrize("source", SOURCES)
 def test_plain_files_read_like_deliveries(spark, settings, tmp_path, source, split_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    settings({"spark.sql.files.maxPartitionNum": "8"})
     rng = random.Random(1)
     contents = [random_file(rng, source) for _ in range(30)]
     for number, content in enumerate(contents):

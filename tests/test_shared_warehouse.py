@@ -116,7 +116,7 @@ def test_a_stream_names_a_warehouse_as_the_wrong_input(spark, warehouse):
 
 
 @pytest.mark.parametrize(("second_id", "rule"), [(1, "unique"), (None, "not_null")])
-def test_a_model_with_a_broken_primary_key_is_not_stored(spark, tmp_path, warehouse, second_id, rule):
+def test_a_broken_primary_key_is_not_stored(spark, tmp_path, warehouse, second_id, rule):
     folder = write_tables(tmp_path / "in", fact_claims=claims({}, {"claim_id": second_id}))
     with pytest.raises(ConstraintError, match=f"fact_claims.*claim_id.*{rule}"):
         model.write_star(spark, folder, warehouse.location)

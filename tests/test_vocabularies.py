@@ -81,7 +81,8 @@ def test_every_term_has_its_bucket(spark):
 
 def test_every_column_has_its_width(spark, tmp_path):
     zips = [{"zip": "é" * 20}, {"zip": "1" * 21}, {"zip": "1" * 21}]
-    audited = rows_of(staging.staging_width_audit(spark, write_tables(tmp_path, staging_medicare=zips)))
+    folder = write_tables(tmp_path, staging_medicare=zips)
+    audited = rows_of(staging.staging_width_audit(spark, folder))
     assert {t: [row[2] for row in audited if row[0] == t] for t in WIDTHS} == WIDTHS
     assert ("staging_medicare", "zip", 20, 21, 40, 2) in audited
     assert ("staging_icd10", "raw_line", 600, None, None, 0) in audited
