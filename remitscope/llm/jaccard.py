@@ -5,9 +5,9 @@ band with the target recall. Only band hashes are shuffled to find the candidate
 
 Near copies agree in most bands, and there may be thousands of them, so candidates are neither
 listed pair by pair nor sent to each of their bands. Each joins one *block*, named after the least
-document that it shares a band with, and split if it grows too large. Any two blocks that share a
-band make a tile, as does each block by itself. A tile verifies its pairs on their full n-gram sets.
-So a candidate's text is usually shuffled to one task, and every pair is verified once.
+document that two steps over shared bands lead to, and split if it grows too large. A block is a
+*tile*, and so are the members of two blocks that share a band. A tile verifies its pairs on their
+full n-gram sets. So a candidate's text usually goes to one task, and every pair is verified once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,7 +26,7 @@ from remitscope.llm.arrays import bounds_of, owners, ranges, run_bounds, scrambl
 from remitscope.llm.links import TALLY_SCHEMA, LinkTally, distinct_contents, link_summary
 from remitscope.llm.tasks import map_groups, row_kernel, slices, struct_of
 from remitscope.llm.words import Words, rolling_hashes
-from remitscope.operators.joins import join_to_aggregate
+from remitscope.operators.joins import join_to_aggregate, possibly_in
 from remitscope.sources.scratch import materialize
 
 _SKETCH = "struct<digest binary, size bigint, bands array<bigint>>"
@@ -93,10 +93,11 @@ def drop_near_duplicates(
         sketches.select("id", "text_hash").join(kept.selectExpr("doc_id AS id"), "id", "left_semi")
     )
     rows = _keyed(docs, F.struct("*").alias("row")).join(kept, ["id", "text_hash"], "left_semi")
-    return rows.dropDuplicates(["id", "text_hash"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    rows = rows.dropDuplicates(["id", "text_hash"]).select("row.*")
+    return rows.union(docs.where(F.isnull("doc_id")))
 
 
-def _keyed(docs: DataFrame, *columns) -> DataFrame:
+def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     key = F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("text_hash")
     return docs.where(F.isnotnull("doc_id")).select(*key, *columns)
 
@@ -120,9 +121,10 @@ def _linked(
     nodes = distinct_contents(sketches, "text_hash", "size", "bands")
     nodes = materialize(nodes, free_shuffles=True)
     routes = materialize(_routes(nodes, block_ngrams), free_shuffles=True)
-    texts = _keyed(docs, "text").withColumnRenamed("id", "node")
-    tiles = texts.join(routes, ["node", "text_hash"]).dropDuplicates(["node", "text_hash", "other"])
-    tiles = tiles.select(
+    texts = possibly_in(_keyed(docs, "text").withColumnRenamed("id", "node"), routes, ["node"])
+    # The routes compress so well that their file size is no ground for broadcasting them.
+    tiles = texts.join(routes.hint("merge"), ["node", "text_hash"])
+    tiles = tiles.dropDuplicates(["node", "text_hash", "other"]).select(
         F.least("block", "other").alias("hosts"),
         F.greatest("block", "other").alias("guests"),
         (F.col("block") > F.col("other")).alias("is_guest"),
@@ -137,26 +139,38 @@ def _linked(
 
 
 def _routes(nodes: DataFrame, block_ngrams: int) -> DataFrame:
-    """For each candidate, its ``block`` and every ``other`` block that this makes a tile with."""
+    """For each candidate, its ``block``, and that or any ``other`` with which it shares a band."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("holders"))
-    shared = materialize(shared.where("holders > 1").drop("holders"), free_shuffles=True)
-    entries = materialize(entries.join(shared.hint("merge"), "band"), free_shuffles=True)
+    shared = entries.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+    shared = materialize(shared.where("n > 1").drop("n"), free_shuffles=True)
+    entries = possibly_in(entries, shared, ["band"]).join(shared.hint("merge"), "band")
+    entries = materialize(entries, free_shuffles=True)
+
+    # The window holds one row for each of a node's bands.
+    stepped = entries.withColumn("least", F.min("least").over(Window.partitionBy("node")))
+    reached = stepped.groupBy("band").agg(F.min("least").alias("leader"))
+    candidates = materialize(
+        join_to_aggregate(entries, reached, ["band"])
+        .groupBy("node")
+        .agg(F.min("leader").alias("leader"), F.collect_list("band").alias("bands"))
+        .join(nodes.drop("digest", "bands"), "node")
+    )
 
-    candidates = entries.groupBy("node").agg(F.min("least").alias("leader"))
-    candidates = materialize(candidates.join(nodes.drop("digest", "bands"), "node"))
     load = F.greatest(F.col("size") / block_ngrams, F.lit(1 / _MAX_BLOCK_TEXTS))
     parts = candidates.groupBy("leader").agg(F.ceil(F.sum(load)).alias("parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("parts")))
-    members = materialize(
-        join_to_aggregate(candidates, parts, ["leader"]).select(
-            "node", "text_hash", "copies", block.alias("block")
-        )
+    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
+    members = join_to_aggregate(candidates, parts, ["leader"])
+    entries = materialize(
+        members.select("node", "text_hash", "copies", block, F.explode("bands").alias("band"))
     )
 
-    meetings = entries.join(members, "node").select("band", "block").distinct()
-    tiles = meetings.join(meetings.toDF("band", "other"), "band").drop("band").distinct()
-    return members.join(tiles, "block")
+    # A crowded band has about one block for every thousand texts.
+    meetings = entries.groupBy("band").agg(F.collect_set("block").alias("blocks"))
+    return (
+        join_to_aggregate(entries, meetings, ["band"])
+        .groupBy("node", "text_hash", "copies", "block")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_list("blocks")))).alias("other"))
+    )
 
 
 def _ngram_hashes(words: Words, hashes: np.ndarray, ngram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +239,9 @@ def _holders_by_ngram(texts: pa.ChunkedArray, ngram: int) -> tuple[np.ndarray, n
     return (keys - (ngrams << row_bits)).view(np.int64), run_bounds(ngrams)
 
 
-def _incidence_matrices(holders: np.ndarray, bounds: np.ndarray, n_texts: int) -> Iterator[np.ndarray]:
+def _incidence_matrices(
+    holders: np.ndarray, bounds: np.ndarray, n_texts: int
+) -> Iterator[np.ndarray]:
     """Which text has which of the n-grams that several have, a few columns at a time."""
     counts = np.diff(bounds)
     shared, step = np.flatnonzero(counts > 1), max(_STEP_VALUES // n_texts, 1)
