@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.llm.arrays import bounds_of, ranges, to_blobs
@@ -20,7 +20,7 @@ from remitscope.llm.subwords import encoder_for, share_tokenizer
 from remitscope.llm.tasks import map_groups, map_partitions, sliced
 from remitscope.sources.scratch import materialize
 
-_PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PIECE_COLUMNS = "piece int, start bigint, length bigint, ids binary"
 _PLACED_SCHEMA = (
     "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
     "sequence_id bigint, offset bigint"
@@ -29,7 +29,11 @@ _PIECE_KEY = ("doc_id", "piece", "length", "ids_crc32")
 
 
 def cut_into_pieces(
-    docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_path: str | None = None
+    docs: DataFrame,
+    capacity: int = 4096,
+    end_id: int = 1,
+    tokenizer_path: str | None = None,
+    phase: Column | None = None,
 ) -> DataFrame:
     """Tokenize ``doc_id, text``, giving ``doc_id, piece, start, length, ids`` for each piece.
 
@@ -37,7 +41,12 @@ def cut_into_pieces(
     All its pieces but the last have ``capacity`` ids, as little-endian unsigned 32-bit integers.
     Every row is a document of its own, even if its id is null or repeated. Other columns are
     ignored, and an empty table has no pieces.
+
+    ``phase`` names the stretch of a training order that a row is in, such as its file. It is added
+    to the pieces for :func:`place_pieces`, and should have far fewer values than there are rows.
     """
+    phases = [] if phase is None else [phase.alias("phase")]
+    rows = docs.select(*phases, F.col("doc_id").cast("bigint"), "text")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches):
@@ -45,11 +54,11 @@ def cut_into_pieces(
             ids, bounds = encoder_for(tokenizer.value).encode(batch["text"])
             sizes = np.diff(bounds) + 1
             n_pieces = -(-sizes // capacity)
-            rows, piece = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
-            lengths = np.minimum(sizes[rows] - piece * capacity, capacity)
+            owner, piece = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
+            lengths = np.minimum(sizes[owner] - piece * capacity, capacity)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(rows),
+                    **{name: batch[name].take(owner) for name in batch.schema.names[:-1]},
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": lengths,
@@ -57,7 +66,7 @@ def cut_into_pieces(
                 }
             )
 
-    return map_partitions(docs.select(F.col("doc_id").cast("bigint"), "text"), cut, _PIECE_SCHEMA)
+    return map_partitions(rows, cut, f"{rows.schema[:-1].toDDL()}, {_PIECE_COLUMNS}")
 
 
 def place_pieces(
@@ -66,33 +75,35 @@ def place_pieces(
     """Give every piece a ``sequence_id`` and an ``offset``, gapless from 0, in that sequence.
 
     The result has ``ids_crc32`` in place of ``ids``. Repeated pieces each get their own place, and
-    among pieces of one length the least ``doc_id, piece`` is placed first.
+    among pieces of one length the least ``doc_id, piece`` is placed first. If the pieces have a
+    ``phase``, each shard is filled from consecutive ones, and sequence ids rise with the shards.
     """
     lengths = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    n_shards = max(1, math.ceil(lengths.count() / pieces_per_shard))
-    # The place in the written file tells apart any number of repeats of one row.
-    shard = F.pmod(F.xxhash64(*_PIECE_KEY, "_metadata.row_index"), F.lit(n_shards))
 
     def place(shard_pieces: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         ordered = shard_pieces.sort_by(order)
         bins, offsets = best_fit(ordered["length"].to_pylist(), capacity)
-        sequence_ids = np.array(bins) * n_shards + ordered["shard"][0].as_py()
+        sequence_ids = np.array(bins) + (ordered["shard"][0].as_py() << 32)
         placed = ordered.drop_columns("shard").append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", [offsets])
 
-    return map_groups(lengths.withColumn("shard", shard), ["shard"], place, _PLACED_SCHEMA)
+    return map_groups(_in_shards(lengths, pieces_per_shard), ["shard"], place, _PLACED_SCHEMA)
 
 
 def packed_sequences(
-    docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_path: str | None = None
+    docs: DataFrame,
+    capacity: int = 4096,
+    end_id: int = 1,
+    tokenizer_path: str | None = None,
+    phase: Column | None = None,
 ) -> DataFrame:
     """The training sequences themselves: ``sequence_id, ids, pieces``.
 
     ``ids`` are little-endian unsigned 32-bit integers without padding, and ``pieces`` lists
     ``offset, length, doc_id, piece``, from which a trainer builds its attention mask.
     """
-    pieces = materialize(cut_into_pieces(docs, capacity, end_id, tokenizer_path))
+    pieces = materialize(cut_into_pieces(docs, capacity, end_id, tokenizer_path, phase))
     # A struct compares its null fields as equal.
     key = F.struct(*_PIECE_KEY).alias("key")
     content = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids")
@@ -129,6 +140,21 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
+def _in_shards(lengths: DataFrame, pieces_per_shard: int) -> DataFrame:
+    """Give each piece a random turn within its phase, and cut the turns into equal shards."""
+    n_pieces = max(lengths.count(), 1)
+    # The place in the written file tells apart any number of repeats of one row.
+    queued = lengths.withColumn("lot", F.xxhash64(*_PIECE_KEY, "_metadata.row_index"))
+    turn = F.pmod("lot", F.lit(n_pieces))
+    if "phase" in lengths.columns:
+        phases = lengths.groupBy(F.col("phase").alias("counted")).count()
+        phases = phases.withColumn("through", F.sum("count").over(Window.orderBy("counted")))
+        queued = queued.join(materialize(phases), F.expr("phase <=> counted"))
+        turn = F.expr("through - 1 - pmod(lot, count)")
+    shard = F.floor(turn / n_pieces * math.ceil(n_pieces / pieces_per_shard))
+    return queued.select(*lengths.drop("phase").columns, shard.alias("shard"))
+
+
 class _OpenBins:
     """Bins by the room that they have left, under a segment tree of maxima.
 
