@@ -15,7 +15,7 @@ from remitscope.llm.lines import remove_common_blocks
 from remitscope.llm.mixing import plan_mix, ramp_schedules, training_order
 from remitscope.llm.packing import cut_into_pieces, place_pieces
 from remitscope.llm.words import WORD, word_count
-from remitscope.sources.scratch import LoopState
+from remitscope.sources.scratch import LoopState, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -53,8 +53,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of at most 4,096 tokens."""
-    return place_pieces(cut_into_pieces(docs))
+    """Place every piece of every row, repeats included, in a sequence of at most 4,096 tokens.
+
+    The mix is written as files in training order, which the sequence ids follow shard by shard.
+    """
+    return place_pieces(cut_into_pieces(docs, phase=F.input_file_name()))
 
 
 STAGES = [
@@ -70,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing Parquet between them."""
     docs, latest = spark.read.parquet(f"{sf_dir}/documents.parquet"), LoopState()
     for _, stage in STAGES:
-        docs = latest.replace(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = latest.replace(stage(spark, docs, sf_dir))
     return docs
 
 
