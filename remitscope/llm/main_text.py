@@ -2,8 +2,8 @@
 
 Stripped of its markup, a page is a column of lines, with blank ones where one part of its layout
 gives way to the next. The text lengths are summed over a sliding window of lines. An article shows
-as a *surge* of that sum above a threshold, and ends where the sum *dives* to nothing (Chen, "General
-web page text extraction based on the line-block distribution function", 2010).
+as a *surge* of that sum above a threshold, and ends where the sum *dives* to nothing (Chen,
+"General web page text extraction based on the line-block distribution function", 2010).
 
 Pages are independent of each other, so the job is one scan without a shuffle.
 """
@@ -11,7 +11,7 @@ Pages are independent of each other, so the job is one scan without a shuffle.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Hashable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from remitscope.llm.markup import Element, Line, text_lines
 from remitscope.llm.tasks import row_kernel
 
-# The text under the page's headline counts this many times when stretches compete.
+# How many times text counts that the markup calls an article, or that is under the headline.
+_ARTICLE_ADVANTAGE = 8
 _HEADLINE_ADVANTAGE = 4
+_BOXES = ("center", "div", "section", "td")
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -49,7 +51,6 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80) -> str:
     never reaches ``surge_chars``, the highest window counts as a surge.
     """
     lines, elements = text_lines(html)
-    lines = [line for line in lines if line.block.in_article] or lines
     parts = _layout_parts(lines, elements)
 
     column: list[Line | None] = []
@@ -100,7 +101,9 @@ def surges(lengths: list[int], window: int, surge_chars: int) -> Iterator[range]
 
 def _length(line: Line | None) -> int:
     """A line's share in the distribution. One that is nearly all links is as good as blank."""
-    return line.plain_chars if line and 3 * line.plain_chars > len(line.text) else 0
+    if not line or 3 * line.plain_chars <= len(line.text):
+        return 0
+    return line.plain_chars * (_ARTICLE_ADVANTAGE if line.block.in_article else 1)
 
 
 def _headline(column: list[Line | None], stretch: range, window: int) -> int | None:
@@ -109,27 +112,33 @@ def _headline(column: list[Line | None], stretch: range, window: int) -> int | N
     return next((i for i in places if column[i] and column[i].block.tag == "h1"), None)
 
 
-def _layout_parts(lines: list[Line], elements: list[Element]) -> dict[Element, Hashable]:
+def _layout_parts(lines: list[Line], elements: list[Element]) -> dict[Element, Element]:
     """The part of the layout that each element is in. Blank lines separate different parts.
 
-    All within an article, or within an element that has paragraphs of its own, is one flow of text.
-    Elsewhere an element with several lines is a part, which siblings of its class continue.
+    All within an article, or within an element that has a fair share of its text in paragraphs of
+    its own, is one flow. Elsewhere a box with several lines is a part, which siblings of its class
+    continue.
     """
-    n_lines = Counter(line.block for line in lines)
-    flows = {block.parent for block in n_lines if block.tag == "p"}
+    n_lines, chars, paragraph_chars = Counter(), Counter(), Counter()
+    for line in lines:
+        n_lines[line.block] += 1
+        chars[line.block] += line.plain_chars
+        paragraph_chars[line.block.parent] += line.plain_chars * (line.block.tag == "p")
     for element in reversed(elements):
         n_lines[element.parent] += n_lines[element]
+        chars[element.parent] += chars[element]
 
     body = elements[0]
-    parts: dict[Element, Hashable] = {body: body}
-    in_flow = set()
+    parts, families, in_flow = {body: body}, {}, set()
     for element in elements[1:]:
-        is_flow = element.tag == "article" or (element in flows and n_lines[element] > 1)
-        is_box = element.tag in ("div", "main", "section", "td") and n_lines[element] > 1
+        is_box = element.tag == "main" or (element.tag in _BOXES and n_lines[element] > 1)
+        has_prose = 4 * paragraph_chars[element] > chars[element]
+        is_flow = element.tag == "article" or (is_box and has_prose)
         if element.parent in in_flow or not (is_flow or is_box):
             parts[element] = parts[element.parent]
         elif element.tag == "section" or (element.kind and element.tag != "article"):
-            parts[element] = (parts[element.parent], element.tag, element.kind)
+            family = parts[element.parent], element.tag, element.kind
+            parts[element] = families.setdefault(family, element)
         else:
             parts[element] = element
         if is_flow or element.parent in in_flow:

@@ -48,7 +48,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of a name such as ``sideBar-2``, but no letters of a generated one like ``x7ad3f``.
+_NAME_WORD = re.compile(r"(?:(?<![^\W_])[a-z]+|[A-Z][a-z]+|[A-Z]+)(?=\d?(?![a-z\d]))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
