@@ -74,8 +74,8 @@ class Network:
         bounds = bounds_of(np.array([math.prod(shape) for shape in shapes.values()]))
         self.width = width
         self.parameters = np.zeros(bounds[-1], np.float32) if parameters is None else parameters
-        parts = zip(shapes.items(), np.split(self.parameters, bounds[1:-1]))
-        self.layers = SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in parts})
+        parts = zip(shapes, np.split(self.parameters, bounds[1:-1]))
+        self.layers = SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in parts})
 
     def __reduce__(self):
         return Network, (self.width, self.parameters)
@@ -85,8 +85,8 @@ class Network:
         """A network that predicts about the given frequencies, whatever the context."""
         network, random = cls(width), np.random.default_rng(seed)
         layers, scale = network.layers, width**-0.5
-        spreads = {"embedding": 0.5, "group_weights": 0.01, "member_weights": 0.01}
-        spreads |= dict.fromkeys(("query", "key", "value", "contract"), scale / 2) | {"expand": scale}
+        spreads = {"embedding": 0.5, "expand": scale, "group_weights": 0.01, "member_weights": 0.01}
+        spreads |= dict.fromkeys(("query", "key", "value", "contract"), scale / 2)
         for name, spread in spreads.items():
             weights = getattr(layers, name)
             weights[:] = random.normal(0, spread, weights.shape)
@@ -182,7 +182,7 @@ class Network:
         seen.order = np.argsort(groups.astype(np.uint8), kind="stable")
         seen.output, groups = output.take(seen.order, axis=0), groups[seen.order]
         ends = enumerate(pairwise(bounds_of(np.bincount(groups)).tolist()))
-        seen.group_rows = [(group, slice(start, end)) for group, (start, end) in ends if start < end]
+        seen.group_rows = [(group, slice(i, j)) for group, (i, j) in ends if i < j]
         member_logits = layers.member_bias.take(groups, axis=0)
         for group, rows in seen.group_rows:
             member_logits[rows] += seen.output[rows] @ layers.member_weights[group]

@@ -115,7 +115,8 @@ class LanguageModel:
             readable = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
             chances = _softmax(self.logits(ngram_counts(texts)))[readable]
             best[readable], scores[readable] = chances.argmax(axis=1), chances.max(axis=1)
-        return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores)
+        names = pa.array([*self.languages, UNDETERMINED])
+        return struct_of(lang_pred=names.take(best), score=scores)
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.operators.components import connected_components, merge_roots
+from remitscope.operators.grouping import sum_by
 from remitscope.operators.joins import join_to_aggregate
 from remitscope.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def link_summary(items: DataFrame, nodes: DataFrame, tallies: DataFrame, id_name
     """
     tallies = materialize(tallies, free_shuffles=True)
     labels = connected_components(tallies.selectExpr("node AS a", "root AS b"))
-    linked = materialize(tallies.groupBy("node").agg(F.sum("links").alias("links")).join(labels, "node"))
+    linked = materialize(sum_by(tallies, ["node"], ["links"]).join(labels, "node"))
     least = linked.groupBy("component").agg(F.min("node").alias("least"))
     by_content = (
         nodes.select("digest", "node", "copies")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,8 @@ class ProjectedIndex:
 
         norms = np.linalg.norm(vectors, axis=1)
         self._longest = norms.max()
-        lifted = np.column_stack([vectors / self._longest, np.sqrt(1 - (norms / self._longest) ** 2)])
+        heights = np.sqrt(1 - (norms / self._longest) ** 2)
+        lifted = np.column_stack([vectors / self._longest, heights])
         shape = lifted.shape[1], search.projections
         self._directions = np.random.default_rng(search.seed).standard_normal(shape)
         self._points = lifted @ self._directions
@@ -165,28 +167,40 @@ class ProjectedIndex:
             askers, turn = np.nonzero(distances[:, due] <= reach[:, None])
             if not len(askers):
                 break
-            askers, rows = self._verify(askers, turns[:, due][askers, turn], queries, points, reach, bars)
+            asking = _Asking(queries, points, reach, bars)
+            askers, rows = self._verify(asking, askers, turns[:, due][askers, turn])
             other = query_ids[askers] != self._ids[rows]
             askers, rows = askers[other], rows[other]
-            best.offer(askers, self._ids[rows], _inner_products(queries, askers, self._vectors, rows))
+            scores = _inner_products(queries, askers, self._vectors, rows)
+            best.offer(askers, self._ids[rows], scores)
 
         askers, place = np.nonzero(best.scores > -np.inf)
         found = [query_ids[askers], best.ids[askers, place], best.scores[askers, place]]
         return pa.table(found, ["query_id", "vec_id", "score"])
 
-    def _verify(self, askers, leaves, queries, points, reach, bars) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, row) pairs in the leaves that project within reach and score over the bar."""
+    def _verify(self, everyone: _Asking, askers: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The askers, and rows of their leaves, that project within reach and clear the bar."""
         order = np.argsort(leaves)
         found = []
         for start, end in pairwise(run_bounds(leaves[order])):
-            asking, rows = askers[order[start:end]], self._tree.leaves[leaves[order[start]]]
-            near = _squared_distances(points[asking], self._points[rows]) <= reach[asking, None]
+            here, rows = askers[order[start:end]], self._tree.leaves[leaves[order[start]]]
+            near = _squared_distances(everyone.points[here], self._points[rows])
+            near = near <= everyone.reach[here, None]
             self.n_verified += np.count_nonzero(near)
-            asking, near = asking[near.any(axis=1)], near[near.any(axis=1)]
-            near &= queries[asking] @ self._vectors[rows].T >= bars[asking, None]
+            here, near = here[near.any(axis=1)], near[near.any(axis=1)]
+            near &= everyone.vectors[here] @ self._vectors[rows].T >= everyone.bars[here, None]
             asker, row = np.divmod(np.flatnonzero(near), len(rows))
-            found.append((asking[asker], rows[row]))
-        return tuple(np.concatenate(found, axis=1))
+            found.append((here[asker], rows[row]))
+        return np.concatenate(found, axis=1)
+
+
+class _Asking(NamedTuple):
+    """Queries, their projections, how far those still look, and the scores to beat."""
+
+    vectors: np.ndarray
+    points: np.ndarray
+    reach: np.ndarray
+    bars: np.ndarray
 
 
 class _Leaders:
@@ -216,7 +230,8 @@ def _search_tile(tile: pa.Table, dimension: int, search: Search) -> pa.Table:
         able = _copy_numbers(vectors) <= search.k
         index = ProjectedIndex(np.asarray(shard["id"])[able], vectors[able], search)
         for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            found.append(index.search(np.asarray(batch["id"]), to_matrix(batch["vector"], dimension)))
+            asked = to_matrix(batch["vector"], dimension)
+            found.append(index.search(np.asarray(batch["id"]), asked))
     return pa.concat_tables(found)
 
 
@@ -236,7 +251,9 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _inner_products(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+def _inner_products(
+    left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray
+) -> np.ndarray:
     """``left[i] . right[j]``. Unlike a matrix product, this rounds equal pairs equally."""
     step = max((1 << 17) // left.shape[1], 1)
     parts = [slice(start, start + step) for start in range(0, len(i) + 1, step)]

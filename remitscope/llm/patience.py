@@ -44,7 +44,9 @@ def _places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, l
     return places
 
 
-def _anchors(old: dict[Hashable, list[int]], new: dict[Hashable, list[int]]) -> list[tuple[int, int]]:
+def _anchors(
+    old: dict[Hashable, list[int]], new: dict[Hashable, list[int]]
+) -> list[tuple[int, int]]:
     """The places of items that are unique on both sides; failing that, of all, paired in turn."""
     shared = [(old[item], places) for item, places in new.items() if item in old]
     unique = [(left, right) for left, right in shared if len(left) == len(right) == 1]

@@ -161,14 +161,17 @@ def _id_counts(texts: DataFrame, n_ids: int) -> np.ndarray:
     return np.bincount(found["id"], found["count"], n_ids)
 
 
-def _train_cycle(model: SubwordModel, lesson: DataFrame, epochs: int, training: Training) -> SubwordModel:
+def _train_cycle(
+    model: SubwordModel, lesson: DataFrame, epochs: int, training: Training
+) -> SubwordModel:
     def learn(texts: pa.Table) -> pa.Table:
         texts = texts.sort_by("lot")
         ids, bounds = from_blobs(texts["ids"], _id_type(len(model.symbols)))
         stream = Stream.of(model.symbols.take(ids), bounds)
         random = np.random.default_rng(texts["lot"][0].as_py())
         network = Network(training.width, model.network.parameters.copy())
-        weight = network.train(_batches(stream, epochs, training.batch_tokens, random), training.rate)
+        batches = _batches(stream, epochs, training.batch_tokens, random)
+        weight = network.train(batches, training.rate)
         places = np.arange(len(network.parameters))
         weights = np.full(len(places), float(weight))
         return pa.table({"place": places, "value": network.parameters, "weight": weights})
@@ -181,11 +184,14 @@ def _train_cycle(model: SubwordModel, lesson: DataFrame, epochs: int, training:
     return replace(model, network=Network(training.width, np.array(averaged["value"])))
 
 
-def _batches(stream: Stream, epochs: int, size: int, random: np.random.Generator) -> Iterator[Stream]:
+def _batches(
+    stream: Stream, epochs: int, size: int, random: np.random.Generator
+) -> Iterator[Stream]:
     """The stream in shuffled segments. Attention does not reach back beyond a segment's start."""
     starts = np.arange(CONTEXT, len(stream.targets), _SEGMENT)
+    n_batches = math.ceil(len(starts) * _SEGMENT / size)
     for _ in range(epochs):
-        for chosen in np.array_split(random.permutation(starts), -(-len(starts) * _SEGMENT // size)):
+        for chosen in np.array_split(random.permutation(starts), n_batches):
             places = (chosen[:, None] + np.arange(_SEGMENT)).ravel()
             places = np.append(np.arange(CONTEXT), places[places < len(stream.targets)])
             batch = stream.take(places)

@@ -105,7 +105,9 @@ class SubwordEncoder:
         """Tokenize words as one text, which is faster, provided each ends in one marked token."""
         ids, _ = self._tokenize([" ".join(words[i : i + 256]) for i in range(0, len(words), 256)])
         ends = np.flatnonzero(self._ends_word[ids])
-        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._tokenize(words)
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        return ids, np.diff(ends, prepend=-1)
 
     def _tokenize(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
