@@ -13,6 +13,7 @@ Pairs are aligned on 64-bit line hashes. The texts are shuffled once, to have th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,13 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from remitscope.llm.arrays import bounds_of, from_lists, owners, to_lists
+from remitscope.llm.arrays import bounds_of, from_lists, owners, scramble, to_lists
+from remitscope.llm.carried import Carried
 from remitscope.llm.patience import common_blocks
 from remitscope.llm.tasks import map_partitions, row_kernel, struct_of
 from remitscope.operators.joins import join_to_aggregate
 from remitscope.sources.scratch import materialize
 
-_OUTLINE = "struct<numbers array<int>, lengths array<int>, hashes array<bigint>, runs array<bigint>>"
+_OUTLINE = (
+    "struct<numbers array<int>, lengths array<int>, hashes array<bigint>, "
+    "keys array<struct<line bigint, run bigint>>>"
+)
 
 
 def remove_common_blocks(
@@ -45,10 +50,10 @@ def remove_common_blocks(
     with a null id takes no part, and rows with one id are not compared with each other. Texts of
     any length are read whole, and an empty table stays empty.
     """
-    text = F.col("row.text")
+    text, carried = F.col("whole"), Carried(docs, "text", "n_lines", "n_removed", "removed_lines")
     # The hash tells apart different texts with one id.
     key = F.struct(F.col("doc_id").cast("bigint").alias("id"), F.hash("text").alias("text_hash"))
-    rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
+    rows = docs.select(key.alias("document"), F.col("text").alias("whole"), *carried.hidden)
 
     outline = row_kernel(lambda texts: _outlines(texts, min_block_bytes), _OUTLINE)(text)
     outlines = materialize(
@@ -63,24 +68,23 @@ def remove_common_blocks(
     lines, removed = F.col("lines"), F.col("removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-    carried = docs.drop("text", "n_lines", "n_removed", "removed_lines").columns
-    return (
-        rows.join(removals, "document", "left")
-        .withColumn("lines", F.split(text, "\n"))
-        .select(
-            *[F.col("row")[name].alias(name) for name in carried],
-            F.when(removed.isNull(), text).otherwise(shortened).alias("text"),
-            F.zeroifnull(F.array_size(lines)).cast("bigint").alias("n_lines"),
-            F.zeroifnull(F.array_size(removed)).cast("bigint").alias("n_removed"),
-            F.coalesce(removed, F.array()).alias("removed_lines"),
-        )
-    )
+    results = {
+        "text": F.when(removed.isNull(), text).otherwise(shortened),
+        "n_lines": F.zeroifnull(F.array_size(lines)).cast("bigint"),
+        "n_removed": F.zeroifnull(F.array_size(removed)).cast("bigint"),
+        "removed_lines": F.coalesce(removed, F.array()),
+    }
+    # The removals compress so well that their file size is no ground for broadcasting them.
+    cut = rows.join(removals.hint("merge"), "document", "left")
+    cut = cut.withColumn("lines", F.split(text, "\n"))
+    return cut.withColumns(results).select(*carried.restored, *results)
 
 
 def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
-    """The number, length and hash of each non-blank line, and the hash of the run that it starts.
+    """The number, length and hash of each non-blank line, and the text's distinct ``keys``.
 
-    That run is the shortest with ``min_block_bytes``, and null if the text ends too soon.
+    A key has the hash of a line, and that of the shortest run with ``min_block_bytes`` that it
+    starts, which is null if the text ends too soon.
     """
     split = [text.split(b"\n") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
     lines = [line.strip() for text in split for line in text]
@@ -95,19 +99,21 @@ def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
     run_ends = np.searchsorted(totals, totals[:-1] + max(min_block_bytes, 1))
     packed = hashes.tobytes()
     runs = [xxh3_64_intdigest(packed[8 * i : 8 * end]) for i, end in enumerate(run_ends.tolist())]
-    runs = pa.array(np.array(runs, np.uint64).view(np.int64), mask=run_ends > bounds[text_of + 1])
+    runs = np.where(run_ends <= bounds[text_of + 1], np.array(runs, np.uint64), 0)
+    firsts = np.sort(np.unique(scramble(scramble(text_of) + hashes) + runs, return_index=True)[1])
+    runs = pa.array(runs[firsts].view(np.int64), mask=runs[firsts] == 0)
+    keys = struct_of(line=hashes[firsts].view(np.int64), run=runs)
     return struct_of(
         numbers=to_lists((filled - all_bounds[text_of]).astype(np.int32), bounds),
         lengths=to_lists(lengths, bounds),
         hashes=to_lists(hashes.view(np.int64), bounds),
-        runs=to_lists(runs, bounds),
+        keys=to_lists(keys, np.searchsorted(firsts, bounds)),
     )
 
 
 def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
     """The distinct pairs ``document, earlier`` that are to be aligned."""
-    held = outlines.select("document", F.inline(F.array_distinct(F.arrays_zip("hashes", "runs"))))
-    held = held.toDF("document", "line", "run")
+    held = outlines.select("document", F.inline("keys"))
     holders = held.groupBy("line").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = materialize(held.join(materialize(holders).hint("merge"), "line"))
 
@@ -141,7 +147,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int)
             yield pa.record_batch({"document": batch["document"], "removed": removed})
 
     earlier = outlines.select(F.col("document").alias("earlier"), F.col("hashes").alias("old"))
-    both = pairs.join(earlier, "earlier").join(outlines, "document").drop("earlier", "runs")
+    both = pairs.join(earlier, "earlier").join(outlines, "document").drop("earlier", "keys")
     schema = "document struct<id bigint, text_hash int>, removed array<int>"
     return (
         map_partitions(both, align, schema)
@@ -151,7 +157,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int)
     )
 
 
-def _lists(column: pa.Array):
+def _lists(column: pa.Array) -> Iterator[list[int]]:
     """The lists of a column, one at a time."""
     values, bounds = from_lists(column)
     return (values[start:end].tolist() for start, end in pairwise(bounds.tolist()))
