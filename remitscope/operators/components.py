@@ -49,7 +49,8 @@ def spanning_forest(edges: DataFrame, max_links: int = 1_000_000) -> DataFrame:
     """Links ``a, b`` that connect what the edges ``a, b`` do, found without a shuffle.
 
     A task links each of its nodes to the least one that its edges lead to, so a dense cluster
-    leaves it as one link for each node. It holds about ``max_links``, and then starts afresh.
+    leaves it as one link for each node. It holds about ``max_links``, and then starts afresh. A
+    retried task may then find other links, so write the result before shuffling it.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,8 @@ out is just as near, so a block that is still crowded, say because many names en
 is split again on the leftovers. Rows are compared only in blocks that have become sparse.
 
 Every row enters twice: once to be cut into pieces, and once as an entry that ``seeks`` the pieces
-of others. An entry's text columns hold what is left of its texts. Its ``block`` is a hash of all
-that was cut out, and its ``seal`` is a second hash that guards against collisions of the first.
+of others. An entry's text columns hold what is left of its texts. Leftovers can be nearer than
+the texts themselves, and blocks are told apart by a hash, so pairs are compared on the ``row``.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from remitscope.operators.grouping import union_all
 from remitscope.operators.joins import join_exploded, tiled_join
 from remitscope.sources.scratch import materialize, materialize_and_measure
 
-_HASHES = ("block", "seal")
-
 
 def near_pairs(
     df: DataFrame,
@@ -56,7 +54,8 @@ def near_links(
 
     Pairs never leave the task that compares them, so a dense cluster costs no large shuffle.
     """
-    return spanning_forest(_verified_pairs(df, key, equal, near, max_edits, comparisons_per_row))
+    pairs = _verified_pairs(df, key, equal, near, max_edits, comparisons_per_row)
+    return materialize(spanning_forest(pairs))
 
 
 def _verified_pairs(
@@ -70,19 +69,21 @@ def _verified_pairs(
     """Every near pair ``a < b``, once for each block in which it meets."""
     entries = df.select(
         F.col(key).alias("key"),
+        F.struct(*equal, *near).alias("row"),
         *near,
-        *[F.xxhash64(F.lit(name), *equal).alias(name) for name in _HASHES],
+        F.xxhash64(*equal).alias("block"),
         F.explode(F.lit([False, True])).alias("seeks"),
     )
     settled = _split_until_sparse(entries, near, max_edits, comparisons_per_row)
 
-    def side(condition: str, name: str) -> DataFrame:
-        own = [F.col(column).alias(f"{column}_{name}") for column in (*near, "seal")]
-        return settled.where(condition).select(F.col("key").alias(name), "block", *own)
-
-    within_reach = all_of(F.levenshtein(f"{text}_a", f"{text}_b", max_edits) >= 0 for text in near)
-    candidates = tiled_join(side("NOT seeks", "a"), side("seeks", "b"), ["block"])
-    return candidates.where("a < b AND seal_a = seal_b").where(within_reach).select("a", "b")
+    cut = settled.where("NOT seeks").selectExpr("block", "key AS a", "row AS row_a")
+    seeking = settled.where("seeks").selectExpr("block", "key AS b", "row AS row_b")
+    one, other = F.col("row_a"), F.col("row_b")
+    tests = [F.levenshtein(one[text], other[text], max_edits) >= 0 for text in near]
+    tests += [one[name] == other[name] for name in equal]
+    # One opaque test, or Spark would make join keys of the equalities and undo the tiling.
+    is_near = F.coalesce(all_of(tests), F.lit(False))
+    return tiled_join(cut, seeking, ["block"]).where("a < b").where(is_near).select("a", "b")
 
 
 def _split_until_sparse(
@@ -153,8 +154,9 @@ def _split(entries: DataFrame, near: Sequence[str], max_edits: int) -> DataFrame
         .where("cut_length >= 0 AND start >= 0 AND stop <= whole_length")
         .select(
             "key",
+            "row",
             *[F.when(is_cut[text], leftover).otherwise(F.col(text)).alias(text) for text in near],
-            *[F.xxhash64(name, "cut_length", "piece", piece).alias(name) for name in _HASHES],
+            F.xxhash64("block", "cut_length", "piece", piece).alias("block"),
             "seeks",
         )
     )

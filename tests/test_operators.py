@@ -27,7 +27,6 @@ from remitscope.operators.running import add_standing
 from remitscope.operators.set_similarity import similar_sets
 from remitscope.operators.trimming import trim_log_outliers
 from remitscope.operators.two_way_effects import owner_effects
-from remitscope.sources.scratch import materialize
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -243,7 +242,7 @@ def test_a_dense_cluster_leaves_its_tasks_as_few_links(spark, settings):
     settings({"spark.sql.shuffle.partitions": "4"})
     rows = [(key, "a", f"x{chr(0x4E00 + key)}") for key in range(5_000)]
     df = spark.createDataFrame(rows, "id bigint, city string, name string")
-    links = materialize(near_links(df, "id", ["city"], ["name"], max_edits=2))
+    links = near_links(df, "id", ["city"], ["name"], max_edits=2)
     assert links.count() < 4 * 5_000  # Of 12.5 million pairs.
     assert rows_of(connected_components(links).groupBy("component").count()) == [(0, 5_000)]
 
