@@ -55,6 +55,15 @@ def claim_outcomes(published: Snapshot) -> DataFrame:
     return plans.claim_outcomes(published.read(HISTORY), _superseded(published))
 
 
+def uncorrected_fact(published: Snapshot) -> DataFrame:
+    """The warehouse's claims as they were before any correction."""
+    claims = published.unamended(FACT)
+    _require_one_year(published)
+    if published.stamp(SUPERSEDED):
+        raise ConflictError(f"Compaction dropped the uncorrected claims of {published.location}")
+    return claims
+
+
 def refresh_department_totals(draft: Draft, stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Move ``department_totals`` on by some corrections; return them with their change so far.
 
@@ -83,8 +92,8 @@ def _superseded(published: Snapshot) -> DataFrame:
     return published.read(SUPERSEDED).union(corrected.select("claim_id", "hospital_id"))
 
 
-def _require_one_year(draft: Draft) -> None:
-    if "service_year" in draft.schema(FACT).names:
+def _require_one_year(published: Snapshot) -> None:
+    if "service_year" in published.schema(FACT).names:
         raise ConflictError(
             "Corrections name no service year, and the ids of their new claims could hit those of "
             "an appended release. Apply them before appending it."

@@ -1,7 +1,7 @@
 """Keeping a stored model current: yearly releases and corrections.
 
-The model is the warehouse's own. ``data_dir`` needs to hold the stored tables only if the warehouse
-lacks them, so a model that is published can be given a folder with just the release or the feed.
+A job that takes a warehouse needs the stored tables in ``data_dir`` only if the warehouse lacks
+them, so a model that is published can be given a folder with just the release or the feed.
 """
 
 from __future__ import annotations
@@ -133,7 +133,9 @@ def refresh_department_totals(
     """
     tables = Tables(spark, data_dir)
     with Warehouse(spark, warehouse).draft() as draft:
-        return correction_jobs.refresh_department_totals(draft, tables.claims, tables.corrections)
+        has_claims = correction_jobs.FACT in tables
+        stored = tables.claims if has_claims else correction_jobs.uncorrected_fact(draft)
+        return correction_jobs.refresh_department_totals(draft, stored, tables.corrections)
 
 
 def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,12 @@ def test_from_files_through_corrections_and_a_release_to_one_year(
     ((costliest,),) = rows_of(warehouse.read("fact_claims").where("total_services = 3"), "claim_id")
     feed = folder_of(tmp_path / "feed", claim_corrections=[correction(1, costliest, 0, "delete")])
     maintenance.apply_claim_corrections(spark, feed, warehouse.location)
-    release = folder_of(tmp_path / "release", staging_medicare=[line(), line(npi="77")])
+    moved = maintenance.refresh_department_totals(spark, feed, warehouse.location)
+    assert rows_of(moved.where("claims_change != 0"), "paid_change") == [(-60_000,)]
+
+    (tmp_path / "2024.csv").write_bytes(csv_file([line(), line(npi="77")]))
+    release = str(tmp_path / "release")
+    loading.load_service_lines(spark, str(tmp_path / "2024.csv"), release)
     maintenance.upsert_dim_doctors(spark, release, warehouse.location)
     maintenance.append_release(spark, release, warehouse.location)
 
