@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
@@ -152,8 +153,10 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     aside &= aside.sum() >= _MIN_CALIBRATION_ROWS
     fitting, calibrating = by_language[~aside], by_language[aside]
 
-    weights = _follow_leader(counts.take(fitting).tf_idf(idf), labels[fitting], languages, training)
-    model = LanguageModel(languages, idf, *weights)
+    learner = _Ftrl(counts.features, len(languages), training)
+    for batch in _shuffled_batches(fitting, training):
+        learner.learn(counts.take(batch).tf_idf(idf), labels[batch])
+    model = LanguageModel(languages, idf, *learner.sparse_weights())
     logits = model.logits(counts.take(calibrating))
     return replace(model, temperature=fit_temperature(logits, labels[calibrating]))
 
@@ -264,40 +267,46 @@ def _sample(examples: DataFrame, shares: dict[str, float], max_rows: int) -> tup
     return Rows(entries["feature"], entries["count"], bounds), sample["lang"]
 
 
-def _follow_leader(
-    rows: Rows, labels: np.ndarray, languages: tuple[str, ...], training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """FTRL-Proximal on mini-batches; gives the ``columns`` and ``weights`` of a model."""
-    occurs = np.bincount(rows.features, minlength=_N_FEATURES) > 0
-    rows = rows._replace(features=(np.cumsum(occurs, dtype=np.int32) - 1)[rows.features])
-    pulls, squares = np.zeros((2, len(languages), occurs.sum()), np.float32)
-
-    def leader(features: np.ndarray | slice) -> np.ndarray:
+def _shuffled_batches(rows: np.ndarray, training: Training) -> Iterator[np.ndarray]:
+    n_batches, random = max(len(rows) // training.batch_rows, 1), np.random.default_rng(0)
+    for _ in range(max(training.epochs, training.min_steps // n_batches)):
+        yield from np.array_split(random.permutation(rows), n_batches)
+
+
+class _Ftrl:
+    """FTRL-Proximal on mini-batches. It keeps state only for the features that will occur."""
+
+    def __init__(self, features: np.ndarray, n_classes: int, training: Training):
+        occurs = np.zeros(_N_FEATURES, bool)
+        occurs[features] = True
+        self._features, self._training = np.flatnonzero(occurs), training
+        self._pulls, self._squares = np.zeros((2, n_classes, len(self._features)), np.float32)
+
+    def learn(self, rows: Rows, labels: np.ndarray) -> None:
+        features, places = np.unique(rows.features, return_inverse=True)
+        values = np.zeros((len(labels), len(features)), np.float32)
+        values[owners(rows.bounds), places] = rows.values
+        columns = np.searchsorted(self._features, features)
+
+        weights = self._leader(columns)
+        errors = _softmax(values @ weights.T)
+        errors[np.arange(len(labels)), labels] -= 1
+        gradient = errors.T @ values
+        before = self._squares[:, columns]
+        after = self._squares[:, columns] = before + gradient**2
+        stiffening = (np.sqrt(after) - np.sqrt(before)) / self._training.rate
+        self._pulls[:, columns] += gradient - stiffening * weights
+
+    def sparse_weights(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``columns`` and ``weights`` of a :class:`LanguageModel`."""
+        weights = self._leader(slice(None))
+        used = weights.any(axis=0)
+        columns = np.zeros(_N_FEATURES, np.int32)
+        columns[self._features[used]] = np.arange(1, used.sum() + 1)
+        return columns, np.pad(weights[:, used], ((0, 0), (1, 0)))
+
+    def _leader(self, columns: np.ndarray | slice) -> np.ndarray:
         """The weights that minimise all losses so far, linearised, plus the penalties."""
-        pull = pulls[:, features]
-        inertia = (training.smoothing + np.sqrt(squares[:, features])) / training.rate
+        pull, training = self._pulls[:, columns], self._training
+        inertia = (training.smoothing + np.sqrt(self._squares[:, columns])) / training.rate
         return -np.sign(pull) * np.maximum(np.abs(pull) - training.l1, 0) / (inertia + training.l2)
-
-    n_batches = max(len(labels) // training.batch_rows, 1)
-    random = np.random.default_rng(0)
-    for _ in range(max(training.epochs, training.min_steps // n_batches)):
-        for chosen in np.array_split(random.permutation(len(labels)), n_batches):
-            batch = rows.take(chosen)
-            features, places = np.unique(batch.features, return_inverse=True)
-            values = np.zeros((len(chosen), len(features)), np.float32)
-            values[owners(batch.bounds), places] = batch.values
-
-            weights = leader(features)
-            errors = _softmax(values @ weights.T)
-            errors[np.arange(len(chosen)), labels[chosen]] -= 1
-            gradient = errors.T @ values
-            before = squares[:, features]
-            after = squares[:, features] = before + gradient**2
-            stiffening = (np.sqrt(after) - np.sqrt(before)) / training.rate
-            pulls[:, features] += gradient - stiffening * weights
-
-    weights = leader(slice(None))
-    used = weights.any(axis=0)
-    columns = np.zeros(_N_FEATURES, np.int32)
-    columns[np.flatnonzero(occurs)[used]] = np.arange(1, used.sum() + 1)
-    return columns, np.pad(weights[:, used], ((0, 0), (1, 0)))
