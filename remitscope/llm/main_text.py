@@ -116,29 +116,32 @@ def _layout_parts(lines: list[Line], elements: list[Element]) -> dict[Element, E
     """The part of the layout that each element is in. Blank lines separate different parts.
 
     All within an article, or within an element that has a fair share of its text in paragraphs of
-    its own, is one flow. Elsewhere a box with several lines is a part, which siblings of its class
-    continue.
+    its own, is one flow. Elsewhere a box with several lines is a part. Siblings of its class
+    continue it, unless one of them is a list of links, which shows that the class means any box.
     """
-    n_lines, chars, paragraph_chars = Counter(), Counter(), Counter()
+    n_lines, n_blank, chars, paragraph_chars = (Counter() for _ in range(4))
     for line in lines:
         n_lines[line.block] += 1
+        n_blank[line.block] += not _length(line)
         chars[line.block] += line.plain_chars
         paragraph_chars[line.block.parent] += line.plain_chars * (line.block.tag == "p")
     for element in reversed(elements):
-        n_lines[element.parent] += n_lines[element]
-        chars[element.parent] += chars[element]
+        for totals in (n_lines, n_blank, chars):
+            totals[element.parent] += totals[element]
+    boxes = {e for e in elements if e.tag == "main" or (e.tag in _BOXES and n_lines[e] > 1)}
+    generic = {(box.tag, box.kind) for box in boxes if 2 * n_blank[box] > n_lines[box]}
 
     body = elements[0]
     parts, families, in_flow = {body: body}, {}, set()
     for element in elements[1:]:
-        is_box = element.tag == "main" or (element.tag in _BOXES and n_lines[element] > 1)
         has_prose = 4 * paragraph_chars[element] > chars[element]
-        is_flow = element.tag == "article" or (is_box and has_prose)
-        if element.parent in in_flow or not (is_flow or is_box):
+        is_flow = element.tag == "article" or (element in boxes and has_prose)
+        sort = element.tag, element.kind
+        has_family = sort not in generic and (element.kind or element.tag == "section")
+        if element.parent in in_flow or not (is_flow or element in boxes):
             parts[element] = parts[element.parent]
-        elif element.tag == "section" or (element.kind and element.tag != "article"):
-            family = parts[element.parent], element.tag, element.kind
-            parts[element] = families.setdefault(family, element)
+        elif element in boxes and has_family:
+            parts[element] = families.setdefault((parts[element.parent], sort), element)
         else:
             parts[element] = element
         if is_flow or element.parent in in_flow:

@@ -36,6 +36,8 @@ LAYOUTS = {
         <div>{CHATTER}</div>""",
     "generated names": f"""<div class="q1"><p>{CHATTER}</p><div class="x7ad3f"><h2>Flood</h2>{BODY}
         </div><div class="zz"><p>Readers say<p>{CHATTER}</div></div>""",
+    "one class for all": f"""<div class="box"><ul>{LINKS}</ul></div><div class="box"><h1>Flood</h1>
+        {BODY}</div><div class="box"><p>Readers say<p>{CHATTER}</div>""",
     "teasers": f"<div><h1>Flood</h1>{BODY}</div><div><article><p>{CHATTER}</article></div>",
     "headline apart": f"<div><h1>Flood</h1><div>{BODY}</div></div><div><p>{CHATTER}<p>Bye</div>",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><b>Flood</b><br>{FIRST}<br><br>Yes.<br>{SECOND}
