@@ -16,6 +16,7 @@ of a bucket are taken as equal if 64 further bits of hash are, which is wrong fo
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ from remitscope.llm.arrays import (
     to_blobs,
     to_lists,
 )
+from remitscope.llm.carried import Carried
 from remitscope.llm.tasks import map_groups, map_partitions, row_kernel, sliced, struct_of
 from remitscope.llm.words import Words, rolling_hashes
+from remitscope.operators.joins import possibly_in
 from remitscope.sources.scratch import materialize
 
 # A place is a word's index. That of a window has its text's hash in the upper 32 bits, which tells
@@ -43,6 +46,7 @@ _PROBE = np.dtype([("tag", "u4"), ("place", "i4"), ("doc_id", "i8")])
 _WINDOW = np.dtype([("tag", "u8"), ("place", "i8"), ("doc_id", "i8")])
 _SETTLED = 0  # The tag of a record that is known to be wanted. No hash is given this tag.
 _SEND_BYTES = 2 << 20
+_PACKED = "bucket bigint, records binary"
 _RESULT = (
     "struct<text string, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<start bigint, end bigint>>>"
@@ -65,8 +69,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 << 2
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_bytes // bucket_bytes + 1, tasks)
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    text = F.col("row.text")
+    carried, text = Carried(docs, "text", "n_words", "n_removed", "removed_spans"), F.col("text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), text, *carried.hidden)
 
     def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
         return _probes(batch, block, n_buckets)
@@ -78,26 +82,18 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 << 2
         return _without_repeats(texts, text_hashes, places, window)
 
     texts = rows.select("doc_id", text).where(F.isnotnull("doc_id"))
-    hits = _places_by_document(texts, probe, _PROBE, lambda found: _is_hit(found, block))
+    hits = _places_by_document(texts, probe, _PROBE, partial(_is_hit, block=block), n_buckets)
     # The probes are the bulk of all that is shuffled, and are not needed again.
     hits = materialize(hits, free_shuffles=True)
 
-    hit_texts = rows.join(hits, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.isnotnull("places"), text).alias("text"),
-        F.hash(text).alias("text_hash"),
-        "places",
-    )
-    repeats = _places_by_document(hit_texts, extend, _WINDOW, _is_repeat)
+    hit_texts = possibly_in(texts, hits, ["doc_id"]).join(hits, "doc_id")
+    hit_texts = hit_texts.withColumn("text_hash", F.hash(text))
+    repeats = _places_by_document(hit_texts, extend, _WINDOW, _is_repeat, n_buckets)
     repeats = materialize(repeats, free_shuffles=True)
 
-    result = row_kernel(cut, _RESULT)(text, F.hash(text), "places").alias("result")
-    carried = docs.drop("text", "n_words", "n_removed", "removed_spans").columns
-    return (
-        rows.join(repeats, "doc_id", "left")
-        .select("row", result)
-        .select(*[F.col("row")[name].alias(name) for name in carried], "result.*")
-    )
+    result = row_kernel(cut, _RESULT)(text, F.hash(text), "places")
+    rows = rows.join(repeats, "doc_id", "left").withColumn("result", result)
+    return rows.select(*carried.restored, "result.*")
 
 
 def _places_by_document(
@@ -105,6 +101,7 @@ def _places_by_document(
     send: Callable[[pa.RecordBatch], pa.RecordBatch],
     dtype: np.dtype,
     is_wanted: Callable[[np.ndarray], np.ndarray],
+    n_buckets: int,
 ) -> DataFrame:
     """Bring records with equal tags together, and give ``doc_id, places`` of the wanted ones."""
 
@@ -113,21 +110,21 @@ def _places_by_document(
         records = records.take(np.argsort(records["tag"]))
         wanted = records[(records["tag"] == _SETTLED) | is_wanted(records)]
         wanted = wanted.take(np.argsort(wanted["doc_id"]))
-        bounds = run_bounds(wanted["doc_id"])
-        places = to_lists(wanted["place"].astype(np.int64), bounds)
-        return pa.table({"doc_id": wanted["doc_id"][bounds[:-1]], "places": places})
-
-    packed = map_partitions(
-        texts,
-        lambda batches: map(send, sliced(batches, "text", _SEND_BYTES)),
-        "bucket bigint, records binary",
-    )
-    return (
-        map_groups(packed, ["bucket"], compare, "doc_id bigint, places array<bigint>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
-    )
+        wanted["tag"] = _SETTLED
+        return pa.table(_in_buckets(wanted, scramble(wanted["doc_id"]), n_buckets))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        records, _ = from_blobs(bucket["records"], dtype)
+        records = records.take(np.lexsort((records["place"], records["doc_id"])))
+        bounds = run_bounds(records["doc_id"])
+        places = to_lists(records["place"].astype(np.int64), bounds)
+        return pa.table({"doc_id": records["doc_id"][bounds[:-1]], "places": places})
+
+    # What a slice settles depends on its texts, so a retried task must cut the same slices.
+    texts = texts.sortWithinPartitions("doc_id", "text")
+    sent = map_partitions(texts, lambda rows: map(send, sliced(rows, "text", _SEND_BYTES)), _PACKED)
+    answers = map_groups(sent, ["bucket"], compare, _PACKED)
+    return map_groups(answers, ["bucket"], gather, "doc_id bigint, places array<bigint>")
 
 
 def _probes(batch: pa.RecordBatch, block: int, n_buckets: int) -> pa.RecordBatch:
@@ -175,7 +172,7 @@ def _windows_around_hits(
     records["tag"] = np.maximum(rolling_hashes(word_hashes, window)[firsts], 1)
     records["place"] = np.asarray(batch["text_hash"], np.int64)[rows] << 32
     records["place"] += firsts - words.bounds[rows]
-    records["doc_id"] = np.asarray(batch["doc_id"].fill_null(0))[rows]
+    records["doc_id"] = np.asarray(batch["doc_id"])[rows]
 
     order = np.argsort(records["tag"])
     records, firsts = records.take(order), firsts[order]
@@ -199,15 +196,18 @@ def _is_repeat(windows: np.ndarray) -> np.ndarray:
 def _packed(
     records: np.ndarray, hashes: np.ndarray, settled: np.ndarray, n_buckets: int
 ) -> pa.RecordBatch:
-    """Pack ``records`` by their ``hashes``. ``settled`` ones need meet no others, and are spread."""
+    """Pack ``records`` by their ``hashes``, and spread the ``settled`` ones evenly."""
     settled["tag"] = _SETTLED
     spread = scramble(scramble(settled["doc_id"]) + (settled["place"] >> 8).astype(np.uint64))
-    upper_halves = np.concatenate([hashes, spread]) >> np.uint64(32)
-    buckets = upper_halves.view(np.int64) * n_buckets >> 32
-    order = np.argsort(buckets, kind="stable")
+    return _in_buckets(np.concatenate([records, settled]), np.append(hashes, spread), n_buckets)
+
+
+def _in_buckets(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    buckets = (hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     buckets = buckets[order]
     bounds = run_bounds(buckets)
-    blobs = to_blobs(np.concatenate([records, settled]).take(order), bounds)
+    blobs = to_blobs(records.take(order), bounds)
     return pa.record_batch({"bucket": buckets[bounds[:-1]], "records": blobs})
 
 
