@@ -20,6 +20,7 @@ from remitscope.llm.range_join import embedding_duplicates
 from remitscope.llm.scoring import score_documents
 from remitscope.llm.substrings import remove_repeats
 from remitscope.llm.words import single_spaced, word_count
+from remitscope.sources.scratch import materialize
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document, and when, a mix takes whose sources weigh 1, 2, 3, 1, ..."""
     docs = _table(spark, sf_dir, "documents")
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
-    plan = plan_mix(sized, ramp_schedules(docs), F.col("size"))
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    plan = plan_mix(sized, ramp_schedules(sized), F.col("size"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
