@@ -2,10 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept.
 All but the last return the columns that they were given. An empty table passes through them all.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from remitscope.llm.lines import remove_common_blocks
 from remitscope.llm.mixing import plan_mix, ramp_schedules, training_order
 from remitscope.llm.packing import cut_into_pieces, place_pieces
 from remitscope.llm.words import WORD, word_count
+from remitscope.session import build_session
 from remitscope.sources.scratch import LoopState, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -78,6 +83,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the place of every piece")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
     """Number the columns that an operator doesn't use, so that its results replace none."""
     return docs.toDF(*[name if name in used else f"c{i}" for i, name in enumerate(docs.columns)])
@@ -85,3 +98,7 @@ def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
 
 def _unwrapped(docs: DataFrame, *used: str) -> list[Column]:
     return [F.col(new).alias(old) for new, old in zip(_wrapped(docs, *used).columns, docs.columns)]
+
+
+if __name__ == "__main__":
+    main()
