@@ -28,7 +28,7 @@ from remitscope.llm.tasks import map_groups
 from remitscope.llm.vectors import one_vector_per_id, to_matrix
 from remitscope.sources.scratch import materialize_and_measure
 
-_QUERIES_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 1 << 23  # Bounds the memory of a search even if all scores tie.
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -229,7 +229,7 @@ def _search_tile(tile: pa.Table, dimension: int, search: Search) -> pa.Table:
         # Of equal vectors, only those with the k + 1 least ids can be among any query's best.
         able = _copy_numbers(vectors) <= search.k
         index = ProjectedIndex(np.asarray(shard["id"])[able], vectors[able], search)
-        for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        for batch in queries.combine_chunks().to_batches(_PAIRS_AT_ONCE // len(shard) + 1):
             asked = to_matrix(batch["vector"], dimension)
             found.append(index.search(np.asarray(batch["id"]), asked))
     return pa.concat_tables(found)
