@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -65,21 +65,27 @@ def remove_common_blocks(
     pairs = _overlapping_pairs(outlines, max_rare_holders)
     removals = materialize(_aligned_lines(pairs, outlines, min_block_bytes), free_shuffles=True)
 
-    lines, removed = F.col("lines"), F.col("removed")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    shortened = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    removed = F.col("removed")
     results = {
-        "text": F.when(removed.isNull(), text).otherwise(shortened),
-        "n_lines": F.zeroifnull(F.array_size(lines)).cast("bigint"),
+        "text": F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
+        "n_lines": F.zeroifnull(F.array_size(F.split(text, "\n"))).cast("bigint"),
         "n_removed": F.zeroifnull(F.array_size(removed)).cast("bigint"),
         "removed_lines": F.coalesce(removed, F.array()),
     }
     # The removals compress so well that their file size is no ground for broadcasting them.
     cut = rows.join(removals.hint("merge"), "document", "left")
-    cut = cut.withColumn("lines", F.split(text, "\n"))
     return cut.withColumns(results).select(*carried.restored, *results)
 
 
+def _without_lines(text: Column, removed: Column) -> Column:
+    def rejoined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # Were the lines a column, a filter on the result would split the text again for every line.
+    return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
+
+
 def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
     """The number, length and hash of each non-blank line, and the text's distinct ``keys``.
 

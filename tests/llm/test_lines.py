@@ -1,5 +1,7 @@
 """Line dedup and its patience diff."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,5 +95,13 @@ def test_odd_rows(spark, rng):
     assert set(rows_of(cut, "lines", "document")) == {("lines", "document")}
 
 
+def test_filtering_a_long_result_takes_linear_time(spark, rng):
+    copied, own = prose(rng, 20), "\n".join(prose(rng, 3) for _ in range(50_000))
+    cut = remove_common_blocks(documents(spark, [(1, copied), (2, f"{copied}\n{own}")]))
+    started = time.monotonic()
+    assert rows_of(cut.where("length(text) > 1000"), "text") == [(own,)]
+    assert time.monotonic() - started < 60
+
+
 def test_an_empty_table(spark):
     assert remove_common_blocks(documents(spark, [])).collect() == []
