@@ -46,6 +46,7 @@ _ENTRY = np.dtype([("feature", "u4"), ("count", "u4")])
 _LETTER = r"\p{L}"
 _CALIBRATION_SHARE = 5  # Every fifth sampled row.
 _MIN_CALIBRATION_ROWS = 20
+_SAMPLE_PARTS = 24  # A large task result takes several times its size in the JVMs that pass it on.
 
 
 @dataclass(frozen=True)
@@ -144,11 +145,11 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
         return max(allowed / len(languages), total.least_lot)
 
     shares = {total.lang: share(total) for total in totals}
-    counts, names = _sample(examples, shares, training.max_rows)
-    labels = np.asarray(pc.index_in(names, pa.array(languages)))
+    counts, drawn = _sample(examples, shares, training.max_rows)
+    labels = np.asarray(pc.index_in(drawn["lang"], pa.array(languages)))
 
     # Rows are held aside within each language, so that its first few always train the weights.
-    by_language = np.argsort(labels, kind="stable")
+    by_language = np.lexsort((drawn["draw"], labels))
     aside = ranges(1, np.bincount(labels)) % _CALIBRATION_SHARE == 0
     aside &= aside.sum() >= _MIN_CALIBRATION_ROWS
     fitting, calibrating = by_language[~aside], by_language[aside]
@@ -246,8 +247,8 @@ def _inverse_frequencies(examples: DataFrame, n_rows: int) -> np.ndarray:
     return (1 + np.log((1 + n_rows) / (1 + holders))).astype(np.float32)
 
 
-def _sample(examples: DataFrame, shares: dict[str, float], max_rows: int) -> tuple[Rows, pa.Array]:
-    """The n-gram counts and languages of about the given share of each language's texts."""
+def _sample(examples: DataFrame, shares: dict[str, float], max_rows: int) -> tuple[Rows, pa.Table]:
+    """The n-gram counts and ``draw, lang`` of about the given share of each language's texts."""
 
     def count(texts: pa.Array) -> pa.Array:
         counts = ngram_counts(texts)
@@ -258,13 +259,16 @@ def _sample(examples: DataFrame, shares: dict[str, float], max_rows: int) -> tup
         examples.withColumn("draw", F.col("lot") / share)
         .where("draw <= 1")
         .distinct()  # Copies are drawn together, and could fill the sample.
-        .select("draw", "lang", row_kernel(count, "binary")("text").alias("counts"))
-        .orderBy("draw")
+        .orderBy("draw", "lang")
         .limit(max_rows)
+        .repartition(_SAMPLE_PARTS, "lot")
+        .select("draw", "lang", row_kernel(count, "binary")("text").alias("counts"))
         .toArrow()
     )
-    entries, bounds = from_blobs(sample["counts"], _ENTRY)
-    return Rows(entries["feature"], entries["count"], bounds), sample["lang"]
+    entries = np.concatenate([from_blobs(part, _ENTRY)[0] for part in sample["counts"].chunks])
+    bounds = bounds_of(np.asarray(pc.binary_length(sample["counts"])) // _ENTRY.itemsize)
+    drawn = pa.table(sample.drop_columns("counts").to_pydict())  # A view would keep all parts.
+    return Rows(entries["feature"], entries["count"], bounds), drawn
 
 
 def _shuffled_batches(rows: np.ndarray, training: Training) -> Iterator[np.ndarray]:
