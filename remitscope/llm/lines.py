@@ -4,9 +4,10 @@ Documents that share a *rare* line overlap. Each such pair is aligned by patienc
 aligned blocks that are long enough are deleted from the later document.
 
 A frequent line says little about which documents overlap, and would make too many pairs. It is
-hashed together with the lines after it until they are long enough to be deleted, and a document is
-paired with just the first holder of that run. So every block that could be deleted leads to an
-earlier document that has it, however many copies there are, and the pairs grow only with the lines.
+hashed together with the lines after it, and with those before it, until they are long enough to be
+deleted. Such a *run* goes from every document but its first holder, without any alignment. Runs
+cover every block of frequent lines, so all that aligning every pair would delete goes, however many
+copies there are and in whatever order, and the work grows only with the lines.
 
 Pairs are aligned on 64-bit line hashes. The texts are shuffled once, to have their lines cut.
 """
@@ -31,7 +32,7 @@ from remitscope.sources.scratch import materialize
 
 _OUTLINE = (
     "struct<numbers array<int>, lengths array<int>, hashes array<bigint>, "
-    "keys array<struct<line bigint, run bigint>>>"
+    "keys array<struct<line bigint, is_new boolean, run bigint, start int, end int>>>"
 )
 
 
@@ -43,8 +44,9 @@ def remove_common_blocks(
     A block is a run of consecutive lines with at least ``min_block_bytes``, so short lines that
     agree by chance stay. Lines end at ``\\n`` and are compared without the white space around them.
     Blank lines are skipped in aligning, and go with a block that they are inside. Documents are
-    compared as they came, and a block that the diff leaves unaligned, having moved, stays. Adds, or
-    replaces, ``n_lines`` (before), ``n_removed`` and ``removed_lines`` (numbered from 0).
+    compared as they came. A block of lines with more than ``max_rare_holders`` holders goes even if
+    it has moved; one of rarer lines stays if no diff aligns it. Adds, or replaces, ``n_lines``
+    (before), ``n_removed`` and ``removed_lines`` (numbered from 0).
 
     Every row is returned, with its other columns. A null text stays null and has no lines. A row
     with a null id takes no part, and rows with one id are not compared with each other. Texts of
@@ -62,8 +64,15 @@ def remove_common_blocks(
         .select("document", "outline.*")
         .dropDuplicates(["document"])
     )
-    pairs = _overlapping_pairs(outlines, max_rare_holders)
-    removals = materialize(_aligned_lines(pairs, outlines, min_block_bytes), free_shuffles=True)
+    shared, is_rare = _shared_keys(outlines), F.col("holders") <= max_rare_holders
+    aligned = _aligned_lines(_overlapping_pairs(shared.where(is_rare)), outlines, min_block_bytes)
+    removals = materialize(
+        aligned.union(_repeated_runs(shared.where(~is_rare)))
+        .select("document", F.explode("removed").alias("number"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set("number")).alias("removed")),
+        free_shuffles=True,
+    )
 
     removed = F.col("removed")
     results = {
@@ -87,10 +96,10 @@ def _without_lines(text: Column, removed: Column) -> Column:
 
 
 def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
-    """The number, length and hash of each non-blank line, and the text's distinct ``keys``.
+    """The number, length and hash of each non-blank line, and a key for each of its runs.
 
-    A key has the hash of a line, and that of the shortest run with ``min_block_bytes`` that it
-    starts, which is null if the text ends too soon.
+    A key has the hash of the line, that of the run, which is null if the text ends too soon, and
+    the numbers of the run's outer lines. One key of each distinct line of a text ``is_new``.
     """
     split = [text.split(b"\n") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
     lines = [line.strip() for text in split for line in text]
@@ -100,42 +109,69 @@ def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
     lengths, bounds = lengths[filled], np.searchsorted(filled, all_bounds)
     text_of = owners(bounds)
     hashes = np.array([xxh3_64_intdigest(line) for line in lines if line], np.uint64)
-
-    totals = bounds_of(lengths)
-    run_ends = np.searchsorted(totals, totals[:-1] + max(min_block_bytes, 1))
-    packed = hashes.tobytes()
-    runs = [xxh3_64_intdigest(packed[8 * i : 8 * end]) for i, end in enumerate(run_ends.tolist())]
-    runs = np.where(run_ends <= bounds[text_of + 1], np.array(runs, np.uint64), 0)
-    firsts = np.sort(np.unique(scramble(scramble(text_of) + hashes) + runs, return_index=True)[1])
-    runs = pa.array(runs[firsts].view(np.int64), mask=runs[firsts] == 0)
-    keys = struct_of(line=hashes[firsts].view(np.int64), run=runs)
+    numbers = (filled - all_bounds[text_of]).astype(np.int32)
+
+    line_of, starts, ends = _runs(lengths, min_block_bytes)
+    holder = text_of[line_of]
+    fits = (starts >= bounds[holder]) & (ends <= bounds[holder + 1])
+    starts, ends = np.where(fits, starts, line_of), np.where(fits, ends, line_of + 1)
+    packed, spans = hashes.tobytes(), zip(starts.tolist(), ends.tolist())
+    runs = [xxh3_64_intdigest(packed[8 * start : 8 * end]) for start, end in spans]
+    is_new = np.zeros(len(line_of), bool)
+    is_new[np.unique(scramble(holder) + hashes[line_of], return_index=True)[1]] = True
+    keys = struct_of(
+        line=hashes[line_of].view(np.int64),
+        is_new=is_new,
+        run=pa.array(np.array(runs, np.uint64).view(np.int64), mask=~fits),
+        start=numbers[starts],
+        end=numbers[ends - 1],
+    )
     return struct_of(
-        numbers=to_lists((filled - all_bounds[text_of]).astype(np.int32), bounds),
+        numbers=to_lists(numbers, bounds),
         lengths=to_lists(lengths, bounds),
         hashes=to_lists(hashes.view(np.int64), bounds),
-        keys=to_lists(keys, np.searchsorted(firsts, bounds)),
+        keys=to_lists(keys, np.searchsorted(line_of, bounds)),
     )
 
 
-def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
-    """The distinct pairs ``document, earlier`` that are to be aligned."""
-    held = outlines.select("document", F.inline("keys"))
-    holders = held.groupBy("line").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(held.join(materialize(holders).hint("merge"), "line"))
+def _runs(lengths: np.ndarray, min_block_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line, start and end of every run, as places in ``lengths``, ordered by line.
 
-    rare = shared.where(F.col("holders") <= max_rare_holders)
-    by_rare_line = rare.join(rare.select("line", F.col("document").alias("earlier")), "line")
+    A line has the shortest run with ``min_block_bytes`` that it starts. Those miss a block's short
+    last lines and the blank ones between long lines, so it also has the shortest such run of two
+    or more lines that it ends.
+    """
+    places, totals, needed = np.arange(len(lengths)), bounds_of(lengths), max(min_block_bytes, 1)
+    ahead = np.searchsorted(totals, totals[:-1] + needed)
+    behind = np.minimum(np.searchsorted(totals, totals[1:] - needed, side="right"), places) - 1
+    starts, ends = np.column_stack([places, behind]), np.column_stack([ahead, places + 1])
+    return places.repeat(2), starts.ravel(), ends.ravel()
 
-    frequent = shared.where((F.col("holders") > max_rare_holders) & F.isnotnull("run"))
-    first_holders = frequent.groupBy("run").agg(F.min("document").alias("earlier"))
-    by_run = join_to_aggregate(frequent, first_holders, ["run"])
 
-    pairs = by_rare_line.select("document", "earlier").union(by_run.select("document", "earlier"))
+def _shared_keys(outlines: DataFrame) -> DataFrame:
+    """The keys of the lines that several documents have, with the number of those ``holders``."""
+    held = outlines.select("document", F.inline("keys"))
+    holders = held.where("is_new").groupBy("line").agg(F.count("*").alias("holders"))
+    return materialize(held.join(materialize(holders.where("holders > 1")).hint("merge"), "line"))
+
+
+def _overlapping_pairs(rare: DataFrame) -> DataFrame:
+    """The distinct pairs ``document, earlier`` that are to be aligned."""
+    held = rare.where("is_new").select("line", "document")
+    pairs = held.join(held.toDF("line", "earlier"), "line").select("document", "earlier")
     return pairs.where("earlier.id < document.id").distinct()
 
 
+def _repeated_runs(frequent: DataFrame) -> DataFrame:
+    """``document, removed``: the numbers of the lines of each run that an earlier document has."""
+    runs = frequent.where(F.isnotnull("run"))
+    first_holders = runs.groupBy("run").agg(F.min("document.id").alias("first_id"))
+    repeats = join_to_aggregate(runs, first_holders, ["run"]).where("first_id < document.id")
+    return repeats.select("document", F.sequence("start", "end").alias("removed"))
+
+
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
-    """``document, removed``: the numbers of the lines that any of its alignments deletes."""
+    """``document, removed``: the numbers of the lines that each pair's alignment deletes."""
 
     def align(batches):
         for batch in batches:
@@ -155,12 +191,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int)
     earlier = outlines.select(F.col("document").alias("earlier"), F.col("hashes").alias("old"))
     both = pairs.join(earlier, "earlier").join(outlines, "document").drop("earlier", "keys")
     schema = "document struct<id bigint, text_hash int>, removed array<int>"
-    return (
-        map_partitions(both, align, schema)
-        .select("document", F.explode("removed").alias("number"))
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed"))
-    )
+    return map_partitions(both, align, schema)
 
 
 def _lists(column: pa.Array) -> Iterator[list[int]]:

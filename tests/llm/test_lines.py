@@ -71,6 +71,31 @@ def test_a_block_goes_however_many_documents_have_it(spark, rng, copies):
     assert [text for _, text in found] == [f"{own[0]}\n{block}", *own[1:]]
 
 
+@pytest.mark.parametrize("holders", [9, 1_000])
+def test_frequent_blocks_go_in_whatever_order_their_first_holder_has_them(spark, rng, holders):
+    a, b = prose(rng, 60), prose(rng, 60)
+    own = [prose(rng, 12) for _ in range(holders - 1)]
+    texts = [f"{a}\n{b}", *[f"{text}\n{b}\n{a}" for text in own]]
+    cut = remove_common_blocks(documents(spark, enumerate(texts)))
+    first, *later = [text for _, text in sorted(rows_of(cut, "doc_id", "text"))]
+    assert sum(a in text or b in text for text in later) == 0
+    assert first == texts[0] and later == own
+
+
+def test_frequent_lines_lose_exactly_the_stretches_that_came_earlier(spark, rng):
+    pool = [letter * size for letter, size in zip("abcdefg", (3, 9, 20, 25, 49, 50, 80))]
+    docs = [rng.choices([*pool, ""], k=rng.randint(1, 12)) for _ in range(80)]
+    seen, expected = set(), []
+    for doc_id, lines in enumerate(docs):
+        filled = [number for number, line in enumerate(lines) if line]
+        spans = [range(i, j + 1) for i in filled for j in filled]
+        stretches = {span: tuple(lines[i] for i in span if lines[i]) for span in spans}
+        expected.append((doc_id, sorted({i for s in spans if stretches[s] in seen for i in s})))
+        seen.update(stretch for stretch in stretches.values() if len("".join(stretch)) >= 50)
+    cut = remove_common_blocks(documents(spark, enumerate(map("\n".join, docs))))
+    assert sorted(rows_of(cut, "doc_id", "removed_lines")) == expected
+
+
 def test_the_query_deletes_repeats_and_nothing_else(spark, sample_folder, sample_documents):
     found = rows_of(queries.line_dedup(spark, sample_folder), "doc_id", "text", "removed_lines")
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents}
