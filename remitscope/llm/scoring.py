@@ -12,6 +12,7 @@ learning of deep networks from decentralized data", 2017). A lost task is simply
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -33,18 +34,17 @@ SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "
 
 _N_SHARED_SYMBOLS = N_SYMBOLS // 4
 _SEGMENT = 4 * CONTEXT  # Batches mix segments of this length from all over a task's texts.
+_PART = 1024  # Parameters are shuffled in parts of this length.
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the network is trained. Subwords are always counted in all training texts.
+    """How the network is trained.
 
-    Gradient steps are taken on ``share`` of the training tokens, drawn as whole texts. A step costs
-    several times as much as scoring. A corpus whose share is less than ``min_tokens`` is read up to
-    ``max_epochs`` times instead.
+    An epoch takes gradient steps on every token of every training text. There is always one, and a
+    small corpus gets as many as reach ``min_tokens``, up to ``max_epochs``.
     """
 
-    share: float = 0.04
     min_tokens: int = 1_500_000
     max_epochs: int = 4
     cycles: int = 4
@@ -126,25 +126,35 @@ def train(texts: DataFrame, n_ids: int, training: Training) -> SubwordModel:
     """Train a model on a column of packed ``ids`` below ``n_ids``. Reruns agree."""
     counts = _id_counts(texts, n_ids)
     model, total = SubwordModel.untrained(counts, training.width), int(counts.sum())
-    wanted = max(training.share * total, min(training.min_tokens, training.max_epochs * total))
-    epochs_per_cycle = wanted / training.cycles / max(total, 1)
-    n_tasks = math.ceil(min(epochs_per_cycle, 1) * total / training.tokens_per_task) or 1
-
-    cycles = F.explode(F.sequence(F.lit(0), F.lit(training.cycles - 1)))
-    lessons = materialize(
-        texts.select("ids", F.xxhash64("ids").alias("lot"), cycles.alias("cycle"))
-        .withColumn("lot", F.shiftrightunsigned(F.xxhash64("lot", "cycle"), 1))
-        .where(F.col("lot") / 2.0**63 < epochs_per_cycle)
-        .distinct()  # Copies are drawn together, and could fill a task.
-        .withColumn("task", F.col("lot") % n_tasks)
-    )
+    epochs = max(min(math.ceil(training.min_tokens / max(total, 1)), training.max_epochs), 1)
+    n_tasks = math.ceil(min(epochs / training.cycles, 1) * total / training.tokens_per_task) or 1
+
+    lessons = materialize(_lessons(texts, epochs, training.cycles, n_tasks), free_shuffles=True)
     for cycle in range(training.cycles):
         slowed = replace(training, rate=training.rate * (1 - cycle / training.cycles))
-        lesson = lessons.where(F.col("cycle") == cycle)
-        model = _train_cycle(model, lesson, math.ceil(epochs_per_cycle), slowed)
+        model = _train_cycle(model, lessons.where(F.col("cycle") == cycle), slowed)
     return model
 
 
+def _lessons(texts: DataFrame, epochs: int, n_cycles: int, n_tasks: int) -> DataFrame:
+    """How many ``readings`` each ``task`` of each ``cycle`` gives a text: ``epochs`` for each copy.
+
+    A text's readings are dealt in turn to the cycles and their tasks, beginning where its hash
+    says. So copies cannot fill one task, and travel to each as a single row.
+    """
+    n_seats, turn = n_cycles * n_tasks, F.col("turn")
+    counted = texts.groupBy("ids").agg((F.count("*") * epochs).alias("total"))
+    turns = F.explode(F.sequence(F.lit(0), F.least("total", F.lit(n_seats)) - 1))
+    seat = (F.pmod("hash", F.lit(n_seats)) + turn) % n_seats
+    return counted.select("*", F.xxhash64("ids").alias("hash"), turns.alias("turn")).select(
+        "ids",
+        F.shiftrightunsigned(F.xxhash64("hash", turn), 1).alias("lot"),
+        (seat % n_cycles).alias("cycle"),
+        F.floor(seat / n_cycles).alias("task"),
+        F.ceil((F.col("total") - turn) / n_seats).alias("readings"),
+    )
+
+
 def _id_type(n_ids: int) -> np.dtype:
     return np.min_scalar_type(n_ids - 1)
 
@@ -161,38 +171,47 @@ def _id_counts(texts: DataFrame, n_ids: int) -> np.ndarray:
     return np.bincount(found["id"], found["count"], n_ids)
 
 
-def _train_cycle(
-    model: SubwordModel, lesson: DataFrame, epochs: int, training: Training
-) -> SubwordModel:
+def _train_cycle(model: SubwordModel, lesson: DataFrame, training: Training) -> SubwordModel:
     def learn(texts: pa.Table) -> pa.Table:
         texts = texts.sort_by("lot")
-        ids, bounds = from_blobs(texts["ids"], _id_type(len(model.symbols)))
+        read = texts["ids"].take(np.arange(len(texts)).repeat(texts["readings"]))
+        ids, bounds = from_blobs(read, _id_type(len(model.symbols)))
         stream = Stream.of(model.symbols.take(ids), bounds)
         random = np.random.default_rng(texts["lot"][0].as_py())
         network = Network(training.width, model.network.parameters.copy())
-        batches = _batches(stream, epochs, training.batch_tokens, random)
-        weight = network.train(batches, training.rate)
-        places = np.arange(len(network.parameters))
-        weights = np.full(len(places), float(weight))
-        return pa.table({"place": places, "value": network.parameters, "weight": weights})
-
-    learned = map_groups(lesson, ["task"], learn, "place bigint, value float, weight double")
-    mean = F.expr("float(sum(value * weight) / sum(weight))").alias("value")
-    averaged = learned.groupBy("place").agg(mean).toArrow().sort_by("place")
+        weight = network.train(_batches(stream, training.batch_tokens, random), training.rate)
+        size = len(network.parameters)
+        parts = to_blobs(network.parameters, np.append(np.arange(0, size, _PART), size))
+        weights = np.full(len(parts), float(weight))
+        return pa.table({"part": np.arange(len(parts)), "values": parts, "weight": weights})
+
+    learned = map_groups(lesson, ["task"], learn, "part bigint, values binary, weight double")
+    means = map_partitions(learned.repartition("part"), _means, "part bigint, values binary")
+    averaged = materialize(means, free_shuffles=True).toArrow().sort_by("part")
     if not len(averaged):
         return model
-    return replace(model, network=Network(training.width, np.array(averaged["value"])))
+    parameters = from_blobs(averaged["values"], np.float32)[0].copy()
+    return replace(model, network=Network(training.width, parameters))
+
+
+def _means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``part``, the mean of its packed ``values`` by their ``weight``."""
+    sums, weights = Counter(), Counter()
+    for batch in sliced(batches, "values"):
+        for part, values, weight in zip(*batch.to_pydict().values()):
+            sums[part] += weight * np.frombuffer(values, np.float32).astype(np.float64)
+            weights[part] += weight
+    for part, total in sums.items():
+        mean = (total / weights[part]).astype(np.float32)
+        yield pa.record_batch({"part": [part], "values": [mean.tobytes()]})
 
 
-def _batches(
-    stream: Stream, epochs: int, size: int, random: np.random.Generator
-) -> Iterator[Stream]:
+def _batches(stream: Stream, size: int, random: np.random.Generator) -> Iterator[Stream]:
     """The stream in shuffled segments. Attention does not reach back beyond a segment's start."""
     starts = np.arange(CONTEXT, len(stream.targets), _SEGMENT)
     n_batches = math.ceil(len(starts) * _SEGMENT / size)
-    for _ in range(epochs):
-        for chosen in np.array_split(random.permutation(starts), n_batches):
-            places = (chosen[:, None] + np.arange(_SEGMENT)).ravel()
-            places = np.append(np.arange(CONTEXT), places[places < len(stream.targets)])
-            batch = stream.take(places)
-            yield batch._replace(ages=np.minimum(batch.ages, (places - CONTEXT) % _SEGMENT))
+    for chosen in np.array_split(random.permutation(starts), n_batches):
+        places = (chosen[:, None] + np.arange(_SEGMENT)).ravel()
+        places = np.append(np.arange(CONTEXT), places[places < len(stream.targets)])
+        batch = stream.take(places)
+        yield batch._replace(ages=np.minimum(batch.ages, (places - CONTEXT) % _SEGMENT))

@@ -5,15 +5,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from remitscope.llm import queries
 from remitscope.llm.attention import CONTEXT, GROUP_SIZE, N_SYMBOLS, Network, Stream
-from remitscope.llm.scoring import SubwordModel, Training, score_documents
+from remitscope.llm.scoring import SubwordModel, Training, score_documents, train
 from remitscope.llm.unigrams import UnigramModel
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import documents, prose, with_clashes, words_of
+from tests.llm.corpora import documents, prose, table, with_clashes, words_of
 
 BASE_COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
@@ -30,6 +31,10 @@ def base_scores(rows, is_training):
         yield doc_id, len(seen), sum(map(bool, seen)), total, score
 
 
+def packed(ids):
+    return np.array(ids, np.uint16).tobytes()
+
+
 @pytest.fixture
 def network():
     """A network with random parameters in double precision."""
@@ -104,6 +109,26 @@ def test_attention_learns_from_further_back_than_the_last_word(spark, rng):
     assert again == pytest.approx(scores, rel=1e-3)
 
 
+@pytest.mark.parametrize("min_tokens", [100, 12_000])
+def test_every_training_text_reaches_a_gradient_step(spark, min_tokens):
+    # Each text has an id of its own, whose embedding only a step on that text can move.
+    texts = table(spark, [(packed([i] * 20),) for i in range(500)], ids=pa.binary())
+    training = Training(min_tokens=min_tokens, tokens_per_task=1_000)
+    model = train(texts, 500, training)
+    untrained = SubwordModel.untrained(np.full(500, 20.0), training.width)
+    moves = np.abs(model.network.layers.embedding - untrained.network.layers.embedding)
+    assert np.count_nonzero(moves[model.symbols].max(axis=1) > 1e-6) == 500
+
+
+def test_copies_are_learned_from_each_time(spark):
+    # All four ids are equally frequent, so only the network can tell what follows which.
+    usual, unusual = [packed([1, 2] * 20), packed([3, 4] * 20)], [packed([1, 4, 3, 2] * 20)]
+    texts = table(spark, [(ids,) for ids in usual * 500 + unusual], ids=pa.binary())
+    model = train(texts, 500, Training(tokens_per_task=20_000, batch_tokens=512))
+    likely, unlikely = model.log10_probabilities(pa.array([packed([1, 2]), packed([1, 4])]))
+    assert likely.as_py() > unlikely.as_py() + 1
+
+
 def test_words_without_a_slot_are_counted_by_the_join(spark, rng):
     rows = [(i, prose(rng, 50, "abÉé")) for i in range(60)]
     docs = documents(spark, rows)
