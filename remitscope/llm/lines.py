@@ -7,7 +7,8 @@ A frequent line says little about which documents overlap, and would make too ma
 hashed together with the lines after it, and with those before it, until they are long enough to be
 deleted. Such a *run* goes from every document but its first holder, without any alignment. Runs
 cover every block of frequent lines, so all that aligning every pair would delete goes, however many
-copies there are and in whatever order, and the work grows only with the lines.
+copies there are and in whatever order, and the work grows only with the lines. A frequent line of
+several words is boilerplate rather than chance, and is a run by itself however short it is.
 
 Pairs are aligned on 64-bit line hashes. The texts are shuffled once, to have their lines cut.
 """
@@ -37,7 +38,10 @@ _OUTLINE = (
 
 
 def remove_common_blocks(
-    docs: DataFrame, min_block_bytes: int = 50, max_rare_holders: int = 8
+    docs: DataFrame,
+    min_block_bytes: int = 50,
+    max_rare_holders: int = 8,
+    min_boilerplate_words: int = 3,
 ) -> DataFrame:
     """Delete from ``text`` the blocks that align with a document of smaller ``doc_id``.
 
@@ -45,8 +49,9 @@ def remove_common_blocks(
     agree by chance stay. Lines end at ``\\n`` and are compared without the white space around them.
     Blank lines are skipped in aligning, and go with a block that they are inside. Documents are
     compared as they came. A block of lines with more than ``max_rare_holders`` holders goes even if
-    it has moved; one of rarer lines stays if no diff aligns it. Adds, or replaces, ``n_lines``
-    (before), ``n_removed`` and ``removed_lines`` (numbered from 0).
+    it has moved; one of rarer lines stays if no diff aligns it. A line with that many holders and
+    at least ``min_boilerplate_words`` goes from all but the first, whatever its length. Adds, or
+    replaces, ``n_lines`` (before), ``n_removed`` and ``removed_lines`` (numbered from 0).
 
     Every row is returned, with its other columns. A null text stays null and has no lines. A row
     with a null id takes no part, and rows with one id are not compared with each other. Texts of
@@ -57,7 +62,9 @@ def remove_common_blocks(
     key = F.struct(F.col("doc_id").cast("bigint").alias("id"), F.hash("text").alias("text_hash"))
     rows = docs.select(key.alias("document"), F.col("text").alias("whole"), *carried.hidden)
 
-    outline = row_kernel(lambda texts: _outlines(texts, min_block_bytes), _OUTLINE)(text)
+    outline = row_kernel(
+        lambda texts: _outlines(texts, min_block_bytes, min_boilerplate_words), _OUTLINE
+    )(text)
     outlines = materialize(
         rows.where(F.isnotnull("document.id"))
         .select("document", outline.alias("outline"))
@@ -95,7 +102,7 @@ def _without_lines(text: Column, removed: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
 
 
-def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
+def _outlines(texts: pa.Array, min_block_bytes: int, min_words: int) -> pa.StructArray:
     """The number, length and hash of each non-blank line, and a key for each of its runs.
 
     A key has the hash of the line, that of the run, which is null if the text ends too soon, and
@@ -111,7 +118,9 @@ def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
     hashes = np.array([xxh3_64_intdigest(line) for line in lines if line], np.uint64)
     numbers = (filled - all_bounds[text_of]).astype(np.int32)
 
-    line_of, starts, ends = _runs(lengths, min_block_bytes)
+    short, is_phrase = np.flatnonzero(lengths < min_block_bytes), np.zeros(len(lengths), bool)
+    is_phrase[short] = [len(lines[i].split()) >= min_words for i in filled[short].tolist()]
+    line_of, starts, ends = _runs(lengths, is_phrase, min_block_bytes)
     holder = text_of[line_of]
     fits = (starts >= bounds[holder]) & (ends <= bounds[holder + 1])
     starts, ends = np.where(fits, starts, line_of), np.where(fits, ends, line_of + 1)
@@ -134,18 +143,22 @@ def _outlines(texts: pa.Array, min_block_bytes: int) -> pa.StructArray:
     )
 
 
-def _runs(lengths: np.ndarray, min_block_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(
+    lengths: np.ndarray, is_phrase: np.ndarray, min_block_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The line, start and end of every run, as places in ``lengths``, ordered by line.
 
     A line has the shortest run with ``min_block_bytes`` that it starts. Those miss a block's short
     last lines and the blank ones between long lines, so it also has the shortest such run of two
-    or more lines that it ends.
+    or more lines that it ends. A short line that ``is_phrase`` has a third run, itself alone.
     """
     places, totals, needed = np.arange(len(lengths)), bounds_of(lengths), max(min_block_bytes, 1)
     ahead = np.searchsorted(totals, totals[:-1] + needed)
     behind = np.minimum(np.searchsorted(totals, totals[1:] - needed, side="right"), places) - 1
-    starts, ends = np.column_stack([places, behind]), np.column_stack([ahead, places + 1])
-    return places.repeat(2), starts.ravel(), ends.ravel()
+    starts = np.column_stack([places, behind, places])
+    ends = np.column_stack([ahead, places + 1, places + 1])
+    wanted = np.column_stack([np.ones((len(places), 2), bool), is_phrase])
+    return np.nonzero(wanted)[0], starts[wanted], ends[wanted]
 
 
 def _shared_keys(outlines: DataFrame) -> DataFrame:

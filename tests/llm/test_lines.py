@@ -96,6 +96,19 @@ def test_frequent_lines_lose_exactly_the_stretches_that_came_earlier(spark, rng)
     assert sorted(rows_of(cut, "doc_id", "removed_lines")) == expected
 
 
+@pytest.mark.parametrize("holders", [9, 60])
+def test_short_boilerplate_goes_and_short_chance_lines_stay(spark, rng, holders):
+    # The licence line and the answers are made up for the test.
+    notice = "Released under the MIT License."
+    kept = [["Yes.", prose(rng, 12), prose(rng, 12)] for _ in range(holders)]
+    for lines in kept[:2]:
+        lines.append("I think so too.")
+    texts = ["\n".join([*lines[:2], notice, *lines[2:]]) for lines in kept]
+    cut = remove_common_blocks(documents(spark, enumerate(texts)))
+    found = [text for _, text in sorted(rows_of(cut, "doc_id", "text"))]
+    assert found == [texts[0], *map("\n".join, kept[1:])]
+
+
 def test_the_query_deletes_repeats_and_nothing_else(spark, sample_folder, sample_documents):
     found = rows_of(queries.line_dedup(spark, sample_folder), "doc_id", "text", "removed_lines")
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents}
