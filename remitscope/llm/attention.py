@@ -2,7 +2,8 @@
 
 It has one attention head with a learned bias for each distance, one feed-forward layer, and a
 softmax in two levels: first over groups of symbols, then within the right group (Goodman, "Classes
-for fast maximum entropy training", 2001).
+for fast maximum entropy training", 2001). There are about as many groups as symbols in each, so the
+cost of a symbol grows with the square root of their number.
 
 Texts run through it end to end as one stream. The stream is cut into windows that overlap by half.
 The second half of each is scored, all windows in one batched product, so every symbol is scored
@@ -23,10 +24,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from remitscope.llm.arrays import bounds_of, ranges
 
 CONTEXT = 16
-GROUP_SIZE = 32
-N_SYMBOLS = GROUP_SIZE**2
 
-_START = N_SYMBOLS
+_START = -1  # The last embedding, after those of the symbols.
 _SCORED_AT_ONCE = 4096
 _MAX_LOGIT = 30.0  # Bounding logits is cheaper than subtracting each row's greatest.
 # How far each place in a window lies before each place in its second half.
@@ -57,40 +56,47 @@ class Stream(NamedTuple):
 class Network:
     """The layers, as views of one flat vector of ``parameters`` that can be averaged."""
 
-    def __init__(self, width: int, parameters: np.ndarray | None = None):
+    def __init__(self, width: int, n_symbols: int, parameters: np.ndarray | None = None):
+        group_size = math.ceil(math.sqrt(n_symbols))
+        n_groups = math.ceil(n_symbols / group_size)
         shapes = {
-            "embedding": (N_SYMBOLS + 1, width),
+            "embedding": (n_symbols + 1, width),
             "query": (width, width),
             "key": (width, width),
             "value": (width, width),
             "distance_bias": (CONTEXT,),
             "expand": (width, 2 * width),
             "contract": (2 * width, width),
-            "group_weights": (width, GROUP_SIZE),
-            "group_bias": (GROUP_SIZE,),
-            "member_weights": (GROUP_SIZE, width, GROUP_SIZE),
-            "member_bias": (GROUP_SIZE, GROUP_SIZE),
+            "group_weights": (width, n_groups),
+            "group_bias": (n_groups,),
+            "member_weights": (n_groups, width, group_size),
+            "member_bias": (n_groups, group_size),
         }
         bounds = bounds_of(np.array([math.prod(shape) for shape in shapes.values()]))
-        self.width = width
+        self.width, self.n_symbols, self.group_size = width, n_symbols, group_size
         self.parameters = np.zeros(bounds[-1], np.float32) if parameters is None else parameters
         parts = zip(shapes, np.split(self.parameters, bounds[1:-1]))
         self.layers = SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in parts})
 
     def __reduce__(self):
-        return Network, (self.width, self.parameters)
+        return Network, (self.width, self.n_symbols, self.parameters)
+
+    def with_parameters(self, parameters: np.ndarray) -> Network:
+        """A network of the same shape."""
+        return Network(self.width, self.n_symbols, parameters)
 
     @classmethod
     def untrained(cls, width: int, frequencies: np.ndarray, seed: int = 0) -> Network:
         """A network that predicts about the given frequencies, whatever the context."""
-        network, random = cls(width), np.random.default_rng(seed)
+        network, random = cls(width, len(frequencies)), np.random.default_rng(seed)
         layers, scale = network.layers, width**-0.5
         spreads = {"embedding": 0.5, "expand": scale, "group_weights": 0.01, "member_weights": 0.01}
         spreads |= dict.fromkeys(("query", "key", "value", "contract"), scale / 2)
         for name, spread in spreads.items():
             weights = getattr(layers, name)
             weights[:] = random.normal(0, spread, weights.shape)
-        by_group = frequencies.reshape(GROUP_SIZE, GROUP_SIZE) / frequencies.sum() + 1e-9
+        padded = np.pad(frequencies, (0, -len(frequencies) % network.group_size))
+        by_group = padded.reshape(-1, network.group_size) / frequencies.sum() + 1e-9
         layers.group_bias[:] = np.log(by_group.sum(axis=1))
         layers.member_bias[:] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
         layers.distance_bias[:] = -np.abs(np.arange(CONTEXT) - 1) / 4
@@ -121,7 +127,7 @@ class Network:
     def gradient(self, stream: Stream) -> np.ndarray:
         """The gradient of the mean negative log probability, as a flat vector."""
         seen, layers = self._forward(stream), self.layers
-        result = Network(self.width, np.zeros_like(self.parameters))
+        result = self.with_parameters(np.zeros_like(self.parameters))
         grad = result.layers
 
         d_group, d_member = seen.group.errors(), seen.member.errors()
@@ -178,14 +184,16 @@ class Network:
         output = seen.expanded @ layers.contract
         output += seen.hidden
 
-        groups, members = np.divmod(stream.targets[CONTEXT:], GROUP_SIZE)
-        seen.order = np.argsort(groups.astype(np.uint8), kind="stable")
+        groups, members = np.divmod(stream.targets[CONTEXT:], self.group_size)
+        seen.order = np.argsort(groups.astype(np.min_scalar_type(self.group_size)), kind="stable")
         seen.output, groups = output.take(seen.order, axis=0), groups[seen.order]
         ends = enumerate(pairwise(bounds_of(np.bincount(groups)).tolist()))
         seen.group_rows = [(group, slice(i, j)) for group, (i, j) in ends if i < j]
         member_logits = layers.member_bias.take(groups, axis=0)
         for group, rows in seen.group_rows:
             member_logits[rows] += seen.output[rows] @ layers.member_weights[group]
+        last_group, n_members = divmod(self.n_symbols, self.group_size)
+        member_logits[np.searchsorted(groups, last_group) :, n_members:] = -np.inf  # Vacant places.
         seen.group = _Choice(seen.output @ layers.group_weights + layers.group_bias, groups)
         seen.member = _Choice(member_logits, members[seen.order])
 

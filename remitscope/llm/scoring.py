@@ -1,8 +1,8 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
-Texts are tokenized once into subword ids, with an end id after each. The frequent ids are symbols
-of their own to the network in :mod:`remitscope.llm.attention`. The rare ones share symbols, and
-divide a symbol's probability by their counts, so the model is a distribution over all ids.
+Texts are tokenized once into subword ids, with an end id after each. Every id that occurs in the
+training texts is a symbol of its own to the network in :mod:`remitscope.llm.attention`. The others,
+of which nothing can be learned, share one, so the model is a distribution over all ids.
 
 Training is data-parallel: in each *cycle*, tasks start from the same parameters and learn from
 different texts, and Spark averages what they arrive at (McMahan et al., "Communication-efficient
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from remitscope.llm.arrays import bounds_of, from_blobs, list_sums, to_blobs
-from remitscope.llm.attention import CONTEXT, N_SYMBOLS, Network, Stream
+from remitscope.llm.attention import CONTEXT, Network, Stream
 from remitscope.llm.carried import Carried
 from remitscope.llm.subwords import encoder_for, share_tokenizer
 from remitscope.llm.tasks import map_groups, map_partitions, row_kernel, sliced
@@ -32,7 +32,6 @@ from remitscope.sources.scratch import materialize
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
 
-_N_SHARED_SYMBOLS = N_SYMBOLS // 4
 _SEGMENT = 4 * CONTEXT  # Batches mix segments of this length from all over a task's texts.
 _PART = 1024  # Parameters are shuffled in parts of this length.
 
@@ -66,10 +65,9 @@ class SubwordModel:
     def untrained(cls, counts: np.ndarray, width: int) -> SubwordModel:
         """The model that predicts about the smoothed ``counts``, whatever the context."""
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        n_own = N_SYMBOLS - _N_SHARED_SYMBOLS
-        symbols = np.where(ranks < n_own, ranks, n_own + ranks % _N_SHARED_SYMBOLS).astype(np.int16)
+        symbols = np.minimum(ranks, np.count_nonzero(counts)).astype(np.int32)
         smoothed = counts + 0.01
-        totals = np.bincount(symbols, smoothed, N_SYMBOLS)
+        totals = np.bincount(symbols, smoothed)
         return cls(Network.untrained(width, totals), symbols, np.log(smoothed / totals[symbols]))
 
     def log10_probabilities(self, texts: pa.Array) -> pa.Array:
@@ -178,7 +176,7 @@ def _train_cycle(model: SubwordModel, lesson: DataFrame, training: Training) ->
         ids, bounds = from_blobs(read, _id_type(len(model.symbols)))
         stream = Stream.of(model.symbols.take(ids), bounds)
         random = np.random.default_rng(texts["lot"][0].as_py())
-        network = Network(training.width, model.network.parameters.copy())
+        network = model.network.with_parameters(model.network.parameters.copy())
         weight = network.train(_batches(stream, training.batch_tokens, random), training.rate)
         size = len(network.parameters)
         parts = to_blobs(network.parameters, np.append(np.arange(0, size, _PART), size))
@@ -191,7 +189,7 @@ def _train_cycle(model: SubwordModel, lesson: DataFrame, training: Training) ->
     if not len(averaged):
         return model
     parameters = from_blobs(averaged["values"], np.float32)[0].copy()
-    return replace(model, network=Network(training.width, parameters))
+    return replace(model, network=model.network.with_parameters(parameters))
 
 
 def _means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitscope.llm import queries
-from remitscope.llm.attention import CONTEXT, GROUP_SIZE, N_SYMBOLS, Network, Stream
+from remitscope.llm.attention import CONTEXT, Network, Stream
 from remitscope.llm.scoring import SubwordModel, Training, score_documents, train
 from remitscope.llm.unigrams import UnigramModel
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, table, with_clashes, words_of
 
 BASE_COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
+GROUP_SIZE = 32
+N_SYMBOLS = GROUP_SIZE**2
 
 
 def base_scores(rows, is_training):
@@ -35,11 +37,15 @@ def packed(ids):
     return np.array(ids, np.uint16).tobytes()
 
 
+def random_network(n_symbols):
+    """A network with random parameters in double precision."""
+    size = len(Network(8, n_symbols).parameters)
+    return Network(8, n_symbols, np.random.default_rng(0).normal(0, 0.4, size))
+
+
 @pytest.fixture
 def network():
-    """A network with random parameters in double precision."""
-    size = len(Network(8).parameters)
-    return Network(8, np.random.default_rng(0).normal(0, 0.4, size))
+    return random_network(N_SYMBOLS)
 
 
 def plain_log_probability(network, text, place):
@@ -65,7 +71,7 @@ def test_windows_score_each_symbol_once_from_its_own_past(network, rng):
 
 def test_the_gradient_agrees_with_finite_differences(network, rng):
     symbols, bounds = np.array(rng.choices(range(100), k=64)), np.array([0, 5, 50, 64])
-    gradient = Network(8, network.gradient(Stream.of(symbols, bounds))).layers
+    gradient = network.with_parameters(network.gradient(Stream.of(symbols, bounds))).layers
     for name, weights in vars(network.layers).items():
         nudge, losses = np.random.default_rng(1).normal(0, 1e-6, weights.shape), []
         for step in (nudge, -2 * nudge):
@@ -76,13 +82,29 @@ def test_the_gradient_agrees_with_finite_differences(network, rng):
         assert losses[0] - losses[1] == pytest.approx(slope, rel=1e-4), name
 
 
-def test_the_probabilities_of_all_ids_sum_to_one(network):
+def test_the_probabilities_of_all_ids_sum_to_one():
     model = SubwordModel.untrained(np.arange(3_000.0) % 50, width=8)
+    network = random_network(model.network.n_symbols)
     texts = np.column_stack([np.full(3_000, 7), model.symbols]).ravel()
     logs = network.log_probabilities(texts, np.arange(0, 6_001, 2))[1::2] + model.log_shares
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("n_used", [0, 1, 2_000, 49_000])
+def test_every_id_in_use_has_a_symbol_of_its_own(n_used):
+    model = SubwordModel.untrained((np.arange(49_152) < n_used) * 3.0, width=8)
+    assert len(set(model.symbols[:n_used]) - set(model.symbols[n_used:])) == n_used
+
+
+def test_context_tells_rare_ids_apart():
+    model = SubwordModel.untrained(np.ones(2_000), width=8)
+    right, wrong = [[1, 1_743], [2, 1_999]], [[1, 1_999], [2, 1_743]]
+    stream = Stream.of(model.symbols[np.ravel(right * 8)], np.arange(0, 33, 2))
+    model.network.train([stream] * 200, rate=0.02)
+    scores = model.log10_probabilities(pa.array(map(packed, right + wrong))).to_pylist()
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+
 def test_the_query_counts_exactly_and_learns(spark, sample_folder, sample_documents):
     scored = queries.lm_scoring(spark, sample_folder).toPandas()
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_documents]
