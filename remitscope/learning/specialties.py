@@ -1,20 +1,33 @@
 """Inferring a provider's specialty from the procedures they bill, by naive Bayes.
 
-The model is a sparse table of counts, and scoring is a join and an aggregate. So it holds every
-specialty and every procedure, however many there are, and never leaves the cluster.
+The model is a sparse table of counts. So it holds every specialty and every procedure, however many
+there are, and never leaves the cluster.
+
+Common procedures are billed in every specialty, so there are about as many scores as doctors times
+specialties. None of them is shuffled: doctors are dealt into tiles of bounded size, each tile is
+joined to the counts of the procedures that it bills, and only each doctor's best leaves the task.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.text import normalized
 from remitscope.learning.features import add_held_out
 from remitscope.operators.joins import many_to_many_join
-from remitscope.sources.scratch import materialize, materialize_and_measure
+from remitscope.session import expose_package
+from remitscope.sources.scratch import materialize, materialize_and_measure, measure
 
 _SMOOTHING = 0.05
+_BILLINGS_PER_TILE = 1_000_000
+_TERMS_SUMMED_AT_ONCE = 1 << 16
 
 
 def infer_specialty(claims: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -23,27 +36,29 @@ def infer_specialty(claims: DataFrame, doctors: DataFrame) -> DataFrame:
     The choice is among the specialties that bill any of the doctor's procedures, with ties to the
     least name. If there is none, it is the commonest specialty.
     """
-    specialty = F.nullif(normalized("specialty"), F.lit(""))
-    stated = doctors.select("doctor_id", specialty.alias("stated"))
-    billed = claims.select("doctor_id", "procedure_id").dropna().distinct()
-    billed = materialize(add_held_out(billed.join(stated, "doctor_id"), "doctor_id"))
-    training = billed.where("NOT held_out AND stated IS NOT NULL")
-    training = training.withColumnRenamed("stated", "specialty")
+    specialty = F.nullif(normalized("specialty"), F.lit("")).alias("specialty")
+    # A struct keeps a null specialty in the set.
+    stated = doctors.groupBy("doctor_id").agg(
+        F.collect_set(F.struct(specialty))["specialty"].alias("stated")
+    )
+    billed = claims.select("doctor_id", "procedure_id").dropna().groupBy("doctor_id")
+    billed = billed.agg(F.collect_set("procedure_id").alias("procedures"))
+    billed = add_held_out(billed.join(stated, "doctor_id"), "doctor_id")
+    billed = materialize(billed, free_shuffles=True)
+    training = billed.withColumn("specialty", F.explode("stated"))
+    training = training.where("NOT held_out AND specialty IS NOT NULL")
     specialties = materialize(
         training.groupBy("specialty").agg(
-            F.count_distinct("doctor_id").alias("doctors"), F.count("*").alias("billings")
+            F.count("*").alias("doctors"), F.sum(F.size("procedures")).alias("billings")
         )
     )
 
-    likeliest = _scores(billed, training, specialties).groupBy("doctor_id")
-    likeliest = likeliest.agg(F.min(F.struct(-F.col("score"), "specialty")).alias("best"))
     commonest = specialties.agg(F.min(F.struct(-F.col("doctors"), "specialty"))["specialty"])
-    return (
-        billed.select("doctor_id", "held_out", F.col("stated").alias("specialty"))
-        .distinct()
-        .join(likeliest, "doctor_id", "left")
-        .withColumn("predicted_specialty", F.coalesce("best.specialty", commonest.scalar()))
-        .drop("best")
+    return _add_likeliest(billed, training, specialties).select(
+        "doctor_id",
+        "held_out",
+        F.explode("stated").alias("specialty"),
+        F.coalesce("likeliest", commonest.scalar()).alias("predicted_specialty"),
     )
 
 
@@ -54,26 +69,104 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _scores(billed: DataFrame, training: DataFrame, specialties: DataFrame) -> DataFrame:
-    """``doctor_id, specialty, score``: the log of the posterior, up to a constant per doctor.
-
-    It is the score of a specialty that bills none of the doctor's procedures, plus the evidence of
-    those that it does bill. Procedures that no training doctor bills count for nothing.
-    """
+def _add_likeliest(billed: DataFrame, training: DataFrame, specialties: DataFrame) -> DataFrame:
+    """Replace ``procedures`` by the ``likeliest`` specialty; null if none bills any of them."""
+    spark = billed.sparkSession
+    procedure = F.explode("procedures").alias("procedure_id")
     counts, size = materialize_and_measure(
-        training.groupBy("procedure_id", "specialty").count(),
+        training.select(procedure, "specialty").groupBy("procedure_id", "specialty").count(),
         rows=F.count("*"),
         procedures=F.count_distinct("procedure_id"),
     )
-    billed = billed.select("doctor_id", "procedure_id")
-    evidence = (
-        many_to_many_join(billed, counts, ["procedure_id"], size["rows"])
-        .groupBy("doctor_id", "specialty")
-        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
-    )
-    known = billed.join(counts, "procedure_id", "left_semi").groupBy("doctor_id").count()
     unbilled = F.log(_SMOOTHING / (F.col("billings") + _SMOOTHING * size["procedures"]))
-    score = F.log("doctors") + F.col("count") * unbilled + F.col("evidence")
-    scored = evidence.join(specialties, "specialty").join(known, "doctor_id")
-    # Rounding keeps the order in which evidence was summed from deciding ties.
-    return scored.select("doctor_id", "specialty", (F.rint(score * 1e9) / 1e9).alias("score"))
+    terms = counts.join(specialties, "specialty").select(
+        "procedure_id",
+        "specialty",
+        F.log("doctors").alias("prior"),
+        unbilled.alias("unbilled"),
+        F.log1p(F.col("count") / _SMOOTHING).alias("evidence"),
+    )
+
+    billings = measure(billed, billings=F.zeroifnull(F.sum(F.size("procedures"))))["billings"]
+    n_tiles = max(math.ceil(billings / _BILLINGS_PER_TILE), spark.sparkContext.defaultParallelism)
+    tile = F.pmod(F.xxhash64("doctor_id"), F.lit(n_tiles))
+    wanted = billed.select(tile.alias("for_tile"), procedure).distinct()
+    models = many_to_many_join(wanted, terms, ["procedure_id"], size["rows"] * len(terms.columns))
+    tiles = billed.withColumn("tile", tile)
+
+    # A stated partition count keeps tiles that are small but costly from being coalesced.
+    tasks = max(n_tiles, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    scored = billed.drop("procedures").withColumn("likeliest", F.lit(None).cast("string"))
+    expose_package(spark)
+    return (
+        tiles.repartition(tasks, "tile")
+        .groupBy("tile")
+        .cogroup(models.repartition(tasks, "for_tile").groupBy("for_tile"))
+        .applyInArrow(lambda doctors, model: _predict_tile(doctors, model), scored.schema)
+    )
+
+
+def _predict_tile(doctors: pa.Table, model: pa.Table) -> pa.Table:
+    """Give each doctor the specialty whose log posterior is greatest.
+
+    That is the score of a specialty that bills none of the doctor's procedures, plus the evidence
+    of those that it does bill. Procedures that no training doctor bills count for nothing.
+    """
+    model = model.sort_by("procedure_id")
+    classes = model.group_by(["specialty", "prior", "unbilled"]).aggregate([]).sort_by("specialty")
+    prior, unbilled = classes["prior"].to_numpy(), classes["unbilled"].to_numpy()
+    term_class = pc.index_in(model["specialty"], classes["specialty"]).to_numpy()
+    term_evidence = model["evidence"].to_numpy()
+    procedures, first_term, n_terms = np.unique(
+        model["procedure_id"].to_numpy(), return_index=True, return_counts=True
+    )
+
+    billed = pc.index_in(pc.list_flatten(doctors["procedures"]), pa.array(procedures))
+    biller = pc.list_parent_indices(doctors["procedures"]).filter(billed.is_valid()).to_numpy()
+    billed = billed.drop_null().to_numpy()
+    n_known = np.bincount(biller)
+
+    best = np.full(len(doctors), -1)
+    for rows in _whole_doctors(biller, n_terms[billed]):
+        first, lengths = biller[rows.start], n_terms[billed[rows]]
+        terms = np.repeat(first_term[billed[rows]] - (np.cumsum(lengths) - lengths), lengths)
+        terms += np.arange(len(terms))
+        cells = np.repeat((biller[rows] - first) * len(classes), lengths) + term_class.take(terms)
+        cells, evidence = _sums(cells, term_evidence.take(terms))
+        doctor, choice = np.divmod(cells, len(classes))
+        doctor += first
+        # Rounding keeps the order in which evidence was summed from deciding ties.
+        scores = np.rint((prior[choice] + n_known[doctor] * unbilled[choice] + evidence) * 1e9)
+        winners = _first_greatest(scores, _run_starts(doctor))
+        best[doctor[winners]] = choice[winners]
+    likeliest = classes["specialty"].take(pa.array(best, mask=best < 0))
+    return doctors.drop_columns(["procedures", "tile"]).append_column("likeliest", likeliest)
+
+
+def _whole_doctors(biller: np.ndarray, n_terms: np.ndarray) -> list[slice]:
+    """Cut billings into stretches with a bounded number of terms; no doctor is split."""
+    starts = _run_starts(biller)
+    stretches = (np.cumsum(n_terms) - n_terms)[starts] // _TERMS_SUMMED_AT_ONCE
+    return [slice(*ends) for ends in pairwise([*starts[_run_starts(stretches)], len(biller)])]
+
+
+def _sums(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``cells`` in order, and the sum of each one's positive ``values``."""
+    if cells.max() < 8 * len(cells):  # Dense enough to spare the sort.
+        sums = np.bincount(cells, values)
+        filled = np.flatnonzero(sums > 0)
+        return filled, sums[filled]
+    filled, which = np.unique(cells, return_inverse=True)
+    return filled, np.bincount(which, values)
+
+
+def _first_greatest(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of the runs that begin at ``starts``, the index of its first greatest value."""
+    greatest = np.maximum.reduceat(values, starts).repeat(np.diff(starts, append=len(values)))
+    hits = np.flatnonzero(values == greatest)
+    return hits[np.searchsorted(hits, starts)]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values begins."""
+    return np.flatnonzero(np.diff(values, prepend=-1))

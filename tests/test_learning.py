@@ -1,6 +1,8 @@
 """The models are good on held-out rows, report how good, and learn nothing from those rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +94,58 @@ def test_a_model_too_large_to_broadcast_predicts_the_same(spark, monkeypatch):
     assert rows_of(specialties.accuracy(specialties.infer_specialty(fact, doctors))) == [(300, 1)]
 
 
+def shuffled_rows(plan):
+    """The rows that the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_procedure_of_all_specialties_shuffles_no_row_per_doctor_and_specialty(spark):
+    doctors = spark.range(20_000).selectExpr("id AS doctor_id", "string(id div 200) AS specialty")
+    fact = doctors.selectExpr("doctor_id", "explode(array(-1, doctor_id div 200)) AS procedure_id")
+    predictions = specialties.infer_specialty(fact, doctors)
+    assert sum(row.specialty == row.predicted_specialty for row in predictions.collect()) == 20_000
+    assert 0 < shuffled_rows(predictions._jdf.queryExecution().executedPlan()) < 5 * 20_000
+
+
+@pytest.mark.parametrize("n_specialties, n_procedures", [(40, 60), (1_500, 9_000)])
+def test_specialties_are_those_of_plain_naive_bayes(spark, n_specialties, n_procedures):
+    doctors = spark.range(3_000).selectExpr(
+        "id % 2990 AS doctor_id", f"string(nullif(pmod(hash(id), {n_specialties}), 0)) AS specialty"
+    )
+    fact = spark.range(24_000).selectExpr(
+        "pmod(xxhash64(id), 3100) AS doctor_id", f"pmod(hash(id), {n_procedures}) AS procedure_id"
+    )
+    bills, billers = {}, {}
+    for doctor, procedure in rows_of(fact):
+        bills.setdefault(doctor, set()).add(procedure)
+    stated = {(doctor, name) for doctor, name in rows_of(doctors) if doctor in bills}
+    training = [(doctor, name) for doctor, name in stated if doctor % 5 and name]
+    members, billings = Counter(name for _, name in training), Counter()
+    for doctor, name in training:
+        billings[name] += len(bills[doctor])
+        for procedure in bills[doctor]:
+            billers.setdefault(procedure, Counter())[name] += 1
+
+    def predicted(doctor):
+        known = [billers[procedure] for procedure in bills[doctor] if procedure in billers]
+
+        def score(name):
+            total = billings[name] + 0.05 * len(billers)
+            logs = [math.log((counts[name] + 0.05) / total) for counts in known]
+            return round(math.log(members[name]) + math.fsum(logs), 9)
+
+        return max(sorted(set().union(*known) or members), key=score)
+
+    expected = [(doctor, doctor % 5 == 0, name, predicted(doctor)) for doctor, name in stated]
+    assert_same_rows(rows_of(specialties.infer_specialty(fact, doctors)), expected)
+
+
 def test_every_billing_doctor_gets_a_training_specialty(spark, any_folder):
     found = rows_of(learning.infer_specialty(spark, any_folder))
     billing = """
