@@ -3,7 +3,8 @@
 A source's *schedule* is its weight at evenly spaced moments of the training run, joined by
 straight lines. The integral of the schedule decides how many words the source contributes, and its
 running integral how many are due by each moment. The source's documents queue in a fixed random
-order, once for each epoch, and each is placed at the moment when demand reaches its middle.
+order, once for each epoch, and each is placed at the moment when demand reaches its middle. Sorting
+by those moments interleaves the queues into one training stream.
 
 Queues are summed in hash bands, so a source may hold any share of the rows. Nothing is collected,
 so there may be any number of sources.
@@ -19,6 +20,7 @@ from remitscope.sources.scratch import materialize
 
 # With 4,096 bands, a source of ten billion documents is summed 2.5 million at a time.
 _QUEUE_BAND_BITS = 12
+_STREAM_BANDS = 1 << _QUEUE_BAND_BITS
 _PLAN_COLUMNS = ("size", "source_size", "target", "taken", "positions")
 
 
@@ -72,10 +74,24 @@ def plan_mix(
     )
 
 
-def training_order(plan: DataFrame) -> DataFrame:
-    """One row for each use of a document in a :func:`plan_mix`, range-sorted by ``position``."""
-    uses = plan.withColumn("position", F.explode("positions")).drop(*_PLAN_COLUMNS)
-    return uses.orderBy("position", "doc_id")
+def training_order(plan: DataFrame, numbered: bool = False) -> DataFrame:
+    """One row for each use of a document in a :func:`plan_mix`, range-sorted by ``position``.
+
+    If ``numbered``, a use keeps its ``size`` and gets its place in the stream of all sources:
+    ``step`` (the uses before it) and ``start`` (their sizes). ``plan`` is then read twice.
+    """
+    uses, order = plan.withColumn("position", F.explode("positions")), ["position", "doc_id"]
+    if not numbered:
+        return uses.drop(*_PLAN_COLUMNS).orderBy(*order)
+    band = F.floor(F.col("position") * _STREAM_BANDS)
+    amounts = {"_uses": F.lit(1), "_words": F.col("size")}
+    return (
+        running_totals(uses, [], [*order, "source"], band, amounts)
+        .withColumns({"step": F.col("_uses") - 1, "start": F.col("_words") - F.col("size")})
+        .drop(*amounts, *[f"{name}_total" for name in amounts])
+        .drop(*[name for name in _PLAN_COLUMNS if name != "size"])
+        .orderBy("step")
+    )
 
 
 def ramp_schedules(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:

@@ -13,7 +13,7 @@ from remitscope.llm.jaccard import text_duplicates
 from remitscope.llm.language import fit_language_model, identify_language
 from remitscope.llm.lines import remove_common_blocks
 from remitscope.llm.main_text import extract_main_text
-from remitscope.llm.mixing import plan_mix, ramp_schedules
+from remitscope.llm.mixing import plan_mix, ramp_schedules, training_order
 from remitscope.llm.neighbours import nearest_neighbours
 from remitscope.llm.packing import cut_into_pieces, place_pieces
 from remitscope.llm.range_join import embedding_duplicates
@@ -52,11 +52,29 @@ def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document, and when, a mix takes whose sources weigh 1, 2, 3, 1, ..."""
+    """How many words of each document, and when, a mix takes whose sources weigh 1, 2, 3, 1, ...
+
+    Both are read from the interleaved training stream. For each use of the document, ``positions``
+    gives its moment, ``steps`` the uses before it and ``starts`` the words before it.
+    """
     docs = _table(spark, sf_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     plan = plan_mix(sized, ramp_schedules(sized), F.col("size"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    plan = materialize(plan.withColumn("row", F.monotonically_increasing_id()))  # Ids may repeat.
+    stream = training_order(plan, numbered=True)
+    uses = F.sort_array(F.collect_list(F.struct("step", "start", "position")))
+    used = stream.groupBy("row").agg(F.sum("size").alias("words"), uses.alias("uses"))
+    return plan.join(used, "row", "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("words").alias("taken"),
+        "source",
+        F.coalesce("uses.position", F.array()).alias("positions"),
+        F.coalesce("uses.step", F.array()).alias("steps"),
+        F.coalesce("uses.start", F.array()).alias("starts"),
+    )
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:

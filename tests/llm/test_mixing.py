@@ -55,6 +55,27 @@ def test_the_query_meets_its_targets_without_python(spark, sample_folder, capsys
     assert not {"Python", "Arrow", "Cartesian"} & set(capsys.readouterr().out.split())
 
 
+def test_the_query_interleaves_all_sources_into_one_stream(spark, rng, tmp_path):
+    # Made-up texts; one row comes twice, and one has no id.
+    rows = [(i, "abc"[i % 3], "word " * rng.randint(0, 20)) for i in range(1_200)]
+    rows += [(-1, "c", "two words"), (-1, "c", "two words"), (None, "b", "one"), (-2, "a", None)]
+    docs = table(spark, rows, doc_id=pa.int64(), source=pa.string(), text=pa.string())
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mixing(spark, str(tmp_path)).collect()
+    assert Counter(doc.doc_id for doc in mix) == Counter(doc_id for doc_id, _, _ in rows)
+    assert all(doc.taken == doc.size * len(doc.steps) for doc in mix)
+
+    uses = [(*use, d.size, d.source) for d in mix for use in zip(d.steps, d.starts, d.positions)]
+    steps, starts, positions, sizes, sources = map(np.array, zip(*sorted(uses)))
+    assert list(steps) == list(range(len(uses))) and list(positions) == sorted(positions)
+    assert list(starts) == list(np.cumsum(sizes) - sizes)
+    # The weights run from 1.5, 2, 2.5 to 0.5, 2, 3.5.
+    early = starts < sizes.sum() / 2
+    for half, weights in ((early, [1.25, 2, 2.75]), (~early, [0.75, 2, 3.25])):
+        shares = [sizes[half & (sources == source)].sum() / sizes[half].sum() for source in "abc"]
+        assert shares == pytest.approx(np.divide(weights, 6), abs=0.005)
+
+
 def test_small_sources_stop_at_three_epochs_and_reruns_agree(spark, rng):
     counts = {"hot": 3_000, "b": 900, "B": 300, "": 40, "é": 2, "ｚ": 700, "𝄞": 200, None: 500}
     sources = [source for source, count in counts.items() for _ in range(count)]
