@@ -19,7 +19,7 @@ from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided
 
 from remitscope.llm.arrays import bounds_of, ranges
 
@@ -27,6 +27,7 @@ CONTEXT = 16
 
 _START = -1  # The last embedding, after those of the symbols.
 _SCORED_AT_ONCE = 4096
+_UPDATED_AT_ONCE = 1 << 15  # This many parameters stay in the processor's cache for a whole step.
 _MAX_LOGIT = 30.0  # Bounding logits is cheaper than subtracting each row's greatest.
 # How far each place in a window lies before each place in its second half.
 _DISTANCES = CONTEXT + np.arange(CONTEXT)[:, None] - np.arange(2 * CONTEXT)
@@ -106,37 +107,60 @@ class Network:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
         stream = Stream.of(symbols, bounds)
         scored = [
-            self._forward(stream.take(slice(start, start + CONTEXT + _SCORED_AT_ONCE))).scores
+            self._scores(stream.take(slice(start, start + CONTEXT + _SCORED_AT_ONCE)))
             for start in range(0, len(symbols), _SCORED_AT_ONCE)
         ]
         return np.concatenate(scored)[: len(symbols)]
 
     def train(self, batches: Iterable[Stream], rate: float) -> int:
         """Take one Adam step for each batch, and return the number of symbols learned from."""
-        mean, square = np.zeros((2, len(self.parameters)), np.float32)
+        gradient = self.with_parameters(np.zeros_like(self.parameters))
+        embedding, shared, weights, bias = map(_Adam, self._tables(), gradient._tables())
         n_symbols = 0
-        for step, batch in enumerate(batches, start=1):
-            gradient = self.gradient(batch)
-            mean += 0.1 * (gradient - mean)
-            square += 0.02 * (gradient * gradient - square)
-            # The mean is left biased towards 0, which warms the rate up.
-            self.parameters -= rate * mean / (np.sqrt(square / (1 - 0.98**step)) + 1e-6)
-            n_symbols += len(batch.targets) - CONTEXT
+        for batch in batches:
+            self._sum_gradients(batch, gradient.layers)
+            size, groups = len(batch.targets) - CONTEXT, batch.targets // self.group_size
+            embedding.step(batch.inputs, size, rate)
+            shared.step(np.arange(1), size, rate)
+            weights.step(groups, size, rate)
+            bias.step(groups, size, rate)
+            gradient.parameters.fill(0)
+            n_symbols += size
         return n_symbols
 
     def gradient(self, stream: Stream) -> np.ndarray:
         """The gradient of the mean negative log probability, as a flat vector."""
-        seen, layers = self._forward(stream), self.layers
         result = self.with_parameters(np.zeros_like(self.parameters))
-        grad = result.layers
+        self._sum_gradients(stream, result.layers)
+        return result.parameters / (len(stream.targets) - CONTEXT)
+
+    def _tables(self) -> list[np.ndarray]:
+        """The parameters in rows: one for each input, one that all use, and two for each group."""
+        layers = self.layers
+        weights, bias = layers.member_weights, layers.member_bias
+        shared = self.parameters[None, layers.embedding.size : -weights.size - bias.size]
+        return [layers.embedding, shared, weights.reshape(len(weights), -1), bias]
+
+    def _scores(self, stream: Stream) -> np.ndarray:
+        """The log probabilities of all but the first ``CONTEXT`` places."""
+        seen = self._forward(stream)
+        scores = np.empty(len(seen.order), seen.output.dtype)
+        scores[seen.order] = seen.group.log_probabilities() + seen.member.log_probabilities()
+        return scores
+
+    def _sum_gradients(self, stream: Stream, grad: SimpleNamespace) -> None:
+        """Write the gradient of the summed negative log probability into layers that hold zeros."""
+        seen, layers = self._forward(stream), self.layers
 
-        d_group, d_member = seen.group.errors(), seen.member.errors()
+        d_group, d_member = seen.group.into_errors(), seen.member.into_errors()
         grad.group_weights[:], grad.group_bias[:] = seen.output.T @ d_group, d_group.sum(axis=0)
-        d_sorted = d_group @ layers.group_weights.T
+        d_sorted, weights = np.empty_like(seen.output), layers.member_weights.mT
         for group, rows in seen.group_rows:
-            grad.member_weights[group] = seen.output[rows].T @ d_member[rows]
-            grad.member_bias[group] = d_member[rows].sum(axis=0)
-            d_sorted[rows] += d_member[rows] @ layers.member_weights[group].T
+            errors = d_member[rows]
+            np.matmul(seen.output[rows].T, errors, out=grad.member_weights[group])
+            np.add.reduce(errors, out=grad.member_bias[group])
+            np.matmul(errors, weights[group], out=d_sorted[rows])
+        d_sorted += d_group @ layers.group_weights.T
         d_output = np.empty_like(d_sorted)
         d_output[seen.order] = d_sorted
 
@@ -159,10 +183,9 @@ class Network:
         d_embedded[CONTEXT:] += d_hidden + d_queries @ layers.query.T
         cells = stream.inputs.astype(np.intp)[:, None] * self.width + np.arange(self.width)
         np.add.at(grad.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
-        return result.parameters / len(seen.scores)
 
     def _forward(self, stream: Stream) -> SimpleNamespace:
-        """The ``scores`` of all but the first ``CONTEXT`` places, and what led to them."""
+        """The choices of ``group`` and ``member`` at each scored place, and what led to them."""
         layers, seen = self.layers, SimpleNamespace()
         seen.embedded = layers.embedding.take(stream.inputs, axis=0)
         seen.queries = (seen.embedded[CONTEXT:] @ layers.query).reshape(-1, CONTEXT, self.width)
@@ -189,16 +212,14 @@ class Network:
         seen.output, groups = output.take(seen.order, axis=0), groups[seen.order]
         ends = enumerate(pairwise(bounds_of(np.bincount(groups)).tolist()))
         seen.group_rows = [(group, slice(i, j)) for group, (i, j) in ends if i < j]
-        member_logits = layers.member_bias.take(groups, axis=0)
+        member_logits = np.empty((len(groups), self.group_size), output.dtype)
         for group, rows in seen.group_rows:
-            member_logits[rows] += seen.output[rows] @ layers.member_weights[group]
+            np.matmul(seen.output[rows], layers.member_weights[group], out=member_logits[rows])
+        member_logits += layers.member_bias.take(groups, axis=0)
         last_group, n_members = divmod(self.n_symbols, self.group_size)
         member_logits[np.searchsorted(groups, last_group) :, n_members:] = -np.inf  # Vacant places.
         seen.group = _Choice(seen.output @ layers.group_weights + layers.group_bias, groups)
         seen.member = _Choice(member_logits, members[seen.order])
-
-        seen.scores = np.empty(len(groups), output.dtype)
-        seen.scores[seen.order] = seen.group.log_probabilities() + seen.member.log_probabilities()
         return seen
 
 
@@ -213,12 +234,40 @@ class _Choice:
     def log_probabilities(self) -> np.ndarray:
         return np.log(self._odds.take(self._right) / self._totals)
 
-    def errors(self) -> np.ndarray:
-        errors = self._odds / self._totals[:, None]
+    def into_errors(self) -> np.ndarray:
+        """The probabilities less the truth, which overwrite the odds."""
+        errors = np.divide(self._odds, self._totals[:, None], out=self._odds)
         errors.reshape(-1)[self._right] -= 1
         return errors
 
 
+class _Adam:
+    """Adam for a table of parameters. It skips rows not used yet, which a step would not move."""
+
+    def __init__(self, table: np.ndarray, gradient_sums: np.ndarray):
+        self._table, self._gradient_sums, self._steps = table, gradient_sums, 0
+        self._unused = np.ones(len(table), bool)
+        # The rows, and their running means, are kept in the order of their first use.
+        self._rows = np.arange(0)
+        self._mean, self._square = np.zeros((2, *table.shape), table.dtype)
+
+    def step(self, used: np.ndarray, batch_size: int, rate: float) -> None:
+        """Follow the gradient of a batch, which is zero outside the rows that it ``used``."""
+        new = used[self._unused.take(used)]
+        if len(new):
+            self._unused[new], self._rows = False, np.append(self._rows, np.unique(new))
+        self._steps += 1
+        at_once = math.ceil(_UPDATED_AT_ONCE / self._table.shape[1])
+        for start in range(0, len(self._rows), at_once):
+            part = slice(start, min(start + at_once, len(self._rows)))
+            rows, mean, square = self._rows[part], self._mean[part], self._square[part]
+            gradient = self._gradient_sums.take(rows, axis=0) / batch_size
+            mean += 0.1 * (gradient - mean)
+            square += 0.02 * (gradient * gradient - square)
+            move = rate * mean / (np.sqrt(square / (1 - 0.98**self._steps)) + 1e-6)
+            self._table[rows] = self._table.take(rows, axis=0) - move
+
+
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
@@ -231,7 +280,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 def _windows(rows: np.ndarray) -> np.ndarray:
     """A view of ``rows`` as windows of twice the context that overlap by half."""
-    return sliding_window_view(rows, 2 * CONTEXT, axis=0)[::CONTEXT].mT
+    shape = len(rows) // CONTEXT - 1, 2 * CONTEXT, rows.shape[1]
+    return as_strided(rows, shape, (CONTEXT * rows.strides[0], *rows.strides), writeable=False)
 
 
 def _overlap_sum(windows: np.ndarray) -> np.ndarray:

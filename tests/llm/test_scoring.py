@@ -82,6 +82,24 @@ def test_the_gradient_agrees_with_finite_differences(network, rng):
         assert losses[0] - losses[1] == pytest.approx(slope, rel=1e-4), name
 
 
+def test_training_is_plain_adam_but_skips_parameters_not_used_yet(rng, monkeypatch):
+    network, plain = random_network(10_000), random_network(10_000)
+    texts = [rng.choices(range(first, first + 150), k=64) for first in (0, 9_850, 100, 5_000, 0)]
+    batches = [Stream.of(np.array(text), np.array([0, 5, 64])) for text in texts]
+    mean = square = 0
+    for step, batch in enumerate(batches, start=1):
+        gradient = plain.gradient(batch)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.98 * square + 0.02 * gradient**2
+        plain.parameters -= 0.02 * mean / (np.sqrt(square / (1 - 0.98**step)) + 1e-6)
+
+    # Adam takes one root for each parameter that it updates.
+    updated, root = [], np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda x, **out: updated.append(x.size) or root(x, **out))
+    assert network.train(batches, rate=0.02) == 320
+    assert 0 < sum(updated) < len(batches) * len(network.parameters) / 10
+    np.testing.assert_allclose(network.parameters, plain.parameters, rtol=0, atol=1e-9)
+
+
 def test_the_probabilities_of_all_ids_sum_to_one():
     model = SubwordModel.untrained(np.arange(3_000.0) % 50, width=8)
     network = random_network(model.network.n_symbols)
