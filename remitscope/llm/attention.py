@@ -8,6 +8,8 @@ cost of a symbol grows with the square root of their number.
 Texts run through it end to end as one stream. The stream is cut into windows that overlap by half.
 The second half of each is scored, all windows in one batched product, so every symbol is scored
 once. A mask lets it see the ``CONTEXT`` symbols before it in its own text, wherever the cuts fall.
+
+Training magnifies rounding: summing in another order moves scores by about a thousandth.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ _MAX_LOGIT = 30.0  # Bounding logits is cheaper than subtracting each row's grea
 # How far each place in a window lies before each place in its second half.
 _DISTANCES = CONTEXT + np.arange(CONTEXT)[:, None] - np.arange(2 * CONTEXT)
 _IN_SIGHT = (_DISTANCES >= 0) & (_DISTANCES < CONTEXT)
+_IN_SIGHT_BY_AGE = np.float32([_IN_SIGHT & (_DISTANCES <= age) for age in range(CONTEXT)])
 
 
 class Stream(NamedTuple):
@@ -124,7 +127,6 @@ class Network:
             shared.step(np.arange(1), size, rate)
             weights.step(groups, size, rate)
             bias.step(groups, size, rate)
-            gradient.parameters.fill(0)
             n_symbols += size
         return n_symbols
 
@@ -153,57 +155,66 @@ class Network:
         seen, layers = self._forward(stream), self.layers
 
         d_group, d_member = seen.group.into_errors(), seen.member.into_errors()
-        grad.group_weights[:], grad.group_bias[:] = seen.output.T @ d_group, d_group.sum(axis=0)
+        grad.group_weights[:] = seen.output.T @ d_group
+        np.einsum("ij->j", d_group, out=grad.group_bias)  # For short rows, faster than ``sum``.
         d_sorted, weights = np.empty_like(seen.output), layers.member_weights.mT
         for group, rows in seen.group_rows:
             errors = d_member[rows]
             np.matmul(seen.output[rows].T, errors, out=grad.member_weights[group])
-            np.add.reduce(errors, out=grad.member_bias[group])
+            np.einsum("ij->j", errors, out=grad.member_bias[group])
             np.matmul(errors, weights[group], out=d_sorted[rows])
         d_sorted += d_group @ layers.group_weights.T
-        d_output = np.empty_like(d_sorted)
-        d_output[seen.order] = d_sorted
-
-        d_expanded = (d_output @ layers.contract.T) * (seen.expanded > 0)
+        # Memory that is freed early is used again while it is still in the processor's cache.
+        del d_group, d_member, errors, seen.group, seen.member, seen.output
+        ranks = np.empty_like(seen.order)
+        ranks[seen.order] = np.arange(len(ranks))
+        d_output = d_sorted.take(ranks, axis=0)
+
+        d_expanded = d_output @ layers.contract.T
+        d_expanded *= seen.expanded > 0
         grad.contract[:], grad.expand[:] = seen.expanded.T @ d_output, seen.hidden.T @ d_expanded
-        d_hidden = d_output + d_expanded @ layers.expand.T
+        d_hidden = d_expanded @ layers.expand.T
+        d_hidden += d_output
+        del d_output, d_expanded, seen.expanded, seen.hidden
 
         d_mixed = d_hidden.reshape(-1, CONTEXT, self.width)
-        d_attention = d_mixed @ seen.values.mT
-        d_attention -= (d_attention * seen.attention).sum(axis=2, keepdims=True)
-        d_scores = d_attention * seen.attention
+        d_scores = d_mixed @ _transposed_windows(seen.values)
+        d_scores -= (d_scores * seen.attention).sum(axis=2, keepdims=True)
+        d_scores *= seen.attention
         grad.distance_bias[:] = np.bincount(_DISTANCES[_IN_SIGHT], d_scores.sum(axis=0)[_IN_SIGHT])
-        d_queries = (d_scores @ seen.keys).reshape(-1, self.width)
+        d_queries = (d_scores @ _windows(seen.keys)).reshape(-1, self.width)
         d_keys = _overlap_sum(d_scores.mT @ seen.queries)
         d_values = _overlap_sum(seen.attention.mT @ d_mixed)
         grad.query[:] = seen.embedded[CONTEXT:].T @ d_queries
         grad.key[:], grad.value[:] = seen.embedded.T @ d_keys, seen.embedded.T @ d_values
+        del d_scores, seen
 
-        d_embedded = d_keys @ layers.key.T + d_values @ layers.value.T
-        d_embedded[CONTEXT:] += d_hidden + d_queries @ layers.query.T
-        cells = stream.inputs.astype(np.intp)[:, None] * self.width + np.arange(self.width)
-        np.add.at(grad.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
+        d_embedded = d_keys @ layers.key.T
+        d_embedded += d_values @ layers.value.T
+        d_hidden += d_queries @ layers.query.T
+        d_embedded[CONTEXT:] += d_hidden
+        _add_rows(grad.embedding, stream.inputs, d_embedded)
 
     def _forward(self, stream: Stream) -> SimpleNamespace:
         """The choices of ``group`` and ``member`` at each scored place, and what led to them."""
         layers, seen = self.layers, SimpleNamespace()
         seen.embedded = layers.embedding.take(stream.inputs, axis=0)
         seen.queries = (seen.embedded[CONTEXT:] @ layers.query).reshape(-1, CONTEXT, self.width)
-        seen.keys = _windows(seen.embedded @ layers.key)
-        seen.values = _windows(seen.embedded @ layers.value)
-
-        attention = _bounded_exp(seen.queries @ seen.keys.mT)
-        attention *= np.exp(layers.distance_bias).take(_DISTANCES, mode="clip") * _IN_SIGHT
-        ages = stream.ages[CONTEXT:].reshape(-1, CONTEXT)
-        young = np.flatnonzero((ages[:, 0] < CONTEXT) | (ages[:, -1] < CONTEXT))
-        attention[young] *= _DISTANCES <= ages[young, :, None]
+        seen.keys = seen.embedded @ layers.key
+        seen.values = seen.embedded @ layers.value
+
+        attention = _bounded_exp(seen.queries @ _transposed_windows(seen.keys))
+        biases = _IN_SIGHT_BY_AGE * np.exp(layers.distance_bias).take(_DISTANCES, mode="clip")
+        ages = np.minimum(stream.ages[CONTEXT:], CONTEXT - 1).reshape(-1, CONTEXT)
+        kinds = ages * CONTEXT + np.arange(CONTEXT)
+        attention *= biases.reshape(-1, 2 * CONTEXT).take(kinds, axis=0)
         attention *= 1 / _row_sums(attention)[..., None]
         seen.attention = attention
 
-        seen.hidden = (attention @ seen.values).reshape(-1, self.width)
+        seen.hidden = (attention @ _windows(seen.values)).reshape(-1, self.width)
         seen.hidden += seen.embedded[CONTEXT:]
         seen.expanded = seen.hidden @ layers.expand
-        seen.expanded *= seen.expanded > 0
+        seen.expanded.clip(0, np.inf, out=seen.expanded)
         output = seen.expanded @ layers.contract
         output += seen.hidden
 
@@ -218,8 +229,11 @@ class Network:
         member_logits += layers.member_bias.take(groups, axis=0)
         last_group, n_members = divmod(self.n_symbols, self.group_size)
         member_logits[np.searchsorted(groups, last_group) :, n_members:] = -np.inf  # Vacant places.
-        seen.group = _Choice(seen.output @ layers.group_weights + layers.group_bias, groups)
         seen.member = _Choice(member_logits, members[seen.order])
+        group_logits = seen.output @ layers.group_weights
+        long_rows = group_logits.reshape(-1, CONTEXT * len(layers.group_bias))
+        long_rows += np.tile(layers.group_bias, CONTEXT)
+        seen.group = _Choice(group_logits, groups)
         return seen
 
 
@@ -252,24 +266,47 @@ class _Adam:
         self._mean, self._square = np.zeros((2, *table.shape), table.dtype)
 
     def step(self, used: np.ndarray, batch_size: int, rate: float) -> None:
-        """Follow the gradient of a batch, which is zero outside the rows that it ``used``."""
+        """Follow and clear the gradient of a batch, which is zero outside the rows it ``used``."""
+        present = np.zeros(len(self._table), bool)
+        present[used] = True
+        (used,) = present.nonzero()
         new = used[self._unused.take(used)]
         if len(new):
-            self._unused[new], self._rows = False, np.append(self._rows, np.unique(new))
+            self._unused[new], self._rows = False, np.append(self._rows, new)
         self._steps += 1
         at_once = math.ceil(_UPDATED_AT_ONCE / self._table.shape[1])
         for start in range(0, len(self._rows), at_once):
             part = slice(start, min(start + at_once, len(self._rows)))
             rows, mean, square = self._rows[part], self._mean[part], self._square[part]
-            gradient = self._gradient_sums.take(rows, axis=0) / batch_size
-            mean += 0.1 * (gradient - mean)
-            square += 0.02 * (gradient * gradient - square)
-            move = rate * mean / (np.sqrt(square / (1 - 0.98**self._steps)) + 1e-6)
-            self._table[rows] = self._table.take(rows, axis=0) - move
+            gradient = self._gradient_sums.take(rows, axis=0)
+            gradient /= batch_size
+            _approach(square, gradient * gradient, 0.02)
+            _approach(mean, gradient, 0.1)
+            root = np.sqrt(np.divide(square, 1 - 0.98**self._steps, out=gradient), out=gradient)
+            root += 1e-6
+            move = np.divide(rate * mean, root, out=root)
+            self._table[rows] = np.subtract(self._table.take(rows, axis=0), move, out=move)
+        self._gradient_sums[used] = 0
+
+
+def _approach(mean: np.ndarray, values: np.ndarray, share: float) -> None:
+    """Move a running ``mean`` a ``share`` of the way to ``values``, which are overwritten."""
+    values -= mean
+    values *= share
+    mean += values
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] += rows``, in which places may repeat."""
+    if table.shape[1] % 2 == 0:  # Cells are added one at a time, and a complex number holds two.
+        pair = np.result_type(table, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    cells = places.astype(np.intp) * table.shape[1] + np.arange(table.shape[1])[:, None]
+    np.add.at(table.reshape(-1), cells.T.ravel(), rows.ravel())
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -284,6 +321,11 @@ def _windows(rows: np.ndarray) -> np.ndarray:
     return as_strided(rows, shape, (CONTEXT * rows.strides[0], *rows.strides), writeable=False)
 
 
+def _transposed_windows(rows: np.ndarray) -> np.ndarray:
+    """Each of the :func:`_windows`, transposed. One copy spares BLAS a copy for every window."""
+    return _windows(np.asfortranarray(rows)).mT
+
+
 def _overlap_sum(windows: np.ndarray) -> np.ndarray:
     """For each row, the sum over the :func:`_windows` that hold it."""
     rows = np.zeros((len(windows) + 1, CONTEXT, windows.shape[2]), windows.dtype)

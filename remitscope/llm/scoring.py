@@ -208,8 +208,8 @@ def _batches(stream: Stream, size: int, random: np.random.Generator) -> Iterator
     """The stream in shuffled segments. Attention does not reach back beyond a segment's start."""
     starts = np.arange(CONTEXT, len(stream.targets), _SEGMENT)
     n_batches = math.ceil(len(starts) * _SEGMENT / size)
+    in_segment = np.tile((np.arange(_SEGMENT) - CONTEXT) % _SEGMENT, len(starts) + 1)
+    stream = stream._replace(ages=np.minimum(stream.ages, in_segment[: len(stream.ages)]))
     for chosen in np.array_split(random.permutation(starts), n_batches):
         places = (chosen[:, None] + np.arange(_SEGMENT)).ravel()
-        places = np.append(np.arange(CONTEXT), places[places < len(stream.targets)])
-        batch = stream.take(places)
-        yield batch._replace(ages=np.minimum(batch.ages, (places - CONTEXT) % _SEGMENT))
+        yield stream.take(np.append(np.arange(CONTEXT), places[places < len(stream.targets)]))

@@ -1,6 +1,7 @@
 """Language-model scoring: exact counts, true gradients, and what is learned for held-out texts."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -100,6 +101,19 @@ def test_training_is_plain_adam_but_skips_parameters_not_used_yet(rng, monkeypat
     np.testing.assert_allclose(network.parameters, plain.parameters, rtol=0, atol=1e-9)
 
 
+def test_the_backward_pass_reuses_the_memory_of_the_forward_pass():
+    network = Network.untrained(16, np.ones(N_SYMBOLS))
+    symbols, bounds = np.arange(2_048) % N_SYMBOLS, np.array([0, 2_048])
+    tracemalloc.start()
+    try:
+        network.log_probabilities(symbols, bounds)
+        forward_peak = tracemalloc.get_traced_memory()[1]
+        network.gradient(Stream.of(symbols, bounds))
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * forward_peak
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_probabilities_of_all_ids_sum_to_one():
     model = SubwordModel.untrained(np.arange(3_000.0) % 50, width=8)
     network = random_network(model.network.n_symbols)
