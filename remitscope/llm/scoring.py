@@ -28,6 +28,7 @@ from remitscope.llm.carried import Carried
 from remitscope.llm.subwords import encoder_for, share_tokenizer
 from remitscope.llm.tasks import map_groups, map_partitions, row_kernel, sliced
 from remitscope.llm.unigrams import UnigramModel
+from remitscope.operators.joins import possibly_in, surely_not_in
 from remitscope.sources.scratch import materialize
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
@@ -108,6 +109,7 @@ def score_documents(
     tokenized = materialize(
         docs.select(
             *carried.hidden,
+            F.monotonically_increasing_id().alias("row"),
             is_training.alias("is_training"),
             row_kernel(tokenize, "binary")("text").alias("ids"),
             unigrams.look_up("text").alias("words"),
@@ -117,17 +119,20 @@ def score_documents(
     score = row_kernel(lambda ids: model.value.log10_probabilities(ids), "double")("ids")
     n_subwords = (F.octet_length("ids") / _id_type(n_ids).itemsize).cast("bigint")
     scored = tokenized.withColumns({"score": score, "n_subwords": n_subwords})
-    return unigrams.with_scores(scored, "words").select(*carried.restored, *SCORE_COLUMNS)
+    return unigrams.with_scores(scored, "words", "row").select(*carried.restored, *SCORE_COLUMNS)
 
 
 def train(texts: DataFrame, n_ids: int, training: Training) -> SubwordModel:
-    """Train a model on a column of packed ``ids`` below ``n_ids``. Reruns agree."""
+    """Train a model on a column of packed ``ids`` below ``n_ids``. Reruns agree.
+
+    ``texts`` is read again for every cycle; materialize it if it is costly.
+    """
     counts = _id_counts(texts, n_ids)
     model, total = SubwordModel.untrained(counts, training.width), int(counts.sum())
     epochs = max(min(math.ceil(training.min_tokens / max(total, 1)), training.max_epochs), 1)
     n_tasks = math.ceil(min(epochs / training.cycles, 1) * total / training.tokens_per_task) or 1
 
-    lessons = materialize(_lessons(texts, epochs, training.cycles, n_tasks), free_shuffles=True)
+    lessons = _lessons(texts, epochs, training.cycles, n_tasks)
     for cycle in range(training.cycles):
         slowed = replace(training, rate=training.rate * (1 - cycle / training.cycles))
         model = _train_cycle(model, lessons.where(F.col("cycle") == cycle), slowed)
@@ -141,10 +146,10 @@ def _lessons(texts: DataFrame, epochs: int, n_cycles: int, n_tasks: int) -> Data
     says. So copies cannot fill one task, and travel to each as a single row.
     """
     n_seats, turn = n_cycles * n_tasks, F.col("turn")
-    counted = texts.groupBy("ids").agg((F.count("*") * epochs).alias("total"))
+    counted = _count_copies(texts).withColumn("total", F.col("count") * epochs)
     turns = F.explode(F.sequence(F.lit(0), F.least("total", F.lit(n_seats)) - 1))
     seat = (F.pmod("hash", F.lit(n_seats)) + turn) % n_seats
-    return counted.select("*", F.xxhash64("ids").alias("hash"), turns.alias("turn")).select(
+    return counted.select("*", turns.alias("turn")).select(
         "ids",
         F.shiftrightunsigned(F.xxhash64("hash", turn), 1).alias("lot"),
         (seat % n_cycles).alias("cycle"),
@@ -153,6 +158,18 @@ def _lessons(texts: DataFrame, epochs: int, n_cycles: int, n_tasks: int) -> Data
     )
 
 
+def _count_copies(texts: DataFrame) -> DataFrame:
+    """The distinct ``ids``, each with its ``hash`` and its ``count`` of rows.
+
+    A text whose hash occurs once has no copy, so only the others are shuffled to be counted.
+    """
+    hashed = texts.select("ids", F.xxhash64("ids").alias("hash"))
+    recurring = materialize(hashed.groupBy("hash").count().where("count > 1"), free_shuffles=True)
+    copies = possibly_in(hashed, recurring, ["hash"]).groupBy("ids", "hash").count()
+    singles = surely_not_in(hashed, recurring, ["hash"]).withColumn("count", F.lit(1))
+    return materialize(copies, free_shuffles=True).unionByName(singles)
+
+
 def _id_type(n_ids: int) -> np.dtype:
     return np.min_scalar_type(n_ids - 1)
 

@@ -54,26 +54,25 @@ class UnigramModel:
         slots = self._slots
         return row_kernel(lambda texts: _look_up(texts, slots.value), _LOOKUP)(text)
 
-    def with_scores(self, df: DataFrame, lookup: str) -> DataFrame:
+    def with_scores(self, df: DataFrame, lookup: str, key: str | None = None) -> DataFrame:
         """Replace a :meth:`look_up` by ``n_tokens, n_known, train_tokens, base_score``.
 
         The score sums ``log10((count + 1) / (n_tokens + n_distinct + 1))`` over a text's tokens.
-        ``df`` is read twice.
+        ``key`` names a column that is unique and never null, and ``df`` is then read twice. Without
+        one, the rows are numbered and materialized first.
         """
+        if key is None:
+            numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+            return self.with_scores(numbered, lookup, "_row").drop("_row")
         rest, n_words = F.col(f"{lookup}.rest"), F.col(f"{lookup}.n_words")
-        # Copies have the same rest, which is looked up once.
-        key = F.struct(F.xxhash64(rest).alias("high"), F.hash(rest).alias("low"))
         found = (
-            df.select(key.alias("rest_key"), rest)
-            .dropDuplicates(["rest_key"])
-            .select("rest_key", F.explode("rest").alias("word"))
+            df.select(key, F.explode(rest).alias("word"))
             .join(self._counts.hint("merge"), "word")
-            .groupBy("rest_key")
+            .groupBy(key)
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
         )
         end_log, divisor = math.log10(self._n_texts + 1), self.n_tokens + self.n_distinct + 1
         without_rest = {
-            "rest_key": key,
             "n_tokens": n_words + 1,
             "n_known": n_words - F.size(rest) + int(self._n_texts > 0),
             "train_tokens": F.lit(self.n_tokens).cast("bigint"),
@@ -81,10 +80,10 @@ class UnigramModel:
         }
         return (
             df.withColumns(without_rest)
-            .join(found, "rest_key", "left")
+            .join(found, key, "left")
             .withColumn("n_known", F.col("n_known") + F.zeroifnull("n_found"))
             .withColumn("base_score", F.col("base_score") + F.zeroifnull("logs"))
-            .drop(lookup, *found.columns)
+            .drop(lookup, "n_found", "logs")
         )
 
 

@@ -48,14 +48,24 @@ def possibly_in(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     It spares a join the shuffle of large rows that have no partner. The keys are summed up in a
     Bloom filter of at most a million 64-bit words, which lets more pass beyond some ten million.
     """
+    return _probed(df, wanted, keys).where("_passes").drop("_passes")
+
+
+def surely_not_in(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`possibly_in` leaves out. Rows with equal keys are never parted."""
+    return _probed(df, wanted, keys).where("_passes IS NOT TRUE").drop("_passes")
+
+
+def _probed(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     word = F.pmod(key_hash, F.lit(_MAX_BROADCAST_VALUES))
     one = F.lit(1).cast("bigint")
     bits = [F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3)]
     mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    probed = df.withColumn("_word", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
+    probed = df.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(mask) == mask
+    return probed.withColumn("_passes", passes).drop("_word", "_bits")
 
 
 def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

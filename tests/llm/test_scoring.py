@@ -1,6 +1,7 @@
 """Language-model scoring: exact counts, true gradients, and what is learned for held-out texts."""
 
 import math
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from remitscope.llm import queries
+from remitscope.llm import queries, scoring
 from remitscope.llm.attention import CONTEXT, Network, Stream
 from remitscope.llm.scoring import SubwordModel, Training, score_documents, train
 from remitscope.llm.unigrams import UnigramModel
@@ -183,6 +184,42 @@ def test_copies_are_learned_from_each_time(spark):
     assert likely.as_py() > unlikely.as_py() + 1
 
 
+def test_only_texts_with_copies_are_shuffled_to_be_counted(spark, monkeypatch, capsys):
+    rows = [(packed([i, i]),) for i in [*range(200), 7, 7, 9]]
+    counted, write = set(), scoring.materialize
+
+    def watched(df, **options):
+        df.explain()
+        if "hashpartitioning(ids" in capsys.readouterr().out:
+            counted.update(rows_of(df, "ids"))
+        return write(df, **options)
+
+    monkeypatch.setattr(scoring, "materialize", watched)
+    train(table(spark, rows, ids=pa.binary()), 500, Training(cycles=1))
+    assert counted == {rows[7], rows[9]}
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_copies_are_counted_exactly(spark, monkeypatch, hashes_collide):
+    texts = [None, None, b"", *[packed([i]) for i in range(50)], *[packed([1, 2])] * 300]
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda column: (F.hash(column) % 20).cast("bigint"))
+    counted = scoring._count_copies(table(spark, zip(texts), ids=pa.binary()))
+    assert_same_rows(rows_of(counted, "ids", "count"), Counter(texts).items())
+
+
+def test_rare_words_travel_with_the_key_of_their_row_alone(spark, rng, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = list(enumerate([None, "", *[prose(rng, 50, "abÉé") for _ in range(10)]] * 3))
+    docs = documents(spark, rows)
+    model = UnigramModel(docs.where("doc_id < 8"), slot_bits=3)
+    scored = model.with_scores(docs.withColumn("words", model.look_up("text")), "words", "doc_id")
+    scored.explain()
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)", capsys.readouterr().out)
+    assert sorted(shuffled_by) == ["doc_id", "doc_id", "word", "word"]
+    assert_same_rows(rows_of(scored, *BASE_COLUMNS), base_scores(rows, lambda i: i < 8))
+
+
 def test_words_without_a_slot_are_counted_by_the_join(spark, rng):
     rows = [(i, prose(rng, 50, "abÉé")) for i in range(60)]
     docs = documents(spark, rows)

@@ -15,7 +15,13 @@ from remitscope.operators import profiling
 from remitscope.operators.components import connected_components
 from remitscope.operators.edit_similarity import near_links, near_pairs
 from remitscope.operators.itemsets import frequent_itemsets
-from remitscope.operators.joins import join_exploded, not_yet_in, possibly_in, tiled_join
+from remitscope.operators.joins import (
+    join_exploded,
+    not_yet_in,
+    possibly_in,
+    surely_not_in,
+    tiled_join,
+)
 from remitscope.operators.keys import assign_surrogate_key, check_foreign_keys, check_keys
 from remitscope.operators.partitioning import spread_small_input
 from remitscope.operators.quantiles import (
@@ -238,6 +244,14 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
     assert kept.count() < 100_100
 
 
+@pytest.mark.parametrize("n_wanted", [0, 100])
+def test_a_bloom_filter_puts_every_key_on_one_side(spark, n_wanted):
+    df, wanted = spark.range(600).selectExpr("nullif(id % 300, 7) AS id"), spark.range(n_wanted)
+    kept, others = (rows_of(side(df, wanted, ["id"])) for side in (possibly_in, surely_not_in))
+    assert_same_rows(kept + others, rows_of(df))
+    assert len(others) > 390 and not set(kept) & set(others)
+
+
 def test_a_dense_cluster_leaves_its_tasks_as_few_links(spark, settings):
     settings({"spark.sql.shuffle.partitions": "4"})
     rows = [(key, "a", f"x{chr(0x4E00 + key)}") for key in range(5_000)]
