provider_scorecard: shuffle each claim once, and only its payment

Symptom: provider_scorecard wrote 156 MB of shuffle and read 162 MB for 0.04 GB of input.
Evidence: Grouping by doctor and procedure left 1.92 of 2.04 million rows, so all four measures crossed two shuffles of nearly the fact's size, 54 and 59 MB.
Fix: Sum the totals straight by doctor. Find procedures from payments alone, in one shuffle by doctor that the join shares. Doctors with very many claims are summed per procedure first, so that a hot one fills no task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 407 -> 428 s, shuffle 1.57 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 117 MB; at 6 GB of input CPU 1341 -> 1208 s, shuffle 10.19 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 2.74 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 438 -> 415 s, shuffle 1.32 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.61 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 117 MB.

@@ -9,12 +9,14 @@ from remitscope.functions.claims import dollars, is_rejected
 from remitscope.functions.money import TOTAL_TYPE, dollar_sum, dollar_sum_or_zero, ratio
 from remitscope.operators.cleaning import lower_columns
 from remitscope.operators.grouping import sum_by, union_all
-from remitscope.operators.joins import join_to_aggregate
+from remitscope.operators.joins import join_to_aggregate, possibly_in, surely_not_in
 from remitscope.operators.running import add_standing
 from remitscope.plans.measures import MEASURES, claim_totals, collection_rate, doctor_totals
 from remitscope.sources.scratch import materialize
 
 _WAS_PAID = "paid_amount > 0 AND total_services > 0"
+# A doctor's claims are no burden to one task up to this number.
+_MAX_UNSUMMED_CLAIMS = 1_000
 
 
 def city_mix_adjusted_rate(claims: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -137,24 +139,21 @@ def payment_pareto(claims: DataFrame) -> DataFrame:
 
 def provider_scorecard(claims: DataFrame, doctors: DataFrame) -> DataFrame:
     """One row per doctor: volume, dollars, rejected claims, main procedure and standing."""
-    per_procedure = claims.groupBy("doctor_id", "procedure_id").agg(
-        F.count("*").alias("claims"),
-        F.count_if(is_rejected()).alias("rejected_claims"),
-        dollar_sum_or_zero(dollars("billed_amount")).alias("total_billed"),
-        dollar_sum_or_zero(dollars("paid_amount")).alias("total_paid"),
-    )
-    summed = ["claims", "rejected_claims", "total_billed", "total_paid"]
-    best_paid_first = F.struct(-F.col("total_paid"), "procedure_id")
-    main = F.min(F.when(F.isnotnull("procedure_id"), best_paid_first))["procedure_id"]
-    per_doctor = per_procedure.groupBy("doctor_id").agg(
-        *[F.sum(name).alias(name) for name in summed],
-        F.count("procedure_id").alias("procedures"),
-        main.alias("main_procedure_id"),
+    attributed = claims.where(F.isnotnull("doctor_id"))
+    totals = materialize(
+        attributed.groupBy("doctor_id").agg(
+            F.count("*").alias("claims"),
+            F.count_if(is_rejected()).alias("rejected_claims"),
+            dollar_sum_or_zero(dollars("billed_amount")).alias("total_billed"),
+            dollar_sum_or_zero(dollars("paid_amount")).alias("total_paid"),
+        )
     )
+    busy = totals.where(F.col("claims") > _MAX_UNSUMMED_CLAIMS)
     cards = materialize(
         doctors.select("doctor_id", F.lower("specialty").alias("specialty"))
-        .join(per_doctor, "doctor_id", "left")
-        .fillna(0, [*summed, "procedures"])
+        .join(totals, "doctor_id", "left")
+        .join(_procedures_per_doctor(attributed, busy), "doctor_id", "left")
+        .fillna(0, ["claims", "rejected_claims", "total_billed", "total_paid", "procedures"])
     )
     return add_standing(cards, ["specialty"], "total_paid").select(
         "doctor_id",
@@ -167,3 +166,33 @@ def provider_scorecard(claims: DataFrame, doctors: DataFrame) -> DataFrame:
         "main_procedure_id",
         (F.col("rows_so_far") / F.col("rows_so_far_total")).alias("specialty_percentile"),
     )
+
+
+def _procedures_per_doctor(claims: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each doctor's number of ``procedures``, and the best paid as ``main_procedure_id``.
+
+    The fact has about one row per doctor and procedure, so a shuffle by both would shrink it
+    little. Payments are shuffled by doctor alone, and one sort serves both levels. Only those of
+    ``busy`` doctors are summed first, so that a hot doctor sends one row per procedure.
+    """
+    doctor, pair = ["doctor_id"], ["doctor_id", "procedure_id"]
+    payments = claims.where(F.isnotnull("procedure_id")).select(
+        *pair, dollars("paid_amount").alias("paid")
+    )
+    summed = sum_by(possibly_in(payments, busy, doctor), pair, ["paid"])
+    # A stated partition count keeps these narrow rows from being merged into larger sorts.
+    tasks = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_pair = Window.partitionBy(*pair).orderBy("procedure_id")
+    whole_pair = in_pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best_paid_first = F.struct(-F.zeroifnull("paid"), "procedure_id")
+    return (
+        union_all([summed, surely_not_in(payments, busy, doctor)])
+        .repartition(tasks, *doctor)
+        .withColumns({"paid": F.sum("paid").over(whole_pair), "nth": F.row_number().over(in_pair)})
+        .where("nth = 1")
+        .groupBy(*doctor)
+        .agg(
+            F.count("*").alias("procedures"),
+            F.min(best_paid_first)["procedure_id"].alias("main_procedure_id"),
+        )
+    )

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from remitscope.catalog import QUERIES
@@ -11,7 +12,7 @@ from remitscope.jobs import loading, modelling
 from remitscope.plans.facts import with_natural_keys
 from remitscope.sources.landing import land_deliveries
 from remitscope.sources.tables import Tables
-from tests.building import frame
+from tests.building import claims, frame, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, check_query, rows_of
 from tests.deliveries import AWKWARD_DELIVERIES, staged_rows
 
@@ -40,6 +41,27 @@ def plan_of(spark, dirty_folder, capsys):
     return explain
 
 
+@pytest.fixture
+def shuffle_keys_of(spark, dirty_folder, settings, monkeypatch, capsys):
+    """The keys of every shuffle that runs for the tables that a query writes on its way."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        writer._df.collect()
+        writer._df.explain()
+        final_plan = re.sub(r"#\d+L?", "", capsys.readouterr().out).partition("Initial Plan")[0]
+        keys.extend(re.findall(r"hashpartitioning\((.*), \d+\), ", final_plan))
+        write(writer, *arguments, **options)
+
+    def run(name):
+        QUERIES[name](spark, dirty_folder)
+        return keys
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return run
+
+
 def failing_once(df):
     """The same rows, from tasks that all die on their first attempt."""
 
@@ -78,6 +100,42 @@ def test_whole_table_rankings_use_neither_python_nor_nested_loops(plan_of, name)
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(name))
 
 
+def test_a_scorecard_shuffles_ordinary_claims_by_doctor_alone(shuffle_keys_of):
+    keys = shuffle_keys_of("provider_scorecard")
+    assert "doctor_id" in keys and "doctor_id, procedure_id" not in keys
+
+
+def test_a_scorecard_sums_a_hot_doctor_before_one_task_gets_them(spark, tmp_path, monkeypatch):
+    # Procedure 2 ties with 3 only once its claims are summed, and the null procedure is paid most.
+    payments = [(3, 40), (2, 15), (2, 25), (2, None), (1, None), (4, -5), (None, 900)]
+    billed = [(doctor, *paid) for doctor in [None, 1, 9, *[2] * 300] for paid in payments]
+    billed += [(3, None, 10), (4, 5, -1), (4, 6, None)]
+    rows = [dict(zip(("doctor_id", "procedure_id", "paid_amount"), claim)) for claim in billed]
+    doctors = [{"doctor_id": doctor} for doctor in range(1, 6)]
+    folder = write_tables(tmp_path, fact_claims=claims(*rows), dim_doctors=doctors)
+    frame_type = type(spark.range(0))
+    sent, repartition = [], frame_type.repartition
+
+    def watched(df, *arguments):
+        sent.extend(rows_of(df, "doctor_id"))
+        return repartition(df, *arguments)
+
+    monkeypatch.setattr(frame_type, "repartition", watched)
+    check_query(spark, "provider_scorecard", folder)
+    assert sent.count((2,)) == 4 and (None,) not in sent
+
+
+def test_a_scorecard_keeps_repeated_and_null_doctors(spark, tmp_path):
+    doctors = [{"doctor_id": doctor} for doctor in (1, 1, None)]
+    billed = claims({}, {"doctor_id": None}) * 2
+    folder = write_tables(tmp_path, fact_claims=billed, dim_doctors=doctors)
+    cards = QUERIES["provider_scorecard"](spark, folder)
+    assert_same_rows(
+        rows_of(cards, "doctor_id", "claims", "procedures", "total_paid", "main_procedure_id"),
+        [(1, 2, 1, 80, 1), (1, 2, 1, 80, 1), (None, 0, 0, 0, None)],
+    )
+
+
 def test_filters_reach_the_files(plan_of):
     assert "EqualTo(billed_amount,99999.99)" in plan_of("sentinel_rows")
     assert "In(place_of_service, [F,O])" in plan_of("site_of_service_gap")
