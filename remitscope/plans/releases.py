@@ -59,21 +59,26 @@ def opening_history(doctors: DataFrame, year: int) -> DataFrame:
 def advance_history(history: DataFrame, records: DataFrame, year: int) -> DataFrame:
     """Close the versions that a year's release contradicts, and open versions for what is new.
 
-    Whatever an earlier load of the same year did is undone first, so a year can be loaded again.
+    ``records`` has one row per provider number. Whatever an earlier load of the same year did is
+    undone first, so a year can be loaded again.
     """
-    earlier = history.where(F.col("from_year") < year).withColumn(
-        "is_current", F.coalesce(F.col("to_year") >= year - 1, F.lit(True))
-    )
+    earlier = history.where(F.col("from_year") < year)
+    was_current = F.isnull("to_year") | (F.col("to_year") >= year - 1)
     offers = records.select("npi_number", F.struct(*TRACKED_ATTRIBUTES).alias("record"))
-    compared = earlier.join(offers, "npi_number", "left")
-    contradicted = F.isnotnull("record") & ~_agrees(TRACKED_ATTRIBUTES)
-    to_year = F.when(~F.col("is_current"), F.col("to_year")).when(contradicted, year - 1)
-    carried = compared.withColumns({"to_year": to_year, "is_current": to_year.isNull()})
-
-    version = F.struct("npi_number", *[F.lower(name).alias(name) for name in TRACKED_ATTRIBUTES])
-    current = earlier.where("is_current").select(version.alias("version"))
-    opened = records.withColumn("version", version).join(current, "version", "left_anti")
-    return union_all([carried, opened.withColumns(_current_from(year))]).select(*history.columns)
+    compared = materialize(
+        earlier.where(was_current)
+        .join(offers, "npi_number", "left")
+        .withColumn("agrees", F.when(F.isnotnull("record"), _agrees(TRACKED_ATTRIBUTES)))
+        .withColumn("to_year", F.when(~F.col("agrees"), year - 1))
+        .drop("record", "is_current")
+    )
+    # The attributes are compared already, so the number alone tells which records are new.
+    opened = records.join(compared.where("agrees"), "npi_number", "left_anti")
+    return (
+        union_all([earlier.where(~was_current), compared, opened.withColumns(_current_from(year))])
+        .withColumn("is_current", F.isnull("to_year"))
+        .select(*history.columns)
+    )
 
 
 def procedure_yearly_trend(lines: DataFrame, claims: DataFrame, procedures: DataFrame) -> DataFrame:

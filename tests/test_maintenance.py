@@ -60,6 +60,33 @@ def test_history_follows_a_provider_over_the_years(spark, tmp_path, warehouse):
         maintenance.doctor_history(spark, folder, warehouse.location, release_year=2024)
 
 
+def test_history_of_repeated_and_missing_numbers(spark, tmp_path, warehouse):
+    places = [(1, "A"), (1, "B"), (2, "A"), (2, "B"), (3, None), (4, "A"), (None, "A")]
+    stored = [
+        {"doctor_id": key, "npi_number": npi, "specialty": "Cardiology", "city": city, "state": ""}
+        for key, (npi, city) in enumerate(places)
+    ]
+    offered = [("1", "b"), ("2", "C"), ("3", None), ("5", None), (None, "A")]
+    lines = [line(npi=npi, city=city) for npi, city in offered]
+    folder = write_tables(tmp_path / "release", dim_doctors=stored, staging_medicare=lines)
+    for year in (2024, 2024, 2025):
+        history = maintenance.doctor_history(spark, folder, warehouse.location, release_year=year)
+        assert_same_rows(
+            rows_of(history, "npi_number", "city", "from_year", "to_year", "is_current"),
+            [
+                (1, "A", 2023, 2023, False),
+                (1, "B", 2023, None, True),
+                (2, "A", 2023, 2023, False),
+                (2, "B", 2023, 2023, False),
+                (2, "C", 2024, None, True),
+                (3, None, 2023, None, True),
+                (4, "A", 2023, None, True),
+                (5, None, 2024, None, True),
+                (None, "A", 2023, None, True),
+            ],
+        )
+
+
 def test_a_year_is_reloaded_without_touching_the_other(spark, dirty_folder, warehouse):
     maintenance.append_release(spark, dirty_folder, warehouse.location)
     before = warehouse.snapshot()

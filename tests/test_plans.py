@@ -136,6 +136,11 @@ def test_a_scorecard_keeps_repeated_and_null_doctors(spark, tmp_path):
     )
 
 
+def test_a_history_compares_attributes_in_one_join_by_number(shuffle_keys_of):
+    keys = shuffle_keys_of("doctor_history")
+    assert set(keys) == {"npi_number, specialty, city, state", "npi_number"}
+
+
 def test_filters_reach_the_files(plan_of):
     assert "EqualTo(billed_amount,99999.99)" in plan_of("sentinel_rows")
     assert "In(place_of_service, [F,O])" in plan_of("site_of_service_gap")
